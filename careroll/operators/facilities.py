@@ -68,6 +68,11 @@ def current_facilities(registry: DataFrame) -> DataFrame:
     return facilities_of(newest_snapshot(registry))
 
 
+def first_rows(registry: DataFrame) -> DataFrame:
+    """The raw row that counts for each id in each snapshot."""
+    return keep_first(with_id(registry), ["facid", "snapshot_date"], "src_row")
+
+
 def listings_of(registry: DataFrame) -> DataFrame:
     """The facilities of every snapshot: one row per ``facility_id`` and ``snapshot_date``."""
-    return standardize(keep_first(with_id(registry), ["facid", "snapshot_date"], "src_row"))
+    return standardize(first_rows(registry))

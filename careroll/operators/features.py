@@ -5,7 +5,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import ColumnOrName, json_literal
+from careroll.functions.columns import json_literal
+from careroll.operators.ranking import frequent_values
 
 
 def token(name: str, value: Column) -> Column:
@@ -13,13 +14,6 @@ def token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
-def frequent_values(rows: DataFrame, value: ColumnOrName, limit: int, min_count: int = 1) -> list:
-    """Up to ``limit`` values, commonest first. The limit is what bounds a model's size."""
-    counts = rows.select(value).toDF("value").groupBy("value").count()
-    top = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "value").limit(limit)
-    return [row.value for row in top.collect()]
-
-
 def fit_on_tokens(
     estimator: Estimator, examples: DataFrame, vocabulary_size: int, min_count: int = 1
 ) -> PipelineModel:

@@ -6,10 +6,11 @@ pass. Every loop runs until the answer is complete; none has a limit on depth.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.sources.scratch import materialize, materialize_and_measure
+from careroll.operators.skew import HotKeys
+from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 JUMPS_PER_PASS = 4
 HOPS_PER_PASS = 6
@@ -43,7 +44,7 @@ def follow_links(links: DataFrame) -> DataFrame:
         paths, found = materialize_and_measure(
             paths.where(ended).unionByName(advanced), longest=F.max(F.when(ended, hops))
         )
-        # All paths shorter than the reach have ended. A longer one would have a tail of each length.
+        # All paths shorter than the reach have ended. A longer one has a tail of every length.
         reach *= JUMPS_PER_PASS
         if found["longest"] != reach - 1:
             break
@@ -52,27 +53,29 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node the lowest-ranked node within two steps, in an order that the seed shuffles."""
-
-    def arc(node: str, neighbour: str):
+def _both_ways(edges: DataFrame) -> DataFrame:
+    def arc(node: str, neighbour: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
+    return edges.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))))
+
+
+def _choose_leaders(arcs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Give each node the lowest-ranked node within two steps, in an order set by the seed."""
+
     def lowest(offers: DataFrame) -> DataFrame:
         rank = F.xxhash64(F.lit(seed), "leader")
         return offers.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
 
-    arcs = edges.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))))
     near = lowest(arcs.select("node", F.explode(F.array("node", "neighbour")).alias("leader")))
-    return lowest(arcs.join(near.withColumnRenamed("node", "neighbour"), "neighbour"))
+    return lowest(hubs.join(arcs, near.withColumnRenamed("node", "neighbour"), ["neighbour"]))
 
 
 def _store_simple(edges: DataFrame) -> tuple[DataFrame, int]:
     simple = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    stored, found = materialize_and_measure(simple.distinct(), edges=F.count("*"))
-    return stored, found["edges"]
+    return materialize_and_count(simple.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,22 +83,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Each pass merges nodes into randomly ranked
     leaders and keeps only the edges between different leaders, so the graph shrinks by a steady
-    factor whatever its shape. A hub is handled by partial aggregation and by Spark's splitting of
-    skewed joins; no node's neighbours are ever gathered in one place.
+    factor whatever its shape. A hub is handled by partial aggregation and salted joins; no node's
+    neighbours are ever gathered in one place.
     """
     edges, edge_count = _store_simple(edges)
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     while edge_count or not merges:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
+        arcs = _both_ways(edges)
+        hubs = HotKeys.of(arcs, ["node"], at_most=edge_count)
+        leaders, node_count = materialize_and_count(_choose_leaders(arcs, hubs, seed=len(merges)))
+        merges.append((leaders, node_count))
         for end in ("a", "b"):
-            joined = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = joined.drop(end).withColumnRenamed("leader", end)
-        edges, edge_count = _store_simple(edges)
-
-    components = merges.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(merges):
-        merged = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+            joined = hubs.join(edges, leaders.withColumnRenamed("node", end), [end])
+            edges = joined.withColumnRenamed("leader", f"leader_{end}")
+        edges, edge_count = _store_simple(edges.select("leader_a", "leader_b").toDF("a", "b"))
+
+    components = merges.pop()[0].toDF("node", "component")
+    for leaders, node_count in reversed(merges):
+        popular = HotKeys.of(leaders, ["leader"], at_most=node_count)
+        merged = popular.join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

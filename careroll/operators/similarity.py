@@ -5,8 +5,11 @@ share a key, and every reported pair is verified on its whole texts.
 
 - In an ordinary block the keys are a text's rarest trigrams, as many as it takes for any text
   above the threshold to share one. No pair is missed.
-- In a crowded block even rare trigrams are common, so the keys are MinHash bands. A pair at the
-  threshold is then missed with a chance of at most ``MISS_CHANCE``, and closer ones far less often.
+- In a crowded block even rare trigrams are common, so the keys are MinHash bands, which are made
+  longer the larger the block is. A pair at the threshold is then missed with a chance of at most
+  ``MISS_CHANCE``, and closer ones far less often.
+
+A key that many texts share all the same is spread over several tasks; none is left out.
 """
 
 import math
@@ -14,16 +17,28 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careroll.functions.signatures import bit_sketch, minhash_bands, rarest_items
 from careroll.functions.text import trigrams
-from careroll.sources.scratch import materialize
+from careroll.operators.ranking import frequent_values
+from careroll.operators.skew import HotKeys
+from careroll.sources.scratch import materialize, materialize_and_count
+from careroll.sources.tables import stack
 
 CROWDED_BLOCK = 20_000
 MISS_CHANCE = 0.01
-HASHES_PER_BAND = 5
 
-# A text's trigrams each set one bit in this many 64-bit words.
+# A band has this many hashes in a block that is just crowded, and one more each time that the
+# block is BAND_GROWTH times larger.
+SHORTEST_BAND = 5
+BAND_GROWTH = 4
+
+# How many trigrams are ranked by frequency, and how many 64-bit words a text's sketch has.
+RANKED_TRIGRAMS = 8192
 SKETCH_WORDS = 4
 
+# The rows of one side that a task takes where a join multiplies rows.
+PAIRING_LANE_ROWS = 2_000
+
 
 def jaccard(left: Column, right: Column) -> Column:
     """The Jaccard index of two arrays without repeats; null if both are empty."""
@@ -31,60 +46,54 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.try_divide(shared, F.size(left) + F.size(right) - shared)
 
 
-def _rank_trigrams(texts: DataFrame) -> DataFrame:
-    """Each text with its trigrams as numbers, rarest first, and a bit sketch of them."""
-    grams = texts.select("block", "text", F.explode(trigrams("text")).alias("gram"))
-    # Three ASCII characters take 24 bits; the frequency above them decides the order.
-    code = F.conv(F.hex("gram"), 16, 10).cast("long")
-    ranks = grams.groupBy("gram").agg((F.shiftleft(F.count("*"), 24) + code).alias("rank"))
-    bit = F.pmod(F.hash("gram"), F.lit(64 * SKETCH_WORDS))
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    return (
-        grams.join(ranks, "gram")
-        .groupBy("block", "text")
-        .agg(
-            F.sort_array(F.collect_list("rank")).alias("grams"),
-            *[
-                F.bit_or(F.when(F.shiftright(bit, 6) == word, flag).otherwise(0)).alias(f"bits{word}")
-                for word in range(SKETCH_WORDS)
-            ],
-        )
-    )
-
-
-def _rarest(grams: Column, threshold: float) -> Column:
-    must_share = F.ceil(F.size(grams) * threshold - 1e-9)
-    return F.slice(grams, 1, (F.size(grams) - must_share + 1).cast("int"))
+def _band_count(hashes_per_band: int, threshold: float) -> int:
+    band_miss = max(1 - threshold**hashes_per_band, MISS_CHANCE)
+    return math.ceil(math.log(MISS_CHANCE) / math.log(band_miss))
 
 
-def _bands(grams: Column, threshold: float) -> Column:
-    band_miss = max(1 - threshold**HASHES_PER_BAND, MISS_CHANCE)
-    band_count = math.ceil(math.log(MISS_CHANCE) / math.log(band_miss))
-
-    def lowest_hash(seed: Column) -> Column:
-        return F.array_min(F.transform(grams, lambda gram: F.xxhash64(seed, gram)))
-
-    def band_key(band: Column) -> Column:
-        return F.xxhash64(*[lowest_hash(band * HASHES_PER_BAND + n) for n in range(HASHES_PER_BAND)])
-
-    return F.transform(F.sequence(F.lit(1), F.lit(band_count)), band_key)
+def _sign(texts: DataFrame, threshold: float, crowded: HotKeys) -> DataFrame:
+    """Each text's ``keys``, by the rule for a block of its size, and its ``sketch``."""
+    items, crowding = F.col("items"), F.col("crowding")
+    sets = crowded.with_lanes(texts, ["block"], "crowding").withColumn(
+        "items", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    )
+    commonest = frequent_values(sets, F.explode(items), RANKED_TRIGRAMS, min_count=2)
+    keyed = [sets.where(crowding == 1).withColumn("keys", rarest_items(items, threshold, commonest))]
+    low, hashes = 1, SHORTEST_BAND
+    while low < max(crowded.lanes.values(), default=1):
+        bands = minhash_bands(items, _band_count(hashes, threshold), hashes)
+        in_class = sets.where(crowding.between(low + 1, low * BAND_GROWTH))
+        keyed.append(in_class.withColumn("keys", bands))
+        low, hashes = low * BAND_GROWTH, hashes + 1
+    sketch = bit_sketch(items, SKETCH_WORDS).alias("sketch")
+    return stack(keyed).select("id", "block", "keys", F.size(items).alias("size"), sketch)
 
 
-def _candidates(keyed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a key and that the sketches do not rule out.
+def _candidates(signed: DataFrame, threshold: float, text_count: int) -> DataFrame:
+    """The pairs ``id_a`` and ``id_b`` that share a key and that the sketches do not rule out.
 
     Every bit in which two sketches differ is a trigram that only one of the texts has.
     """
-    left, right = keyed.alias("left"), keyed.alias("right")
+    keyed = signed.withColumn("key", F.explode("keys"))
+    left, right = (
+        keyed.select(
+            F.xxhash64("block", "key").alias("bucket"),
+            F.col("id").alias(f"id_{side}"),
+            F.col("size").alias(f"size_{side}"),
+            *[F.get("sketch", word).alias(f"word{word}_{side}") for word in range(SKETCH_WORDS)],
+        )
+        for side in "ab"
+    )
     differing = sum(
-        F.bit_count(F.col(f"left.bits{word}").bitwiseXOR(F.col(f"right.bits{word}")))
+        F.bit_count(F.col(f"word{word}_a").bitwiseXOR(F.col(f"word{word}_b")))
         for word in range(SKETCH_WORDS)
     )
-    allowed = (F.col("left.size") + F.col("right.size")) * ((1 - threshold) / (1 + threshold))
+    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold))
     return (
-        left.join(right, ["block", "key"])
-        .where((differing <= allowed + 1e-9) & (F.col("left.text") < F.col("right.text")))
-        .select("block", F.col("left.text").alias("text_a"), F.col("right.text").alias("text_b"))
+        HotKeys.of(left, ["bucket"], PAIRING_LANE_ROWS, at_most=text_count)
+        .join(left, right, ["bucket"])
+        .where((F.col("id_a") < F.col("id_b")) & (differing <= allowed + 1e-9))
+        .select("id_a", "id_b")
         .distinct()
     )
 
@@ -94,23 +103,22 @@ def similar_texts(
 ) -> DataFrame:
     """The pairs of different texts in a block whose similarity reaches the threshold.
 
-    ``texts`` has ``block`` and an ASCII ``text``; copies of a text count as one. The result has
-    ``block``, ``text_a``, ``text_b`` and ``similarity``.
+    ``texts`` has ``block`` and ``text``. Copies of a text count as one; a text without a block or
+    with fewer than three characters matches nothing. The result has ``block``, ``text_a``,
+    ``text_b`` and ``similarity``, with each pair once and in either order.
     """
-    ranked = materialize(_rank_trigrams(texts.select("block", "text").distinct()))
-    crowded = ranked.groupBy("block").count().where(F.col("count") > crowded_block)
-    grams = F.col("grams")
-    keys = F.when(F.col("count").isNull(), _rarest(grams, threshold)).otherwise(
-        _bands(grams, threshold)
-    )
-    keyed = (
-        ranked.join(crowded, "block", "left")
-        .withColumn("size", F.size(grams))
-        .withColumn("key", F.explode(keys))
-        .drop("grams", "count")
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
+    usable = texts.where(F.col("block").isNotNull() & (F.length("text") >= 3))
+    distinct, text_count = materialize_and_count(
+        usable.select("block", "text").distinct().withColumn("id", F.xxhash64("block", "text"))
     )
+    crowded = HotKeys.of(distinct, ["block"], crowded_block, at_most=text_count)
+    pairs = _candidates(materialize(_sign(distinct, threshold, crowded)), threshold, text_count)
     return (
-        _candidates(keyed, threshold)
+        pairs.join(distinct.toDF("block", "text_a", "id_a"), "id_a")
+        .join(distinct.toDF("block", "text_b", "id_b"), ["block", "id_b"])
         .withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
         .where(F.col("similarity") >= threshold)
+        .select("block", "text_a", "text_b", "similarity")
     )

@@ -9,7 +9,6 @@ from careroll.functions.columns import evaluate_once
 from careroll.functions.csv_fields import ONLY_EMPTY, field_count, is_well_formed
 from careroll.operators.headers import tidy_name_column
 from careroll.operators.inference import cells_of
-from careroll.operators.ranking import keep_first
 from careroll.settings import DATASETS
 from careroll.sources.downloads import Downloads, header_names
 from careroll.sources.snapshots import SnapshotStore

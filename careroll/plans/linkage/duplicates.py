@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.text import plain_words
-from careroll.operators.similarity import CROWDED_BLOCK, similar_texts
 from careroll.inputs import read_facilities
-from careroll.sources.scratch import materialize
+from careroll.operators.similarity import CROWDED_BLOCK, PAIRING_LANE_ROWS, similar_texts
+from careroll.operators.skew import HotKeys
+from careroll.sources.scratch import materialize_and_count
 
 
 def find_near_duplicates(
@@ -14,12 +15,15 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Pairs of facilities with the same postal code and a similar name and address.
 
-    The search runs on distinct texts. Only the pairs that are reported are expanded into ids.
+    The search runs on distinct texts. Only the pairs that are reported are expanded into ids, and
+    a text with many copies is expanded by many tasks.
     """
     text = plain_words(F.concat("facility_name", F.lit(" "), "address"))
-    members = materialize(
+    members, member_count = materialize_and_count(
         facilities.select("facility_id", F.col("zip_code").alias("block"), text.alias("text"))
-    ).where(F.col("block").isNotNull() & (F.length("text") >= 3))
+    )
+    members = members.where(F.col("block").isNotNull() & (F.length("text") >= 3))
+    often_copied = HotKeys.of(members, ["block", "text"], PAIRING_LANE_ROWS, at_most=member_count)
     copied = (
         members.groupBy("block", "text")
         .count()
@@ -29,7 +33,8 @@ def find_near_duplicates(
     )
     pairs = similar_texts(members, threshold, crowded_block).unionByName(copied)
     for side in ("a", "b"):
-        pairs = pairs.join(members.toDF(side, "block", f"text_{side}"), ["block", f"text_{side}"])
+        keys = ["block", f"text_{side}"]
+        pairs = often_copied.join(members.toDF(side, *keys), pairs, keys)
     return pairs.where((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity"
     )

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.contacts import ten_digit_number
+from careroll.inputs import read_facilities, read_registry
 from careroll.operators.facilities import is_licensed
 from careroll.operators.graphs import connected_components, follow_links
 from careroll.operators.ranking import keep_first
+from careroll.operators.skew import HotKeys
 from careroll.operators.timeline import newest_snapshot
-from careroll.inputs import read_facilities, read_registry
 from careroll.settings import CROSSWALK
-from careroll.sources.scratch import materialize
+from careroll.sources.scratch import materialize, materialize_and_count
 from careroll.sources.tables import read_table
 
 
@@ -26,21 +27,23 @@ def trace_ids(crosswalk: DataFrame, snapshot: DataFrame) -> DataFrame:
     is_linked = F.col("is_linked").isNotNull()
     ends = follow_links(standing_links(crosswalk)).withColumn("is_linked", F.lit(True))
     listed = snapshot.select(F.col("facid").alias("current_id"), F.lit(True).alias("is_listed"))
-    return (
+    traced, id_count = materialize_and_count(
         crosswalk.select(F.col("facid").alias("node"))
         .dropna()
         .distinct()
         .join(ends, "node", "left")
-        .withColumn("current_id", F.when(is_linked, F.col("end")).otherwise(F.col("node")))
-        .join(listed.distinct(), "current_id", "left")
         .select(
             F.col("node").alias("facility_id"),
-            "current_id",
+            F.when(is_linked, F.col("end")).otherwise(F.col("node")).alias("current_id"),
             F.when(is_linked, F.col("hops")).otherwise(0).cast("int").alias("hops"),
-            F.col("current_id").isNull().alias("in_loop"),
-            F.col("is_listed").isNotNull().alias("is_listed"),
         )
     )
+    mergers = HotKeys.of(traced, ["current_id"], at_most=id_count)
+    return mergers.join(traced, listed.distinct(), ["current_id"], "left").select(
+        *traced.columns,
+        F.col("current_id").isNull().alias("in_loop"),
+        F.col("is_listed").isNotNull().alias("is_listed"),
+    )
 
 
 def group_into_networks(facilities: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def group_into_networks(facilities: DataFrame) -> DataFrame:
     switchboard shared by a million facilities is one node, and no pair of facilities is formed.
     """
     # Provider numbers are negated so that they cannot be mistaken for phone numbers.
-    members = materialize(
+    members, member_count = materialize_and_count(
         facilities.select(
             "facility_id",
             is_licensed().alias("licensed"),
@@ -60,17 +63,20 @@ def group_into_networks(facilities: DataFrame) -> DataFrame:
     )
     number = F.coalesce("component", "node")
     network = F.struct(number.alias("number"), F.when(number.isNull(), F.col("facility_id")))
+    numbered = members.select("facility_id", "licensed", F.coalesce("a", "b").alias("node"))
+    switchboards = HotKeys.of(numbered, ["node"], at_most=member_count)
     assigned = materialize(
-        members.withColumn("node", F.coalesce("a", "b"))
-        .join(connected_components(members), "node", "left")
-        .select("facility_id", "licensed", network.alias("network"))
+        switchboards.join(numbered, connected_components(members), ["node"], "left").select(
+            "facility_id", "licensed", network.alias("network")
+        )
     )
     networks = assigned.groupBy("network").agg(
         F.min("facility_id").alias("network_id"),
         F.count("*").alias("network_size"),
         F.count_if("licensed").alias("network_licensed"),
     )
-    return assigned.join(networks, "network").drop("network", "licensed")
+    giants = HotKeys.of(assigned, ["network"], at_most=member_count)
+    return giants.join(assigned, networks, ["network"]).drop("network", "licensed")
 
 
 def id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
-from careroll.functions.geometry import (
-    NEGLIGIBLE_AREA,
-    bounding_box,
-    centroid,
-    shape_moments,
-)
+from careroll.functions.geometry import NEGLIGIBLE_AREA, bounding_box, centroid, shape_moments
 from careroll.functions.outlines import kept_vertices
 from careroll.inputs import read_places
 from careroll.sources.geojson import to_boundaries

@@ -1,11 +1,15 @@
 """Exact profiles of the stored tables, and how they shift between deliveries."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careroll.functions.columns import iso_text
 from careroll.functions.numbers import percent
+from careroll.inputs import read_current_datasets, read_registry
 from careroll.operators.profiling import (
     commonest_values,
     count_values,
@@ -14,9 +18,15 @@ from careroll.operators.profiling import (
     to_cells,
 )
 from careroll.operators.timeline import Calendar
-from careroll.inputs import read_current_datasets, read_registry
 from careroll.settings import KEY_COLUMNS, REGISTRY, REGISTRY_COLUMNS, SERVICES
-from careroll.sources.tables import read_table, stack
+from careroll.sources.tables import read_table, small_frame, stack
+
+# A long history is compared in stretches, so that the rows of counts stay narrow.
+COMPARISONS_PER_SCAN = 12
+DRIFT_SCHEMA = (
+    "snapshot_date date, column_name string, previous_date date, null_pct double, "
+    "previous_null_pct double, new_values long, distance double"
+)
 
 
 def for_each_table(
@@ -28,68 +38,76 @@ def for_each_table(
     )
 
 
+def _compare_snapshots(
+    rows: DataFrame, columns: Sequence[str], sizes: Sequence[tuple[date, int]]
+) -> DataFrame:
+    """The drift between some consecutive snapshots, given as dates with their row counts.
+
+    Each distinct value becomes one row with a count per snapshot. That takes one shuffle and no
+    sort, and a frequent value is reduced before it is shuffled.
+    """
+    day, is_null = F.col("snapshot_date"), F.col("column_value").isNull()
+    counts = (
+        to_cells(rows.where(day.between(sizes[0][0], sizes[-1][0])), columns, ["snapshot_date"])
+        .groupBy("column_name", "column_value")
+        .agg(*[F.count_if(day == each).alias(f"on_{each:%Y%m%d}") for each, _ in sizes])
+    )
+
+    def null_pct(count: Column, size: int) -> Column:
+        return percent(F.sum(F.when(is_null, count).otherwise(0)), F.lit(size), 1)
+
+    steps = []
+    for (older, older_size), (newer, newer_size) in pairwise(sizes):
+        before, after = F.col(f"on_{older:%Y%m%d}"), F.col(f"on_{newer:%Y%m%d}")
+        # Counts are cross-multiplied before they are divided, so equal shares cancel exactly.
+        gaps = F.sum(F.abs(after * float(older_size) - before * float(newer_size)))
+        step = F.struct(
+            F.lit(newer).alias("snapshot_date"),
+            F.col("column_name"),
+            F.lit(older).alias("previous_date"),
+            null_pct(after, newer_size).alias("null_pct"),
+            null_pct(before, older_size).alias("previous_null_pct"),
+            F.count_if(~is_null & (before == 0) & (after > 0)).alias("new_values"),
+            F.least(gaps / (2.0 * older_size * newer_size), F.lit(1.0)).alias("distance"),
+        )
+        steps.append(step)
+    compared = counts.groupBy("column_name").agg(F.array(*steps).alias("steps"))
+    return compared.select(F.inline("steps"))
+
+
 def measure_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Compare each column of each snapshot with the snapshot before.
 
-    ``distance`` is the total variation between the two distributions: one minus the share of
-    rows that they have in common. It is summed in whole numbers, so equal ones give exactly 0.
+    ``distance`` is the total variation between the two distributions of values: 0 if they are
+    equal and 1 if they have no value in common.
     """
     sizes = sorted(rows.groupBy("snapshot_date").count().collect())
-    calendar = Calendar(tuple(day for day, _ in sizes))
-    day, count, earlier = F.col("snapshot_date"), F.col("count"), F.col("earlier")
-    row_counts = F.lit([size for _, size in sizes]).cast("array<decimal(16)>")
-    size, earlier_size = (F.get(row_counts, calendar.number(day) - back) for back in (1, 2))
-
-    by_value = Window.partitionBy("column_name", "column_value").orderBy(day)
-    was_present = F.lag(day).over(by_value) == calendar.previous(day)
-    is_null = F.col("column_value").isNull()
-    profiles = (
-        to_cells(rows, columns, keep=["snapshot_date"])
-        .groupBy(day, "column_name", "column_value")
-        .count()
-        .withColumn("earlier", F.when(was_present, F.lag(count).over(by_value)).otherwise(0))
-        .groupBy(day, "column_name")
-        .agg(
-            percent(F.sum(F.when(is_null, count).otherwise(0)), F.sum(count), 1).alias("null_pct"),
-            F.count_if(~is_null & (earlier == 0)).alias("new_values"),
-            F.sum(F.least(count * earlier_size, earlier * size)).alias("common"),
-        )
-    )
-    whole = size * earlier_size
-    return profiles.select(
-        day,
-        "column_name",
-        calendar.previous(day).alias("previous_date"),
-        "null_pct",
-        F.lag("null_pct")
-        .over(Window.partitionBy("column_name").orderBy(day))
-        .alias("previous_null_pct"),
-        "new_values",
-        ((whole - F.col("common")).cast("double") / whole.cast("double")).alias("distance"),
-    ).where(F.col("previous_date").isNotNull())
+    parts = [
+        _compare_snapshots(rows, columns, sizes[first : first + COMPARISONS_PER_SCAN + 1])
+        for first in range(0, len(sizes) - 1, COMPARISONS_PER_SCAN)
+    ]
+    return stack(parts) if parts else small_frame(rows.sparkSession, [], DRIFT_SCHEMA)
 
 
 def audit_delivery(rows: DataFrame) -> DataFrame:
-    """Per snapshot: how late its rows came, and how many came after a newer snapshot began to."""
+    """Per snapshot: how late its rows came, and how many came after a newer snapshot began to.
+
+    A first scan finds one time per date. The second takes these as a literal, so that the rows are
+    only ever aggregated and never joined on their date.
+    """
     day, received = F.col("snapshot_date"), F.col("received_at")
-    # The window below runs over one row per date, not over the table.
-    newer = Window.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    superseded_at = (
-        rows.groupBy(day)
-        .agg(F.min(received).alias("first_received"))
-        .select(day, F.min("first_received").over(newer).alias("superseded_at"))
-    )
-    return (
-        rows.join(superseded_at, "snapshot_date")
-        .groupBy(day)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(received).alias("first_received"),
-            F.max(received).alias("last_received"),
-            F.count_if(received.cast("date") > day).alias("late_rows"),
-            F.max(F.datediff(received.cast("date"), day)).alias("max_delay_days"),
-            F.count_if(received > F.col("superseded_at")).alias("superseded_rows"),
-        )
+    arrivals = sorted(rows.groupBy(day).agg(F.min(received)).collect())
+    calendar = Calendar(tuple(each for each, _ in arrivals))
+    earliest_since = list(accumulate((first for _, first in reversed(arrivals)), min))[::-1]
+    times = F.lit([iso_text(moment) for moment in earliest_since]).cast("array<timestamp_ntz>")
+    superseded_at = F.get(times, calendar.number(day))
+    return rows.groupBy(day).agg(
+        F.count("*").alias("row_count"),
+        F.min(received).alias("first_received"),
+        F.max(received).alias("last_received"),
+        F.count_if(received.cast("date") > day).alias("late_rows"),
+        F.max(F.datediff(received.cast("date"), day)).alias("max_delay_days"),
+        F.count_if(received > superseded_at).alias("superseded_rows"),
     )
 
 

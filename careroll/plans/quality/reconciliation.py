@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from careroll.functions.columns import named, names_where
 from careroll.functions.numbers import percent
+from careroll.inputs import read_counties, read_facilities, read_registry
 from careroll.operators.areas import mark_placed
+from careroll.operators.checks import repeated_values
 from careroll.operators.facilities import (
     facilities_of,
     is_licensed,
@@ -18,10 +20,11 @@ from careroll.operators.facilities import (
 )
 from careroll.operators.licensing import SUMMARY_KEYS
 from careroll.operators.sampling import sample_strata
+from careroll.operators.skew import HotKeys
 from careroll.operators.timeline import newest_snapshot
-from careroll.inputs import read_counties, read_facilities, read_registry
 from careroll.plans.transform.cleaning import NEEDED_COLUMNS
 from careroll.settings import LICENSED
+from careroll.sources.scratch import materialize_and_measure
 
 
 def reconcile_paths(snapshot: DataFrame) -> DataFrame:
@@ -74,9 +77,13 @@ def account_for_rows(registry: DataFrame, counties: DataFrame) -> DataFrame:
 def find_conflicts(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each repeated id, how many versions its rows make and in which columns they differ."""
     values, version_count = [named(name) for name in columns], F.count("*")
-    repeated = with_id(snapshot).groupBy("facid").count().where(F.col("count") > 1)
+    rows = with_id(snapshot).select("src_row", "facid", *values)
+    repeated, found = materialize_and_measure(
+        repeated_values(rows, "facid"), most=F.zeroifnull(F.max("n_records"))
+    )
     versions = (
-        snapshot.join(repeated, "facid", "semi")
+        HotKeys.of(rows, ["facid"], at_most=found["most"])
+        .join(rows, repeated, ["facid"], "semi")
         .groupBy("facid", *values)
         .agg(F.count("*").alias("copies"), F.min("src_row").alias("first_row"))
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.contacts import npi10, phone10, postal_area, zip5
+from careroll.inputs import read_counties, read_facilities
 from careroll.operators.areas import mark_placed
 from careroll.operators.ranking import commonest
-from careroll.inputs import read_counties, read_facilities
+from careroll.operators.skew import HotKeys
+from careroll.sources.scratch import materialize_and_measure
 
 # Each standardized column with its rule and the column that it is read from.
 CONTACT_RULES = {"zip5": (zip5, "zip_code"), "phone10": (phone10, "phone"), "npi10": (npi10, "npi")}
@@ -26,8 +28,11 @@ def standardize_contacts(facilities: DataFrame) -> DataFrame:
 
 def propose_counties(facilities: DataFrame, counties: DataFrame) -> DataFrame:
     """For each facility that no boundary names, the commonest county of its postal code."""
-    marked = mark_placed(facilities, "county_name", counties).withColumn(
-        "postal_area", postal_area("zip_code")
+    addressed = facilities.select(
+        "facility_id", "county_name", postal_area("zip_code").alias("postal_area")
+    )
+    marked, found = materialize_and_measure(
+        mark_placed(addressed, "county_name", counties), lost=F.count_if(~F.col("is_placed"))
     )
     votes = (
         marked.where("is_placed")
@@ -40,9 +45,10 @@ def propose_counties(facilities: DataFrame, counties: DataFrame) -> DataFrame:
             F.sum("count").alias("peer_count"),
         )
     )
+    lost = marked.where(~F.col("is_placed")).select(addressed.columns)
     return (
-        marked.where(~F.col("is_placed"))
-        .join(votes, "postal_area", "left")
+        HotKeys.of(lost, ["postal_area"], at_most=found["lost"])
+        .join(lost, votes, ["postal_area"], "left")
         .select("facility_id", "county_name", "proposed_county", "support_count", "peer_count")
         .fillna(0)
     )

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_facilities, read_registry
-from careroll.operators.facilities import standardize, with_county, with_id
+from careroll.operators.facilities import first_rows, standardize, with_county, with_id
 from careroll.operators.licensing import (
     SUMMARY_KEYS,
     county_totals,
     in_report_order,
     summarize_licensing,
 )
-from careroll.operators.ranking import keep_first
 from careroll.operators.timeline import newest_snapshot
 from careroll.plans.transform.cleaning import select_clean_columns, stamp_processing
 from careroll.plans.transform.extracts import (
@@ -33,7 +32,7 @@ def rows_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_row_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that survive deduplication, in every snapshot."""
-    return keep_first(rows_with_id(spark, data_dir), ["facid", "snapshot_date"], "src_row")
+    return first_rows(read_registry(spark, data_dir))
 
 
 def standardized_rows(spark: SparkSession, data_dir: str) -> DataFrame:

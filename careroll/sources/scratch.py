@@ -40,3 +40,9 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also giving the number of rows."""
+    stored, found = materialize_and_measure(rows, row_count=F.count("*"))
+    return stored, found["row_count"]

@@ -7,10 +7,10 @@ Both jobs therefore log each batch's candidate rows and recompute only what the
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careroll.operators.facilities import is_licensed, listings_of, with_id
+from careroll.inputs import read_registry
+from careroll.operators.facilities import first_rows, is_licensed, listings_of
 from careroll.operators.licensing import SUMMARY_KEYS, SUMMARY_SCHEMA, summarize_licensing
 from careroll.operators.timeline import newest_date, snapshot_on
-from careroll.inputs import read_registry
 from careroll.sources import filesystem
 from careroll.sources.tables import column_names, write_table
 from careroll.sources.versioned import VersionedTable
@@ -25,23 +25,29 @@ ALERT_SCHEMA = (
 )
 
 
-def _log_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Add a batch to a log and return the whole log. A repeated batch replaces its own rows."""
-    write_table(rows, f"{folder}/{batch_id}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+def _log_batch(rows: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Add a batch's candidates to a log; return them and the whole log.
+
+    Only the first row of each id and date is a candidate, so a placeholder id adds no more rows
+    than any other. A batch that is delivered again replaces its own entry.
+    """
+    candidates = write_table(first_rows(rows), f"{folder}/{batch_id}")
+    log = rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+    return candidates, log
 
 
 def update_current_summary(inbox: Inbox, folder: str) -> DataFrame:
     """Republish the summary if new rows belong to the newest snapshot, and return it."""
-    summary = VersionedTable(inbox.spark, f"{folder}/summary", f"snapshot_date date, {SUMMARY_SCHEMA}")
+    schema = f"snapshot_date date, {SUMMARY_SCHEMA}"
+    summary = VersionedTable(inbox.spark, f"{folder}/summary", schema)
 
     def summarize_newest(batch: DataFrame, batch_id: int) -> DataFrame | None:
         day = newest_date(batch)
         logged_days = filesystem.list_names(inbox.spark, f"{folder}/rows")
         if day is None or day.isoformat() < max(logged_days, default=""):
             return None
-        arrived = with_id(snapshot_on(batch, day)).select(column_names(SUMMARIZED_SCHEMA))
-        snapshot = _log_batch(arrived, f"{folder}/rows/{day}", batch_id)
+        arrived = snapshot_on(batch, day).select(column_names(SUMMARIZED_SCHEMA))
+        _, snapshot = _log_batch(arrived, f"{folder}/rows/{day}", batch_id)
         return summarize_licensing(listings_of(snapshot), keys=["snapshot_date", *SUMMARY_KEYS])
 
     maintain(summary, inbox.stream().writeStream, f"{folder}/progress", summarize_newest)
@@ -68,9 +74,10 @@ def update_alerts(inbox: Inbox, folder: str) -> DataFrame:
     alerts = VersionedTable(inbox.spark, f"{folder}/alerts", ALERT_SCHEMA)
 
     def redo_touched(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = with_id(batch).select(column_names(STATUS_SCHEMA))
-        touched = arrived.select("facid").distinct()
-        known = _log_batch(arrived, f"{folder}/rows", batch_id).join(touched, "facid", "semi")
+        arrived = batch.select(column_names(STATUS_SCHEMA))
+        candidates, log = _log_batch(arrived, f"{folder}/rows", batch_id)
+        touched = candidates.select("facid")
+        known = log.join(touched, "facid", "semi")
         untouched = alerts.read().join(touched.toDF("facility_id"), "facility_id", "anti")
         return untouched.unionByName(find_license_changes(listings_of(known)))
 
