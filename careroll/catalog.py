@@ -17,7 +17,8 @@ def find_queries() -> dict[str, Query]:
     queries = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 parameters = list(inspect.signature(function).parameters)
                 if function.__module__ == module.name and parameters[:2] == ["spark", "data_dir"]:
                     queries[name] = function
@@ -31,7 +32,10 @@ def expected_sql(query: Query) -> str | None:
     """
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_relations(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """A DuckDB statement together with the relations of ``shared.sql``."""
     shared = (resources.files(plans) / "shared.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared}\nSELECT * FROM (\n{statement})"

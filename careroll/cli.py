@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careroll.catalog import find_queries
 from careroll.errors import RegistryError, RunStopped
+from careroll.inputs import read_history, read_registry
 from careroll.operators.areas import areas_of_state
 from careroll.operators.checks import run_checks
+from careroll.plans.history.master import MasterTable
+from careroll.plans.history.tables import VERSIONS_TABLE, backfill_summaries, condense_versions
 from careroll.plans.ingest.landing import Sources, land_sources, sources_at
 from careroll.plans.ingest.loading import load_raw_tables
 from careroll.plans.ingest.profiling import profile_newest
+from careroll.plans.ingest.publishing import publish_tables
 from careroll.plans.ingest.run import run_ingest
 from careroll.plans.maps.layers import build_county_map
 from careroll.plans.refresh.monthly import REPORT_SCHEMA, MonthlyRefresh
@@ -27,12 +31,17 @@ from careroll.plans.warehouse.models import (
     build_models,
     describe_models,
 )
-from careroll.settings import DATASETS, STATE_CODE
+from careroll.settings import DATASETS, REGISTRY, SERVICES, STATE_CODE, TABLE_SCHEMAS
 from careroll.sources import filesystem
 from careroll.sources.geojson import parse_features, read_feature_lines, to_boundaries
 from careroll.sources.tables import small_frame
 from careroll.sources.warehouse import ExternalDatabase
 from careroll.sources.workspace import Workspace
+from careroll.streaming.history import describe_history, update_history
+from careroll.streaming.inbox import Inbox
+from careroll.streaming.licensing import update_alerts, update_current_summary
+from careroll.streaming.quality import update_quality_report
+from careroll.streaming.services import ServiceMatcher
 
 log = logging.getLogger(__name__)
 
@@ -132,6 +141,40 @@ def _map(workspace: Workspace, args: argparse.Namespace) -> bool:
     return True
 
 
+def _tables(workspace: Workspace, args: argparse.Namespace) -> bool:
+    """Publish the landed files as the tables that queries read, under WORKSPACE/tables."""
+    workspace.landing.require_newest(REGISTRY)
+    for snapshot in publish_tables(workspace.landing, workspace.data_dir, args.run_time):
+        log.info("Published %s", snapshot.file_name)
+    return True
+
+
+def _history(workspace: Workspace, args: argparse.Namespace) -> bool:
+    """Update the master table, the facility versions and the summary of every snapshot."""
+    spark, data_dir = workspace.spark, args.data_dir or workspace.data_dir
+    MasterTable(spark, workspace.path("history", "master")).catch_up(read_registry(spark, data_dir))
+    listings, calendar = read_history(spark, data_dir)
+    workspace.warehouse.replace_table(VERSIONS_TABLE, condense_versions(listings, calendar))
+    _show(backfill_summaries(listings, calendar, workspace.path("history", "county_summary")))
+    return True
+
+
+def _stream(workspace: Workspace, args: argparse.Namespace) -> bool:
+    """Take in the Parquet files that have arrived since the last run, then stop."""
+    spark, folder = workspace.spark, workspace.path("streams")
+    registry = Inbox(spark, args.inbox, TABLE_SCHEMAS[REGISTRY])
+    _show(
+        describe_history(update_history(registry, f"{folder}/history")),
+        update_current_summary(registry, f"{folder}/summary"),
+        update_quality_report(registry, f"{folder}/quality"),
+        update_alerts(registry, f"{folder}/alerts"),
+    )
+    if args.services_inbox:
+        services = Inbox(spark, args.services_inbox, TABLE_SCHEMAS[SERVICES])
+        _show(ServiceMatcher(services, registry, f"{folder}/services").update())
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="careroll", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -164,6 +207,11 @@ def _parser() -> argparse.ArgumentParser:
     county_map = add_job("map", _map)
     county_map.add_argument("--boundaries", required=True, help="Parquet table or GeoJSON lines")
     county_map.add_argument("--state", default=STATE_CODE, help="state code of the boundaries")
+    add_job("tables", _tables)
+    add_job("history", _history).add_argument("--data-dir", help="default: WORKSPACE/tables")
+    stream = add_job("stream", _stream)
+    stream.add_argument("--inbox", required=True, help="folder in which registry rows arrive")
+    stream.add_argument("--services-inbox", help="folder in which service rows arrive")
 
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
@@ -183,7 +231,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("careroll").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"careroll {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"careroll {args.command}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         if args.command != "query":
             return 0 if args.job(Workspace(spark, args.workspace, args.database), args) else 1

@@ -1,7 +1,6 @@
 """Small helpers for naming columns and building literals."""
 
-import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -34,9 +33,12 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def json_literal(value: list | dict, data_type: str) -> Column:
-    """A nested literal in one piece, where ``lit`` would make a call to the JVM per element."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+def array_literal(values: Iterable[object], element_type: str) -> Column:
+    """A constant array, sent as one text where ``lit`` would call the JVM for each element."""
+    lines = [str(value) for value in values]
+    if not lines or any("\n" in line for line in lines):
+        return F.lit(lines).cast(f"array<{element_type}>")
+    return F.split(F.lit("\n".join(lines)), "\n").cast(f"array<{element_type}>")
 
 
 def iso_text(moment: datetime) -> str:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from careroll.functions.columns import array_literal
 from careroll.functions.text import matches_fully
 
 # Whole fields that stand for a missing value: the usual spreadsheet and statistics spellings.
@@ -55,28 +56,31 @@ def is_self_contained(record: Column) -> Column:
     return plain | _is_list_of(record, rf'{QUOTED_FIELD}|[^",\n]*+')
 
 
-def _written_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({QUOTED_FIELD}|[^,]*+),"), 1)
-
-
-def _unquote(written: Column) -> Column:
-    inner = F.replace(written.substr(F.lit(2), F.length(written) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = written.startswith('"') & written.endswith('"') & (F.length(written) > 1)
-    return F.when(is_quoted, inner).otherwise(written)
+def _escaped_fields(record: Column) -> Column:
+    """A record's fields without their outer quotes; inner ones are still doubled."""
+    field = f'"?((?<="){QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def split_record(record: Column) -> Column:
     """A record's fields, unquoted and untrimmed. A badly quoted field ends at the next comma."""
-    quoted = F.transform(_written_fields(record), _unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+    def unquote(written: Column) -> Column:
+        inner = F.replace(written.substr(F.lit(2), F.length(written) - 2), F.lit('""'), F.lit('"'))
+        return F.when(matches_fully(written, QUOTED_FIELD), inner).otherwise(written)
+
+    # Array lambdas are slow, so only the few records with doubled quotes go through one.
+    field = F.lit(f"({QUOTED_FIELD}|[^,]*+),")
+    unescaped = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), field, 1), unquote)
+    return F.when(record.contains('""'), unescaped).otherwise(_escaped_fields(record))
 
 
 def field_count(record: Column) -> Column:
     """How many fields a record has. A trailing comma ends in an empty field."""
-    written = F.when(record.contains('"'), _written_fields(record)).otherwise(F.split(record, ","))
-    return F.size(written)
+    return F.size(_escaped_fields(record))
 
 
 def null_if_missing(value: Column, missing: Sequence[str]) -> Column:
     """Null for a missing-value token, otherwise the value unchanged."""
-    return F.when(~value.isin(*missing), value)
+    return F.when(~F.array_contains(array_literal(missing, "string"), value), value)

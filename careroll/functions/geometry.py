@@ -4,6 +4,8 @@ A shape is an array of rings whose shells run clockwise and whose holes run the
 Coordinates are used as they are, without projection.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,45 +31,50 @@ def close_ring(ring: Column) -> Column:
     return F.when(is_open, F.array_append(ring, first)).otherwise(ring)
 
 
-def ring_moments(ring: Column) -> Column:
-    """A ring's ``area``, positive if clockwise, and first moments ``moment_x`` and ``moment_y``.
+def _map_edges(ring: Column, measure: Callable[[Column, Column], Column]) -> Column:
+    """``measure(start, end)`` for each edge, the last of which leads back to the first vertex."""
+    following = F.concat(F.slice(ring, 2, F.array_size(ring)), F.slice(ring, 1, 1))
+    return F.zip_with(ring, following, measure)
+
+
+def is_clockwise(ring: Column) -> Column:
+    """Whether a ring runs clockwise or is flat."""
+    strips = _map_edges(ring, lambda start, end: (end["x"] - start["x"]) * (end["y"] + start["y"]))
+    return F.aggregate(strips, F.lit(0.0), lambda total, strip: total + strip) >= 0
+
 
-    The ring is summed as a fan of triangles around its first vertex. That keeps the precision of
-    small shapes far from the origin, and gives an open ring the moments of its closed form.
+def shape_moments(rings: Column) -> Column:
+    """A shape's ``area`` and first moments ``moment_x`` and ``moment_y``; null if it holds a null.
+
+    Each ring is summed as a fan of triangles around its first vertex, which keeps the precision of
+    small shapes far from the origin. Triangles that run against the clock subtract.
     """
-    zero = F.lit(0.0)
-    origin_x, origin_y = (F.coalesce(F.get(ring, 0)[axis], zero) for axis in "xy")
 
-    def add_triangle(fan: Column, vertex: Column) -> Column:
-        x, y = vertex["x"] - origin_x, vertex["y"] - origin_y
-        area = (x * fan["y"] - fan["x"] * y) / 2
-        return _fields(
-            x=x,
-            y=y,
-            area=fan["area"] + area,
-            moment_x=fan["moment_x"] + area * (fan["x"] + x) / 3,
-            moment_y=fan["moment_y"] + area * (fan["y"] + y) / 3,
-        )
+    def fan(ring: Column) -> Column:
+        x, y = (F.get(ring, 0)[axis] for axis in "xy")
+
+        def triangle(a: Column, b: Column) -> Column:
+            return _fields(
+                doubled_area=(b["x"] - a["x"]) * (a["y"] - y) - (a["x"] - x) * (b["y"] - a["y"]),
+                sum_x=a["x"] + b["x"] + x,
+                sum_y=a["y"] + b["y"] + y,
+            )
+
+        return _map_edges(ring, triangle)
 
-    def move_back(fan: Column) -> Column:
+    def add(sums: Column, triangle: Column) -> Column:
+        weight = triangle["doubled_area"]
         return _fields(
-            area=fan["area"],
-            moment_x=fan["moment_x"] + fan["area"] * origin_x,
-            moment_y=fan["moment_y"] + fan["area"] * origin_y,
+            weight=sums["weight"] + weight,
+            x=sums["x"] + weight * triangle["sum_x"],
+            y=sums["y"] + weight * triangle["sum_y"],
         )
 
-    start = _fields(x=zero, y=zero, area=zero, moment_x=zero, moment_y=zero)
-    return F.aggregate(ring, start, add_triangle, move_back)
+    def rescale(sums: Column) -> Column:
+        return _fields(area=sums["weight"] / 2, moment_x=sums["x"] / 6, moment_y=sums["y"] / 6)
 
-
-def shape_moments(rings: Column) -> Column:
-    """The moments of all rings together, so holes subtract. A null anywhere makes them null."""
-    names = ("area", "moment_x", "moment_y")
-    return F.aggregate(
-        F.transform(rings, ring_moments),
-        _fields(**dict.fromkeys(names, F.lit(0.0))),
-        lambda total, ring: _fields(**{name: total[name] + ring[name] for name in names}),
-    )
+    nothing = _fields(weight=F.lit(0.0), x=F.lit(0.0), y=F.lit(0.0))
+    return F.aggregate(F.flatten(F.transform(rings, fan)), nothing, add, rescale)
 
 
 def centroid(moments: Column) -> Column:
@@ -81,8 +88,7 @@ def oriented_rings(polygons: Column) -> Column:
     """Flatten polygons, each a shell followed by its holes in any winding, into a shape."""
 
     def orient(ring: Column, position: Column) -> Column:
-        is_clockwise = ring_moments(ring)["area"] >= 0
-        return F.when(is_clockwise == (position == 0), ring).otherwise(F.reverse(ring))
+        return F.when(is_clockwise(ring) == (position == 0), ring).otherwise(F.reverse(ring))
 
     return F.flatten(F.transform(polygons, lambda polygon: F.transform(polygon, orient)))
 
@@ -100,9 +106,7 @@ def shape_edges(rings: Column) -> Column:
     """Every edge of a shape as ``struct<start, end>``, closing open rings."""
 
     def ring_edges(ring: Column) -> Column:
-        return F.transform(
-            ring, lambda vertex, at: _fields(start=vertex, end=F.get(ring, (at + 1) % F.size(ring)))
-        )
+        return _map_edges(ring, lambda start, end: _fields(start=start, end=end))
 
     edges = F.flatten(F.transform(rings, ring_edges))
     return F.filter(edges, lambda edge: edge["start"] != edge["end"])

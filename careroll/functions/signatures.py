@@ -1,76 +1,112 @@
-"""Short signatures of sets, under which similar sets meet in a join.
+"""The trigram sets of texts: how alike two are, and signatures under which alike ones meet.
 
-A set is a non-empty array of distinct 64-bit hashes. Spark interprets array lambdas element by
-element, which is too slow for hundreds of hashes per row, so these are Arrow functions. They are
-sent to the executors by value.
+Spark interprets array lambdas element by element, which is too slow for hundreds of hashes per
+row, so these are Arrow functions. They are sent to the executors by value.
 """
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# In a signature, "size" counts the trigrams and each of them sets one bit of the sketch's words.
+SIGNATURE_TYPE = "struct<keys:array<long>, size:long, sketch:array<long>>"
+SKETCH_WORDS = 4
 
-def _unpack(sets: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All items of a batch in one array, and each set's start and size in it."""
-    sizes = sets.value_lengths().to_numpy()
-    return sets.flatten().to_numpy(), np.cumsum(sizes) - sizes, sizes
 
+class _Sets(NamedTuple):
+    """The sets of a batch end to end: whose each trigram is, and its place in ``hashes``."""
 
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values.ravel())
+    owners: np.ndarray
+    numbers: np.ndarray
+    hashes: np.ndarray
+    sizes: np.ndarray
 
 
-def bit_sketch(items: Column, words: int) -> Column:
-    """An array of 64-bit words in which each item sets one bit."""
+def _hash_trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each trigram, the number of its text and a hash that no other trigram has."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    owners = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), int))
+    in_one_text = owners[:-2] == owners[2:]
+    codes = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[in_one_text]
+    return owners[:-2][in_one_text], pd.util.hash_array(codes).view(np.int64)
 
-    @F.arrow_udf("array<long>")
-    def sketch(sets: pa.Array) -> pa.Array:
-        values, _, sizes = _unpack(sets)
-        bits = np.zeros((len(sizes), 64 * words), dtype=bool)
-        bits[np.repeat(np.arange(len(sizes)), sizes), values % (64 * words)] = True
-        return _pack(np.packbits(bits, axis=1).view(np.int64), np.full(len(sizes), words))
 
-    return sketch(items)
+def _trigram_sets(texts: pa.Array, commonest: Sequence[str] = ()) -> _Sets:
+    """Each text's distinct trigrams in one global order, which ends with ``commonest`` reversed."""
+    owners, hashes = _hash_trigrams(texts.fill_null("").to_pylist())
+    numbers, vocabulary = pd.factorize(hashes)
+    frequency = pd.Index(_hash_trigrams(commonest[::-1])[1]).get_indexer(vocabulary)
+    order = np.lexsort((vocabulary, frequency))
+    cells = np.sort(owners << 32 | np.argsort(order)[numbers])
+    owners, numbers = np.divmod(cells[np.diff(cells, prepend=-1) != 0], 2**32)
+    return _Sets(owners, numbers, vocabulary[order], np.bincount(owners, minlength=len(texts)))
 
 
-def rarest_items(items: Column, threshold: float, commonest: Sequence[int]) -> Column:
-    """So many of a set's rarest items that two sets with this Jaccard index must share one.
+def _signatures(sets: _Sets, keys: np.ndarray, key_counts: np.ndarray | int) -> pa.Array:
+    def as_lists(values: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
+        offsets = np.append(0, np.cumsum(np.broadcast_to(lengths, sets.sizes.shape)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values.ravel())
 
-    ``commonest`` lists frequent items, the most frequent first. All others count as rarer.
+    bits = np.zeros((len(sets.sizes), 64 * SKETCH_WORDS), dtype=bool)
+    bits[sets.owners, (sets.hashes % bits.shape[1])[sets.numbers]] = True
+    sketches = as_lists(np.packbits(bits, axis=1).view(np.int64), SKETCH_WORDS)
+    fields = [as_lists(keys, key_counts), pa.array(sets.sizes), sketches]
+    return pa.StructArray.from_arrays(fields, ["keys", "size", "sketch"])
+
+
+def rarest_trigram_signature(text: Column, threshold: float, commonest: Sequence[str]) -> Column:
+    """Keys of which two texts with this Jaccard index must share one: their rarest trigrams.
+
+    ``commonest`` lists frequent trigrams, the most frequent first. Any list gives right results;
+    a good one makes fewer unlike texts share a key.
     """
-    by_frequency = np.array(commonest[::-1], dtype=np.int64)
 
-    @F.arrow_udf("array<long>")
-    def rarest(sets: pa.Array) -> pa.Array:
-        values, starts, sizes = _unpack(sets)
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        ranks = pc.index_in(pa.array(values), pa.array(by_frequency)).fill_null(-1).to_numpy()
-        ordered = values[np.lexsort((values, ranks, owners))]
-        needed = sizes - np.ceil(sizes * threshold - 1e-9).astype(int) + 1
-        return _pack(ordered[np.arange(len(values)) < (starts + needed)[owners]], needed)
+    @F.arrow_udf(SIGNATURE_TYPE)
+    def sign(texts: pa.Array) -> pa.Array:
+        sets = _trigram_sets(texts, commonest)
+        needed = sets.sizes - np.ceil(sets.sizes * threshold - 1e-9).astype(int) + 1
+        ends = np.cumsum(sets.sizes) - sets.sizes + needed
+        rarest = sets.numbers[np.arange(len(sets.numbers)) < ends[sets.owners]]
+        return _signatures(sets, sets.hashes[rarest], needed)
 
-    return rarest(items)
+    return sign(text)
 
 
-def minhash_bands(items: Column, band_count: int, hashes_per_band: int) -> Column:
-    """One key per band. Two sets share it with a chance of ``jaccard ** hashes_per_band``."""
-    shape = (band_count, hashes_per_band)
-    multipliers = np.random.default_rng(0).integers(2**63, size=shape) | 1
+def minhash_signature(text: Column, band_count: int, hashes_per_band: int) -> Column:
+    """One key per band. Two texts share it with a chance of ``jaccard ** hashes_per_band``."""
+    multipliers = np.random.default_rng(0).integers(2**63, size=(band_count, hashes_per_band)) | 1
 
-    @F.arrow_udf("array<long>")
-    def bands(sets: pa.Array) -> pa.Array:
-        values, starts, sizes = _unpack(sets)
-        keys = np.zeros((len(sizes), band_count), dtype=np.int64)
+    @F.arrow_udf(SIGNATURE_TYPE)
+    def sign(texts: pa.Array) -> pa.Array:
+        sets = _trigram_sets(texts)
+        hashes, starts = sets.hashes[sets.numbers], np.cumsum(sets.sizes) - sets.sizes
+        keys = np.zeros((len(texts), band_count), dtype=np.int64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[:, band] += np.minimum.reduceat(values * multiplier, starts)
-        return _pack(keys, np.full(len(sizes), band_count))
+            keys[:, band] += np.minimum.reduceat(hashes * multiplier, starts)
+        return _signatures(sets, keys, band_count)
+
+    return sign(text)
+
+
+def trigram_similarity(left: Column, right: Column) -> Column:
+    """The exact Jaccard index of two texts' trigrams; null if either text has none."""
+
+    @F.arrow_udf("double")
+    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        sets, pair_count = _trigram_sets(pa.concat_arrays([lefts, rights])), len(lefts)
+        cells = np.sort(sets.owners % pair_count << 32 | sets.numbers, kind="stable")
+        shared = np.bincount(cells[1:][np.diff(cells) == 0] >> 32, minlength=pair_count)
+        sizes = sets.sizes.reshape(2, pair_count)
+        either = np.maximum(sizes.sum(axis=0) - shared, 1)
+        return pa.array(shared / either, mask=sizes.min(axis=0) == 0)
 
-    return bands(items)
+    return compare(left, right)

@@ -6,8 +6,8 @@ from careroll.operators.areas import areas_of_state
 from careroll.operators.facilities import current_facilities, listings_of
 from careroll.operators.timeline import Calendar, newest_snapshot
 from careroll.settings import COUNTY_BOUNDARIES, CROSSWALK, PLACE_FEATURES, REGISTRY, SERVICES
-from careroll.sources.geojson import parse_features
-from careroll.sources.tables import read_table
+from careroll.sources.geojson import parse_features, to_boundaries
+from careroll.sources.tables import read_table, spread
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +42,9 @@ def read_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the city boundary file, parsed."""
-    return parse_features(read_table(spark, data_dir, PLACE_FEATURES))
+    return parse_features(spread(read_table(spark, data_dir, PLACE_FEATURES), "line_id"))
+
+
+def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable city boundaries of the registry's state, with their ``area_key``."""
+    return areas_of_state(to_boundaries(read_places(spark, data_dir)))

@@ -1,23 +1,25 @@
-"""Weighted k-means with several starts, which share each scan of the data.
+"""Weighted k-means.
 
-Spark ML's k-means ignores weights when it chooses its first centres, so light outliers become
-clusters of their own. Here the seeding is weighted too. Only centres ever leave the executors.
+Spark ML's k-means ignores weights when it chooses its first centres and cannot be given others,
+so light outliers become clusters of their own. Here the first centres are chosen among a fixed
+number of the heaviest points, and every later step is an aggregation over all points.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import json_literal
+from careroll.functions.columns import array_literal
 
 Centres = list[list[float]]
-CENTRES_TYPE = "array<array<double>>"
 
-STARTS = 8
-TRIAL_STEPS = 3
+SEEDING_POINTS = 128
+SEEDING_TRIALS = 32
+SEEDING_STEPS = 10
 MAX_STEPS = 100
 
 
-def _closest(centres: Column) -> Column:
+def _closest(centres: Centres) -> Column:
     """The nearest centre to ``vector`` as ``struct<cost, cluster>``, with the squared distance."""
 
     def offer(centre: Column, cluster: Column) -> Column:
@@ -25,62 +27,72 @@ def _closest(centres: Column) -> Column:
         cost = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
         return F.struct(cost.alias("cost"), cluster.alias("cluster"))
 
-    return F.array_min(F.transform(centres, offer))
+    known = F.array(*[array_literal(centre, "double") for centre in centres])
+    return F.array_min(F.transform(known.cast("array<array<double>>"), offer))
 
 
-def _assign(points: DataFrame, starts: list[Centres]) -> DataFrame:
-    return points.select("*", F.posexplode(json_literal(starts, f"array<{CENTRES_TYPE}>")).alias("start", "centres")).select(
-        "start", "vector", "weight", "id", F.inline(F.array(_closest(F.col("centres"))))
+def _try_seeding(
+    vectors: np.ndarray, weights: np.ndarray, cluster_count: int, random: np.random.Generator
+) -> tuple[float, Centres]:
+    """The cost and centres of one k-means++ draw among distinct vectors, after a few steps."""
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
+
+    chosen, chance = [], weights
+    while len(chosen) < cluster_count and chance.any():
+        chosen.append(random.choice(len(vectors), p=chance / chance.sum()))
+        chance = weights * costs(vectors[chosen]).min(axis=1)
+    centres = vectors[chosen]
+    for _ in range(SEEDING_STEPS):
+        nearest = costs(centres).argmin(axis=1)
+        for cluster in np.unique(nearest):
+            centres[cluster] = np.average(vectors, axis=0, weights=weights * (nearest == cluster))
+    return weights @ costs(centres).min(axis=1), centres.tolist()
+
+
+def _first_centres(points: DataFrame, cluster_count: int, seed: int) -> Centres:
+    heaviest = (
+        points.groupBy("vector")
+        .agg(F.sum("weight").cast("double").alias("weight"))
+        .orderBy(F.desc("weight"), "vector")
+        .take(max(SEEDING_POINTS, cluster_count))
     )
+    if not heaviest:
+        return []
+    vectors, weights = map(np.array, zip(*heaviest))
+    random = np.random.default_rng(seed)
+    trials = (_try_seeding(vectors, weights, cluster_count, random) for _ in range(SEEDING_TRIALS))
+    return min(trials)[1]
 
 
-def _seed(points: DataFrame, cluster_count: int, seed: int) -> list[Centres]:
-    """k-means++: draw each next centre with a chance in proportion to weight times cost."""
-    starts: list[Centres] = [[] for _ in range(STARTS)]
-    for draw in range(cluster_count):
-        chance = F.col("weight") * F.coalesce("cost", F.lit(1.0))
-        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), "start", "id"), F.lit(2**52)) + 1) / 2**52
-        winners = (
-            _assign(points, starts)
-            .groupBy("start")
-            .agg(F.min_by("vector", F.try_divide(-F.log(uniform), chance)))
-        )
-        for start, vector in winners.collect():
-            if vector is not None:
-                starts[start].append(vector)
-    return starts
-
-
-def _improve(points: DataFrame, starts: list[Centres]) -> tuple[list[Centres], list[float]]:
-    """One step of Lloyd's method: the moved centres, and each start's cost before the move."""
+def _move_centres(points: DataFrame, centres: Centres) -> Centres:
+    """One step of Lloyd's method. A centre that is left alone moves to the worst-served point."""
     weight = F.col("weight")
-    sums = (
-        _assign(points, starts)
-        .select("start", "cluster", "cost", weight, F.posexplode("vector").alias("axis", "value"))
-        .groupBy("start", "cluster", "axis")
-        .agg(F.sum(weight * F.col("value")) / F.sum(weight), F.sum(weight * F.col("cost")))
+    assigned = points.select("vector", weight, F.inline(F.array(_closest(centres))))
+    means = (
+        assigned.select("cluster", weight, F.posexplode("vector").alias("axis", "value"))
+        .groupBy("cluster", "axis")
+        .agg(F.round(F.sum(weight * F.col("value")) / F.sum(weight), 12))
+        .collect()
     )
-    moved = [[list(centre) for centre in centres] for centres in starts]
-    costs = [0.0] * len(starts)
-    for start, cluster, axis, mean, cost in sorted(sums.collect()):
-        moved[start][cluster][axis] = round(mean, 12)
-        if axis == 0:
-            costs[start] += cost
-    return moved, costs
+    moved = [list(centre) for centre in centres]
+    for cluster, axis, mean in means:
+        moved[cluster][axis] = mean
+    if deserted := set(range(len(centres))) - {row.cluster for row in means}:
+        moved[min(deserted)] = assigned.orderBy(F.desc("cost"), "vector").first().vector
+    return moved
 
 
 def cluster_weighted(points: DataFrame, cluster_count: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster`` to rows with a unique ``id``, a ``vector`` of doubles and a ``weight``.
+    """Add ``cluster`` to rows with a ``vector`` of doubles and a positive ``weight``.
 
-    The best of several short trials is run until its centres stop moving. The points are scanned
-    once per step, so store them first.
+    There are fewer clusters only if there are fewer distinct vectors. The points are scanned once
+    per step, so store them first.
     """
-    starts = _seed(points, cluster_count, seed)
-    for _ in range(TRIAL_STEPS):
-        starts, costs = _improve(points, starts)
-    centres = starts[costs.index(min(costs))]
+    centres = _first_centres(points, cluster_count, seed)
     for _ in range(MAX_STEPS):
-        previous, ((centres,), _) = centres, _improve(points, [centres])
-        if centres == previous:
+        previous, centres = centres, _move_centres(points, centres)
+        if np.allclose(centres, previous, rtol=0, atol=1e-10):
             break
-    return points.withColumn("cluster", _closest(json_literal(centres, CENTRES_TYPE))["cluster"])
+    return points.withColumn("cluster", _closest(centres)["cluster"])

@@ -32,7 +32,8 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     sloped = F.filter(shape_edges(rings), lambda edge: _rise(edge) != 0)
     shapes = (
         boundaries.where(is_complete_shape(rings))
-        .select("boundary_id", *bounding_box(F.flatten(rings)), evaluate_once(sloped).alias("edges"))
+        .withColumn("edges", evaluate_once(sloped))
+        .select("boundary_id", *bounding_box(F.flatten(rings)), "edges")
         .where(F.size("edges") > 0)
     )
     total_rise = F.aggregate("edges", F.lit(0.0), lambda total, edge: total + F.abs(_rise(edge)))

@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import json_literal
+from careroll.functions.columns import array_literal
 from careroll.operators.ranking import frequent_values
 
 
@@ -31,8 +31,8 @@ def linear_score(model: PipelineModel) -> Column:
     The fitted model itself holds on to its session and cannot always be sent to executors.
     """
     vectorizer, linear = model.stages
-    weights = dict(zip(vectorizer.vocabulary, linear.coefficients.toArray().tolist()))
-    lookup = json_literal(weights, "map<string,double>")
+    weights = array_literal(linear.coefficients.toArray(), "double")
+    lookup = F.map_from_arrays(array_literal(vectorizer.vocabulary, "string"), weights)
     return F.aggregate(
         "tokens",
         F.lit(linear.intercept),

@@ -121,6 +121,8 @@ def hops_from(origins: DataFrame, arcs: DataFrame) -> DataFrame:
     )
     reached = origins.select("kind", "node", F.lit(0).alias("hops"))
     for depth in count(HOPS_PER_PASS, HOPS_PER_PASS):
+        # If Spark finds the moves small enough to broadcast, this is the pass's only shuffle.
+        reached = reached.repartition("kind")
         for _ in range(HOPS_PER_PASS):
             reached = (
                 reached.join(moves, "node", "left")

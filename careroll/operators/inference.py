@@ -17,8 +17,18 @@ def _spelled(pattern: str) -> Callable[[Column], Column]:
     return lambda value: matches_fully(value, pattern)
 
 
-def _valid(data_type: str, pattern: str) -> Callable[[Column], Column]:
-    return lambda value: matches_fully(value, pattern) & value.try_cast(data_type).isNotNull()
+def _integer(bits: int) -> Callable[[Column], Column]:
+    # The range is compared as a decimal because a cast that overflows is very slow.
+    limit = 2 ** (bits - 1)
+    return lambda value: matches_fully(value, "[+-]?[0-9]+") & (
+        (F.length(value) < len(str(limit)))
+        | value.try_cast("decimal(38,0)").between(-limit, limit - 1)
+    )
+
+
+def _is_date(value: Column) -> Column:
+    is_spelled = matches_fully(value, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return is_spelled & value.try_cast("date").isNotNull()
 
 
 @dataclass(frozen=True)
@@ -28,6 +38,20 @@ class TypingRules:
     missing: Sequence[str]
     types: Mapping[str, Callable[[Column], Column]]
 
+    def narrowest(self, value: Column) -> Column:
+        """The place in ``types`` of the first that fits a value; text comes after the last."""
+        bare, text = F.trim(value), len(self.types)
+        # Most text shows in its first character, which saves trying every pattern on it.
+        place = F.when(value.isNull(), None).when(~F.ascii(bare).between(ord("+"), ord("9")), text)
+        for number, fits in enumerate(self.types.values()):
+            place = place.when(fits(bare), number)
+        return place.otherwise(text)
+
+    def common_type(self, narrowest: int | None, widest: int | None) -> str:
+        """The type for values that span these places. Numbers widen, but not into dates."""
+        name = "string" if widest is None else (*self.types, "string")[widest]
+        return "string" if name == "date" and narrowest != widest else name
+
 
 # For exploring a file: tokens such as NA do not keep a column from being numeric.
 LENIENT_TYPING = TypingRules(
@@ -38,10 +62,10 @@ LENIENT_TYPING = TypingRules(
 STRICT_TYPING = TypingRules(
     ONLY_EMPTY,
     {
-        "int": _valid("int", "[+-]?[0-9]+"),
-        "bigint": _valid("bigint", "[+-]?[0-9]+"),
+        "int": _integer(32),
+        "bigint": _integer(64),
         "double": _spelled(DECIMAL_NUMBER),
-        "date": _valid("date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+        "date": _is_date,
     },
 )
 
@@ -91,22 +115,21 @@ def infer_files(
 
     The scan is reduced in its own tasks; what comes back is one row per header field.
     """
-    value = F.col("value")
-    fitting = [
-        F.when(F.bool_and(F.when(value.isNotNull(), fits(F.trim(value)))), name)
-        for name, fits in rules.types.items()
-    ]
-    widest = max([1, *(len(snapshot.header) for snapshot in snapshots)])
+    most_columns = max([1, *(len(snapshot.header) for snapshot in snapshots)])
     measured = (
         cells_of(store.records(snapshots), rules.missing)
-        .where(F.col("column_position") <= widest)
+        .where(F.col("column_position") <= most_columns)
+        .withColumn("place", rules.narrowest(F.col("value")))
         .groupBy("file_no", "column_position")
-        .agg(F.count("*"), F.coalesce(*fitting, F.lit("string")), F.count(value))
+        .agg(F.count("*"), F.count("place"), F.min("place"), F.max("place"))
         .collect()
     )
     # Every record has a first field, so the first column's cells number the rows.
     row_counts = {file_no: cells for file_no, position, cells, *_ in measured if position == 1}
-    found = {(file_no, position): typed for file_no, position, _, *typed in measured}
+    found = {
+        (file_no, position): (rules.common_type(*places), value_count)
+        for file_no, position, _, value_count, *places in measured
+    }
 
     def describe(file_no: int, snapshot: Snapshot) -> InferredFile:
         columns = [

@@ -6,6 +6,7 @@ value is missing. Spark counts the patterns; the fit sees only those counts, who
 on the fields and levels and not on the number of pairs.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ FITTING_STEPS = 100
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds that a candidate matches, and what each level of each field adds to them."""
+    """The log odds that any two records match, and what each level of each field adds to them."""
 
     prior: float
     weights: list[list[float]]
@@ -32,16 +33,16 @@ class MatchModel:
         return 1 / (1 + F.exp(-sum(evidence, F.lit(self.prior))))
 
 
-def fit_match_model(pairs: DataFrame, level_counts: Sequence[int]) -> MatchModel:
-    """Fit the model to pairs with ``pattern`` and ``is_candidate``.
+def fit_match_model(pairs: DataFrame, level_counts: Sequence[int], record_count: int) -> MatchModel:
+    """Fit the model to pairs with ``pattern`` and ``is_candidate``, made of so many records.
 
-    Pairs that are not candidates were drawn at random and show how fields agree by chance.
+    Pairs that are not candidates were drawn at random and show how fields agree by chance. The
+    prior is the odds among all possible pairs, so being a candidate is no evidence by itself.
     Higher levels must mean closer agreement.
     """
-    counted = pairs.groupBy("pattern", "is_candidate").count().collect()
-    counted.sort(key=str)
+    counted = sorted(pairs.groupBy("pattern", "is_candidate").count().collect(), key=str)
     counts = np.array([row["count"] for row in counted], dtype=float)
-    is_candidate = np.array([row.is_candidate for row in counted], dtype=bool)
+    candidates = counts * np.array([row.is_candidate for row in counted], dtype=bool)
     # For each field, a matrix that marks the level of each counted pattern.
     observed = [
         np.array([row.pattern[field] for row in counted], dtype=float)[:, None] == np.arange(levels)
@@ -51,7 +52,7 @@ def fit_match_model(pairs: DataFrame, level_counts: Sequence[int]) -> MatchModel
     def log_shares(amounts: np.ndarray) -> np.ndarray:
         return np.log(amounts / amounts.sum())
 
-    matching = counts * is_candidate / 2
+    matching = candidates / 2
     for _ in range(FITTING_STEPS):
         weights = []
         for marks in observed:
@@ -59,9 +60,9 @@ def fit_match_model(pairs: DataFrame, level_counts: Sequence[int]) -> MatchModel
             leaning = 0.25 ** np.arange(marks.shape[1])
             weights.append(
                 log_shares(matching @ marks + leaning[::-1])
-                - log_shares((counts - matching) @ marks + leaning)
+                - log_shares((counts - candidates) @ marks + leaning)
             )
-        prior = np.log((matching.sum() + 1) / (counts[is_candidate].sum() - matching.sum() + 1))
+        prior = np.log((matching.sum() + 1) / (math.comb(record_count, 2) - matching.sum() + 1))
         log_odds = prior + sum(marks @ weight for marks, weight in zip(observed, weights))
-        matching = counts * is_candidate / (1 + np.exp(-log_odds))
+        matching = candidates / (1 + np.exp(-log_odds))
     return MatchModel(float(prior), [weight.tolist() for weight in weights])

@@ -43,9 +43,8 @@ def _along_curve(places: DataFrame) -> DataFrame:
     steps = {"row": F.col("latitude") + 90, "column": F.col("longitude") + 180}
     places = places.withColumns({name: F.floor(at * 2**22) for name, at in steps.items()})
     for shift, mask in BIT_SPREADS:
-        places = places.withColumns(
-            {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)).bitwiseAND(mask) for name in steps}
-        )
+        doubled = {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)) for name in steps}
+        places = places.withColumns({name: bits.bitwiseAND(mask) for name, bits in doubled.items()})
     z_order = F.shiftleft("row", 1).bitwiseOR(F.col("column"))
     return places.withColumn("z_order", z_order).orderBy("kind", "z_order", "id")
 
@@ -70,7 +69,8 @@ def _level(points: DataFrame, shift: int) -> DataFrame:
     """The boxes of ``2 ** shift`` slots, each with a ``sample`` target from its middle."""
     node = F.shiftright("slot", shift).alias("node")
     if shift == 0:
-        corners = [F.col(axis).alias(f"{role}_{axis}") for axis in AXES for role in ("low", "high", "sample")]
+        roles = ("low", "high", "sample")
+        corners = [F.col(axis).alias(f"{role}_{axis}") for axis in AXES for role in roles]
         boxes = points.select("kind", node, *corners, F.col("id").alias("nearest_id"))
     else:
         off_centre = F.abs(F.col("slot") % 2**shift - 2 ** (shift - 1))
@@ -119,11 +119,11 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
             .select("id", "kind", *AXES, F.col("node").alias("parent"), bound)
         )
 
-    half_chord = F.least(F.sqrt("best.chord") / 2, F.lit(1.0))
+    angle = 2 * F.asin(F.least(F.sqrt("best.chord") / 2, F.lit(1.0)))
     return (
         frontier.join(_level(points, 0), ["kind", "parent"])
         .where(to_sample <= bound)
         .groupBy("id")
         .agg(F.min(F.struct(to_sample.alias("chord"), "nearest_id")).alias("best"))
-        .select("id", "best.nearest_id", (2 * EARTH_RADIUS_KM * F.asin(half_chord)).alias("distance_km"))
+        .select("id", "best.nearest_id", (angle * EARTH_RADIUS_KM).alias("distance_km"))
     )

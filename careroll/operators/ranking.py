@@ -1,6 +1,6 @@
 """Ranks and running totals that stay distributed when one group holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,33 +30,40 @@ def running_totals(
     keys: Sequence[str],
     block: Column,
     order: Sequence[ColumnOrName],
-    /,
-    **weights: Column,
+    weights: Mapping[str, Column],
+    as_long_as: Column | None = None,
 ) -> DataFrame:
     """Add ``<name>_so_far`` (up to and including the row) and ``<name>_overall`` for each weight.
 
     Within a group, rows count in the order of ``block`` and then ``order``. A plain window would
     send the whole group to one task. Here each block is summed on its own, and only the blocks'
     sums meet to give the offsets. Null is a key like any other.
+
+    ``as_long_as`` is a condition on the totals that holds for the first rows of a group and for no
+    later ones. Only those rows are returned, and the blocks after them are never sorted.
     """
+    wanted = F.lit(True) if as_long_as is None else as_long_as
     blocked = rows.withColumn("_block", F.struct(*keys, block.alias("_place")))
     group = Window.partitionBy(*[F.col("_block")[key] for key in keys])
-    earlier_blocks = group.orderBy("_block._place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy("_block._place").rowsBetween(Window.unboundedPreceding, -1)
     in_block = Window.partitionBy("_block").orderBy(*order)
     in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    sums = blocked.groupBy("_block").agg(*[F.sum(each).alias(name) for name, each in weights.items()])
-    offsets = sums.select(
-        "_block",
-        *[F.sum(name).over(earlier_blocks).alias(f"{name}_so_far") for name in weights],
-        *[F.sum(name).over(group).alias(f"{name}_overall") for name in weights],
-    )
-    return blocked.join(offsets, "_block").withColumns(
-        {
-            f"{name}_so_far": F.zeroifnull(f"{name}_so_far") + F.sum(weight).over(in_block)
-            for name, weight in weights.items()
-        }
+    offsets = (
+        blocked.groupBy("_block")
+        .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
+        .select(
+            "_block",
+            *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in weights],
+            *[F.sum(name).over(group).alias(f"{name}_overall") for name in weights],
+        )
     )
+    totals = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(weight).over(in_block)
+        for name, weight in weights.items()
+    }
+    summed = blocked.join(offsets.where(wanted), "_block").withColumns(totals)
+    return summed.where(wanted).drop("_block")
 
 
 def frequent_values(rows: DataFrame, value: ColumnOrName, limit: int, min_count: int = 1) -> list:

@@ -6,20 +6,18 @@ from pyspark.sql import functions as F
 from careroll.operators.ranking import running_totals
 
 # The top bits of a row's draw split its stratum into this many blocks, as a power of two.
-BLOCK_BITS = 8
+BLOCK_BITS = 14
 
 
 def sample_strata(rows: DataFrame, stratum: str, key: str, one_in: int, seed: int) -> DataFrame:
     """Draw ``ceil(size / one_in)`` rows of each stratum, adding ``stratum_size`` and ``weight``.
 
     The rows with the lowest hash of seed and unique key are drawn, so the sample depends on
-    neither row order nor partitioning, and a retried task draws the same rows.
+    neither row order nor partitioning, and a retried task draws the same rows. Only the blocks of
+    hashes that reach into the sample are sorted.
     """
-    draw = F.xxhash64(F.lit(seed), key)
-    block = F.shiftright(draw, 64 - BLOCK_BITS)
-    ranked = running_totals(rows, [stratum], block, [draw, key], rows=F.lit(1))
-    size = F.col("rows_overall")
-    quota = F.ceil(size / one_in)
-    return ranked.where(F.col("rows_so_far") <= quota).select(
-        *rows.columns, size.alias("stratum_size"), (size / quota).alias("weight")
-    )
+    draw, size = F.xxhash64(F.lit(seed), key), F.col("rows_overall")
+    block, quota = F.shiftright(draw, 64 - BLOCK_BITS), F.ceil(size / one_in)
+    within_quota = F.col("rows_so_far") <= quota
+    drawn = running_totals(rows, [stratum], block, [draw, key], {"rows": F.lit(1)}, within_quota)
+    return drawn.select(*rows.columns, size.alias("stratum_size"), (size / quota).alias("weight"))

@@ -14,10 +14,16 @@ A key that many texts share all the same is spread over several tasks; none is l
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.signatures import bit_sketch, minhash_bands, rarest_items
+from careroll.functions.columns import evaluate_once
+from careroll.functions.signatures import (
+    SKETCH_WORDS,
+    minhash_signature,
+    rarest_trigram_signature,
+    trigram_similarity,
+)
 from careroll.functions.text import trigrams
 from careroll.operators.ranking import frequent_values
 from careroll.operators.skew import HotKeys
@@ -32,44 +38,41 @@ MISS_CHANCE = 0.01
 SHORTEST_BAND = 5
 BAND_GROWTH = 4
 
-# How many trigrams are ranked by frequency, and how many 64-bit words a text's sketch has.
+# So many trigrams are ranked by their frequency in about so many texts. The ranking decides only
+# how much work the search is, not what it finds.
 RANKED_TRIGRAMS = 8192
-SKETCH_WORDS = 4
+RANKING_TEXTS = 5000
 
 # The rows of one side that a task takes where a join multiplies rows.
 PAIRING_LANE_ROWS = 2_000
 
 
-def jaccard(left: Column, right: Column) -> Column:
-    """The Jaccard index of two arrays without repeats; null if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.size(left) + F.size(right) - shared)
-
-
 def _band_count(hashes_per_band: int, threshold: float) -> int:
     band_miss = max(1 - threshold**hashes_per_band, MISS_CHANCE)
     return math.ceil(math.log(MISS_CHANCE) / math.log(band_miss))
 
 
-def _sign(texts: DataFrame, threshold: float, crowded: HotKeys) -> DataFrame:
-    """Each text's ``keys``, by the rule for a block of its size, and its ``sketch``."""
-    items, crowding = F.col("items"), F.col("crowding")
-    sets = crowded.with_lanes(texts, ["block"], "crowding").withColumn(
-        "items", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
-    )
-    commonest = frequent_values(sets, F.explode(items), RANKED_TRIGRAMS, min_count=2)
-    keyed = [sets.where(crowding == 1).withColumn("keys", rarest_items(items, threshold, commonest))]
+def _sign(texts: DataFrame, text_count: int, threshold: float, crowded_block: int) -> DataFrame:
+    """Each text's ``id`` and ``block`` with its signature, by the rule for a block of that size."""
+    text, crowding = F.col("text"), F.col("crowding")
+    typical = texts.sample(RANKING_TEXTS / max(text_count, RANKING_TEXTS), seed=0)
+    commonest = frequent_values(typical, F.explode(trigrams(text)), RANKED_TRIGRAMS, min_count=2)
+    crowded = HotKeys.of(texts, ["block"], crowded_block, at_most=text_count, exact=True)
+
+    rules = [(crowding == 1, rarest_trigram_signature(text, threshold, commonest))]
     low, hashes = 1, SHORTEST_BAND
     while low < max(crowded.lanes.values(), default=1):
-        bands = minhash_bands(items, _band_count(hashes, threshold), hashes)
-        in_class = sets.where(crowding.between(low + 1, low * BAND_GROWTH))
-        keyed.append(in_class.withColumn("keys", bands))
+        signature = minhash_signature(text, _band_count(hashes, threshold), hashes)
+        rules.append((crowding.between(low + 1, low * BAND_GROWTH), signature))
         low, hashes = low * BAND_GROWTH, hashes + 1
-    sketch = bit_sketch(items, SKETCH_WORDS).alias("sketch")
-    return stack(keyed).select("id", "block", "keys", F.size(items).alias("size"), sketch)
+    classed = crowded.with_lanes(texts, ["block"], "crowding")
+    return stack(
+        classed.where(applies).select("id", "block", F.inline(F.array(signature)))
+        for applies, signature in rules
+    )
 
 
-def _candidates(signed: DataFrame, threshold: float, text_count: int) -> DataFrame:
+def _candidates(signed: DataFrame, text_count: int, threshold: float) -> DataFrame:
     """The pairs ``id_a`` and ``id_b`` that share a key and that the sketches do not rule out.
 
     Every bit in which two sketches differ is a trigram that only one of the texts has.
@@ -89,9 +92,10 @@ def _candidates(signed: DataFrame, threshold: float, text_count: int) -> DataFra
         for word in range(SKETCH_WORDS)
     )
     allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold))
+    # Spark sizes the sides as they were before the keys were exploded, and might broadcast one.
     return (
         HotKeys.of(left, ["bucket"], PAIRING_LANE_ROWS, at_most=text_count)
-        .join(left, right, ["bucket"])
+        .join(left, right, ["bucket"], strategy="merge")
         .where((F.col("id_a") < F.col("id_b")) & (differing <= allowed + 1e-9))
         .select("id_a", "id_b")
         .distinct()
@@ -101,24 +105,34 @@ def _candidates(signed: DataFrame, threshold: float, text_count: int) -> DataFra
 def similar_texts(
     texts: DataFrame, threshold: float, crowded_block: int = CROWDED_BLOCK
 ) -> DataFrame:
-    """The pairs of different texts in a block whose similarity reaches the threshold.
+    """The pairs of texts in a block whose similarity reaches the threshold.
 
-    ``texts`` has ``block`` and ``text``. Copies of a text count as one; a text without a block or
-    with fewer than three characters matches nothing. The result has ``block``, ``text_a``,
-    ``text_b`` and ``similarity``, with each pair once and in either order.
+    ``texts`` has ``block``, ``text`` and a ``label``. Copies of a text count as one, which has the
+    smallest of their labels and is paired with itself. A text without a block or with fewer than
+    three characters matches nothing. The result has ``block``, ``similarity``, ``text_a``,
+    ``label_a``, ``text_b`` and ``label_b``, with each pair once and in either order.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    usable = texts.where(F.col("block").isNotNull() & (F.length("text") >= 3))
     distinct, text_count = materialize_and_count(
-        usable.select("block", "text").distinct().withColumn("id", F.xxhash64("block", "text"))
+        texts.where(F.col("block").isNotNull() & (F.length("text") >= 3))
+        .groupBy("block", "text")
+        .agg(F.min("label").alias("label"), F.count("*").alias("copies"))
+        .withColumn("id", F.xxhash64("block", "text"))
     )
-    crowded = HotKeys.of(distinct, ["block"], crowded_block, at_most=text_count)
-    pairs = _candidates(materialize(_sign(distinct, threshold, crowded)), threshold, text_count)
-    return (
-        pairs.join(distinct.toDF("block", "text_a", "id_a"), "id_a")
-        .join(distinct.toDF("block", "text_b", "id_b"), ["block", "id_b"])
-        .withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
+    signed = materialize(_sign(distinct, text_count, threshold, crowded_block))
+    side_a, side_b = (
+        [F.col(name).alias(f"{name}_{side}") for name in ("id", "text", "label")] for side in "ab"
+    )
+    similarity = trigram_similarity(F.col("text_a"), F.col("text_b"))
+    different = (
+        _candidates(signed, text_count, threshold)
+        .join(distinct.select("block", *side_a), "id_a")
+        .join(distinct.select("block", *side_b), ["block", "id_b"])
+        .withColumn("similarity", evaluate_once(similarity))
         .where(F.col("similarity") >= threshold)
-        .select("block", "text_a", "text_b", "similarity")
     )
+    copied = distinct.where(F.col("copies") > 1).select(
+        "block", *side_a, *side_b, F.lit(1.0).alias("similarity")
+    )
+    return different.unionByName(copied).drop("id_a", "id_b")

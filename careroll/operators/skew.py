@@ -19,6 +19,9 @@ from careroll.sources.tables import small_frame
 LANE_ROWS_SETTING = "spark.careroll.rowsPerLane"
 DEFAULT_LANE_ROWS = 250_000
 
+# Sizes are estimated from about this many rows for each lane, so that the search shuffles little.
+SAMPLED_PER_LANE = 100
+
 # This bounds the broadcast at about a megabyte. A key that is not among the largest has fewer than
 # one in this many rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 100_000
@@ -37,8 +40,9 @@ class HotKeys:
         keys: Sequence[str],
         lane_rows: int | None = None,
         at_most: float = math.inf,
+        exact: bool = False,
     ) -> "HotKeys":
-        """The keys with more than ``lane_rows`` rows, null included.
+        """The keys with more than ``lane_rows`` rows, null included, by estimate or ``exact``.
 
         ``at_most`` is any known bound on the rows of one key. A low one saves the search.
         """
@@ -46,8 +50,16 @@ class HotKeys:
         lane_rows = lane_rows or int(settings.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
         if at_most <= lane_rows:
             return cls({})
-        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > lane_rows)
-        largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        share = 1.0 if exact else min(SAMPLED_PER_LANE / lane_rows, 1.0)
+        largest = (
+            rows.select(F.xxhash64(*keys).alias("key"))
+            .sample(share, seed=0)
+            .groupBy("key")
+            .agg((F.count("*") / share).alias("size"))
+            .where(F.col("size") > lane_rows)
+            .orderBy(F.desc("size"))
+            .take(MAX_HOT_KEYS)
+        )
         return cls({key: math.ceil(size / lane_rows) for key, size in largest})
 
     def with_lanes(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -59,19 +71,26 @@ class HotKeys:
         return marked.drop("_hash").fillna({name: 1})
 
     def join(
-        self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        other: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        strategy: str | None = None,
     ) -> DataFrame:
         """An inner, left, semi or anti join of ``rows``, which are the skewed side, to ``other``.
 
         A row's lane is a hash of its values, so a retried task deals the rows out the same way.
+        ``strategy`` is one of Spark's join hints.
         """
-        if not self.lanes:
-            return rows.join(other, list(keys), how)
-        if rows.select(*keys).dtypes != other.select(*keys).dtypes:
-            raise TypeError(f"The keys {keys} must have the same types on both sides")
-        lanes = F.col("_lanes")
-        own_lane = F.pmod(F.xxhash64(*map(named, rows.columns)), lanes).cast("int")
-        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-        dealt = self.with_lanes(rows, keys, "_lanes").withColumn("_lane", own_lane)
-        copied = self.with_lanes(other, keys, "_lanes").withColumn("_lane", every_lane)
-        return dealt.join(copied, [*keys, "_lane"], how).drop("_lane", "_lanes")
+        if self.lanes:
+            if rows.select(*keys).dtypes != other.select(*keys).dtypes:
+                raise TypeError(f"The keys {keys} must have the same types on both sides")
+            lanes = F.col("_lanes")
+            own_lane = F.pmod(F.xxhash64(*map(named, rows.columns)), lanes).cast("int")
+            every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+            rows = self.with_lanes(rows, keys, "_lanes").withColumn("_lane", own_lane)
+            other = self.with_lanes(other, keys, "_lanes").withColumn("_lane", every_lane)
+            keys = [*keys, "_lane"]
+        other = other.hint(strategy) if strategy else other
+        return rows.join(other, list(keys), how).drop("_lane", "_lanes")

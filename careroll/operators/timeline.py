@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careroll.functions.columns import array_literal
+
 
 def newest_date(rows: DataFrame) -> date | None:
     """The latest snapshot date, whenever its rows arrived; ``None`` for an empty table."""
@@ -45,7 +47,7 @@ class Calendar:
 
     def as_array(self) -> Column:
         """All dates as one array literal."""
-        return F.lit([day.isoformat() for day in self.dates]).cast("array<date>")
+        return array_literal(self.dates, "date")
 
     def number(self, day: Column) -> Column:
         """A date's place in the calendar, from 1."""

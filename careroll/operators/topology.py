@@ -12,7 +12,8 @@ def neighbouring_areas(areas: DataFrame) -> DataFrame:
 
     One shared vertex is only a touching corner.
     """
-    vertices = areas.select("boundary_id", F.inline(F.flatten("rings"))).dropna().distinct()
+    rings = areas.select("boundary_id", F.explode("rings").alias("ring"))
+    vertices = rings.select("boundary_id", F.inline("ring")).dropna().distinct()
     return (
         vertices.withColumnRenamed("boundary_id", "node")
         .join(vertices.withColumnRenamed("boundary_id", "neighbour"), ["x", "y"])

@@ -10,6 +10,7 @@ from careroll.operators.licensing import SUMMARY_KEYS, summarize_licensing
 from careroll.operators.ranking import commonest, running_totals
 from careroll.operators.timeline import newest_snapshot
 from careroll.settings import SERVICES
+from careroll.sources.scratch import materialize
 from careroll.sources.tables import read_table
 
 
@@ -35,7 +36,8 @@ def score_counties(summary: DataFrame) -> DataFrame:
         commonest("facility_type", "total_facilities").alias("leading_type"),
     )
     # Blocks are the distinct totals, of which n facilities can make at most sqrt(2n).
-    ranked = running_totals(counties, [], -total, ["county"], counties=F.lit(1), facilities=total)
+    weights = {"counties": F.lit(1), "facilities": total}
+    ranked = running_totals(counties, [], -total, ["county"], weights)
     return ranked.select(
         "county",
         total,
@@ -54,14 +56,14 @@ def summarize_capacity(facilities: DataFrame) -> DataFrame:
     values are never held in memory together.
     """
     beds, count = F.col("beds"), F.col("facilities")
-    counted = (
+    counted = materialize(
         with_county(facilities)
         .groupBy(*SUMMARY_KEYS, parse_quantity("capacity").alias("beds"))
         .agg(F.count("*").alias("facilities"), F.count_if(is_licensed()).alias("licensed"))
     )
     usable = F.when(beds.isNotNull(), count).otherwise(0)
     magnitude = F.floor(8 * F.log1p(beds))
-    ranked = running_totals(counted, SUMMARY_KEYS, magnitude, [beds], usable=usable)
+    ranked = running_totals(counted, SUMMARY_KEYS, magnitude, [beds], {"usable": usable})
     last, half = F.col("usable_so_far"), F.col("usable_overall") / 2
     is_middle = (last - usable <= half) & (half <= last)
     return ranked.groupBy(*SUMMARY_KEYS).agg(

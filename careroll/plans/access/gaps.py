@@ -13,7 +13,7 @@ from careroll.sources.scratch import materialize
 
 
 def _supply(facilities: DataFrame) -> DataFrame:
-    """Per normalized county name and known type: its ``facilities`` and whether it ``is_served``."""
+    """Per county name and known type: its ``facilities`` and whether it ``is_served``."""
     return materialize(
         facilities.where(F.col("facility_type").isNotNull())
         .groupBy(name_key("county_name").alias("area_key"), "facility_type")

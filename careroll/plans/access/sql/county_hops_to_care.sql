@@ -1,5 +1,6 @@
 WITH RECURSIVE vertices AS (
-    SELECT DISTINCT boundary_id, unnest(flatten(rings), recursive := true) FROM counties
+    SELECT DISTINCT boundary_id, vertex.x, vertex.y
+    FROM (SELECT boundary_id, unnest(flatten(rings)) AS vertex FROM counties)
 ), borders AS (
     SELECT a.boundary_id, b.boundary_id AS neighbour
     FROM vertices a JOIN vertices b USING (x, y)

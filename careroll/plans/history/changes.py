@@ -18,7 +18,9 @@ def list_changes(
 ) -> DataFrame:
     """The facilities that were added, removed or changed, naming the columns that changed."""
     before, after = F.col("before"), F.col("after")
-    change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    change_type = (
+        F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    )
     differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in tracked})
     return (
         transitions(listings, calendar, "facility_id", tracked)

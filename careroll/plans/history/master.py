@@ -46,12 +46,14 @@ class MasterTable:
         is_listed_now = F.col("incoming").isNotNull()
         seen = F.when(is_listed_now, day)
         last_seen = F.greatest("last_seen", seen)
-        rows = self.read().join(incoming, "facility_id", "full").select(
+        values = [
+            F.when(seen == last_seen, F.col("incoming")[name]).otherwise(F.col(name)).alias(name)
+            for name in TRACKED_COLUMNS
+        ]
+        joined = self.read().join(incoming, "facility_id", "full")
+        rows = joined.select(
             "facility_id",
-            *[
-                F.when(seen == last_seen, F.col("incoming")[name]).otherwise(F.col(name)).alias(name)
-                for name in TRACKED_COLUMNS
-            ],
+            *values,
             F.least("first_seen", seen).alias("first_seen"),
             last_seen.alias("last_seen"),
             (F.zeroifnull("snapshots_seen") + is_listed_now.cast("long")).alias("snapshots_seen"),

@@ -1,10 +1,10 @@
 """Stored histories: past summaries, facility versions, and lookups as of a day."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_history
@@ -15,6 +15,7 @@ from careroll.sources.tables import read_table, replace_dates
 from careroll.sources.workspace import Workspace
 
 TRACKED_COLUMNS = ("facility_name", "facility_type", "county", "license_status")
+VERSIONS_TABLE = "facility_versions"
 
 
 def backfill_summaries(
@@ -50,7 +51,7 @@ def condense_versions(
     by_date = Window.partitionBy("facility_id").orderBy(day)
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def breaks(neighbour, its_date):
+    def breaks(neighbour: Callable[[Column], Column], its_date: Column) -> Column:
         is_adjacent = neighbour(day).over(by_date).eqNullSafe(its_date)
         return ~(is_adjacent & neighbour(values).over(by_date).eqNullSafe(values))
 
@@ -79,17 +80,16 @@ def look_up_as_of(events: DataFrame, listings: DataFrame, calendar: Calendar) ->
 
     The calendar turns the day into a snapshot date first, which makes the lookup an equi-join.
     """
-    details = ("county", "facility_type", "license_status")
-    listed = listings.select("facility_id", "snapshot_date", F.lit(True).alias("was_listed"), *details)
-    return (
+    keys, details = ["facility_id", "snapshot_date"], ["county", "facility_type", "license_status"]
+    listed = listings.select(*keys, F.lit(True).alias("was_listed"), *details)
+    counted = (
         events.dropna(subset=["facid", "effective_date"])
         .groupBy(F.col("facid").alias("facility_id"), "effective_date")
         .agg(F.count("*").alias("event_count"))
         .withColumn("snapshot_date", calendar.in_force(F.col("effective_date")))
-        .join(listed, ["facility_id", "snapshot_date"], "left")
-        .fillna({"was_listed": False})
-        .select("facility_id", "effective_date", "event_count", "snapshot_date", "was_listed", *details)
     )
+    found = counted.join(listed, keys, "left").fillna({"was_listed": False})
+    return found.select(*counted.columns, "was_listed", *details)
 
 
 def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the versioned facility table, with the period in which each version held."""
     warehouse = Workspace.scratch(spark).warehouse
-    warehouse.replace_table("facility_versions", condense_versions(*read_history(spark, data_dir)))
-    return warehouse.read("facility_versions")
+    warehouse.replace_table(VERSIONS_TABLE, condense_versions(*read_history(spark, data_dir)))
+    return warehouse.read(VERSIONS_TABLE)
 
 
 def registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

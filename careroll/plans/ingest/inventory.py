@@ -1,6 +1,7 @@
 """Reports on the downloaded files themselves: which count, how large and how well formed."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,13 +105,12 @@ def compare_headers(store: SnapshotStore) -> DataFrame:
     """Columns added, removed or moved since the dataset's previous file, and how full they are."""
     snapshots = store.snapshots()
     # Each file takes part in up to two comparisons, which are named by their later date.
-    roles = [
-        role
-        for file_no, (older, newer) in enumerate(zip(snapshots, snapshots[1:]))
-        if older.dataset == newer.dataset
-        for role in ((file_no, newer.snapshot_date, False), (file_no + 1, newer.snapshot_date, True))
-    ]
-    roles = small_frame(store.spark, roles, "file_no int, compared_on date, is_later boolean")
+    parts = []
+    for file_no, (older, newer) in enumerate(pairwise(snapshots)):
+        if older.dataset == newer.dataset:
+            day = newer.snapshot_date
+            parts += [(file_no, day, False), (file_no + 1, day, True)]
+    roles = small_frame(store.spark, parts, "file_no int, compared_on date, is_later boolean")
     filled = (
         cells_of(store.records(snapshots), ONLY_EMPTY)
         .groupBy("file_no", "column_position")

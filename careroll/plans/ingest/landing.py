@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.concurrency import map_concurrently
-from careroll.errors import JOB_FAILURES
+from careroll.errors import JOB_FAILURES, MissingInput
 from careroll.settings import DATASETS
 from careroll.sources.downloads import Downloads
 from careroll.sources.drop_folder import open_downloads
@@ -57,9 +57,11 @@ def land_sources(zone: LandingZone, sources: Sources) -> Landing:
             log.warning("%s has no location and is left out", dataset)
 
     reports = [small_frame(zone.spark, [], REPORT_SCHEMA)]
+    known_files = {snapshot.file_name for snapshot in zone.snapshots()}
     for location, datasets in datasets_at.items():
         try:
-            reports.append(land_downloads(zone, open_downloads(zone.spark, location, datasets)))
+            downloads = open_downloads(zone.spark, location, datasets, known_files)
+            reports.append(land_downloads(zone, downloads))
         except JOB_FAILURES as error:
             log.error("Could not list the downloads in %s: %s", location, error)
 
@@ -117,4 +119,7 @@ def land_downloads(zone: LandingZone, downloads: Downloads) -> DataFrame:
 
 def snapshot_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all downloads in an empty zone: which were landed, skipped, failed or ignored."""
-    return land_sources(Workspace.scratch(spark).landing, sources_at(data_dir)).report
+    landing = land_sources(Workspace.scratch(spark).landing, sources_at(data_dir))
+    if not landing.ok:
+        raise MissingInput(f"No download in {data_dir} could be landed")
+    return landing.report

@@ -26,7 +26,14 @@ from careroll.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-SERVICE_COLUMNS = ("facid", "factype", "county", "type_of_service", "license_status", "service_beds")
+SERVICE_COLUMNS = (
+    "facid",
+    "factype",
+    "county",
+    "type_of_service",
+    "license_status",
+    "service_beds",
+)
 
 
 class TableLoad(NamedTuple):
@@ -103,8 +110,8 @@ def load_dataset(
     except JOB_FAILURES as error:
         log.error("Could not load %s: %s", snapshot.file_name, error)
         return TableLoad(dataset, table, snapshot.file_name, "failed")
-    names = ",".join(written.columns)
-    return TableLoad(dataset, table, snapshot.file_name, "loaded", row_count, sum(null_counts), names)
+    contents = (row_count, sum(null_counts), ",".join(written.columns))
+    return TableLoad(dataset, table, snapshot.file_name, "loaded", *contents)
 
 
 def load_raw_tables(
@@ -122,11 +129,14 @@ def load_raw_tables(
         return load_dataset(store, target, dataset, tables[dataset], run_time)
 
     result = RawLoad(dict(zip(tables, map_concurrently(store.spark, load, tables))))
-    log.info("Loaded %d rows; validation %s", result.total_rows, "passed" if result.ok else "failed")
+    verdict = "passed" if result.ok else "failed"
+    log.info("Loaded %d rows; validation %s", result.total_rows, verdict)
     return result
 
 
-def raw_load(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def raw_load(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Load the newest files into the raw tables and validate what was written."""
     downloads = Downloads.from_tables(spark, data_dir)
     return load_raw_tables(downloads, Workspace.scratch(spark).warehouse, run_time).to_frame(spark)

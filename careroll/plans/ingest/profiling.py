@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careroll.concurrency import map_concurrently
 from careroll.errors import JOB_FAILURES
+from careroll.functions.columns import array_literal
 from careroll.functions.numbers import percent
 from careroll.operators.inference import LENIENT_TYPING, InferredFile, infer_files
 from careroll.operators.profiling import commonest_values
@@ -76,7 +77,7 @@ def _describe_columns(spark: SparkSession, files: Sequence[InferredFile]) -> Dat
 
 def first_records(store: SnapshotStore, snapshots: Sequence[Snapshot], count: int = 3) -> DataFrame:
     """The first records of each file, with their fields as written."""
-    datasets = F.lit([snapshot.dataset for snapshot in snapshots]).cast("array<string>")
+    datasets = array_literal((snapshot.dataset for snapshot in snapshots), "string")
     first = top_per_group(store.records(snapshots), ["file_no"], ["src_row"], count, "row_no")
     return first.select(F.get(datasets, F.col("file_no")).alias("dataset"), "row_no", "fields")
 

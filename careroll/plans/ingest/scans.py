@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import quote_name
+from careroll.functions.columns import array_literal, quote_name
 from careroll.functions.numbers import parse_number
 from careroll.operators.headers import tidy_name
 from careroll.operators.inference import STRICT_TYPING, InferredFile, infer_files
@@ -44,28 +44,29 @@ def register_typed_views(store: SnapshotStore) -> list[InferredFile]:
 
 
 def unite_snapshots(store: SnapshotStore, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The records of many files under all their tidy column names, plus ``snapshot_date``.
+    """The records of many files under all their tidy names, with ``src_row`` and the date.
 
     A column is null where a file lacks it. Of clashing names in one file, the first counts.
     """
     headers = [[tidy_name(name) for name in snapshot.header] for snapshot in snapshots]
-    names = dict.fromkeys(name for header in headers for name in header if name != "snapshot_date")
+    reserved = ("src_row", "snapshot_date")
+    names = dict.fromkeys(name for header in headers for name in header if name not in reserved)
 
-    def for_each_file(values: list, data_type: str):
-        return F.get(F.lit(values).cast(f"array<{data_type}>"), F.col("file_no"))
+    def for_each_file(values: list, data_type: str) -> Column:
+        return F.get(array_literal(values, data_type), F.col("file_no"))
 
     columns = []
     for name in names:
-        positions = [header.index(name) if name in header else None for header in headers]
+        positions = [header.index(name) if name in header else -1 for header in headers]
         columns.append(field_at(for_each_file(positions, "int")).alias(name))
     day = for_each_file([snapshot.snapshot_date for snapshot in snapshots], "date")
-    return store.records(snapshots).select(*columns, day.alias("snapshot_date"))
+    return store.records(snapshots).select("src_row", *columns, day.alias("snapshot_date"))
 
 
 def backfill_history(store: SnapshotStore, dataset: str, folder: str) -> DataFrame:
     """Write all snapshots of a dataset to one table divided by date, replacing their dates."""
     store.require_newest(dataset)
-    snapshots = [snapshot for snapshot in store.snapshots() if snapshot.dataset == dataset]
+    snapshots = store.snapshots_of(dataset)
     dates = [snapshot.snapshot_date for snapshot in snapshots]
     return replace_dates(unite_snapshots(store, snapshots), folder, dates)
 

@@ -42,7 +42,7 @@ def area_under_roc(scored: DataFrame) -> float | None:
         F.count_if("delisted").cast("double").alias("gone"),
         F.count_if(~F.col("delisted")).cast("double").alias("stayed"),
     )
-    ranked = running_totals(counts, [], F.floor(F.col("risk") * 1000), ["risk"], stayed=stayed)
+    ranked = running_totals(counts, [], F.floor(F.col("risk") * 1000), ["risk"], {"stayed": stayed})
     wins = F.sum(gone * (F.col("stayed_so_far") - stayed / 2))
     return ranked.agg(F.try_divide(wins, F.sum(gone) * F.sum(stayed))).first()[0]
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from careroll.functions.numbers import parse_quantity
 from careroll.functions.text import words
 from careroll.inputs import read_facilities
-from careroll.operators.features import fit_on_tokens, frequent_values, token
+from careroll.operators.features import fit_on_tokens, token
+from careroll.operators.ranking import frequent_values
 from careroll.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,8 @@ class Predictions:
 
 def _fold(label: Column) -> Column:
     is_held_out = F.col("facility_id").substr(-1, 1).isin("0", "5")
-    return F.when(label.isNull(), "unlabeled").when(is_held_out, "test").otherwise("train").alias("fold")
+    fold = F.when(label.isNull(), "unlabeled").when(is_held_out, "test").otherwise("train")
+    return fold.alias("fold")
 
 
 def _score(predicted: DataFrame, measure: Column, description: str) -> Predictions:
@@ -89,7 +91,8 @@ def predict_capacities(facilities: DataFrame) -> Predictions:
         F.array(token("type", kind), token("county", F.col("county"))),
         F.transform(words("facility_name"), lambda word: F.concat(name_role, word)),
     )
-    label, is_training = F.least(F.log1p("actual_capacity"), F.lit(MAX_LOG_CAPACITY)), F.col("fold") == "train"
+    label = F.least(F.log1p("actual_capacity"), F.lit(MAX_LOG_CAPACITY))
+    is_training = F.col("fold") == "train"
     examples, labels = materialize_and_measure(
         facilities.select(
             "facility_id", _fold(actual), actual.alias("actual_capacity"), tokens.alias("tokens")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careroll.inputs import read_facilities
 from careroll.operators.clustering import cluster_weighted
-from careroll.operators.features import frequent_values
+from careroll.operators.ranking import frequent_values
 from careroll.sources.scratch import materialize
 
 # While the segments are being chosen, any types beyond this many share one axis.
@@ -21,14 +21,14 @@ def _profiles(counts: DataFrame) -> DataFrame:
         lambda at: F.zeroifnull(F.try_element_at("by_axis", at)) / F.col("weight"),
     )
     return (
-        counts.groupBy(F.col("county").alias("id"), axis.alias("axis"))
+        counts.groupBy("county", axis.alias("axis"))
         .agg(F.sum("count").alias("count"))
-        .groupBy("id")
+        .groupBy("county")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("by_axis"),
             F.sum("count").alias("weight"),
         )
-        .select("id", "weight", shares.alias("vector"))
+        .select("county", "weight", shares.alias("vector"))
     )
 
 
@@ -39,7 +39,9 @@ def _measure_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
     """
     count, pooled = F.col("count"), F.col("pooled")
     members = counts.join(assigned, "county")
-    pools = members.groupBy("segment", "facility_type").agg(F.sum(count).cast("double").alias("pooled"))
+    pools = members.groupBy("segment", "facility_type").agg(
+        F.sum(count).cast("double").alias("pooled")
+    )
     segments = pools.groupBy("segment").agg(
         F.sum(pooled).alias("size"), F.sum(pooled * pooled).alias("squares")
     )
@@ -59,7 +61,7 @@ def segment_counties(facilities: DataFrame, segment_count: int = 5, seed: int =
     keys = ["county", "facility_type"]
     counts = materialize(facilities.dropna(subset=keys).groupBy(*keys).count())
     clustered = cluster_weighted(materialize(_profiles(counts)), segment_count, seed)
-    assigned = clustered.select("id", "weight", "cluster").toDF("county", "total_facilities", "segment")
+    assigned = clustered.drop("vector").toDF("county", "total_facilities", "segment")
     return _measure_distances(counts, materialize(assigned))
 
 

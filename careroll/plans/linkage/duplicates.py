@@ -20,18 +20,10 @@ def find_near_duplicates(
     """
     text = plain_words(F.concat("facility_name", F.lit(" "), "address"))
     members, member_count = materialize_and_count(
-        facilities.select("facility_id", F.col("zip_code").alias("block"), text.alias("text"))
+        facilities.select("facility_id", "zip_code", text).toDF("label", "block", "text")
     )
-    members = members.where(F.col("block").isNotNull() & (F.length("text") >= 3))
     often_copied = HotKeys.of(members, ["block", "text"], PAIRING_LANE_ROWS, at_most=member_count)
-    copied = (
-        members.groupBy("block", "text")
-        .count()
-        .where(F.col("count") > 1)
-        .select("block", F.col("text").alias("text_a"), F.col("text").alias("text_b"))
-        .withColumn("similarity", F.lit(1.0))
-    )
-    pairs = similar_texts(members, threshold, crowded_block).unionByName(copied)
+    pairs = similar_texts(members, threshold, crowded_block)
     for side in ("a", "b"):
         keys = ["block", f"text_{side}"]
         pairs = often_copied.join(members.toDF(side, *keys), pairs, keys)

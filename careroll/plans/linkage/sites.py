@@ -10,221 +10,81 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroll.functions.contacts import npi10, phone10, zip5
-from careroll.functions.text import matches_fully, name_key, plain_words, strip, trigrams
 from careroll.inputs import read_registry
-from careroll.operators.facilities import standardize
 from careroll.operators.graphs import connected_components
-from careroll.operators.matching import MatchModel, fit_match_model
-from careroll.operators.similarity import jaccard, similar_texts
+from careroll.operators.matching import MatchModel
+from careroll.operators.skew import HotKeys
 from careroll.plans.linkage.networks import standing_links
+from careroll.plans.linkage.records import (
+    RECORD_COLUMNS,
+    canonical_id,
+    condense_records,
+    score_candidates,
+)
 from careroll.settings import CROSSWALK
-from careroll.sources.scratch import materialize, materialize_and_measure
-from careroll.sources.tables import read_table, stack
+from careroll.sources.scratch import materialize_and_measure
+from careroll.sources.tables import read_table
 
-ID_DIGITS = 9
-CANDIDATE_SIMILARITY = 0.6
 ACCEPTED_PROBABILITY = 0.9
 
-SHOWN_COLUMNS = (
-    "facility_id",
-    "facility_name",
-    "facility_type",
-    "license_status",
-    "address",
-    "city",
-    "zip_code",
-    "county",
-    "phone",
-    "npi",
-    "latitude",
-    "longitude",
-)
-
-# Texts are compared by how many of these similarities they reach; other fields are equal or not.
-SIMILARITY_STEPS = (0.3, 0.5, 0.8)
-TEXT_FIELDS = ("name", "street")
-EXACT_FIELDS = ("house", "spot", "phone", "npi", "kind")
-LEVEL_COUNTS = [len(SIMILARITY_STEPS) + 1] * len(TEXT_FIELDS) + [2] * len(EXACT_FIELDS)
-
-# Records that agree in all fields of one of these clues are candidates, wherever they lie.
-CLUES = (
-    ("locality", "name", "street"),
-    ("locality", "house", "kind"),
-    ("spot", "house"),
-    ("phone", "street"),
-    ("npi", "name"),
-)
-
 
 @dataclass(frozen=True)
 class Resolution:
-    """The sites, the ``site_id`` of every ``record_key``, the accepted pairs and their model."""
+    """The sites, the ``component`` of every ``record_key``, the accepted pairs and their model."""
 
     sites: DataFrame
-    members: DataFrame
+    components: DataFrame
     matches: DataFrame
     model: MatchModel
 
+    def members(self) -> DataFrame:
+        """The ``site_id`` of every ``record_key``, for joining other tables to the sites."""
+        names = self.components.groupBy("component").agg(F.min("record_key").alias("site_id"))
+        giants = HotKeys.of(self.components, ["component"])
+        return giants.join(self.components, names, ["component"]).drop("component")
 
-def canonical_id(facility_id: Column) -> Column:
-    """The id that a damaged one stands for; null if it is blank or the placeholder of zeros."""
-    bare = F.upper(strip(facility_id))
-    is_short = matches_fully(bare, f"[0-9]{{1,{ID_DIGITS}}}")
-    return F.when(bare.rlike("[^0]"), F.when(is_short, F.lpad(bare, ID_DIGITS, "0")).otherwise(bare))
-
-
-def _comparable_fields(row: Column) -> Column:
-    def unless_empty(text: Column) -> Column:
-        return F.nullif(text, F.lit(""))
-
-    position = [F.round(row[axis], 4) for axis in ("latitude", "longitude")]
-    has_position = F.abs(position[0] * position[1]).between(1e-8, 180 * 180)
-    return F.struct(
-        unless_empty(plain_words(row["facility_name"])).alias("name"),
-        unless_empty(plain_words(row["address"])).alias("street"),
-        unless_empty(F.regexp_extract(row["address"], r"\A\s*([0-9]+)", 1)).alias("house"),
-        F.when(has_position, F.concat_ws(" ", *position)).alias("spot"),
-        F.coalesce(zip5(row["zip_code"]), unless_empty(name_key(row["city"]))).alias("locality"),
-        phone10(row["phone"]).alias("phone"),
-        npi10(row["npi"]).alias("npi"),
-        F.upper(row["facility_type"]).alias("kind"),
-    )
-
-
-def _condense_records(registry: DataFrame) -> DataFrame:
-    """One row per ``record_key``: its ``best`` row, comparable ``fields`` and history."""
-    content = F.to_json(F.struct("facility_name", "address", "zip_code"))
-    key = F.coalesce(canonical_id(F.col("facility_id")), F.concat(F.lit("~"), F.md5(F.upper(content))))
-    filled = sum(F.col(name).isNotNull().cast("int") for name in SHOWN_COLUMNS)
-    ranked = F.struct(
-        "snapshot_date", filled.alias("filled"), F.bitwise_not("src_row").alias("earliness"), *SHOWN_COLUMNS
-    )
-    return (
-        standardize(registry)
-        .groupBy(key.alias("record_key"))
-        .agg(
-            F.max(ranked).alias("best"),
-            F.min("snapshot_date").alias("first_seen"),
-            F.count("*").alias("row_count"),
-        )
-        .withColumn("fields", _comparable_fields(F.col("best")))
-    )
-
-
-def _pair_with_first(keyed: DataFrame) -> DataFrame:
-    """Pair each record with the first that has the same ``clue``; a group gives no more pairs."""
-    firsts = keyed.groupBy("clue").agg(F.min("record_key").alias("a"), F.count("*").alias("size"))
-    return (
-        keyed.join(firsts.where(F.col("size") > 1), "clue")
-        .select("a", F.col("record_key").alias("b"))
-        .where(F.col("a") != F.col("b"))
-    )
 
-
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    fields = records.select("record_key", "fields.*")
-    clues = [
-        F.concat(F.lit(number), *[F.concat(F.lit("|"), name) for name in names])
-        for number, names in enumerate(CLUES)
-    ]
-    by_clue = fields.select("record_key", F.explode(F.array_compact(F.array(*clues))).alias("clue"))
-    texts = fields.groupBy(
-        F.col("locality").alias("block"), F.concat_ws(" ", "name", "street").alias("text")
-    ).agg(F.min("record_key"))
-    similar = similar_texts(texts.dropna(), CANDIDATE_SIMILARITY)
-    for side in ("a", "b"):
-        similar = similar.join(texts.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
-    ordered = similar.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return _pair_with_first(by_clue).unionByName(ordered)
-
-
-def _chance_pairs(records: DataFrame, record_count: int) -> DataFrame:
-    """Unrelated pairs: the records that fall into the same of as many bins as there are records."""
-    clue = F.pmod(F.xxhash64("record_key"), F.lit(max(record_count, 1)))
-    return _pair_with_first(records.select("record_key", clue.alias("clue")))
-
-
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(records.select("record_key", "fields").toDF(side, f"of_{side}"), side)
-    left, right = F.col("of_a"), F.col("of_b")
-    pairs = pairs.withColumns(
-        {name: jaccard(trigrams(left[name]), trigrams(right[name])) for name in TEXT_FIELDS}
-    )
-    pattern = F.array(
-        *[sum((F.col(name) >= step).cast("int") for step in SIMILARITY_STEPS) for name in TEXT_FIELDS],
-        *[(left[name] == right[name]).cast("int") for name in EXACT_FIELDS],
-    )
-    return pairs.select("a", "b", "is_candidate", pattern.alias("pattern"))
-
-
-def _match_records(records: DataFrame, record_count: int) -> tuple[DataFrame, MatchModel]:
-    pairs = (
-        stack(
-            [
-                _candidate_pairs(records).withColumn("is_candidate", F.lit(True)),
-                _chance_pairs(records, record_count).withColumn("is_candidate", F.lit(False)),
-            ]
-        )
-        .groupBy("a", "b")
-        .agg(F.bool_or("is_candidate").alias("is_candidate"))
-    )
-    compared = materialize(_compare(pairs, records))
-    model = fit_match_model(compared, LEVEL_COUNTS)
-    scored = compared.where("is_candidate").select(
-        "a", "b", model.probability(F.col("pattern")).alias("match_score")
-    )
-    return scored.where(F.col("match_score") >= ACCEPTED_PROBABILITY), model
-
-
-def resolve_sites(registry: DataFrame, crosswalk: DataFrame) -> Resolution:
+def resolve_sites(
+    registry: DataFrame, crosswalk: DataFrame, accepted: float = ACCEPTED_PROBABILITY
+) -> Resolution:
     """Give every registry row and every id of the crosswalk exactly one site."""
     records, found = materialize_and_measure(
-        _condense_records(registry), count=F.count("*"), newest=F.max("best.snapshot_date")
-    )
-    matches, model = _match_records(records, found["count"])
-    crosswalk = crosswalk.withColumns(
-        {name: canonical_id(F.col(name)) for name in ("facid", "successor_facid")}
+        condense_records(registry), count=F.count("*"), newest=F.max("best.snapshot_date")
     )
-    components = connected_components(matches.select("a", "b").union(standing_links(crosswalk)))
-
-    mentioned = crosswalk.select(F.explode(F.array("facid", "successor_facid")).alias("record_key"))
-    scores = matches.groupBy(F.col("b").alias("record_key")).agg(F.min("match_score").alias("score"))
-    grouped = materialize(
-        records.drop("fields")
-        .join(mentioned.dropna().distinct(), "record_key", "full")
+    candidates, model = score_candidates(records, found["count"])
+    matches = candidates.where(F.col("match_score") >= accepted)
+    ids = ("facid", "successor_facid")
+    crosswalk = crosswalk.withColumns({name: canonical_id(F.col(name)) for name in ids})
+    linked = connected_components(matches.select("a", "b").union(standing_links(crosswalk)))
+
+    mentioned = crosswalk.select(F.explode(F.array(*ids)).alias("record_key")).dropna().distinct()
+    scores = matches.groupBy("b").agg(F.min("match_score")).toDF("record_key", "score")
+    grouped = (
+        records.join(mentioned, "record_key", "full")
         .join(scores, "record_key", "left")
-        .join(components.withColumnRenamed("node", "record_key"), "record_key", "left")
+        .join(linked.withColumnRenamed("node", "record_key"), "record_key", "left")
         .withColumn("component", F.coalesce("component", "record_key"))
     )
+    best = F.max("best")
     sites = grouped.groupBy("component").agg(
         F.min("record_key").alias("site_id"),
-        F.max("best").alias("best"),
+        *[best[name].alias(name) for name in RECORD_COLUMNS],
         F.min("first_seen").alias("first_seen"),
+        best["snapshot_date"].alias("last_seen"),
+        (best["snapshot_date"] == F.lit(found["newest"])).eqNullSafe(True).alias("is_listed"),
         F.count("best").alias("listed_ids"),
         F.count_if(F.col("best").isNull()).alias("crosswalk_ids"),
         F.zeroifnull(F.sum("row_count")).alias("registry_rows"),
         F.min("score").alias("lowest_match_score"),
     )
-    members = grouped.join(sites, "component").select("record_key", "site_id")
-    shown = sites.select(
-        "site_id",
-        *[F.col("best")[name].alias(name) for name in SHOWN_COLUMNS],
-        "first_seen",
-        F.col("best.snapshot_date").alias("last_seen"),
-        (F.col("best.snapshot_date") == F.lit(found["newest"])).eqNullSafe(True).alias("is_listed"),
-        "listed_ids",
-        "crosswalk_ids",
-        "registry_rows",
-        "lowest_match_score",
-    )
-    return Resolution(shown, members, matches, model)
+    components = grouped.select("record_key", "component")
+    return Resolution(sites.drop("component"), components, matches, model)
 
 
 def facility_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per real-world site: its best record, its history and how it was pieced together."""
-    return resolve_sites(read_registry(spark, data_dir), read_table(spark, data_dir, CROSSWALK)).sites
+    crosswalk = read_table(spark, data_dir, CROSSWALK)
+    return resolve_sites(read_registry(spark, data_dir), crosswalk).sites

@@ -71,9 +71,8 @@ def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area and label point of every usable boundary, allowing for holes and islands."""
-    return measure_boundaries(to_boundaries(read_places(spark, data_dir))).select(
-        F.col("boundary_id").alias("line_id"), "area_name", "planar_area", "centroid_x", "centroid_y"
-    )
+    measured = measure_boundaries(to_boundaries(read_places(spark, data_dir)))
+    return measured.withColumnRenamed("boundary_id", "line_id").drop("statefp", "rings")
 
 
 def boundary_simplify(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:

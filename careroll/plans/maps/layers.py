@@ -3,26 +3,19 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
 from careroll.functions.geometry import centroid, shape_moments
 from careroll.functions.text import name_key
-from careroll.inputs import read_counties, read_facilities, read_places
-from careroll.operators.areas import (
-    areas_of_state,
-    attach_totals,
-    label_text,
-    shade_and_label,
-    total_by_area,
-)
+from careroll.inputs import read_cities, read_counties, read_facilities
+from careroll.operators.areas import attach_totals, label_text, shade_and_label, total_by_area
 from careroll.operators.facilities import is_licensed
 from careroll.operators.ranking import commonest
 from careroll.operators.topology import dissolve
 from careroll.plans.maps.boundaries import measure_boundaries
 from careroll.plans.transform.extracts import publish_summary, read_summary
-from careroll.sources.geojson import to_boundaries
 from careroll.sources.scratch import materialize
 from careroll.sources.workspace import Workspace
 
@@ -42,7 +35,7 @@ def measure_coverage(totals: DataFrame, areas: DataFrame) -> DataFrame:
     area_counts = areas.groupBy("area_key").agg(F.count("*").alias("areas"))
     has_data, has_area = F.col("total_facilities").isNotNull(), F.col("areas").isNotNull()
 
-    def total(column: str, condition, name: str):
+    def total(column: str, condition: Column, name: str) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col(column)))).alias(name)
 
     return totals.join(area_counts, "area_key", "full").agg(
@@ -60,7 +53,9 @@ def count_by_county(facilities: DataFrame) -> DataFrame:
     return total_by_area(facilities, "county_name", total_facilities=F.count("*"))
 
 
-def compose_county_layer(totals: DataFrame, counties: DataFrame, label_count: int = 10) -> DataFrame:
+def compose_county_layer(
+    totals: DataFrame, counties: DataFrame, label_count: int = 10
+) -> DataFrame:
     """Each boundary's total, shade and rings, with a label and its point for the largest."""
     is_labeled = F.col("is_labeled")
     centre = centroid(F.col("moments"))
@@ -96,7 +91,9 @@ def build_county_map(workspace: Workspace, counties: DataFrame, label_count: int
     return CountyMap(layer, coverage)
 
 
-def compose_city_layer(facilities: DataFrame, cities: DataFrame, label_count: int = 10) -> DataFrame:
+def compose_city_layer(
+    facilities: DataFrame, cities: DataFrame, label_count: int = 10
+) -> DataFrame:
     """Each city boundary's totals, shade and rings, and whether it is among the largest."""
     totals = total_by_area(
         facilities, "city", total_facilities=F.count("*"), licensed_count=F.count_if(is_licensed())
@@ -162,8 +159,7 @@ def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the city layer from raw GeoJSON, and show it without the geometry."""
-    cities = areas_of_state(to_boundaries(read_places(spark, data_dir)))
-    layer = compose_city_layer(read_facilities(spark, data_dir), cities)
+    layer = compose_city_layer(read_facilities(spark, data_dir), read_cities(spark, data_dir))
     (stored,) = Workspace.scratch(spark).deliver({"city_layer": layer})
     return stored.drop("rings")
 

@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import iso_text
+from careroll.functions.columns import array_literal
 from careroll.functions.numbers import percent
 from careroll.inputs import read_current_datasets, read_registry
 from careroll.operators.profiling import (
@@ -99,7 +99,7 @@ def audit_delivery(rows: DataFrame) -> DataFrame:
     arrivals = sorted(rows.groupBy(day).agg(F.min(received)).collect())
     calendar = Calendar(tuple(each for each, _ in arrivals))
     earliest_since = list(accumulate((first for _, first in reversed(arrivals)), min))[::-1]
-    times = F.lit([iso_text(moment) for moment in earliest_since]).cast("array<timestamp_ntz>")
+    times = array_literal(earliest_since, "timestamp_ntz")
     superseded_at = F.get(times, calendar.number(day))
     return rows.groupBy(day).agg(
         F.count("*").alias("row_count"),

@@ -52,9 +52,10 @@ def reconcile_paths(snapshot: DataFrame) -> DataFrame:
 def account_for_rows(registry: DataFrame, counties: DataFrame) -> DataFrame:
     """Per snapshot, how many raw rows drop out at each step on the way to the map."""
     has_id, ids, raw_rows = F.col("has_id"), F.col("ids"), F.col("raw_rows")
+    kept_county = F.min_by("county_name", "src_row")
     by_county = (
         registry.groupBy("facid", "snapshot_date")
-        .agg(F.count("*").alias("raw_rows"), F.min_by("county_name", "src_row").alias("county_name"))
+        .agg(F.count("*").alias("raw_rows"), kept_county.alias("county_name"))
         .groupBy("snapshot_date", "county_name", F.col("facid").isNotNull().alias("has_id"))
         .agg(F.sum(raw_rows).alias("raw_rows"), F.count("facid").alias("ids"))
     )

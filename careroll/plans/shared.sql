@@ -168,12 +168,14 @@ places AS (
            feature ->> '$.properties.STATEFP' AS statefp,
            feature ->> '$.properties.NAME' AS area_name,
            CASE WHEN NOT regexp_matches(nested, '\[[^\[,]*\]|"|null|true|false')
-                THEN try_cast(nested::JSON AS DOUBLE[][][][]) END AS polygons
+                     AND parsed::VARCHAR NOT LIKE '%NULL%'
+                THEN parsed END AS polygons
     FROM (
         SELECT *, CASE feature ->> '$.geometry.type'
                   WHEN 'Polygon' THEN '[' || (feature -> '$.geometry.coordinates')::VARCHAR || ']'
                   WHEN 'MultiPolygon' THEN (feature -> '$.geometry.coordinates')::VARCHAR
-                  END AS nested
+                  END AS nested,
+               try_cast(nested::JSON AS DOUBLE[][][][]) AS parsed
         FROM (SELECT line_id, CASE WHEN json_valid(feature_json) AND ltrim(feature_json) LIKE '{%'
                                    THEN feature_json END::JSON AS feature
               FROM place_features)

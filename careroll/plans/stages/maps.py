@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.text import name_key
-from careroll.inputs import read_counties, read_facilities, read_registry
+from careroll.inputs import read_cities, read_counties, read_facilities, read_registry
 from careroll.operators.areas import attach_totals, label_text, largest_areas, shade_and_label
 from careroll.plans.maps.layers import count_by_county
 from careroll.plans.quality.profiles import for_each_table
 from careroll.plans.stages.values import tabulate_rule
-from careroll.settings import COUNTY_BOUNDARIES, REGISTRY
+from careroll.settings import COUNTY_BOUNDARIES, PLACE_FEATURES, REGISTRY
 from careroll.sources.scratch import materialize
 
 
 def state_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boundaries that belong to the registry's state, without their geometry."""
-    return read_counties(spark, data_dir).select("boundary_id", "statefp", "area_name", "area_key")
+    """The county and city boundaries of the registry's state, without their geometry."""
+    areas = {
+        COUNTY_BOUNDARIES: read_counties(spark, data_dir),
+        PLACE_FEATURES: read_cities(spark, data_dir),
+    }
+    return for_each_table(areas, lambda rows: rows.select("boundary_id", "statefp", "area_name"))
 
 
 def county_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Cleans a registry snapshot to one standardized row per facility, and summarizes it."""
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +20,6 @@ log = logging.getLogger(__name__)
 NEEDED_COLUMNS = tuple(name for name in REGISTRY_COLUMNS if name not in ("district_name", "npi"))
 
 
-@dataclass(frozen=True)
-class Cleaned:
-    """The clean rows, with the number of rows before and after cleaning."""
-
-    facilities: DataFrame
-    raw_rows: int
-    clean_rows: int
-
-
 def select_clean_columns(facilities: DataFrame) -> DataFrame:
     """The published columns of standardized rows. An unreadable capacity becomes null."""
     return facilities.select(
@@ -52,20 +42,25 @@ def stamp_processing(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("processed_at", F.lit(iso_text(run_time)))
 
 
-def clean_snapshot(raw: DataFrame, run_time: datetime) -> Cleaned:
+def clean_snapshot(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Drop rows without an id, keep each id's first row and standardize it."""
     require_columns(raw.columns, ("src_row", *NEEDED_COLUMNS), "The registry snapshot")
-    raw_rows, clean_rows = raw.agg(F.count("*"), F.count_distinct("facid")).first()
+    return stamp_processing(select_clean_columns(facilities_of(raw)), run_time)
+
+
+def report_cleaning(raw_rows: int, clean_rows: int) -> None:
+    """Log the number of rows before and after cleaning."""
     log.info("Cleaning keeps %d of %d raw rows", clean_rows, raw_rows)
-    facilities = stamp_processing(select_clean_columns(facilities_of(raw)), run_time)
-    return Cleaned(facilities, raw_rows, clean_rows)
 
 
 def clean_registry(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The newest snapshot as one standardized row per facility."""
-    return clean_snapshot(newest_snapshot(read_registry(spark, data_dir)), run_time).facilities
+    raw = newest_snapshot(read_registry(spark, data_dir))
+    facilities = clean_snapshot(raw, run_time)
+    report_cleaning(*raw.agg(F.count("*"), F.count_distinct("facid")).first())
+    return facilities
 
 
 def compliance_summary(
@@ -77,4 +72,5 @@ def compliance_summary(
 
 def top_areas(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The counties with the most facilities."""
-    return largest_counties(summarize_licensing(read_facilities(spark, data_dir), keys=["county"]), count)
+    by_county = summarize_licensing(read_facilities(spark, data_dir), keys=["county"])
+    return largest_counties(by_county, count)

@@ -13,7 +13,7 @@ from careroll.operators.licensing import (
     largest_counties,
     summarize_licensing,
 )
-from careroll.plans.transform.cleaning import NEEDED_COLUMNS, clean_snapshot
+from careroll.plans.transform.cleaning import NEEDED_COLUMNS, clean_snapshot, report_cleaning
 from careroll.settings import DEFAULT_RUN_TIME, REGISTRY, REGISTRY_COLUMNS
 from careroll.sources.downloads import Downloads
 from careroll.sources.extracts import read_extract, write_extract
@@ -69,15 +69,17 @@ def run_transform(
     cleaned = clean_snapshot(store.read(snapshot, NEEDED_COLUMNS, ONLY_EMPTY), run_time)
 
     folder = workspace.path(CLEAN_EXTRACT)
-    write_extract(cleaned.facilities, folder)
-    facilities = read_extract(workspace.spark, folder, cleaned.facilities.schema)
+    raw_rows, clean_rows = store.row_count(snapshot), write_extract(cleaned, folder)
+    report_cleaning(raw_rows, clean_rows)
+    facilities = read_extract(workspace.spark, folder, cleaned.schema)
     publish_summary(facilities, workspace, licensed)
     summary = read_summary(workspace)
 
-    reports = workspace.deliver(
-        {"sample_facilities": sample_rows(facilities), "largest_counties": largest_counties(summary)}
-    )
-    return Transform(facilities, summary, cleaned.raw_rows, cleaned.clean_rows, *reports)
+    reports = {
+        "sample_facilities": sample_rows(facilities),
+        "largest_counties": largest_counties(summary),
+    }
+    return Transform(facilities, summary, raw_rows, clean_rows, *workspace.deliver(reports))
 
 
 def export_snapshots(registry: DataFrame, workspace: Workspace) -> DataFrame:

@@ -90,7 +90,9 @@ MART = Model(
     source=STAGING,
 )
 STARTER_TABLE = Model("starter_first", "table", "SELECT id FROM VALUES (1), (NULL) AS ids (id)")
-STARTER_VIEW = Model("starter_second", "view", "SELECT id FROM {source} WHERE id = 1", STARTER_TABLE)
+STARTER_VIEW = Model(
+    "starter_second", "view", "SELECT id FROM {source} WHERE id = 1", source=STARTER_TABLE
+)
 
 REGISTRY_MODELS = (STAGING, MART)
 ALL_MODELS = (*REGISTRY_MODELS, STARTER_TABLE, STARTER_VIEW)

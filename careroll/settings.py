@@ -30,6 +30,23 @@ REGISTRY_COLUMNS = (
     "npi",
 )
 
+# The parsed tables that the reports read. src_row is a row's order within its snapshot.
+TABLE_SCHEMAS = {
+    REGISTRY: (
+        "src_row long, snapshot_date date, received_at timestamp_ntz, "
+        + "".join(f"{name} string, " for name in REGISTRY_COLUMNS)
+        + "latitude double, longitude double"
+    ),
+    SERVICES: (
+        "facid string, factype string, county string, type_of_service string, "
+        "license_status string, service_beds string, snapshot_date date, received_at timestamp_ntz"
+    ),
+    CROSSWALK: (
+        "facid string, successor_facid string, effective_date date, change_reason string, "
+        "fac_type string, county string, licensestate string, bed_count_total string"
+    ),
+}
+
 # Category columns whose commonest values a profile shows, in whichever dataset has them.
 KEY_COLUMNS = (
     "factype",

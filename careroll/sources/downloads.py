@@ -6,11 +6,11 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import evaluate_once
+from careroll.functions.columns import array_literal, evaluate_once
 from careroll.functions.csv_fields import field_count, split_record
 from careroll.settings import DATASETS
 from careroll.sources.snapshots import Snapshot, SnapshotStore, parse_file_name
-from careroll.sources.tables import read_table
+from careroll.sources.tables import read_table, spread
 
 FILES_TABLE = "snapshot_files"
 RECORDS_TABLE = "snapshot_records"
@@ -88,8 +88,12 @@ class Downloads(SnapshotStore):
 
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         file_ids = [snapshot.file_id for snapshot in snapshots]
-        file_no = F.array_position(F.lit(file_ids).cast("array<long>"), F.col("file_id")) - 1
-        return split_records(self.record_texts.where(F.col("file_id").isin(file_ids)), file_no)
+        file_no = F.array_position(array_literal(file_ids, "long"), F.col("file_id")) - 1
+        texts = spread(self.record_texts, "record_id").where(F.col("file_id").isin(file_ids))
+        return split_records(texts, file_no)
+
+    def row_count(self, snapshot: Snapshot) -> int:
+        return self.texts_of(snapshot).where(F.col("record_text") != "").count()
 
     def has_surplus_fields(self, snapshot: Snapshot) -> bool:
         text = F.col("record_text")

@@ -9,7 +9,8 @@ anywhere is thus the last settled one, flipped once for every flipping line sinc
 out within each split, and then across the splits of a file from one summary row for each.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,30 +22,40 @@ from careroll.settings import DATASETS
 from careroll.sources import filesystem
 from careroll.sources.downloads import FILES_TABLE, Downloads
 from careroll.sources.scratch import materialize
-from careroll.sources.tables import small_frame
+from careroll.sources.snapshots import file_name_pattern
+from careroll.sources.tables import small_frame, table_path
 
 
 def open_downloads(
-    spark: SparkSession, location: str, datasets: Sequence[str] = DATASETS
+    spark: SparkSession,
+    location: str,
+    datasets: Sequence[str] = DATASETS,
+    known_files: Collection[str] = (),
 ) -> Downloads:
     """The downloads in a folder that holds either the two download tables or CSV files."""
-    if filesystem.exists(spark, f"{location}/{FILES_TABLE}.parquet"):
+    if filesystem.exists(spark, table_path(location, FILES_TABLE)):
         return Downloads.from_tables(spark, location, datasets)
-    return read_drop_folder(spark, location, datasets)
+    return read_drop_folder(spark, location, datasets, known_files)
 
 
 def read_drop_folder(
-    spark: SparkSession, folder: str, datasets: Sequence[str] = DATASETS
+    spark: SparkSession,
+    folder: str,
+    datasets: Sequence[str] = DATASETS,
+    known_files: Collection[str] = (),
 ) -> Downloads:
     """Every ``*.csv`` file of a folder as a complete download, numbered in name order.
 
     Whoever fetches the files should give them their final name only when they are whole. Lines
-    may end in LF or CRLF, and a file may start with a byte order mark.
+    may end in LF or CRLF, and a file may start with a byte order mark. ``known_files`` and files
+    that are not named like a snapshot are listed but not read.
     """
     names = [name for name in filesystem.list_names(spark, folder) if name.endswith(".csv")]
     listing = small_frame(spark, enumerate(names, start=1), "file_id long, file_name string")
-    if names:
-        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+    dated = re.compile(file_name_pattern(datasets))
+    new_names = [name for name in names if dated.fullmatch(name) and name not in known_files]
+    if new_names:
+        lines = spark.read.text([f"{folder}/{name}" for name in new_names], lineSep="\n")
         records = _join_lines(materialize(_describe_lines(lines))).join(listing, "file_name")
         records = materialize(records.select("file_id", "record_id", "record_text"))
     else:
@@ -103,10 +114,11 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("split")
     ends = ("if_outside", "if_inside")
 
+    line_id = F.col("line_id")
     chained = _chain(lines, in_split).withColumns(
         {
-            "start_if_outside": F.when(~F.lag("if_outside", 1, False).over(in_split), F.col("line_id")),
-            "start_if_inside": F.when(~F.lag("if_inside", 1, True).over(in_split), F.col("line_id")),
+            "start_if_outside": F.when(~F.lag("if_outside", 1, False).over(in_split), line_id),
+            "start_if_inside": F.when(~F.lag("if_inside", 1, True).over(in_split), line_id),
         }
     )
     start = F.when(F.col("starts_inside"), F.col("start_if_inside")).otherwise(
@@ -120,7 +132,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     carried = (
         _chain(splits, in_file)
         .withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
-        .select("file_name", "split", "starts_inside", F.max(start).over(earlier_splits).alias("open"))
+        .withColumn("open", F.max(start).over(earlier_splits))
+        .select("file_name", "split", "starts_inside", "open")
     )
     text = F.array_join(F.array_sort(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
     return (

@@ -7,7 +7,8 @@ is ``""``. An extract is a folder of part files whose name order is the row orde
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careroll.errors import MissingInput, RegistryError
@@ -29,19 +30,25 @@ MAX_ROWS_PER_FILE = 1_000_000
 FINISHED = "_SUCCESS"
 
 
-def write_extract(rows: DataFrame, folder: str, divide_by: Sequence[str] = ()) -> None:
-    """Write an extract, replacing an earlier one. A folder that holds anything else is refused."""
+def write_extract(rows: DataFrame, folder: str, divide_by: Sequence[str] = ()) -> int:
+    """Write an extract in place of any earlier one, and return its number of rows.
+
+    A folder that holds anything but an extract is refused.
+    """
     own_names = ("_", ".", "part-", *[f"{name}=" for name in divide_by])
     for name in filesystem.list_names(rows.sparkSession, folder):
         if not name.startswith(own_names):
             raise RegistryError(f"Will not overwrite {folder}: {name} is not part of an extract")
+    written = Observation()
     (
-        rows.write.options(**RFC_4180, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        rows.observe(written, F.count("*").alias("row_count"))
+        .write.options(**RFC_4180, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .partitionBy(*divide_by)
         .csv(folder, mode="overwrite")
     )
+    return written.get["row_count"]
 
 
 def read_extract(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

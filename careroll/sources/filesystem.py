@@ -28,6 +28,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, which must not be taken."""
+    files, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if files.exists(target) or not files.rename(location, target):
+        raise RegistryError(f"Could not create {new_path}; is another run using the same folder?")
+
+
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """The content of a marker, or ``None`` if it was never written."""
     files, location = _locate(spark, path)
@@ -42,12 +50,20 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Record that something is finished. The marker appears whole or not at all."""
-    files, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    files, location = _locate(spark, draft)
+    stream = files.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if files.exists(location) or not files.rename(draft, location):
-        raise RegistryError(f"Could not write {path}; is another run using the same folder?")
+    rename(spark, draft, path)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder of a random name, which is removed when the Spark application exits."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder

@@ -59,6 +59,7 @@ def parse_features(lines: DataFrame) -> DataFrame:
     """
     text, attributes, coordinates = F.col("feature_json"), F.col("attributes"), F.col("coordinates")
     parsed = F.when(_is_json_object(text), F.from_json(text, ATTRIBUTES, STRICT_JSON))
+    nested = _coordinates(text, attributes["geometry"]["type"])
     polygons = F.when(_is_filled(coordinates, depth=3), _closed_polygons(coordinates))
     status = (
         F.when(attributes.isNull(), "bad_json")
@@ -67,7 +68,7 @@ def parse_features(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("attributes", evaluate_once(parsed))
-        .withColumn("coordinates", evaluate_once(_coordinates(text, attributes["geometry"]["type"])))
+        .withColumn("coordinates", evaluate_once(nested))
         .withColumn("polygons", evaluate_once(polygons))
         .select(
             "line_id",

@@ -68,6 +68,9 @@ class LandingZone(SnapshotStore):
             return small_frame(self.spark, [], RECORDS_SCHEMA)
         return stack(self._read_day(each, file_no) for file_no, each in enumerate(snapshots))
 
+    def row_count(self, snapshot: Snapshot) -> int:
+        return self._marker(self.day_folder(snapshot))["row_count"]
+
     def has_surplus_fields(self, snapshot: Snapshot) -> bool:
         return self._marker(self.day_folder(snapshot))["most_fields"] > len(snapshot.header)
 
@@ -82,6 +85,7 @@ class LandingZone(SnapshotStore):
         header = self.spark.range(1, numPartitions=1).select(
             F.lit(None).cast("long").alias("record_id"), F.lit(header_line).alias("record_text")
         )
+        reads_back = is_self_contained(text) & (is_record | (text != ""))
         shape = Observation()
         lines = (
             header.unionByName(record_texts)
@@ -89,8 +93,9 @@ class LandingZone(SnapshotStore):
             .observe(
                 shape,
                 F.count("record_id").alias("record_count"),
+                F.count_if(is_record & (text != "")).alias("row_count"),
                 F.max(F.when(text != "", field_count(text)).otherwise(0)).alias("most_fields"),
-                F.bool_and(is_self_contained(text) & (is_record | (text != ""))).alias("is_regular"),
+                F.bool_and(reads_back).alias("is_regular"),
             )
         )
         opens_part = (row_in_partition() == 0) & is_record
@@ -116,4 +121,5 @@ class LandingZone(SnapshotStore):
 
 
 def _snapshot_of(snapshot_date: str, header: list[str], **details) -> Snapshot:
-    return Snapshot(snapshot_date=date.fromisoformat(snapshot_date), header=tuple(header), **details)
+    day = date.fromisoformat(snapshot_date)
+    return Snapshot(snapshot_date=day, header=tuple(header), **details)

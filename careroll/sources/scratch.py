@@ -7,33 +7,35 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.errors import RegistryError
+from careroll.sources import filesystem
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RegistryError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="careroll-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RegistryError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="careroll-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/careroll"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/careroll/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from the stored copy.
+    """Compute rows once and continue from a stored copy, which lasts as long as the application.
 
     Besides cutting the lineage, a Parquet copy lets later steps read only their columns and lets
     Spark choose joins by the true size.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = f"{filesystem.make_temporary_folder(spark, _shared_folder(spark))}/rows"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

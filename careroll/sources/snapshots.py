@@ -42,9 +42,14 @@ class Snapshot:
         return names
 
 
+def file_name_pattern(datasets: Sequence[str]) -> str:
+    """A regular expression for snapshot file names, whose groups are the dataset and the date."""
+    return rf"({'|'.join(map(re.escape, datasets))})_(?!0000)([0-9]{{8}})\.csv"
+
+
 def parse_file_name(file_name: Column, datasets: Sequence[str]) -> dict[str, Column]:
     """``dataset`` and ``snapshot_date`` of ``DATASET_YYYYMMDD.csv``; null for any other name."""
-    pattern = rf"\A({'|'.join(map(re.escape, datasets))})_(?!0000)([0-9]{{8}})\.csv\z"
+    pattern = rf"\A{file_name_pattern(datasets)}\z"
     stamp = F.regexp_extract(file_name, pattern, 2)
     day = F.regexp_replace(stamp, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
     dataset = F.when(day.isNotNull(), F.regexp_extract(file_name, pattern, 1))
@@ -75,13 +80,21 @@ class SnapshotStore(ABC):
         a file, and ``fields`` is an array of the unquoted texts.
         """
 
+    @abstractmethod
+    def row_count(self, snapshot: Snapshot) -> int:
+        """The number of non-empty records, found without parsing them."""
+
     @abstractmethod
     def has_surplus_fields(self, snapshot: Snapshot) -> bool:
         """Whether some record has more fields than the header."""
 
+    def snapshots_of(self, dataset: str) -> list[Snapshot]:
+        """One dataset's snapshots, oldest first."""
+        return [snapshot for snapshot in self.snapshots() if snapshot.dataset == dataset]
+
     def newest(self, dataset: str) -> Snapshot | None:
         """The dataset's snapshot with the latest date, whenever it arrived."""
-        return max((each for each in self.snapshots() if each.dataset == dataset), default=None)
+        return max(self.snapshots_of(dataset), default=None)
 
     def require_newest(self, dataset: str) -> Snapshot:
         """Like ``newest``, for jobs that cannot go on without the file."""

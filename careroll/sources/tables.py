@@ -13,9 +13,24 @@ from pyspark.sql.types import StructType
 from careroll.errors import MissingColumns
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table of middling size out over all cores, before costly work on each row.
+
+    A few compressed row groups would otherwise be parsed by as few tasks. A table with more splits
+    than the cluster has cores keeps it busy already, and is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if 1 < table.rdd.getNumPartitions() <= cores else table
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], source: str) -> None:

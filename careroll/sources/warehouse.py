@@ -36,9 +36,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.database = database
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {_text(folder)}"
-        )
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {_text(folder)}")
         for name in filesystem.list_names(spark, f"{folder}/tables"):
             if version := self._versions(name).current():
                 self._point_at(name, version)

@@ -1,5 +1,6 @@
 """The folder and database in which one installation keeps everything that its jobs store."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import cached_property
@@ -12,6 +13,8 @@ from careroll.sources.scratch import scratch_folder
 from careroll.sources.tables import write_table
 from careroll.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Workspace:
     """A root folder on shared storage and a database of Spark's catalog."""
@@ -24,12 +27,19 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """An empty workspace for one run, which touches nothing that others have published."""
-        return cls(spark, scratch_folder(spark, "workspace"), f"careroll_{uuid.uuid4().hex[:12]}")
+        root, database = scratch_folder(spark, "workspace"), f"careroll_{uuid.uuid4().hex[:12]}"
+        log.info("This run stores its files in %s and its tables in %s", root, database)
+        return cls(spark, root, database)
 
     def path(self, *parts: str) -> str:
         """A path under the root."""
         return "/".join((self.root, *parts))
 
+    @property
+    def data_dir(self) -> str:
+        """Where the landed files are published as the tables that reports read."""
+        return self.path("tables")
+
     @cached_property
     def landing(self) -> LandingZone:
         """Where downloads land."""

@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_registry
-from careroll.settings import REGISTRY_COLUMNS
+from careroll.settings import REGISTRY, TABLE_SCHEMAS
 from careroll.sources.workspace import Workspace
 from careroll.streaming.inbox import Inbox, run_available
 
-REGISTRY_SCHEMA = ", ".join(
-    (
-        "src_row long, snapshot_date date, received_at timestamp_ntz",
-        *(f"{name} string" for name in REGISTRY_COLUMNS),
-        "latitude double, longitude double",
-    )
-)
-
 
 def update_history(inbox: Inbox, folder: str) -> DataFrame:
     """Append new files to a table divided by snapshot date, and return the whole history."""
@@ -32,13 +24,14 @@ def describe_history(history: DataFrame) -> DataFrame:
         F.count_distinct("facid").alias("facility_count"),
         F.max("received_at").alias("last_received"),
     )
+    # The window holds one row per date, however large the history is.
     return snapshots.withColumn("is_current", F.lead(day).over(Window.orderBy(day)).isNull())
 
 
 def incremental_snapshots(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Take in the registry over several runs and describe the stored history."""
     workspace = Workspace.scratch(spark)
-    inbox = Inbox(spark, workspace.path("inbox"), REGISTRY_SCHEMA)
+    inbox = Inbox(spark, workspace.path("inbox"), TABLE_SCHEMAS[REGISTRY])
     for _ in inbox.replay(read_registry(spark, data_dir), deliveries):
         history = update_history(inbox, workspace.path("streams", "history"))
     return describe_history(history)

@@ -1,21 +1,22 @@
 """Folders in which files arrive, and the running of streams over them."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from careroll.functions.columns import utc_timestamp
+from careroll.sources import filesystem
 from careroll.sources.tables import column_names
 from careroll.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of arriving files with a declared schema."""
+    """A folder in which files with a declared schema arrive, singly or in subfolders."""
 
     spark: SparkSession
     folder: str
@@ -25,7 +26,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The rows of the files as they arrive."""
-        reader = self.spark.readStream.options(**self.options)
+        reader = self.spark.readStream.options(**self.options, recursiveFileLookup=True)
         return reader.load(self.folder, self.file_format, self.schema)
 
     def deliver(self, rows: DataFrame) -> None:
@@ -37,19 +38,26 @@ class Inbox:
         """Deliver a stored table in ``received_at`` order, pausing after each similar-sized part.
 
         This rebuilds a stream's tables from an archive by the same steps as the live job took.
+        All parts are written in one pass, to a subfolder whose name hides it from streams.
         """
         received = F.col("received_at")
         shares = [part / deliveries for part in range(1, deliveries)]
         cuts = shares and rows.agg(F.percentile_approx(received, shares, 100)).first()[0]
-        for number, (start, end) in enumerate(pairwise([None, *(cuts or []), None]), start=1):
-            part = rows.where(received > utc_timestamp(start)) if start else rows
-            self.deliver(part.where(received <= utc_timestamp(end)) if end else part)
+        cuts_passed = [(received > utc_timestamp(cut)).cast("int") for cut in cuts or []]
+        parts = rows.select(*column_names(self.schema), sum(cuts_passed, F.lit(1)).alias("part"))
+
+        name = f"replay-{uuid.uuid4().hex}"
+        hidden = f"{self.folder}/_{name}"
+        parts.write.options(**self.options).save(hidden, self.file_format, partitionBy="part")
+        for number in range(1, deliveries + 1):
+            if filesystem.exists(self.spark, part := f"{hidden}/part={number}"):
+                filesystem.rename(self.spark, part, f"{self.folder}/{name}-{number}")
             yield number
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all files that have arrived since the last run, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def maintain(

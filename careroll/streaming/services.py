@@ -83,15 +83,14 @@ class ServiceMatcher:
         return self._match(batch.where(is_service), listings_from)
 
     def _extend_coverage(self, listings: DataFrame, services_from: datetime | None) -> DataFrame:
-        known = self.coverage.read()
+        start, end = F.col("received_at") - self.wait, F.col("received_at") + self.wait
+        edges = F.stack(
+            F.lit(2), self._slot(start), start, F.lit(None), self._slot(end), F.lit(None), end
+        )
+        arrived = with_id(listings).select("snapshot_date", "facid", edges)
+        known = self.coverage.read().union(arrived)
         if services_from:
             known = known.where(F.col("slot") >= self._slot(utc_timestamp(services_from)))
-        start, end = F.col("received_at") - self.wait, F.col("received_at") + self.wait
-        for name, moment in (("covered_from", start), ("covered_until", end)):
-            edge = with_id(listings).select(
-                "snapshot_date", "facid", self._slot(moment).alias("slot"), moment.alias(name)
-            )
-            known = known.unionByName(edge, allowMissingColumns=True)
         return known.groupBy(*SLOT_KEYS).agg(
             F.min("covered_from").alias("covered_from"),
             F.max("covered_until").alias("covered_until"),
