@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from careroll.sources.workspace import Workspace
+from tests.odd_tables import odd_tables
+from tests.support import SCHEMAS, save_tables, table
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("careroll-tests")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -31,10 +35,31 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
+def sample_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return save_tables(tmp_path_factory.mktemp("odd"), odd_tables(spark))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    tables = {name: table(spark, name, []) for name in SCHEMAS}
+    return save_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace.scratch(spark)
@@ -46,9 +71,12 @@ def set_conf(spark):
     before = {}
 
     def change(key, value):
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -5,28 +5,20 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from careroll.catalog import expected_sql
+from careroll.catalog import expected_sql, with_shared_relations
 from careroll.functions.geometry import RINGS_TYPE
 from careroll.operators.facilities import current_facilities
-from careroll.settings import REGISTRY_COLUMNS
+from careroll.settings import REGISTRY_COLUMNS, TABLE_SCHEMAS
 from careroll.sources.downloads import Downloads
 from careroll.sources.tables import column_names, small_frame
-from careroll.streaming.history import REGISTRY_SCHEMA
 
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in (1, 2, 3, 4))
 RUN_TIME = datetime(2024, 5, 6, 7, 8, 9)
 
 SCHEMAS = {
-    "facility_locations": REGISTRY_SCHEMA,
-    "facility_services": (
-        "facid string, factype string, county string, type_of_service string, "
-        "license_status string, service_beds string, snapshot_date date, received_at timestamp_ntz"
-    ),
-    "across_time": (
-        "facid string, successor_facid string, effective_date date, change_reason string, "
-        "fac_type string, county string, licensestate string, bed_count_total string"
-    ),
+    **TABLE_SCHEMAS,
     "snapshot_files": "file_id long, file_name string, is_complete boolean, header_line string",
     "snapshot_records": "record_id long, file_id long, record_text string",
     "county_boundaries": f"boundary_id long, statefp string, area_name string, rings {RINGS_TYPE}",
@@ -94,6 +86,19 @@ def boundaries(spark, *rows):
     return small_frame(spark, numbered, SCHEMAS["county_boundaries"])
 
 
+def failing(rows):
+    """The same columns, but any attempt to compute the rows fails in the task."""
+    return rows.where(F.when(F.spark_partition_id() < 0, True).otherwise(F.raise_error("planted")))
+
+
+def modification_times(folder):
+    return {path: path.stat().st_mtime_ns for path in local(folder).rglob("*") if path.is_file()}
+
+
+def local(folder):
+    return Path(folder.removeprefix("file:"))
+
+
 def _sort_key(row):
     return [repr(round(value, 5) + 0.0 if isinstance(value, float) else value) for value in row]
 
@@ -125,6 +130,11 @@ def duckdb_over(data_dir):
     return connection
 
 
+def sql_rows(data_dir, statement):
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_shared_relations(statement)).fetchall()
+
+
 def assert_matches_sql(spark, query, data_dir):
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(expected_sql(query))

@@ -1,13 +1,59 @@
 """Every query whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from careroll.catalog import expected_sql, find_queries
+from careroll.errors import MissingInput
 from tests.support import assert_matches_sql
 
-QUERIES = {name: query for name, query in find_queries().items() if expected_sql(query)}
+QUERIES = find_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
+NEED_A_DOWNLOAD = [
+    "csv_scan_quoted",
+    "history_backfill",
+    "licensing_trend",
+    "snapshot_land",
+    "transform_run",
+]
+COMPARISONS = [
+    (tables, name)
+    for tables in ("sample_dir", "odd_dir", "empty_dir")
+    for name in WITH_SQL
+    if not (tables == "empty_dir" and name in NEED_A_DOWNLOAD)
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each is too small to fill Spark."""
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_query_matches_sql
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (tables, name): pool.submit(
+            assert_matches_sql, spark, QUERIES[name], request.getfixturevalue(tables)
+        )
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), COMPARISONS)
+def test_query_matches_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
+@pytest.mark.parametrize("name", NEED_A_DOWNLOAD)
+def test_query_fails_clearly_without_its_file(spark, empty_dir, name):
+    with pytest.raises(MissingInput):
+        QUERIES[name](spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_sample_tables(spark, data_dir, name):
-    assert_matches_sql(spark, QUERIES[name], data_dir)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
+def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
