@@ -31,10 +31,18 @@ from careroll.plans.warehouse.models import (
     build_models,
     describe_models,
 )
-from careroll.settings import DATASETS, REGISTRY, SERVICES, STATE_CODE, TABLE_SCHEMAS
+from careroll.settings import (
+    COUNTY_BOUNDARIES,
+    DATASETS,
+    PLACE_FEATURES,
+    REGISTRY,
+    SERVICES,
+    STATE_CODE,
+    TABLE_SCHEMAS,
+)
 from careroll.sources import filesystem
-from careroll.sources.geojson import parse_features, read_feature_lines, to_boundaries
-from careroll.sources.tables import small_frame
+from careroll.sources.geojson import read_boundaries, read_feature_lines
+from careroll.sources.tables import small_frame, table_path, write_table
 from careroll.sources.warehouse import ExternalDatabase
 from careroll.sources.workspace import Workspace
 from careroll.streaming.history import describe_history, update_history
@@ -131,11 +139,7 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> bool:
 
 def _map(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Build the county map layer from the summary extract."""
-    if args.boundaries.rstrip("/").endswith(".parquet"):
-        boundaries = workspace.spark.read.parquet(args.boundaries)
-    else:
-        lines = read_feature_lines(workspace.spark, args.boundaries)
-        boundaries = to_boundaries(parse_features(lines))
+    boundaries = read_boundaries(workspace.spark, args.boundaries)
     county_map = build_county_map(workspace, areas_of_state(boundaries, args.state))
     _show(county_map.layer.drop("rings"), county_map.coverage)
     return True
@@ -143,9 +147,15 @@ def _map(workspace: Workspace, args: argparse.Namespace) -> bool:
 
 def _tables(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Publish the landed files as the tables that queries read, under WORKSPACE/tables."""
+    spark, data_dir = workspace.spark, workspace.data_dir
     workspace.landing.require_newest(REGISTRY)
-    for snapshot in publish_tables(workspace.landing, workspace.data_dir, args.run_time):
+    for snapshot in publish_tables(workspace.landing, data_dir, args.run_time):
         log.info("Published %s", snapshot.file_name)
+    if args.boundaries:
+        counties = read_boundaries(spark, args.boundaries)
+        write_table(counties, table_path(data_dir, COUNTY_BOUNDARIES))
+    if args.cities:
+        write_table(read_feature_lines(spark, args.cities), table_path(data_dir, PLACE_FEATURES))
     return True
 
 
@@ -207,7 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     county_map = add_job("map", _map)
     county_map.add_argument("--boundaries", required=True, help="Parquet table or GeoJSON lines")
     county_map.add_argument("--state", default=STATE_CODE, help="state code of the boundaries")
-    add_job("tables", _tables)
+    tables = add_job("tables", _tables)
+    tables.add_argument("--boundaries", help="counties, as a Parquet table or GeoJSON lines")
+    tables.add_argument("--cities", help="cities, as GeoJSON lines")
     add_job("history", _history).add_argument("--data-dir", help="default: WORKSPACE/tables")
     stream = add_job("stream", _stream)
     stream.add_argument("--inbox", required=True, help="folder in which registry rows arrive")

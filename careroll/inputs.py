@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careroll.operators.areas import areas_of_state
-from careroll.operators.facilities import current_facilities, listings_of
+from careroll.operators.facilities import current_facilities, listings_by_facility
 from careroll.operators.timeline import Calendar, newest_snapshot
 from careroll.settings import COUNTY_BOUNDARIES, CROSSWALK, PLACE_FEATURES, REGISTRY, SERVICES
 from careroll.sources.geojson import parse_features, to_boundaries
@@ -21,9 +21,9 @@ def read_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Calendar]:
-    """The facilities of every snapshot, and the dates of all snapshots."""
+    """The facilities of every snapshot, arranged by facility, and the dates of all snapshots."""
     registry = read_registry(spark, data_dir)
-    return listings_of(registry), Calendar.of(registry)
+    return listings_by_facility(registry), Calendar.of(registry)
 
 
 def read_current_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careroll.functions.numbers import unit_scale
 from careroll.functions.text import name_key
+from careroll.operators.skew import broadcast_if_few
 from careroll.settings import STATE_CODE
 
 
@@ -33,7 +34,8 @@ def mark_placed(rows: DataFrame, name_column: str, areas: DataFrame) -> DataFram
     """Add ``area_key`` and ``is_placed``, which tells whether some area has that name."""
     names = areas.select("area_key").distinct().withColumn("is_placed", F.lit(True))
     keyed = rows.withColumn("area_key", name_key(name_column))
-    return keyed.join(names, "area_key", "left").fillna({"is_placed": False})
+    marked = keyed.join(broadcast_if_few(names, areas.count()), "area_key", "left")
+    return marked.fillna({"is_placed": False})
 
 
 def largest_areas(layer: DataFrame, count: int) -> DataFrame:

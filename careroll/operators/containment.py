@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
 from careroll.functions.geometry import bounding_box, is_complete_shape, shape_edges
+from careroll.operators.skew import broadcast_if_few
 
 
 def _steps(low: Column, high: Column, size: Column) -> Column:
@@ -42,7 +43,10 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     x, y, height = F.col("x"), F.col("y"), F.col("strip_height")
     min_x, min_y, max_x, max_y = map(F.col, ("min_x", "min_y", "max_x", "max_y"))
     extent = F.greatest(max_x - min_x, max_y - min_y)
-    cell = F.lit(shapes.agg(F.sqrt(F.avg(extent * extent))).first()[0] or 1.0)
+    typical_extent, shape_count, edge_count = shapes.agg(
+        F.sqrt(F.avg(extent * extent)), F.count("*"), F.zeroifnull(F.sum(F.size("edges")))
+    ).first()
+    cell = F.lit(typical_extent or 1.0)
     boxes = (
         shapes.drop("edges")
         .withColumn("cell_x", _steps(min_x, max_x, cell))
@@ -69,8 +73,8 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
 
     container = F.when(F.count("owner") % 2 == 1, F.col("boundary_id"))
     return (
-        points.join(boxes, in_box, "left")
-        .join(strips, crosses, "left")
+        points.join(broadcast_if_few(boxes, 9 * shape_count), in_box, "left")
+        .join(broadcast_if_few(strips, 3 * edge_count), crosses, "left")
         .groupBy(*points.columns, "boundary_id")
         .agg(container.alias("container"))
         .groupBy(*points.columns)

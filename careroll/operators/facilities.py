@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.operators.ranking import keep_first
+from careroll.operators.skew import HotKeys
 from careroll.operators.timeline import newest_snapshot
 from careroll.settings import LICENSED
 
@@ -76,3 +77,14 @@ def first_rows(registry: DataFrame) -> DataFrame:
 def listings_of(registry: DataFrame) -> DataFrame:
     """The facilities of every snapshot: one row per ``facility_id`` and ``snapshot_date``."""
     return standardize(first_rows(registry))
+
+
+def listings_by_facility(registry: DataFrame) -> DataFrame:
+    """``listings_of`` for reports that follow each facility through time.
+
+    The rows are shuffled by id and sorted by date once, which then serves the report's own windows
+    too. Only ids with very many rows, such as a placeholder, are deduplicated before that.
+    """
+    rows = with_id(registry)
+    reduced = HotKeys.of(rows, ["facid"]).reduce_first(rows, ["facid"], first_rows)
+    return listings_of(reduced.repartition("facid"))

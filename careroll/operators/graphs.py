@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.operators.skew import HotKeys
+from careroll.operators.skew import HotKeys, broadcast_if_few
 from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 JUMPS_PER_PASS = 4
@@ -114,18 +114,18 @@ def hops_from(origins: DataFrame, arcs: DataFrame) -> DataFrame:
     """
     hops = F.col("hops")
     stays = arcs.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-    moves = materialize(
+    moves, move_count = materialize_and_count(
         arcs.select("node", "neighbour", F.lit(1).alias("cost")).unionByName(
             stays.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("cost"))
         )
     )
     reached = origins.select("kind", "node", F.lit(0).alias("hops"))
     for depth in count(HOPS_PER_PASS, HOPS_PER_PASS):
-        # If Spark finds the moves small enough to broadcast, this is the pass's only shuffle.
+        # If the moves are few enough to broadcast, this is the pass's only shuffle.
         reached = reached.repartition("kind")
         for _ in range(HOPS_PER_PASS):
             reached = (
-                reached.join(moves, "node", "left")
+                reached.join(broadcast_if_few(moves, move_count), "node", "left")
                 .groupBy("kind", F.coalesce("neighbour", "node").alias("node"))
                 .agg(F.min(hops + F.zeroifnull("cost")).alias("hops"))
             )

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careroll.functions.columns import named
 from careroll.functions.csv_fields import MISSING_TOKENS, ONLY_EMPTY, null_if_missing
 from careroll.functions.numbers import DECIMAL_NUMBER
 from careroll.functions.text import matches_fully
-from careroll.sources.snapshots import Snapshot, SnapshotStore, field_at
+from careroll.sources.snapshots import Snapshot, SnapshotStore
 
 
 def _spelled(pattern: str) -> Callable[[Column], Column]:
@@ -90,13 +91,14 @@ class InferredFile:
 
     def read(self, store: SnapshotStore) -> DataFrame:
         """The file's rows under its own headers and the inferred types."""
-        values = []
-        for column, name in zip(self.columns, self.snapshot.column_names()):
-            value = field_at(column.position - 1, self.rules.missing)
-            if column.data_type != "string":
-                value = F.trim(value).cast(column.data_type)
-            values.append(value.alias(name))
-        return store.records([self.snapshot]).select(*values)
+        names = self.snapshot.column_names()
+        texts = store.read_whole(self.snapshot, self.rules.missing).toDF(*names)
+        typed = {
+            name: F.trim(named(name)).cast(column.data_type)
+            for name, column in zip(names, self.columns)
+            if column.data_type != "string"
+        }
+        return texts.withColumns(typed)
 
 
 def cells_of(records: DataFrame, missing: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.functions.numbers import percent
@@ -48,6 +48,9 @@ def county_totals(summary: DataFrame) -> DataFrame:
 
 def largest_counties(summary: DataFrame, count: int = 10) -> DataFrame:
     """The counties with the most facilities, numbered in ``area_rank``; ties go by name."""
-    order = [F.desc("total"), "county"]
-    leaders = county_totals(summary).orderBy(*order).limit(count)
-    return leaders.withColumn("area_rank", F.row_number().over(Window.orderBy(*order)))
+    order = F.struct((-F.col("total")).alias("smallness"), "county", "total")
+    leaders = county_totals(summary).orderBy(order).limit(count)
+    ranked = leaders.agg(F.sort_array(F.collect_list(order)).alias("leaders"))
+    return ranked.select(F.posexplode("leaders").alias("place", "leader")).select(
+        "leader.county", "leader.total", (F.col("place") + 1).alias("area_rank")
+    )

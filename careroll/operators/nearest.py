@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.positions import row_in_partition
+from careroll.operators.skew import broadcast_if_few
 from careroll.sources.scratch import materialize_and_measure
 
 EARTH_RADIUS_KM = 6371.0
@@ -49,8 +50,8 @@ def _along_curve(places: DataFrame) -> DataFrame:
     return places.withColumn("z_order", z_order).orderBy("kind", "z_order", "id")
 
 
-def _index(targets: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct target points numbered along the curve in ``slot``, and its number of bits."""
+def _index(targets: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct targets, numbered along the curve in ``slot``; its bits; and their count."""
     places = targets.groupBy("kind", "latitude", "longitude").agg(F.min("id").alias("id"))
     numbered = _along_curve(places).select(
         "kind",
@@ -59,10 +60,12 @@ def _index(targets: DataFrame) -> tuple[DataFrame, int]:
         F.spark_partition_id().cast("long").alias("part"),
         row_in_partition().alias("row"),
     )
-    points, last = materialize_and_measure(numbered, part=F.max("part"), row=F.max("row"))
-    row_bits, part_bits = ((last[name] or 0).bit_length() for name in ("row", "part"))
+    points, found = materialize_and_measure(
+        numbered, part=F.max("part"), row=F.max("row"), count=F.count("*")
+    )
+    row_bits, part_bits = ((found[name] or 0).bit_length() for name in ("row", "part"))
     slot = F.shiftleft("part", row_bits) + F.col("row")
-    return points.withColumn("slot", slot), row_bits + part_bits
+    return points.withColumn("slot", slot), row_bits + part_bits, found["count"]
 
 
 def _level(points: DataFrame, shift: int) -> DataFrame:
@@ -93,7 +96,14 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
     Both inputs have ``id``, ``kind``, ``latitude`` and ``longitude``; origin ids are unique. The
     result has ``id``, ``nearest_id`` and ``distance_km``, and no row if the kind has no target.
     """
-    points, slot_bits = _index(targets)
+    points, slot_bits, point_count = _index(targets)
+    # A level has one box for each run of slots, and one more wherever the kind changes in a run.
+    kind_count = points.select("kind").distinct().count()
+
+    def level(shift: int) -> DataFrame:
+        box_count = min(2 ** (slot_bits - shift) + kind_count, point_count)
+        return broadcast_if_few(_level(points, shift), box_count)
+
     bound = F.col("bound")
     to_sample = _squared_length([F.col(axis) - F.col(f"sample_{axis}") for axis in AXES])
     to_box = _squared_length(
@@ -111,7 +121,7 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
     closest_seen = F.least(bound, F.min("to_sample").over(Window.partitionBy("id")))
     for shift in reversed(range(LEVEL_BITS, slot_bits, LEVEL_BITS)):
         frontier = (
-            frontier.join(_level(points, shift), ["kind", "parent"])
+            frontier.join(level(shift), ["kind", "parent"])
             .withColumns({"to_box": to_box, "to_sample": to_sample})
             .where(F.col("to_box") <= bound)
             .withColumn("bound", closest_seen)
@@ -121,7 +131,7 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
 
     angle = 2 * F.asin(F.least(F.sqrt("best.chord") / 2, F.lit(1.0)))
     return (
-        frontier.join(_level(points, 0), ["kind", "parent"])
+        frontier.join(level(0), ["kind", "parent"])
         .where(to_sample <= bound)
         .groupBy("id")
         .agg(F.min(F.struct(to_sample.alias("chord"), "nearest_id")).alias("best"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careroll.operators.ranking import running_totals
+from careroll.sources.scratch import materialize_and_count
 
-# The top bits of a row's draw split its stratum into this many blocks, as a power of two.
-BLOCK_BITS = 14
+# The top bits of a row's draw split each stratum into blocks of at most about this many rows.
+BLOCK_ROWS = 50_000
 
 
 def sample_strata(rows: DataFrame, stratum: str, key: str, one_in: int, seed: int) -> DataFrame:
@@ -16,8 +17,10 @@ def sample_strata(rows: DataFrame, stratum: str, key: str, one_in: int, seed: in
     neither row order nor partitioning, and a retried task draws the same rows. Only the blocks of
     hashes that reach into the sample are sorted.
     """
+    rows, row_count = materialize_and_count(rows)
+    block_bits = max(row_count // BLOCK_ROWS, one_in).bit_length()
     draw, size = F.xxhash64(F.lit(seed), key), F.col("rows_overall")
-    block, quota = F.shiftright(draw, 64 - BLOCK_BITS), F.ceil(size / one_in)
+    block, quota = F.shiftright(draw, 64 - block_bits), F.ceil(size / one_in)
     within_quota = F.col("rows_so_far") <= quota
     drawn = running_totals(rows, [stratum], block, [draw, key], {"rows": F.lit(1)}, within_quota)
     return drawn.select(*rows.columns, size.alias("stratum_size"), (size / quota).alias("weight"))

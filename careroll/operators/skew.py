@@ -1,4 +1,6 @@
-"""Salted joins for keys that hold a large share of the rows.
+"""Joins on keys that hold a large share of the rows.
+
+A side that is known to be small is broadcast, and the skewed rows then stay where they are.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the
 skew shows in their bytes. It cannot help where rows are joined back to their own aggregate, or
@@ -7,7 +9,7 @@ several lanes, and the other side's rows of that key are copied to every lane.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,10 @@ from careroll.functions.columns import named
 from careroll.sources.tables import small_frame
 
 LANE_ROWS_SETTING = "spark.careroll.rowsPerLane"
-DEFAULT_LANE_ROWS = 250_000
+DEFAULT_LANE_ROWS = 50_000
+
+# More lanes than a large cluster has cores would only make more copies of the other side.
+MAX_LANES = 20_000
 
 # Sizes are estimated from about this many rows for each lane, so that the search shuffles little.
 SAMPLED_PER_LANE = 100
@@ -26,6 +31,19 @@ SAMPLED_PER_LANE = 100
 # one in this many rows, and is joined in the ordinary way.
 MAX_HOT_KEYS = 100_000
 
+# So many narrow rows take some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_few(lookup: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few. They are counted unless a bound is given.
+
+    Spark's own estimate goes by file size, which says little about a few columns of a wide table.
+    """
+    if at_most is None:
+        at_most = lookup.count()
+    return F.broadcast(lookup) if at_most <= MAX_BROADCAST_ROWS else lookup
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -70,6 +88,16 @@ class HotKeys:
         marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hash"), "left")
         return marked.drop("_hash").fillna({name: 1})
 
+    def reduce_first(
+        self, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """All rows, with ``reduce`` applied to those of the hot keys, ready for a shuffle."""
+        if not self.lanes:
+            return rows
+        marked, is_hot = self.with_lanes(rows, keys, "_lanes"), F.col("_lanes") > 1
+        usual, hot = (marked.where(side).drop("_lanes") for side in (~is_hot, is_hot))
+        return usual.unionByName(reduce(hot))
+
     def join(
         self,
         rows: DataFrame,
@@ -86,7 +114,7 @@ class HotKeys:
         if self.lanes:
             if rows.select(*keys).dtypes != other.select(*keys).dtypes:
                 raise TypeError(f"The keys {keys} must have the same types on both sides")
-            lanes = F.col("_lanes")
+            lanes = F.least("_lanes", F.lit(MAX_LANES))
             own_lane = F.pmod(F.xxhash64(*map(named, rows.columns)), lanes).cast("int")
             every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
             rows = self.with_lanes(rows, keys, "_lanes").withColumn("_lane", own_lane)

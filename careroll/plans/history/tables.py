@@ -7,7 +7,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careroll.inputs import read_history
+from careroll.inputs import read_history, read_registry
+from careroll.operators.facilities import listings_of
 from careroll.operators.licensing import SUMMARY_KEYS, summarize_licensing
 from careroll.operators.timeline import Calendar
 from careroll.settings import CROSSWALK
@@ -95,7 +96,8 @@ def look_up_as_of(events: DataFrame, listings: DataFrame, calendar: Calendar) ->
 def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licensing summary of every past snapshot, with each group's change."""
     folder = Workspace.scratch(spark).path("history", "county_summary")
-    return backfill_summaries(*read_history(spark, data_dir), folder)
+    registry = read_registry(spark, data_dir)
+    return backfill_summaries(listings_of(registry), Calendar.of(registry), folder)
 
 
 def registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +109,5 @@ def registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crosswalk event with the facility as the registry had it on that day."""
-    return look_up_as_of(read_table(spark, data_dir, CROSSWALK), *read_history(spark, data_dir))
+    events, registry = read_table(spark, data_dir, CROSSWALK), read_registry(spark, data_dir)
+    return look_up_as_of(events, listings_of(registry), Calendar.of(registry))

@@ -10,6 +10,7 @@ from careroll.functions.columns import evaluate_once
 from careroll.functions.csv_fields import ONLY_EMPTY, field_count, is_well_formed
 from careroll.operators.headers import tidy_name_column
 from careroll.operators.inference import cells_of
+from careroll.operators.skew import broadcast_if_few
 from careroll.settings import DATASETS
 from careroll.sources.downloads import Downloads, header_names
 from careroll.sources.snapshots import SnapshotStore
@@ -95,7 +96,7 @@ def find_rejects(downloads: Downloads) -> DataFrame:
     return (
         downloads.record_texts.where(text != "")
         .withColumn("found_fields", evaluate_once(fields_if_well_formed(text)))
-        .join(headers, "file_id", "left")
+        .join(broadcast_if_few(headers), "file_id", "left")
         .select("record_id", "file_id", reason.alias("reason"), found, expected, text)
         .where(F.col("reason").isNotNull())
     )

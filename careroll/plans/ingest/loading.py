@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from careroll.concurrency import map_concurrently
 from careroll.errors import JOB_FAILURES, MalformedFile
-from careroll.functions.columns import named, utc_timestamp
+from careroll.functions.columns import utc_timestamp
 from careroll.operators.headers import tidy_headers
 from careroll.operators.timeline import snapshot_on
 from careroll.settings import DEFAULT_RUN_TIME, RAW_TABLES, SERVICES
 from careroll.sources.downloads import Downloads
-from careroll.sources.snapshots import Snapshot, SnapshotStore, field_at
+from careroll.sources.snapshots import Snapshot, SnapshotStore
 from careroll.sources.tables import read_table, small_frame
 from careroll.sources.warehouse import TableTarget
 from careroll.sources.workspace import Workspace
@@ -87,8 +87,7 @@ def stamp_load(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def read_raw_rows(store: SnapshotStore, snapshot: Snapshot, run_time: datetime) -> DataFrame:
     """A whole file under tidy names, stamped. Raises ``MalformedFile`` if values would be lost."""
-    values = [field_at(position).alias(name) for position, name in enumerate(snapshot.header)]
-    rows = tidy_headers(stamp_load(store.records([snapshot]).select(*values), run_time))
+    rows = tidy_headers(stamp_load(store.read_whole(snapshot), run_time))
     if store.has_surplus_fields(snapshot):
         raise MalformedFile(f"{snapshot.file_name} has records with more fields than its header")
     return rows
@@ -103,14 +102,13 @@ def load_dataset(
         log.error("%s has no snapshot to load", dataset)
         return TableLoad(dataset, table, None, "missing")
     try:
-        target.replace_table(table, read_raw_rows(store, snapshot, run_time))
-        written = target.read(table)
-        nulls = [F.count_if(named(name).isNull()) for name in written.columns]
-        row_count, *null_counts = written.agg(F.count("*"), *nulls).first()
+        row_count = target.replace_table(table, read_raw_rows(store, snapshot, run_time))
+        columns = target.read(table).columns
+        null_cells = row_count * len(columns) - target.count_values(table)
     except JOB_FAILURES as error:
         log.error("Could not load %s: %s", snapshot.file_name, error)
         return TableLoad(dataset, table, snapshot.file_name, "failed")
-    contents = (row_count, sum(null_counts), ",".join(written.columns))
+    contents = (row_count, null_cells, ",".join(columns))
     return TableLoad(dataset, table, snapshot.file_name, "loaded", *contents)
 
 

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from careroll.concurrency import map_concurrently
 from careroll.errors import JOB_FAILURES
 from careroll.functions.columns import array_literal
+from careroll.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from careroll.functions.numbers import percent
 from careroll.operators.inference import LENIENT_TYPING, InferredFile, infer_files
 from careroll.operators.profiling import commonest_values
 from careroll.operators.ranking import top_per_group
+from careroll.operators.skew import broadcast_if_few
 from careroll.settings import DATASETS, KEY_COLUMNS
 from careroll.sources.downloads import Downloads
-from careroll.sources.snapshots import Snapshot, SnapshotStore, field_at
+from careroll.sources.snapshots import ABSENT, Snapshot, SnapshotStore
 from careroll.sources.tables import small_frame
 from careroll.sources.workspace import Workspace
 
@@ -91,14 +93,15 @@ def commonest_fields(
         [
             (file_no, snapshot.dataset, snapshot.header[position], position)
             for file_no, snapshot in enumerate(snapshots)
-            for position in {snapshot.position_of(name) for name in key_columns} - {None}
+            for position in {snapshot.position_of(name) for name in key_columns} - {ABSENT}
         ],
         "file_no int, dataset string, column_name string, position int",
     )
+    value = null_if_missing(F.get("fields", F.col("position")), MISSING_TOKENS)
     counts = (
         store.records(snapshots)
-        .join(wanted, "file_no")
-        .groupBy("dataset", "column_name", field_at(F.col("position")).alias("column_value"))
+        .join(broadcast_if_few(wanted, len(snapshots) * len(key_columns)), "file_no")
+        .groupBy("dataset", "column_name", value.alias("column_value"))
         .agg(F.count("*").alias("value_count"))
         .where(F.col("column_value").isNotNull())
     )

@@ -18,7 +18,7 @@ from careroll.settings import CROSSWALK, DEFAULT_RUN_TIME, REGISTRY, TABLE_SCHEM
 from careroll.sources import filesystem
 from careroll.sources.downloads import Downloads
 from careroll.sources.snapshots import Snapshot, SnapshotStore
-from careroll.sources.tables import replace_dates, table_path, write_table
+from careroll.sources.tables import date_folder, replace_dates, table_path, write_table
 from careroll.sources.workspace import Workspace
 
 
@@ -48,7 +48,7 @@ def publish_dataset(
         due = snapshots[-1:]
     else:
         stored = filesystem.list_names(store.spark, folder)
-        due = [each for each in snapshots if f"snapshot_date={each.snapshot_date}" not in stored]
+        due = [each for each in snapshots if date_folder(each.snapshot_date) not in stored]
     if due:
         received = unite_snapshots(store, due).withColumn("received_at", utc_timestamp(run_time))
         rows = conform(received, TABLE_SCHEMAS[dataset])

@@ -11,7 +11,7 @@ from careroll.operators.headers import tidy_name
 from careroll.operators.inference import STRICT_TYPING, InferredFile, infer_files
 from careroll.settings import REGISTRY, REGISTRY_COLUMNS
 from careroll.sources.downloads import Downloads
-from careroll.sources.snapshots import Snapshot, SnapshotStore, field_at
+from careroll.sources.snapshots import ABSENT, Snapshot, SnapshotStore, fields_to_columns
 from careroll.sources.tables import replace_dates, small_frame
 from careroll.sources.workspace import Workspace
 
@@ -52,15 +52,14 @@ def unite_snapshots(store: SnapshotStore, snapshots: Sequence[Snapshot]) -> Data
     reserved = ("src_row", "snapshot_date")
     names = dict.fromkeys(name for header in headers for name in header if name not in reserved)
 
-    def for_each_file(values: list, data_type: str) -> Column:
-        return F.get(array_literal(values, data_type), F.col("file_no"))
+    def positions_in(header: list[str]) -> Column:
+        return array_literal((header.index(n) if n in header else ABSENT for n in names), "int")
 
-    columns = []
-    for name in names:
-        positions = [header.index(name) if name in header else -1 for header in headers]
-        columns.append(field_at(for_each_file(positions, "int")).alias(name))
-    day = for_each_file([snapshot.snapshot_date for snapshot in snapshots], "date")
-    return store.records(snapshots).select("src_row", *columns, day.alias("snapshot_date"))
+    file_no = F.col("file_no")
+    dates = array_literal((snapshot.snapshot_date for snapshot in snapshots), "date")
+    records = store.records(snapshots).withColumn("snapshot_date", F.get(dates, file_no))
+    positions = F.get(F.array(*map(positions_in, headers)), file_no)
+    return fields_to_columns(records, positions, list(names), keep=reserved)
 
 
 def backfill_history(store: SnapshotStore, dataset: str, folder: str) -> DataFrame:

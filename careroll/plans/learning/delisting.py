@@ -18,21 +18,23 @@ log = logging.getLogger(__name__)
 
 RISK_SCHEMA = "facility_id string, delisted boolean, risk double"
 RISK_VOCABULARY = 1024
+EVIDENCE = ("last_status", "type_family", "is_new", "status_changed")
 
 
 def _describe_listings(listings: DataFrame, calendar: Calendar) -> DataFrame:
     """What was known of each listing on its date, and whether the next snapshot dropped it."""
     by_date = Window.partitionBy("facility_id").orderBy("snapshot_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day, status = F.col("snapshot_date"), F.trim("license_status")
-    is_new = ~F.lag(day).over(by_date).eqNullSafe(calendar.previous(day))
-    tokens = F.array(
-        token("status", status),
-        token("type", F.upper("facility_type")),
-        token("new", is_new),
-        token("status_changed", (F.lag(status).over(by_date) != status).eqNullSafe(True)),
+    return listings.select(
+        "facility_id",
+        day,
+        F.last(status, ignorenulls=True).over(so_far).alias("last_status"),
+        F.substring_index(F.upper("facility_type"), "/", 1).alias("type_family"),
+        (~F.lag(day).over(by_date).eqNullSafe(calendar.previous(day))).alias("is_new"),
+        (F.lag(status).over(by_date) != status).eqNullSafe(True).alias("status_changed"),
+        (~F.lead(day).over(by_date).eqNullSafe(calendar.next(day))).alias("delisted"),
     )
-    delisted = ~F.lead(day).over(by_date).eqNullSafe(calendar.next(day))
-    return listings.select("facility_id", day, tokens.alias("tokens"), delisted.alias("delisted"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -56,15 +58,20 @@ def predict_delistings(listings: DataFrame, calendar: Calendar) -> Predictions:
     if len(calendar.dates) < 3:
         return Predictions(small_frame(listings.sparkSession, [], RISK_SCHEMA), None)
     day, scored_day = F.col("snapshot_date"), calendar.dates[-2]
-    described = materialize(_describe_listings(listings, calendar).where(day <= scored_day))
+    is_scored, label = F.col("facility_id").isNotNull(), F.col("delisted").cast("double")
+    examples = materialize(
+        _describe_listings(listings, calendar)
+        .where(day <= scored_day)
+        .withColumn("facility_id", F.when(day == scored_day, F.col("facility_id")))
+        .groupBy("facility_id", *EVIDENCE, "delisted")
+        .count()
+    ).withColumn("tokens", F.array(*[token(name, F.col(name)) for name in EVIDENCE]))
     training, labels = materialize_and_measure(
-        described.where(day < scored_day)
-        .groupBy("tokens", F.col("delisted").cast("double").alias("label"))
-        .count(),
+        examples.where(~is_scored).withColumn("label", label).hint("rebalance"),
         low=F.min("label"),
         high=F.max("label"),
     )
-    candidates, risk = described.where(day == scored_day), F.lit(labels["low"] or 0.0)
+    candidates, risk = examples.where(is_scored), F.lit(labels["low"] or 0.0)
     if labels["low"] != labels["high"]:
         regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4)
         log_odds = linear_score(fit_on_tokens(regression, training, RISK_VOCABULARY))

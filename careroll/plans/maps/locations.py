@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from careroll.functions.text import name_key
 from careroll.inputs import read_facilities
 from careroll.operators.containment import locate_points
+from careroll.operators.skew import broadcast_if_few
 from careroll.settings import COUNTY_BOUNDARIES, STATE_CODE
 from careroll.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def verify_counties(
         .when(agrees, "match")
         .otherwise("mismatch")
     )
-    located = locate_points(points, boundaries).join(names, "boundary_id", "left")
+    located = locate_points(points, boundaries).join(broadcast_if_few(names), "boundary_id", "left")
     return located.select("facility_id", "boundary_id", "statefp", verdict.alias("verdict"))
 
 

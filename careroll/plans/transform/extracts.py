@@ -1,10 +1,13 @@
 """Publishes the registry as CSV extracts for spreadsheets, dashboards and the map."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from careroll.errors import MissingInput
 from careroll.functions.csv_fields import ONLY_EMPTY
 from careroll.inputs import read_registry
 from careroll.operators.licensing import (
@@ -15,15 +18,19 @@ from careroll.operators.licensing import (
 )
 from careroll.plans.transform.cleaning import NEEDED_COLUMNS, clean_snapshot, report_cleaning
 from careroll.settings import DEFAULT_RUN_TIME, REGISTRY, REGISTRY_COLUMNS
+from careroll.sources import filesystem
 from careroll.sources.downloads import Downloads
 from careroll.sources.extracts import read_extract, write_extract
 from careroll.sources.snapshots import SnapshotStore
-from careroll.sources.tables import require_columns
+from careroll.sources.tables import column_names, date_folder, require_columns
 from careroll.sources.workspace import Workspace
 
 CLEAN_EXTRACT = "extracts/facilities_clean"
 SUMMARY_EXTRACT = "extracts/county_summary"
 SNAPSHOT_EXTRACTS = "extracts/snapshots"
+EXPORT_SCHEMA = ", ".join(
+    ["src_row long", "snapshot_date date", *[f"{name} string" for name in REGISTRY_COLUMNS]]
+)
 SAMPLE_COLUMNS = ("facility_id", "facility_name", "county", "license_status")
 
 
@@ -82,12 +89,23 @@ def run_transform(
     return Transform(facilities, summary, raw_rows, clean_rows, *workspace.deliver(reports))
 
 
-def export_snapshots(registry: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write one extract per snapshot date, in file order, and return the rows as read back."""
-    rows = registry.select("src_row", "snapshot_date", *REGISTRY_COLUMNS)
+def export_snapshots(registry: DataFrame, workspace: Workspace) -> list[date]:
+    """Write one extract per snapshot date, in file order, and return the dates."""
+    rows = registry.select(column_names(EXPORT_SCHEMA)).orderBy("snapshot_date", "src_row")
+    written = Observation()
+    observed = rows.observe(written, F.collect_set("snapshot_date").alias("dates"))
+    write_extract(observed, workspace.path(SNAPSHOT_EXTRACTS), divide_by=["snapshot_date"])
+    return sorted(written.get["dates"])
+
+
+def read_exported(workspace: Workspace, dates: Sequence[date]) -> DataFrame:
+    """The exported rows of some dates. Raises ``MissingInput`` if one of them has no extract."""
     folder = workspace.path(SNAPSHOT_EXTRACTS)
-    write_extract(rows.orderBy("snapshot_date", "src_row"), folder, divide_by=["snapshot_date"])
-    return read_extract(workspace.spark, folder, rows.schema).select(rows.columns)
+    stored = filesystem.list_names(workspace.spark, folder)
+    if absent := [str(day) for day in dates if date_folder(day) not in stored]:
+        raise MissingInput(f"{folder} has no extract for {', '.join(absent)}")
+    rows = read_extract(workspace.spark, folder, EXPORT_SCHEMA)
+    return rows.where(F.col("snapshot_date").isin(*dates)).select(column_names(EXPORT_SCHEMA))
 
 
 def transform_run(
@@ -100,4 +118,5 @@ def transform_run(
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole registry as dated CSV extracts and read it back."""
-    return export_snapshots(read_registry(spark, data_dir), Workspace.scratch(spark))
+    workspace = Workspace.scratch(spark)
+    return read_exported(workspace, export_snapshots(read_registry(spark, data_dir), workspace))

@@ -89,3 +89,10 @@ def to_boundaries(features: DataFrame) -> DataFrame:
         "area_name",
         oriented_rings(F.col("polygons")).alias("rings"),
     )
+
+
+def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """A boundary table from GeoJSON lines, or as it is if the path ends in ``.parquet``."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return to_boundaries(parse_features(read_feature_lines(spark, path)))

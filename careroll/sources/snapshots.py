@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.errors import MissingInput
+from careroll.functions.columns import array_literal
 from careroll.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from careroll.sources.tables import small_frame
 
+# The position of a column that a file does not have.
+ABSENT = -1
+
 
 @dataclass(frozen=True, order=True)
 class Snapshot:
@@ -25,10 +29,10 @@ class Snapshot:
     header_line: str
     header: tuple[str, ...]
 
-    def position_of(self, column: str) -> int | None:
+    def position_of(self, column: str) -> int:
         """Where a column first stands in the header, from 0 and ignoring case."""
         names = [name.lower() for name in self.header]
-        return names.index(column.lower()) if column.lower() in names else None
+        return names.index(column.lower()) if column.lower() in names else ABSENT
 
     def column_names(self) -> list[str]:
         """The header as column names: an empty or repeated name gets its position appended."""
@@ -56,11 +60,21 @@ def parse_file_name(file_name: Column, datasets: Sequence[str]) -> dict[str, Col
     return {"dataset": dataset, "snapshot_date": day}
 
 
-def field_at(position: int | Column | None, missing: Sequence[str] = MISSING_TOKENS) -> Column:
-    """One value of ``SnapshotStore.records``; null if the record is short or it is missing."""
-    if position is None:
-        return F.lit(None).cast("string")
-    return null_if_missing(F.get("fields", position), missing)
+def fields_to_columns(
+    records: DataFrame,
+    positions: Column,
+    names: Sequence[str],
+    missing: Sequence[str] = MISSING_TOKENS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The columns ``keep``, and the ``fields`` at an array of positions as columns of these names.
+
+    A value is null if it is missing, the record is too short or the position is ``ABSENT``.
+    """
+    # Done column by column, this would generate more code than the JVM is willing to compile.
+    values = F.transform(positions, lambda at: null_if_missing(F.get("fields", at), missing))
+    columns = [f"get(picked, {at})" for at in range(len(names))]
+    return records.withColumn("picked", values).selectExpr(*keep, *columns).toDF(*keep, *names)
 
 
 class SnapshotStore(ABC):
@@ -106,8 +120,13 @@ class SnapshotStore(ABC):
         self, snapshot: Snapshot, columns: Sequence[str], missing: Sequence[str] = MISSING_TOKENS
     ) -> DataFrame:
         """``src_row`` and some columns as text, found by name; null where the file lacks one."""
-        values = [field_at(snapshot.position_of(name), missing).alias(name) for name in columns]
-        return self.records([snapshot]).select("src_row", *values)
+        positions = array_literal(map(snapshot.position_of, columns), "int")
+        return fields_to_columns(self.records([snapshot]), positions, columns, missing, ["src_row"])
+
+    def read_whole(self, snapshot: Snapshot, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+        """Every column as text, under the header as it is written."""
+        positions = array_literal(range(len(snapshot.header)), "int")
+        return fields_to_columns(self.records([snapshot]), positions, snapshot.header, missing)
 
     def header_fields(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """One row per file and header field, numbered to match ``records``."""

@@ -5,12 +5,13 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from careroll.errors import MissingColumns
+from careroll.errors import MissingColumns, MissingInput
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,8 +20,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of a data folder. Raises ``MissingInput`` if the folder does not have it."""
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInput(f"There is no table {name} in {data_dir}") from error
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
@@ -64,6 +70,11 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def date_folder(day: date) -> str:
+    """The name of a date's folder within a table divided by ``snapshot_date``."""
+    return f"snapshot_date={day}"
+
+
 def replace_dates(rows: DataFrame, folder: str, dates: Iterable[date]) -> DataFrame:
     """Replace some dates of a table divided by ``snapshot_date`` and return the whole table.
 
@@ -77,5 +88,5 @@ def replace_dates(rows: DataFrame, folder: str, dates: Iterable[date]) -> DataFr
     )
     no_rows = rows.drop("snapshot_date").limit(0)
     for day in set(dates) - set(written.get["dates"]):
-        no_rows.write.parquet(f"{folder}/snapshot_date={day}", mode="overwrite")
+        no_rows.write.parquet(f"{folder}/{date_folder(day)}", mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).to(rows.schema.toNullable())

@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careroll.functions.columns import quote_name
 from careroll.sources import filesystem
@@ -24,6 +23,9 @@ class TableTarget(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table of this name."""
 
+    def count_values(self, name: str) -> int:
+        """The non-null cells of a table, counted where it is stored."""
+
 
 class Warehouse:
     """One database of Spark's catalog, with its tables stored under one folder.
@@ -33,6 +35,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str):
+        # The catalog would take a relative path to lie in its own default folder.
+        folder = filesystem.qualified(spark, folder)
         self.spark = spark
         self.folder = folder
         self.database = database
@@ -65,6 +69,11 @@ class Warehouse:
         log.info("Wrote %d rows to %s.%s", version.row_count, self.database, name)
         return version.row_count
 
+    def count_values(self, name: str) -> int:
+        """The non-null cells of a table."""
+        rows = self.read(name)
+        return sum(rows.selectExpr([f"count({quote_name(each)})" for each in rows.columns]).first())
+
     def replace_view(self, name: str, query: str) -> None:
         """Create or replace a view. It is kept as SQL, so it follows replaced tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
@@ -99,8 +108,7 @@ class ExternalDatabase:
         """Drop, recreate and fill a table, and count its rows in the database."""
         limits = {"batchsize": str(self.batch_rows), "numPartitions": str(self.max_connections)}
         rows.write.jdbc(self.url, name, mode="overwrite", properties={**limits, **self.options})
-        counted = self.read(f"(SELECT COUNT(*) AS row_count FROM {name}) counted")
-        row_count = counted.select(F.col("row_count").cast("long")).first()[0]
+        row_count = self._count(name, "COUNT(*)")
         log.info("Wrote %d rows to the external table %s", row_count, name)
         return row_count
 
@@ -109,6 +117,14 @@ class ExternalDatabase:
         spread the read of a large one over several connections."""
         return self.spark.read.jdbc(self.url, name, properties=dict(self.options), **partitioning)
 
+    def count_values(self, name: str) -> int:
+        """The non-null cells of a table. The database must accept standard quoted names."""
+        columns = [column.replace('"', '""') for column in self.read(name).columns]
+        return self._count(name, " + ".join(f'COUNT("{column}")' for column in columns))
+
+    def _count(self, name: str, expression: str) -> int:
+        return int(self.read(f"(SELECT {expression} AS total FROM {name}) counted").first()[0])
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

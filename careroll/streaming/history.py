@@ -1,9 +1,10 @@
 """Builds the registry history from arriving files, taking each file exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_registry
+from careroll.operators.timeline import newest_date
 from careroll.settings import REGISTRY, TABLE_SCHEMAS
 from careroll.sources.workspace import Workspace
 from careroll.streaming.inbox import Inbox, run_available
@@ -24,8 +25,7 @@ def describe_history(history: DataFrame) -> DataFrame:
         F.count_distinct("facid").alias("facility_count"),
         F.max("received_at").alias("last_received"),
     )
-    # The window holds one row per date, however large the history is.
-    return snapshots.withColumn("is_current", F.lead(day).over(Window.orderBy(day)).isNull())
+    return snapshots.withColumn("is_current", day == F.lit(newest_date(history)))
 
 
 def incremental_snapshots(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:

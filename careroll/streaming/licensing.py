@@ -77,7 +77,7 @@ def update_alerts(inbox: Inbox, folder: str) -> DataFrame:
         arrived = batch.select(column_names(STATUS_SCHEMA))
         candidates, log = _log_batch(arrived, f"{folder}/rows", batch_id)
         touched = candidates.select("facid")
-        known = log.join(touched, "facid", "semi")
+        known = log.join(touched, "facid", "semi").repartition("facid")
         untouched = alerts.read().join(touched.toDF("facility_id"), "facility_id", "anti")
         return untouched.unionByName(find_license_changes(listings_of(known)))
 

@@ -88,10 +88,12 @@ class ServiceMatcher:
             F.lit(2), self._slot(start), start, F.lit(None), self._slot(end), F.lit(None), end
         )
         arrived = with_id(listings).select("snapshot_date", "facid", edges)
-        known = self.coverage.read().union(arrived)
+        known = self.coverage.read()
         if services_from:
+            # Only stored coverage may expire: the waiting services have yet to meet the new.
             known = known.where(F.col("slot") >= self._slot(utc_timestamp(services_from)))
-        return known.groupBy(*SLOT_KEYS).agg(
+        slots = known.union(arrived).groupBy(*SLOT_KEYS)
+        return slots.agg(
             F.min("covered_from").alias("covered_from"),
             F.max("covered_until").alias("covered_until"),
         )

@@ -87,7 +87,7 @@ def test_the_audit_sample_has_exact_sizes_and_fair_weights(spark, data_dir):
 
 @pytest.mark.parametrize(("seed", "partitions"), [(1, 1), (1, 7), (2, 7)])
 def test_a_sample_is_the_lowest_draws_in_any_row_order(spark, monkeypatch, seed, partitions):
-    monkeypatch.setattr(sampling, "BLOCK_BITS", 5)
+    monkeypatch.setattr(sampling, "BLOCK_ROWS", 100 // partitions)
     rows = spark.range(2000).selectExpr("id", "nullif(least(id % 9, 2), 0) AS stratum")
     expected = spark.sql(
         "SELECT id FROM (SELECT id, count(*) OVER (PARTITION BY stratum) AS size, row_number() "

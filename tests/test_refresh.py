@@ -117,6 +117,9 @@ def test_the_commands_lead_from_csv_files_to_reports(spark, workspace, run_job,
     output = f"{tmp_path}/summary"
     assert main(["query", "compliance_summary", workspace.data_dir, "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == SUMMARY
+    assert main(["query", "row_accounting", workspace.data_dir]) == 1
+    assert run_job("tables", "--boundaries", tmp_path / "counties.geojsonl") == 0
+    assert main(["query", "row_accounting", workspace.data_dir]) == 0
 
 
 def test_the_stream_command_takes_in_an_inbox(spark, run_job, tmp_path, capsys):

@@ -9,12 +9,12 @@ from careroll.catalog import find_queries
 from careroll.inputs import read_registry
 from careroll.operators.profiling import profile_nulls
 from careroll.operators.ranking import running_totals
-from careroll.operators.skew import HotKeys
+from careroll.operators.skew import LANE_ROWS_SETTING, HotKeys
 from careroll.plans.transform.cleaning import compliance_summary
 from careroll.settings import REGISTRY
 from careroll.sources.downloads import Downloads
 from careroll.sources.tables import spread
-from tests.support import assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, tuples
 
 
 @pytest.fixture
@@ -38,7 +38,7 @@ def test_the_summary_reads_only_its_date_and_columns(spark, sample_dir, plan_of)
 
 @pytest.mark.parametrize(
     "name",
-    ["compliance_summary", "snapshot_diff", "facility_point_in_area", "service_availability"],
+    ["compliance_summary", "registry_as_of", "facility_point_in_area", "service_availability"],
 )
 def test_repeated_ids_are_dropped_before_the_shuffle(spark, sample_dir, plan_of, name):
     plan = plan_of(find_queries()[name](spark, sample_dir))
@@ -46,6 +46,21 @@ def test_repeated_ids_are_dropped_before_the_shuffle(spark, sample_dir, plan_of,
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["snapshot_diff", "county_churn", "cohort_retention"])
+def test_a_history_is_shuffled_and_sorted_once(spark, sample_dir, plan_of, name):
+    plan = plan_of(find_queries()[name](spark, sample_dir))
+    assert plan.count("Exchange hashpartitioning(faci") == plan.count("Sort [faci") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["snapshot_diff", "duplicate_conflicts", "county_repair", "id_lineage", "operator_networks"],
+)
+def test_results_stay_the_same_when_keys_count_as_hot(spark, odd_dir, set_conf, name):
+    set_conf(LANE_ROWS_SETTING, "4")
+    assert_matches_sql(spark, find_queries()[name], odd_dir)
+
+
 def test_a_null_profile_takes_one_scan(spark, sample_dir, plan_of):
     assert plan_of(profile_nulls(read_registry(spark, sample_dir))).count("FileScan") == 1
 

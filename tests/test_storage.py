@@ -1,12 +1,13 @@
 """Extracts, versioned tables, the warehouse and intermediate results."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from careroll.errors import JOB_FAILURES, MissingInput, RegistryError
-from careroll.plans.transform.extracts import SNAPSHOT_EXTRACTS, export_snapshots
+from careroll.plans.transform.extracts import SNAPSHOT_EXTRACTS, export_snapshots, read_exported
 from careroll.sources import filesystem
 from careroll.sources.extracts import read_extract, write_extract
 from careroll.sources.scratch import materialize, scratch_folder
@@ -46,6 +47,8 @@ def test_an_export_is_in_file_order_and_replaces_the_last(spark, workspace):
     assert part.parent.name == f"snapshot_date={JAN}"
     first_fields = [line.split(",")[0] for line in part.read_text().splitlines()]
     assert first_fields == ["src_row", "4", "30", "100"]
+    with pytest.raises(MissingInput, match=f"no extract for {FEB}"):
+        read_exported(workspace, [JAN, FEB])
 
 
 def test_a_failed_replacement_leaves_the_earlier_version(spark, tmp_path):
@@ -76,6 +79,14 @@ def test_a_reopened_warehouse_finds_its_tables(spark, workspace):
     assert_rows(reopened.read("numbers"), [(0,), (1,), (2,)])
 
 
+def test_a_warehouse_may_have_a_relative_path_with_spaces(spark, workspace, tmp_path):
+    root = os.path.relpath(tmp_path / "it's 100% mine")
+    warehouse = Workspace(spark, root, workspace.database).warehouse
+    for size in (1, 3):
+        warehouse.replace_table("numbers", spark.range(size))
+        assert warehouse.read("numbers").count() == size
+
+
 def test_an_external_table_is_written_in_batches(spark, monkeypatch):
     calls, count = [], spark.sql("SELECT 7 AS ROW_COUNT")
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *to, **how: calls.append((to, how)))
@@ -87,6 +98,13 @@ def test_an_external_table_is_written_in_batches(spark, monkeypatch):
     assert calls == [(("jdbc:example", "raw"), {"mode": "overwrite", "properties": properties})]
 
 
+def test_an_external_table_is_measured_in_its_database(spark, monkeypatch):
+    asked, answer = [], spark.sql("SELECT 5 AS a, 0 AS `x.y`")
+    monkeypatch.setattr(ExternalDatabase, "read", lambda _, name: asked.append(name) or answer)
+    assert ExternalDatabase(spark, "jdbc:example").count_values("raw") == 5
+    assert asked[-1] == '(SELECT COUNT("a") + COUNT("x.y") AS total FROM raw) counted'
+
+
 def session_with(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -118,3 +118,20 @@ def test_services_wait_exactly_a_week_in_either_order(spark, inbox, folder, serv
         counts = ServiceMatcher(services, inbox, folder).update()
     expected = [("TOO EARLY", 1, 0), ("EARLY", 1, 1), ("LATE", 1, 1), ("TOO LATE", 1, 0)]
     assert_rows(counts.select("service", "service_rows", "confirmed_rows"), expected)
+
+
+def test_a_service_waits_while_its_own_stream_runs_far_ahead(spark, inbox, folder):
+    services = Inbox(spark, f"{inbox.folder}_services", TABLE_SCHEMAS[SERVICES])
+
+    def arrive(offer_month, listing_month, listed_id):
+        offer = {"facid": "1", "snapshot_date": JAN, "received_at": datetime(2024, offer_month, 1)}
+        listing = {"facid": listed_id, "received_at": datetime(2024, listing_month, 1)}
+        services.deliver(table(spark, SERVICES, [offer]))
+        inbox.deliver(registry(spark, listing))
+        matcher = ServiceMatcher(services, inbox, folder)
+        confirmed = matcher.update().first().confirmed_rows
+        return confirmed, matcher.coverage.read().where("facid = '1'").count() > 0
+
+    assert arrive(2, 1, "other") == (0, False)
+    assert arrive(6, 2, "1") == (1, True)
+    assert arrive(9, 3, "other") == (1, False)
