@@ -20,7 +20,7 @@ from careroll.plans.ingest.loading import load_raw_tables
 from careroll.plans.ingest.profiling import profile_newest
 from careroll.plans.ingest.publishing import publish_tables
 from careroll.plans.ingest.run import run_ingest
-from careroll.plans.maps.layers import build_county_map
+from careroll.plans.maps.layers import build_county_map, export_layer
 from careroll.plans.refresh.monthly import REPORT_SCHEMA, MonthlyRefresh
 from careroll.plans.transform.extracts import run_transform
 from careroll.plans.warehouse.checks import ALL_CHECKS, REGISTRY_CHECKS
@@ -138,9 +138,10 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> bool:
 
 
 def _map(workspace: Workspace, args: argparse.Namespace) -> bool:
-    """Build the county map layer from the summary extract."""
+    """Build the county map layer from the summary extract, as Parquet and as GeoJSON."""
     boundaries = read_boundaries(workspace.spark, args.boundaries)
     county_map = build_county_map(workspace, areas_of_state(boundaries, args.state))
+    export_layer(county_map.layer, workspace, "counties")
     _show(county_map.layer.drop("rings"), county_map.coverage)
     return True
 

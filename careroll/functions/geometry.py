@@ -37,10 +37,30 @@ def _map_edges(ring: Column, measure: Callable[[Column, Column], Column]) -> Col
     return F.zip_with(ring, following, measure)
 
 
-def is_clockwise(ring: Column) -> Column:
-    """Whether a ring runs clockwise or is flat."""
+def ring_area(ring: Column) -> Column:
+    """A ring's area, which is negative if it runs against the clock."""
     strips = _map_edges(ring, lambda start, end: (end["x"] - start["x"]) * (end["y"] + start["y"]))
-    return F.aggregate(strips, F.lit(0.0), lambda total, strip: total + strip) >= 0
+    return F.aggregate(strips, F.lit(0.0), lambda total, strip: total + strip) / 2
+
+
+def crosses_ray(start: Column, end: Column, x: Column, y: Column) -> Column:
+    """Whether an edge crosses the ray that runs east from a point."""
+    run = F.try_divide((y - start["y"]) * (end["x"] - start["x"]), end["y"] - start["y"])
+    return ((start["y"] > y) != (end["y"] > y)) & (x < start["x"] + run)
+
+
+def enclosing_shell(hole: Column, shells: Column) -> Column:
+    """The position, from 0, of the smallest shell around a hole; the first if none is."""
+    # A hole may touch its shell in a vertex, but not in the middle of an edge.
+    x, y = ((F.get(hole, 0)[axis] + F.get(hole, 1)[axis]) / 2 for axis in "xy")
+
+    def offer(shell: Column, position: Column) -> Column:
+        crossings = _map_edges(shell, lambda start, end: crosses_ray(start, end, x, y))
+        is_inside = F.size(F.array_remove(crossings, False)) % 2 == 1
+        return F.when(is_inside, _fields(area=ring_area(shell), position=position))
+
+    smallest = F.array_min(F.transform(shells, offer))["position"]
+    return F.zeroifnull(F.when(F.size(shells) > 1, smallest))
 
 
 def shape_moments(rings: Column) -> Column:
@@ -88,7 +108,8 @@ def oriented_rings(polygons: Column) -> Column:
     """Flatten polygons, each a shell followed by its holes in any winding, into a shape."""
 
     def orient(ring: Column, position: Column) -> Column:
-        return F.when(is_clockwise(ring) == (position == 0), ring).otherwise(F.reverse(ring))
+        is_clockwise = ring_area(ring) >= 0
+        return F.when(is_clockwise == (position == 0), ring).otherwise(F.reverse(ring))
 
     return F.flatten(F.transform(polygons, lambda polygon: F.transform(polygon, orient)))
 

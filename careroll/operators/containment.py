@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
-from careroll.functions.geometry import bounding_box, is_complete_shape, shape_edges
+from careroll.functions.geometry import bounding_box, crosses_ray, is_complete_shape, shape_edges
 from careroll.operators.skew import broadcast_if_few
 
 
@@ -63,12 +63,10 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     strips = shapes.select(F.col("boundary_id").alias("owner"), height, F.inline("edges")).select(
         "owner", start, end, _steps(start["y"], end["y"], height).alias("strip")
     )
-    edge_x = start["x"] + (y - start["y"]) * (end["x"] - start["x"]) / (end["y"] - start["y"])
     crosses = (
         (F.col("boundary_id") == F.col("owner"))
         & (F.floor(y / height) == F.col("strip"))
-        & ((start["y"] > y) != (end["y"] > y))
-        & (x < edge_x)
+        & crosses_ray(start, end, x, y)
     )
 
     container = F.when(F.count("owner") % 2 == 1, F.col("boundary_id"))

@@ -38,8 +38,9 @@ LEVEL_COUNTS = [len(SIMILARITY_STEPS) + 1] * len(TEXT_FIELDS) + [2] * len(EXACT_
 
 # Records that agree in all fields of one of these clues are candidates, wherever they lie.
 CLUES = (
-    ("locality", "name", "street"),
+    ("locality", "name"),
     ("locality", "house", "kind"),
+    ("name", "street"),
     ("spot", "house"),
     ("phone", "street"),
     ("npi", "name"),
@@ -121,10 +122,20 @@ def _pairs_by_clue(fields: DataFrame, record_count: int) -> DataFrame:
     )
 
 
-def _pairs_by_text(fields: DataFrame) -> DataFrame:
-    """The records of one locality whose name and street are similar."""
-    texts = fields.select("record_key", "locality", F.concat_ws(" ", "name", "street"))
-    return similar_texts(texts.toDF("label", "block", "text"), CANDIDATE_SIMILARITY).select(
+def _pairs_by_text(fields: DataFrame, record_count: int) -> DataFrame:
+    """The records with one locality and house number whose name and street are similar.
+
+    The house number keeps the branches of a chain, which all have similar texts, from meeting.
+    """
+    texts = fields.where(F.col("locality").isNotNull()).select(
+        F.col("record_key").alias("label"),
+        F.xxhash64("locality", "house").alias("block"),
+        F.concat_ws(" ", "name", "street").alias("text"),
+    )
+    shared_blocks = texts.groupBy("block").count().where(F.col("count") > 1)
+    crowded = HotKeys.of(texts, ["block"], at_most=record_count)
+    neighbours = crowded.join(texts, shared_blocks, ["block"], "semi")
+    return similar_texts(neighbours, CANDIDATE_SIMILARITY).select(
         F.least("label_a", "label_b").alias("a"),
         F.greatest("label_a", "label_b").alias("b"),
         F.lit(True).alias("is_candidate"),
@@ -151,7 +162,7 @@ def score_candidates(records: DataFrame, record_count: int) -> tuple[DataFrame,
     fields = records.select("record_key", "fields.*")
     pairs = (
         _pairs_by_clue(fields, record_count)
-        .unionByName(_pairs_by_text(fields))
+        .unionByName(_pairs_by_text(fields, record_count))
         .where(F.col("a") != F.col("b"))
         .groupBy("a", "b")
         .agg(F.bool_or("is_candidate").alias("is_candidate"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careroll.functions.colours import fill_colour
 from careroll.functions.columns import evaluate_once
 from careroll.functions.geometry import centroid, shape_moments
 from careroll.functions.text import name_key
@@ -16,6 +17,7 @@ from careroll.operators.ranking import commonest
 from careroll.operators.topology import dissolve
 from careroll.plans.maps.boundaries import measure_boundaries
 from careroll.plans.transform.extracts import publish_summary, read_summary
+from careroll.sources.geojson import POLYGON, to_feature_lines
 from careroll.sources.scratch import materialize
 from careroll.sources.workspace import Workspace
 
@@ -139,6 +141,18 @@ def compose_district_layer(facilities: DataFrame, counties: DataFrame) -> DataFr
     return measure_boundaries(totals.join(outlines, same_district, "left").drop("outlined"))
 
 
+def export_layer(layer: DataFrame, workspace: Workspace, name: str) -> str:
+    """Write a shaded layer as GeoJSON lines for map viewers, and return the folder.
+
+    Each area's colour is in the property ``fill`` and its name in ``NAME``.
+    """
+    folder = workspace.path("maps", name)
+    coloured = layer.withColumn("fill", fill_colour(F.col("shade")))
+    lines = to_feature_lines(coloured.withColumnRenamed("area_name", "NAME"))
+    lines.write.mode("overwrite").text(folder)
+    return folder
+
+
 def area_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the county summary, build the county map from it, and show it without the geometry."""
     workspace = Workspace.scratch(spark)
@@ -164,6 +178,22 @@ def city_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("rings")
 
 
+def city_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the city layer as GeoJSON, and show each city's total, colour and rings as written."""
+    layer = compose_city_layer(read_facilities(spark, data_dir), read_cities(spark, data_dir))
+    written = spark.read.json(
+        export_layer(layer, Workspace.scratch(spark), "cities"),
+        schema="properties struct<line_id:long, NAME:string, total_facilities:long, fill:string>, "
+        f"geometry struct<coordinates:array<{POLYGON}>>",
+    )
+    polygons = F.col("geometry.coordinates")
+    return written.select(
+        "properties.*",
+        F.zeroifnull(F.array_size(polygons)).alias("polygon_count"),
+        F.zeroifnull(F.array_size(F.flatten(polygons))).alias("ring_count"),
+    ).withColumnRenamed("NAME", "area_name")
+
+
 def district_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each licensing district's total, area and label point, with its rings as JSON text."""
     layer = compose_district_layer(read_facilities(spark, data_dir), read_counties(spark, data_dir))

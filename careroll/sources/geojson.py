@@ -1,10 +1,18 @@
-"""Area boundaries from GeoJSON with one feature to a line."""
+"""Area boundaries from and to GeoJSON with one feature to a line."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
-from careroll.functions.geometry import close_ring, oriented_rings, point
+from careroll.functions.geometry import (
+    NEGLIGIBLE_AREA,
+    close_ring,
+    enclosing_shell,
+    is_complete_shape,
+    oriented_rings,
+    point,
+    ring_area,
+)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ATTRIBUTES = "properties struct<STATEFP:string, NAME:string>, geometry struct<type:string>"
@@ -96,3 +104,38 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
     return to_boundaries(parse_features(read_feature_lines(spark, path)))
+
+
+def to_feature_lines(areas: DataFrame) -> DataFrame:
+    """Each area as ``feature_json``: a MultiPolygon of its ``rings``, with the other columns as
+    properties. Flat rings are left out, and an area without a whole shell has a null geometry."""
+    rings, shells = F.col("rings"), F.col("shells")
+    usable = F.when(is_complete_shape(rings), F.transform(rings, close_ring))
+
+    def place(hole: Column) -> Column:
+        return F.struct(hole.alias("ring"), enclosing_shell(hole, shells).alias("shell"))
+
+    def positions(ring: Column) -> Column:
+        # RFC 7946 winds rings the other way round.
+        return F.transform(F.reverse(ring), lambda vertex: F.array(vertex["x"], vertex["y"]))
+
+    def polygon(shell: Column, position: Column) -> Column:
+        its_holes = F.filter("holes", lambda hole: hole["shell"] == position)["ring"]
+        return F.transform(F.array_prepend(its_holes, shell), positions)
+
+    clockwise = F.filter(usable, lambda ring: ring_area(ring) >= NEGLIGIBLE_AREA)
+    holes = F.transform(F.filter(usable, lambda ring: ring_area(ring) <= -NEGLIGIBLE_AREA), place)
+    geometry = F.struct(
+        F.lit("MultiPolygon").alias("type"), F.transform(shells, polygon).alias("coordinates")
+    )
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        "properties",
+        F.when(F.size(shells) > 0, geometry).alias("geometry"),
+    )
+    return (
+        areas.select(rings, F.struct(areas.drop("rings").columns).alias("properties"))
+        .withColumn("shells", evaluate_once(clockwise))
+        .withColumn("holes", evaluate_once(holes))
+        .select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature_json"))
+    )

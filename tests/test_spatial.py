@@ -7,15 +7,17 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from careroll.inputs import read_counties
 from careroll.operators.areas import areas_of_state
 from careroll.operators.nearest import nearest_of_kind
 from careroll.plans.access.gaps import nearest_licensed_facility
 from careroll.plans.maps.boundaries import boundary_simplify
-from careroll.plans.maps.layers import compose_district_layer, district_outlines
-from careroll.sources.geojson import parse_features, to_boundaries
+from careroll.plans.maps.layers import compose_district_layer, district_outlines, export_layer
+from careroll.sources.geojson import parse_features, read_boundaries, to_boundaries
 from careroll.sources.tables import small_frame
-from tests.support import assert_rows, boundaries, facilities, sql_rows, square, table
+from tests.support import assert_rows, boundaries, facilities, sql_rows, square, table, tuples
 
 
 def great_circle_km(origin, targets):
@@ -113,6 +115,32 @@ def test_boundaries_are_closed_and_holes_run_against_shells(spark):
     assert [(len(ring), clockwise_area(ring)) for ring in rings] == [(5, 16), (5, -1)]
 
 
+def test_an_export_puts_each_hole_into_its_own_shell(spark, workspace):
+    mainland, island, elsewhere = square(0, 0, 9), square(2, 2, 4), square(20, 0, 1)
+    lake, pond = square(1, 1, 7, clockwise=False), square(3, 3, 1, clockwise=False)
+    areas = boundaries(
+        spark, ("06", "Lakes", [pond, elsewhere, mainland, island, lake]), ("06", None, [None])
+    )
+    folder = export_layer(areas.withColumn("shade", 1 / F.col("boundary_id")), workspace, "lakes")
+    lakes, broken = (json.loads(line) for (line,) in sorted(spark.read.text(folder).collect()))
+    assert lakes["geometry"]["coordinates"] == [
+        [list(map(list, reversed(ring))) for ring in polygon]
+        for polygon in ([elsewhere], [mainland, lake], [island, pond])
+    ]
+    assert (lakes["properties"]["fill"], broken["properties"]["fill"]) == ("#800026", "#fd8d3c")
+    assert broken["geometry"] is None
+
+
+def test_exported_boundaries_read_back_unchanged(spark, workspace, sample_dir):
+    counties = read_counties(spark, sample_dir).where("size(rings) > 0")
+    folder = export_layer(counties.withColumn("shade", F.lit(0.0)), workspace, "counties")
+    before, after = (
+        rows.select("area_name", F.sort_array("rings"))
+        for rows in (counties, read_boundaries(spark, folder))
+    )
+    assert_rows(after, tuples(before))
+
+
 def test_a_district_around_another_gets_a_hole(spark):
     grid = [("06", f"{x}{y}", [square(x, y, 1)]) for x in range(3) for y in range(3)]
     counties = boundaries(spark, *grid, grid[0], ("06", "vacant", [square(9, 9, 2)]))
