@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careroll.catalog import find_queries
 from careroll.errors import RegistryError, RunStopped
-from careroll.inputs import read_history, read_registry
 from careroll.operators.areas import areas_of_state
 from careroll.operators.checks import run_checks
-from careroll.plans.history.master import MasterTable
-from careroll.plans.history.tables import VERSIONS_TABLE, backfill_summaries, condense_versions
+from careroll.plans.history.master import registry_upsert
+from careroll.plans.history.tables import registry_versions, summary_backfill
 from careroll.plans.ingest.landing import Sources, land_sources, sources_at
 from careroll.plans.ingest.loading import load_raw_tables
 from careroll.plans.ingest.profiling import profile_newest
@@ -163,10 +162,8 @@ def _tables(workspace: Workspace, args: argparse.Namespace) -> bool:
 def _history(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Update the master table, the facility versions and the summary of every snapshot."""
     spark, data_dir = workspace.spark, args.data_dir or workspace.data_dir
-    MasterTable(spark, workspace.path("history", "master")).catch_up(read_registry(spark, data_dir))
-    listings, calendar = read_history(spark, data_dir)
-    workspace.warehouse.replace_table(VERSIONS_TABLE, condense_versions(listings, calendar))
-    _show(backfill_summaries(listings, calendar, workspace.path("history", "county_summary")))
+    for update in (registry_upsert, registry_versions, summary_backfill):
+        _show(update(spark, data_dir, workspace))
     return True
 
 
@@ -186,6 +183,19 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> bool:
     return True
 
 
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    query, options = find_queries()[args.name], {}
+    if args.workspace:
+        if "workspace" not in inspect.signature(query).parameters:
+            raise RegistryError(f"{args.name} takes no workspace; use --output to keep its rows")
+        options["workspace"] = Workspace(spark, args.workspace, args.database)
+    result = query(spark, args.data_dir, **options)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="careroll", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -231,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
+    query.add_argument("--workspace", help="folder for the tables and files that it publishes")
+    query.add_argument("--database", default="careroll", help="database in Spark's catalog")
     return parser
 
 
@@ -247,14 +259,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = SparkSession.builder.appName(f"careroll {args.command}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
-        if args.command != "query":
-            return 0 if args.job(Workspace(spark, args.workspace, args.database), args) else 1
-        result = find_queries()[args.name](spark, args.data_dir)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            _show(result)
-        return 0
+        if args.command == "query":
+            _run_query(spark, args)
+            return 0
+        return 0 if args.job(Workspace(spark, args.workspace, args.database), args) else 1
     except RegistryError as error:
         log.error("%s", error)
         return 1

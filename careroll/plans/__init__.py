@@ -2,4 +2,5 @@
 
 Functions named with a verb work on DataFrames or stores that the caller supplies. Functions of
 ``(spark, data_dir)`` are the ready-made queries: they run the same work on a folder of tables.
+Those that publish something do so in their ``workspace``, or in a new one if none is given.
 """

@@ -38,19 +38,26 @@ def explain_county_changes(listings: DataFrame, calendar: Calendar) -> DataFrame
     """Each county's change in facilities, split into openings, closings and moves."""
     before, after, county = F.col("before"), F.col("after"), F.col("county")
     was_here, is_here = before.eqNullSafe(F.struct(county)), after.eqNullSafe(F.struct(county))
+    movements = {
+        "previous_total": was_here,
+        "opened": before.isNull(),
+        "closed": after.isNull(),
+        "moved_in": before.isNotNull() & ~was_here,
+        "moved_out": after.isNotNull() & ~is_here,
+        "total_facilities": is_here,
+    }
+    totals = [
+        F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name)
+        for name, applies in movements.items()
+    ]
     counties_touched = F.array_distinct(F.array_compact(F.array(before, after)))
     return (
         transitions(listings, calendar, "facility_id", ["county"])
+        .groupBy("snapshot_date", before, after)
+        .count()
         .select("*", F.inline(counties_touched))
         .groupBy("snapshot_date", county)
-        .agg(
-            F.count_if(was_here).alias("previous_total"),
-            F.count_if(before.isNull()).alias("opened"),
-            F.count_if(after.isNull()).alias("closed"),
-            F.count_if(before.isNotNull() & ~was_here).alias("moved_in"),
-            F.count_if(after.isNotNull() & ~is_here).alias("moved_out"),
-            F.count_if(is_here).alias("total_facilities"),
-        )
+        .agg(*totals)
     )
 
 

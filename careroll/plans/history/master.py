@@ -68,8 +68,11 @@ class MasterTable:
             self.merge(facilities_of(snapshot_on(registry, day)), day)
 
 
-def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all snapshots into an empty master table and return it."""
-    master = MasterTable(spark, Workspace.scratch(spark).path("history", "master"))
+def registry_upsert(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Merge every snapshot that the master table lacks, and return the table."""
+    workspace = workspace or Workspace.scratch(spark)
+    master = MasterTable(spark, workspace.path("history", "master"))
     master.catch_up(read_registry(spark, data_dir))
     return master.read()

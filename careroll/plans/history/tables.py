@@ -93,16 +93,22 @@ def look_up_as_of(events: DataFrame, listings: DataFrame, calendar: Calendar) ->
     return found.select(*counted.columns, "was_listed", *details)
 
 
-def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_backfill(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The licensing summary of every past snapshot, with each group's change."""
-    folder = Workspace.scratch(spark).path("history", "county_summary")
+    workspace = workspace or Workspace.scratch(spark)
+    folder = workspace.path("history", "county_summary")
     registry = read_registry(spark, data_dir)
     return backfill_summaries(listings_of(registry), Calendar.of(registry), folder)
 
 
-def registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_versions(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Publish the versioned facility table, with the period in which each version held."""
-    warehouse = Workspace.scratch(spark).warehouse
+    workspace = workspace or Workspace.scratch(spark)
+    warehouse = workspace.warehouse
     warehouse.replace_table(VERSIONS_TABLE, condense_versions(*read_history(spark, data_dir)))
     return warehouse.read(VERSIONS_TABLE)
 

@@ -163,9 +163,12 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_column_names(Downloads.from_tables(spark, data_dir).files)
 
 
-def csv_reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_reject_records(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Put all malformed records in a quarantine table and list them with their reasons."""
-    warehouse = Workspace.scratch(spark).warehouse
+    workspace = workspace or Workspace.scratch(spark)
+    warehouse = workspace.warehouse
     warehouse.replace_table("quarantine", find_rejects(Downloads.from_tables(spark, data_dir)))
     return warehouse.read("quarantine").drop("record_text")
 

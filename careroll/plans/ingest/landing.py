@@ -117,9 +117,12 @@ def land_downloads(zone: LandingZone, downloads: Downloads) -> DataFrame:
     )
 
 
-def snapshot_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all downloads in an empty zone: which were landed, skipped, failed or ignored."""
-    landing = land_sources(Workspace.scratch(spark).landing, sources_at(data_dir))
+def snapshot_land(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Land all downloads and report which were landed, skipped, failed or ignored."""
+    workspace = workspace or Workspace.scratch(spark)
+    landing = land_sources(workspace.landing, sources_at(data_dir))
     if not landing.ok:
         raise MissingInput(f"No download in {data_dir} could be landed")
     return landing.report

@@ -133,11 +133,15 @@ def load_raw_tables(
 
 
 def raw_load(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Load the newest files into the raw tables and validate what was written."""
+    workspace = workspace or Workspace.scratch(spark)
     downloads = Downloads.from_tables(spark, data_dir)
-    return load_raw_tables(downloads, Workspace.scratch(spark).warehouse, run_time).to_frame(spark)
+    return load_raw_tables(downloads, workspace.warehouse, run_time).to_frame(spark)
 
 
 def table_replace(

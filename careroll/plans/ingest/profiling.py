@@ -108,6 +108,9 @@ def commonest_fields(
     return commonest_values(counts, ["dataset", "column_name"])
 
 
-def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_datasets(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Shape, column types and missing values of the newest CSV file of every dataset."""
-    return profile_newest(Downloads.from_tables(spark, data_dir), Workspace.scratch(spark)).columns
+    workspace = workspace or Workspace.scratch(spark)
+    return profile_newest(Downloads.from_tables(spark, data_dir), workspace).columns

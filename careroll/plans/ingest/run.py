@@ -60,7 +60,11 @@ def run_ingest(workspace: Workspace, sources: Sources, run_time: datetime) -> In
 
 
 def ingest_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Land, profile and load all downloads, and report on each dataset."""
-    return run_ingest(Workspace.scratch(spark), sources_at(data_dir), run_time).to_frame(spark)
+    workspace = workspace or Workspace.scratch(spark)
+    return run_ingest(workspace, sources_at(data_dir), run_time).to_frame(spark)

@@ -89,9 +89,12 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Load every registry file, whatever its columns, into one history and show the main ones."""
-    folder = Workspace.scratch(spark).path("history", REGISTRY)
+    workspace = workspace or Workspace.scratch(spark)
+    folder = workspace.path("history", REGISTRY)
     history = backfill_history(Downloads.from_tables(spark, data_dir), REGISTRY, folder)
     absent = set(HISTORY_REPORT_COLUMNS) - set(history.columns)
     history = history.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))

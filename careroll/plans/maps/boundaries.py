@@ -62,10 +62,13 @@ def simplify_features(features: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_scan(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Publish the usable GeoJSON lines as the table ``boundaries`` and report on every line."""
+    workspace = workspace or Workspace.scratch(spark)
     features = materialize(read_places(spark, data_dir))
-    Workspace.scratch(spark).warehouse.replace_table("boundaries", to_boundaries(features))
+    workspace.warehouse.replace_table("boundaries", to_boundaries(features))
     return describe_features(features)
 
 

@@ -153,36 +153,47 @@ def export_layer(layer: DataFrame, workspace: Workspace, name: str) -> str:
     return folder
 
 
-def area_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_map_layer(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Save the county summary, build the county map from it, and show it without the geometry."""
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     publish_summary(read_facilities(spark, data_dir), workspace)
     return build_county_map(workspace, read_counties(spark, data_dir)).layer.drop("rings")
 
 
-def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_coverage(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """How well county totals and boundaries match. The unmatched names are stored as well."""
+    workspace = workspace or Workspace.scratch(spark)
     totals = materialize(count_by_county(read_facilities(spark, data_dir)))
     counties = read_counties(spark, data_dir)
     unmatched = totals.join(counties, "area_key", "anti").withColumnRenamed("area_key", "county")
-    coverage, _ = Workspace.scratch(spark).deliver(
+    coverage, _ = workspace.deliver(
         {"county_coverage": measure_coverage(totals, counties), "unmatched_counties": unmatched}
     )
     return coverage
 
 
-def city_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_map_layer(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Write the city layer from raw GeoJSON, and show it without the geometry."""
+    workspace = workspace or Workspace.scratch(spark)
     layer = compose_city_layer(read_facilities(spark, data_dir), read_cities(spark, data_dir))
-    (stored,) = Workspace.scratch(spark).deliver({"city_layer": layer})
+    (stored,) = workspace.deliver({"city_layer": layer})
     return stored.drop("rings")
 
 
-def city_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_map_export(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Export the city layer as GeoJSON, and show each city's total, colour and rings as written."""
+    workspace = workspace or Workspace.scratch(spark)
     layer = compose_city_layer(read_facilities(spark, data_dir), read_cities(spark, data_dir))
     written = spark.read.json(
-        export_layer(layer, Workspace.scratch(spark), "cities"),
+        export_layer(layer, workspace, "cities"),
         schema="properties struct<line_id:long, NAME:string, total_facilities:long, fill:string>, "
         f"geometry struct<coordinates:array<{POLYGON}>>",
     )

@@ -141,10 +141,14 @@ class MonthlyRefresh:
 
 
 def monthly_refresh(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Run the refresh from downloaded files to tested models, and report each task."""
-    refresh = MonthlyRefresh(Workspace.scratch(spark), sources_at(data_dir), run_time)
+    workspace = workspace or Workspace.scratch(spark)
+    refresh = MonthlyRefresh(workspace, sources_at(data_dir), run_time)
     return small_frame(spark, refresh.run(), REPORT_SCHEMA)
 
 

@@ -109,14 +109,18 @@ def read_exported(workspace: Workspace, dates: Sequence[date]) -> DataFrame:
 
 
 def transform_run(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Publish both extracts from the newest registry file and return the county summary."""
+    workspace = workspace or Workspace.scratch(spark)
     downloads = Downloads.from_tables(spark, data_dir)
-    return run_transform(downloads, Workspace.scratch(spark), run_time).summary
+    return run_transform(downloads, workspace, run_time).summary
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Export the whole registry as dated CSV extracts and read it back."""
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     return read_exported(workspace, export_snapshots(read_registry(spark, data_dir), workspace))

@@ -146,28 +146,40 @@ def describe_models(warehouse: Warehouse, models: Sequence[Model] = ALL_MODELS)
 
 
 def build_from_registry(
-    registry: DataFrame, models: Sequence[Model], run_time: datetime = DEFAULT_RUN_TIME
+    registry: DataFrame,
+    models: Sequence[Model],
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workspace: Workspace | None = None,
 ) -> Warehouse:
-    """A scratch warehouse with the newest snapshot as its raw table and the models on top."""
-    warehouse = Workspace.scratch(registry.sparkSession).warehouse
+    """A warehouse with the newest snapshot as its raw table and the models on top."""
+    warehouse = (workspace or Workspace.scratch(registry.sparkSession)).warehouse
     warehouse.replace_table(RAW_TABLES[REGISTRY], stamp_load(newest_snapshot(registry), run_time))
     build_models(warehouse, models)
     return warehouse
 
 
 def staging_model(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """The raw registry table under standard column names, with repeated ids kept."""
-    warehouse = build_from_registry(read_registry(spark, data_dir), [STAGING], run_time)
+    warehouse = build_from_registry(read_registry(spark, data_dir), [STAGING], run_time, workspace)
     return warehouse.read(STAGING.name)
 
 
-def access_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_mart(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Registry rows and the licensing rate per county and type, with case-sensitive status."""
-    return build_from_registry(read_registry(spark, data_dir), [MART]).read(MART.name)
+    registry = read_registry(spark, data_dir)
+    return build_from_registry(registry, [MART], workspace=workspace).read(MART.name)
 
 
-def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_build(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Publish all models in dependency order and describe them."""
-    return describe_models(build_from_registry(read_registry(spark, data_dir), ALL_MODELS))
+    registry = read_registry(spark, data_dir)
+    return describe_models(build_from_registry(registry, ALL_MODELS, workspace=workspace))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from careroll.errors import RegistryError
 from careroll.sources import filesystem
 
+# For files that are read only a few times, dictionaries take longer to build than they save.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -34,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{filesystem.make_temporary_folder(spark, _shared_folder(spark))}/rows"
-    rows.write.parquet(folder)
+    rows.write.options(**SHORT_LIVED).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from careroll.functions.columns import utc_timestamp
 from careroll.sources import filesystem
+from careroll.sources.scratch import SHORT_LIVED
 from careroll.sources.tables import column_names
 from careroll.sources.versioned import VersionedTable
 
@@ -48,7 +49,8 @@ class Inbox:
 
         name = f"replay-{uuid.uuid4().hex}"
         hidden = f"{self.folder}/_{name}"
-        parts.write.options(**self.options).save(hidden, self.file_format, partitionBy="part")
+        writer = parts.write.options(**SHORT_LIVED).options(**self.options)
+        writer.save(hidden, self.file_format, partitionBy="part")
         for number in range(1, deliveries + 1):
             if filesystem.exists(self.spark, part := f"{hidden}/part={number}"):
                 filesystem.rename(self.spark, part, f"{self.folder}/{name}-{number}")
