@@ -41,6 +41,7 @@ from careroll.settings import (
 )
 from careroll.sources import filesystem
 from careroll.sources.geojson import read_boundaries, read_feature_lines
+from careroll.sources.scratch import materialize
 from careroll.sources.tables import small_frame, table_path, write_table
 from careroll.sources.warehouse import ExternalDatabase
 from careroll.sources.workspace import Workspace
@@ -152,7 +153,8 @@ def _tables(workspace: Workspace, args: argparse.Namespace) -> bool:
     for snapshot in publish_tables(workspace.landing, data_dir, args.run_time):
         log.info("Published %s", snapshot.file_name)
     if args.boundaries:
-        counties = read_boundaries(spark, args.boundaries)
+        # Copied first, in case they are read from the very table that they replace.
+        counties = materialize(read_boundaries(spark, args.boundaries))
         write_table(counties, table_path(data_dir, COUNTY_BOUNDARIES))
     if args.cities:
         write_table(read_feature_lines(spark, args.cities), table_path(data_dir, PLACE_FEATURES))

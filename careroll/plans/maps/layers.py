@@ -19,6 +19,7 @@ from careroll.plans.maps.boundaries import measure_boundaries
 from careroll.plans.transform.extracts import publish_summary, read_summary
 from careroll.sources.geojson import POLYGON, to_feature_lines
 from careroll.sources.scratch import materialize
+from careroll.sources.tables import replacing_writer
 from careroll.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -149,7 +150,7 @@ def export_layer(layer: DataFrame, workspace: Workspace, name: str) -> str:
     folder = workspace.path("maps", name)
     coloured = layer.withColumn("fill", fill_colour(F.col("shade")))
     lines = to_feature_lines(coloured.withColumnRenamed("area_name", "NAME"))
-    lines.write.mode("overwrite").text(folder)
+    replacing_writer(lines, folder).text(folder)
     return folder
 
 

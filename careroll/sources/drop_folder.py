@@ -44,11 +44,12 @@ def read_drop_folder(
     datasets: Sequence[str] = DATASETS,
     known_files: Collection[str] = (),
 ) -> Downloads:
-    """Every ``*.csv`` file of a folder as a complete download, numbered in name order.
+    """Every ``*.csv`` file of a folder as a download, numbered in name order.
 
-    Whoever fetches the files should give them their final name only when they are whole. Lines
-    may end in LF or CRLF, and a file may start with a byte order mark. ``known_files`` and files
-    that are not named like a snapshot are listed but not read.
+    Whoever fetches the files should give them their final name only when they are whole: a file
+    counts as broken off only if it ends inside a quoted field. Lines may end in LF or CRLF, and a
+    file may start with a byte order mark. ``known_files`` and files that are not named like a
+    snapshot are listed but not read.
     """
     names = [name for name in filesystem.list_names(spark, folder) if name.endswith(".csv")]
     listing = small_frame(spark, enumerate(names, start=1), "file_id long, file_name string")
@@ -56,15 +57,15 @@ def read_drop_folder(
     new_names = [name for name in names if dated.fullmatch(name) and name not in known_files]
     if new_names:
         lines = spark.read.text([f"{folder}/{name}" for name in new_names], lineSep="\n")
-        records = _join_lines(materialize(_describe_lines(lines))).join(listing, "file_name")
-        records = materialize(records.select("file_id", "record_id", "record_text"))
+        described = materialize(_describe_lines(lines).join(listing, "file_name").drop("file_name"))
+        records = _join_lines(materialize(_place_lines(described)))
     else:
         records = small_frame(spark, [], "file_id long, record_id long, record_text string")
     is_header = F.col("record_id") == 0
     files = listing.join(records.where(is_header), "file_id", "left").select(
         "file_id",
         "file_name",
-        F.lit(True).alias("is_complete"),
+        (F.col("record_id").isNull() | F.col("record_text").isNotNull()).alias("is_complete"),
         F.coalesce("record_text", F.lit("")).alias("header_line"),
     )
     return Downloads(files, records.where(~is_header), datasets)
@@ -108,37 +109,63 @@ def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """One row per record: ``file_name``, ``record_id`` (its first line's) and ``record_text``."""
-    in_split = Window.partitionBy("file_name", "split").orderBy("line_id")
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    ends = ("if_outside", "if_inside")
+def _for_true_start(prefix: str = "") -> Column:
+    """Of the two columns for either state at the start of a split, the one that applies."""
+    if_inside, if_outside = F.col(f"{prefix}if_inside"), F.col(f"{prefix}if_outside")
+    return F.when(F.col("starts_inside"), if_inside).otherwise(if_outside)
 
-    line_id = F.col("line_id")
+
+def _carry_across_splits(chained: DataFrame) -> DataFrame:
+    """For each split: whether it ``starts_inside`` quotes, the record that is ``open`` there, and
+    whether its file ``is_cut`` off inside quotes."""
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    all_splits = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cases = ("if_outside", "if_inside")
+    splits = chained.groupBy("file_id", "split").agg(
+        *[F.max_by(case, "line_id").alias(case) for case in cases],
+        *[F.max(f"start_{case}").alias(f"start_{case}") for case in cases],
+    )
+    return (
+        _chain(splits, in_file)
+        .withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
+        .withColumn("open", F.max(_for_true_start("start_")).over(earlier_splits))
+        .withColumn("is_cut", F.last("if_outside").over(all_splits))
+        .select("file_id", "split", "starts_inside", "open", "is_cut")
+    )
+
+
+def _place_lines(lines: DataFrame) -> DataFrame:
+    """Give each line a ``record_id``, which is its record's first line, and say if it ``is_whole``.
+
+    A file that is cut off keeps only one line, which is null.
+    """
+    in_split = Window.partitionBy("file_id", "split").orderBy("line_id")
+    line_id, is_cut = F.col("line_id"), F.col("is_cut")
     chained = _chain(lines, in_split).withColumns(
         {
             "start_if_outside": F.when(~F.lag("if_outside", 1, False).over(in_split), line_id),
             "start_if_inside": F.when(~F.lag("if_inside", 1, True).over(in_split), line_id),
         }
     )
-    start = F.when(F.col("starts_inside"), F.col("start_if_inside")).otherwise(
-        F.col("start_if_outside")
-    )
-    splits = chained.groupBy("file_name", "split").agg(
-        *[F.max_by(end, "line_id").alias(end) for end in ends],
-        *[F.max(f"start_{end}").alias(f"start_{end}") for end in ends],
-    )
-    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        _chain(splits, in_file)
-        .withColumn("starts_inside", F.lag("if_outside", 1, False).over(in_file))
-        .withColumn("open", F.max(start).over(earlier_splits))
-        .select("file_name", "split", "starts_inside", "open")
-    )
-    text = F.array_join(F.array_sort(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
+    record_start, ends_inside = _for_true_start("start_"), _for_true_start()
     return (
-        chained.join(carried, ["file_name", "split"])
-        .withColumn("record_id", F.coalesce(F.max(start).over(in_split), "open"))
-        .groupBy("file_name", "record_id")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
+        chained.join(_carry_across_splits(chained), ["file_id", "split"])
+        .where(~is_cut | (line_id == 0))
+        .select(
+            "file_id",
+            F.coalesce(F.max(record_start).over(in_split), "open").alias("record_id"),
+            line_id,
+            F.when(~is_cut, F.col("line")).alias("line"),
+            (is_cut | (record_start.isNotNull() & ~ends_inside)).alias("is_whole"),
+        )
     )
+
+
+def _join_lines(placed: DataFrame) -> DataFrame:
+    """``file_id``, ``record_id`` and ``record_text``. Only multi-line records are shuffled."""
+    keys, is_whole = ["file_id", "record_id"], F.col("is_whole")
+    lines = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    joined = placed.where(~is_whole).groupBy(*keys).agg(F.array_join(lines, "\n").alias("line"))
+    records = placed.where(is_whole).select(*keys, "line").unionByName(materialize(joined))
+    return records.select(*keys, F.regexp_replace("line", r"\r\z", "").alias("record_text"))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careroll.errors import MissingInput, RegistryError
+from careroll.errors import MissingInput
 from careroll.sources import filesystem
+from careroll.sources.tables import replacing_writer
 
 # With the line separator stated, Spark leaves carriage returns inside quotes as they are.
 RFC_4180 = {
@@ -31,22 +32,14 @@ FINISHED = "_SUCCESS"
 
 
 def write_extract(rows: DataFrame, folder: str, divide_by: Sequence[str] = ()) -> int:
-    """Write an extract in place of any earlier one, and return its number of rows.
-
-    A folder that holds anything but an extract is refused.
-    """
-    own_names = ("_", ".", "part-", *[f"{name}=" for name in divide_by])
-    for name in filesystem.list_names(rows.sparkSession, folder):
-        if not name.startswith(own_names):
-            raise RegistryError(f"Will not overwrite {folder}: {name} is not part of an extract")
+    """Write an extract in place of any earlier one, and return its number of rows."""
     written = Observation()
+    counted = rows.observe(written, F.count("*").alias("row_count"))
     (
-        rows.observe(written, F.count("*").alias("row_count"))
-        .write.options(**RFC_4180, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        .option("partitionOverwriteMode", "static")
+        replacing_writer(counted, folder, divide_by)
+        .options(**RFC_4180, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .partitionBy(*divide_by)
-        .csv(folder, mode="overwrite")
+        .csv(folder)
     )
     return written.get["row_count"]
 

@@ -6,12 +6,13 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from careroll.errors import MissingColumns, MissingInput
+from careroll.errors import MissingColumns, MissingInput, RegistryError
+from careroll.sources import filesystem
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,9 +65,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def replacing_writer(
+    rows: DataFrame, folder: str, divide_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer that replaces a job's earlier output. A folder with anything else is refused."""
+    own_names = ("_", ".", "part-", *[f"{name}=" for name in divide_by])
+    for name in filesystem.list_names(rows.sparkSession, folder):
+        if not name.startswith(own_names):
+            raise RegistryError(f"Will not overwrite {folder}: no job wrote {name}")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*divide_by)
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a job's Parquet output and return the stored rows."""
-    rows.write.parquet(folder, mode="overwrite")
+    replacing_writer(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

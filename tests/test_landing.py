@@ -105,6 +105,14 @@ def test_a_dropped_file_is_read_in_many_splits(spark, tmp_path, set_conf, line_e
     assert fields_in_order(found) == [*expected, ["150", 'a stray " is text', ""]]
 
 
+def test_a_dropped_file_that_ends_inside_quotes_fails_alone(workspace, tmp_path):
+    (tmp_path / "across_time_20240101.csv").touch()
+    (tmp_path / JANUARY).write_text('ID,A\n1,"never closed\n' + "2,b\n" * 100)
+    (tmp_path / FEBRUARY).write_text("ID,A\n1,b\n")
+    report = land_sources(workspace.landing, sources_at(str(tmp_path))).report
+    assert outcomes(report) == [("landed", 0), ("failed", 0), ("landed", 1)]
+
+
 def test_known_and_undated_files_are_listed_but_not_read(spark, tmp_path):
     for name in (JANUARY, FEBRUARY, "facility_locations_backup.csv"):
         (tmp_path / name).write_text(f"ID\n{name}\n")

@@ -11,7 +11,7 @@ from careroll.plans.transform.extracts import SNAPSHOT_EXTRACTS, export_snapshot
 from careroll.sources import filesystem
 from careroll.sources.extracts import read_extract, write_extract
 from careroll.sources.scratch import materialize, scratch_folder
-from careroll.sources.tables import small_frame
+from careroll.sources.tables import small_frame, write_table
 from careroll.sources.versioned import VersionedTable
 from careroll.sources.warehouse import ExternalDatabase
 from careroll.sources.workspace import Workspace
@@ -27,10 +27,12 @@ def test_an_extract_reads_back_without_loss(spark, tmp_path):
     assert_rows(read_extract(spark, str(tmp_path), "a string, b string"), expected)
 
 
-def test_an_extract_never_overwrites_other_files(spark, tmp_path):
+@pytest.mark.parametrize("write", [write_extract, write_table])
+def test_an_output_never_overwrites_other_files(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(RegistryError, match="notes.txt"):
-        write_extract(spark.range(1), str(tmp_path))
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(RegistryError, match="notes.txt"):
+            write(spark.range(1), str(target))
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
