@@ -10,44 +10,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.operators.skew import HotKeys, broadcast_if_few
-from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from careroll.sources.scratch import materialize_and_count, materialize_and_measure
 
-JUMPS_PER_PASS = 4
+JUMPS_PER_PASS = 3
 HOPS_PER_PASS = 6
 
+# Up to so many open paths cannot overload a task, even if they all lead to the same node.
+FEW_PATHS = 250_000
+
+
+def _jump(open_paths: DataFrame, paths: DataFrame, mergers: HotKeys) -> DataFrame:
+    """Extend each open path by the known path from its target. Without one, it has ended."""
+    onward = paths.select(
+        F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
+    )
+    return mergers.join(open_paths, onward, ["target"], "left").select(
+        "node",
+        F.coalesce("onward.target", "target").alias("target"),
+        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
+        F.coalesce("onward.ended", F.lit(True)).alias("ended"),
+    )
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``node`` to ``target`` links, at most one for each node, until they end.
 
     Gives ``node``, ``end`` and ``hops``; the last two are null if the path runs into a loop. Each
-    pass chains ``JUMPS_PER_PASS`` known paths, so the passes grow with the logarithm of the length.
+    pass at least doubles the known paths, so the passes grow with the logarithm of the length.
+    Many open paths make one salted jump in a pass, and few make several.
     """
     ended, hops = F.col("ended"), F.col("hops")
-    paths = materialize(
-        links.select(
-            "node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")
-        )
-    )
+    progress = {"open": F.count_if(~ended), "longest": F.zeroifnull(F.max(F.when(ended, hops)))}
+    first_steps = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
+    paths, found = materialize_and_measure(first_steps, **progress)
+    # All paths shorter than the reach have ended. A longer one has a tail of every length, so if
+    # none was as long as it could be, the open ones are loops.
     reach = 1
-    while True:
-        onward = paths.select(
-            F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward")
-        )
-        advanced = paths.where(~ended)
-        for _ in range(JUMPS_PER_PASS - 1):
-            advanced = advanced.join(onward, "target", "left").select(
-                "node",
-                F.coalesce("onward.target", "target").alias("target"),
-                (hops + F.zeroifnull("onward.hops")).alias("hops"),
-                F.coalesce("onward.ended", F.lit(True)).alias("ended"),
-            )
-        paths, found = materialize_and_measure(
-            paths.where(ended).unionByName(advanced), longest=F.max(F.when(ended, hops))
-        )
-        # All paths shorter than the reach have ended. A longer one has a tail of every length.
-        reach *= JUMPS_PER_PASS
-        if found["longest"] != reach - 1:
-            break
+    while found["open"] and found["longest"] == reach - 1:
+        advanced, jumps, mergers = paths.where(~ended), JUMPS_PER_PASS, HotKeys({})
+        if found["open"] > FEW_PATHS:
+            jumps, mergers = 1, HotKeys.of(advanced, ["target"])
+        for _ in range(jumps):
+            advanced = _jump(advanced, paths, mergers)
+        paths, found = materialize_and_measure(paths.where(ended).unionByName(advanced), **progress)
+        reach *= jumps + 1
     return paths.select(
         "node", F.when(ended, F.col("target")).alias("end"), F.when(ended, hops).alias("hops")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.positions import row_in_partition
-from careroll.operators.skew import broadcast_if_few
+from careroll.operators.skew import HotKeys, broadcast_if_few
 from careroll.sources.scratch import materialize_and_measure
 
 EARTH_RADIUS_KM = 6371.0
@@ -19,6 +19,7 @@ EARTH_RADIUS_KM = 6371.0
 LEVEL_BITS = 4
 
 AXES = ("x", "y", "z")
+PLACE = ["kind", "latitude", "longitude"]
 
 # Shifts and masks that move the 32 low bits of a number to the even positions.
 BIT_SPREADS = (
@@ -40,6 +41,10 @@ def _unit_vector() -> list[Column]:
     ]
 
 
+def _distinct_places(points: DataFrame) -> DataFrame:
+    return points.groupBy(*PLACE).agg(F.min("id").alias("id"))
+
+
 def _along_curve(places: DataFrame) -> DataFrame:
     steps = {"row": F.col("latitude") + 90, "column": F.col("longitude") + 180}
     places = places.withColumns({name: F.floor(at * 2**22) for name, at in steps.items()})
@@ -52,8 +57,7 @@ def _along_curve(places: DataFrame) -> DataFrame:
 
 def _index(targets: DataFrame) -> tuple[DataFrame, int, int]:
     """The distinct targets, numbered along the curve in ``slot``; its bits; and their count."""
-    places = targets.groupBy("kind", "latitude", "longitude").agg(F.min("id").alias("id"))
-    numbered = _along_curve(places).select(
+    numbered = _along_curve(_distinct_places(targets)).select(
         "kind",
         "id",
         *_unit_vector(),
@@ -91,10 +95,10 @@ def _squared_length(offsets: list[Column]) -> Column:
 
 
 def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each origin, the closest target of the same kind.
+    """Add to each origin the ``nearest_id`` and ``distance_km`` of a target of the same kind.
 
     Both inputs have ``id``, ``kind``, ``latitude`` and ``longitude``; origin ids are unique. The
-    result has ``id``, ``nearest_id`` and ``distance_km``, and no row if the kind has no target.
+    added columns are null if the kind has no target. Origins at one point share one search.
     """
     points, slot_bits, point_count = _index(targets)
     # A level has one box for each run of slots, and one more wherever the kind changes in a run.
@@ -111,9 +115,9 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
     # "bound" is the squared chord to the closest target seen so far.
-    frontier = origins.select(
+    frontier = _distinct_places(origins).select(
         "id",
-        "kind",
+        *PLACE,
         *_unit_vector(),
         F.lit(0).cast("long").alias("parent"),
         F.lit(float("inf")).alias("bound"),
@@ -126,14 +130,15 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
             .where(F.col("to_box") <= bound)
             .withColumn("bound", closest_seen)
             .where(F.col("to_box") <= bound)
-            .select("id", "kind", *AXES, F.col("node").alias("parent"), bound)
+            .select("id", *PLACE, *AXES, F.col("node").alias("parent"), bound)
         )
 
     angle = 2 * F.asin(F.least(F.sqrt("best.chord") / 2, F.lit(1.0)))
-    return (
+    nearest = (
         frontier.join(level(0), ["kind", "parent"])
         .where(to_sample <= bound)
-        .groupBy("id")
+        .groupBy("id", *PLACE)
         .agg(F.min(F.struct(to_sample.alias("chord"), "nearest_id")).alias("best"))
-        .select("id", "best.nearest_id", (angle * EARTH_RADIUS_KM).alias("distance_km"))
+        .select(*PLACE, "best.nearest_id", (angle * EARTH_RADIUS_KM).alias("distance_km"))
     )
+    return HotKeys.of(origins, PLACE).join(origins, nearest, PLACE, "left")

@@ -77,8 +77,7 @@ def find_licensed_alternatives(facilities: DataFrame) -> DataFrame:
             is_licensed().alias("licensed"),
         )
     )
-    origins = places.where(~F.col("licensed"))
-    return origins.join(nearest_of_kind(origins, places.where("licensed")), "id", "left").select(
+    return nearest_of_kind(places.where(~F.col("licensed")), places.where("licensed")).select(
         F.col("id").alias("facility_id"),
         F.col("kind").alias("facility_type"),
         "nearest_id",

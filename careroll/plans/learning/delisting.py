@@ -59,6 +59,7 @@ def predict_delistings(listings: DataFrame, calendar: Calendar) -> Predictions:
         return Predictions(small_frame(listings.sparkSession, [], RISK_SCHEMA), None)
     day, scored_day = F.col("snapshot_date"), calendar.dates[-2]
     is_scored, label = F.col("facility_id").isNotNull(), F.col("delisted").cast("double")
+    # Only the scored listings keep their id, so the others collapse into counts.
     examples = materialize(
         _describe_listings(listings, calendar)
         .where(day <= scored_day)

@@ -10,7 +10,7 @@ from careroll.operators.facilities import standardize
 from careroll.operators.matching import MatchModel, fit_match_model
 from careroll.operators.similarity import similar_texts
 from careroll.operators.skew import HotKeys
-from careroll.sources.scratch import materialize
+from careroll.sources.scratch import materialize, materialize_and_count
 
 ID_DIGITS = 9
 CANDIDATE_SIMILARITY = 0.7
@@ -144,8 +144,11 @@ def _pairs_by_text(fields: DataFrame, record_count: int) -> DataFrame:
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Add the ``pattern`` in which the two records of each pair agree."""
+    pairs, pair_count = materialize_and_count(pairs)
+    often_first = HotKeys.of(pairs, ["a"], at_most=pair_count)
     for side in "ab":
-        pairs = pairs.join(records.select("record_key", "fields").toDF(side, f"of_{side}"), side)
+        described = records.select("record_key", "fields").toDF(side, f"of_{side}")
+        pairs = often_first.join(pairs, described, [side])
     left, right = F.col("of_a"), F.col("of_b")
     similarities = {name: trigram_similarity(left[name], right[name]) for name in TEXT_FIELDS}
 

@@ -1,12 +1,13 @@
 """Downloads as they came in: complete or broken off, well named or not, once or twice."""
 
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import array_literal, evaluate_once
+from careroll.functions.columns import ColumnOrName, array_literal, evaluate_once
 from careroll.functions.csv_fields import field_count, split_record
 from careroll.settings import DATASETS
 from careroll.sources.snapshots import Snapshot, SnapshotStore, parse_file_name
@@ -21,11 +22,11 @@ def header_names(header_line: Column) -> Column:
     return F.when(header_line != "", split_record(header_line)).otherwise(F.array())
 
 
-def split_records(record_texts: DataFrame, file_no: Column) -> DataFrame:
-    """Turn rows of ``record_id`` and ``record_text`` into those of ``SnapshotStore.records``."""
+def split_records(record_texts: DataFrame, file_column: ColumnOrName) -> DataFrame:
+    """Each non-empty record as a column that tells its file, ``src_row`` and ``fields``."""
     text = F.col("record_text")
     return record_texts.where(text != "").select(
-        file_no.cast("int").alias("file_no"),
+        file_column,
         F.col("record_id").alias("src_row"),
         evaluate_once(split_record(text)).alias("fields"),
     )
@@ -89,8 +90,8 @@ class Downloads(SnapshotStore):
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         file_ids = [snapshot.file_id for snapshot in snapshots]
         file_no = F.array_position(array_literal(file_ids, "long"), F.col("file_id")) - 1
-        texts = spread(self.record_texts, "record_id").where(F.col("file_id").isin(file_ids))
-        return split_records(texts, file_no)
+        wanted = self._all_records.where(F.col("file_id").isin(file_ids))
+        return wanted.select(file_no.cast("int").alias("file_no"), "src_row", "fields")
 
     def row_count(self, snapshot: Snapshot) -> int:
         return self.texts_of(snapshot).where(F.col("record_text") != "").count()
@@ -99,3 +100,7 @@ class Downloads(SnapshotStore):
         text = F.col("record_text")
         too_wide = (text != "") & (field_count(text) > len(snapshot.header))
         return self.texts_of(snapshot).where(too_wide).count() > 0
+
+    @cached_property
+    def _all_records(self) -> DataFrame:
+        return split_records(spread(self.record_texts, "record_id"), "file_id")

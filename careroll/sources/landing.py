@@ -105,16 +105,16 @@ class LandingZone(SnapshotStore):
 
     def _read_day(self, snapshot: Snapshot, file_no: int) -> DataFrame:
         folder = self.day_folder(snapshot)
-        marker = self._marker(folder)
+        marker, file_column = self._marker(folder), F.lit(file_no).alias("file_no")
         if not marker["is_regular"]:
-            return split_records(self.spark.read.parquet(f"{folder}/records"), F.lit(file_no))
+            return split_records(self.spark.read.parquet(f"{folder}/records"), file_column)
         schema = StructType([StructField(name, StringType()) for name in snapshot.column_names()])
         reader = self.spark.read.options(**RFC_4180, maxColumns=marker["most_fields"] + 1)
         parts = reader.csv(f"{folder}/csv", schema=schema, multiLine=True)
         part_name = parts.metadataColumn("_metadata")["file_name"]
         part_no = F.split_part(part_name, F.lit("-"), F.lit(2)).cast("long")
         return parts.select(
-            F.lit(file_no).alias("file_no"),
+            file_column,
             (F.shiftleft(part_no, ROW_BITS) + row_in_partition()).alias("src_row"),
             F.array("*").alias("fields"),
         )

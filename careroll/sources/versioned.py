@@ -56,6 +56,11 @@ class VersionedTable:
         version = self.current()
         return version.note if version else {}
 
+    def row_count(self) -> int:
+        """The number of rows in the current version; 0 before the first."""
+        version = self.current()
+        return version.row_count if version else 0
+
     def read(self) -> DataFrame:
         """The rows of the current version."""
         if version := self.current():

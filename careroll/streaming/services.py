@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from careroll.functions.columns import utc_timestamp
 from careroll.inputs import read_registry
 from careroll.operators.facilities import service_name, with_id
+from careroll.operators.skew import HotKeys
 from careroll.settings import SERVICES
 from careroll.sources.tables import column_names, read_table
 from careroll.sources.versioned import VersionedTable
@@ -74,13 +75,15 @@ class ServiceMatcher:
 
     def _next_tally(self, batch: DataFrame, batch_id: int) -> DataFrame:
         is_service, received = F.col("is_service"), F.col("received_at")
-        services_from, listings_from = batch.agg(
-            F.min(F.when(is_service, received)), F.min(F.when(~is_service, received))
+        services_from, listings_from, offer_count = batch.agg(
+            F.min(F.when(is_service, received)),
+            F.min(F.when(~is_service, received)),
+            F.count_if(is_service),
         ).first()
         if self.coverage.note().get("batch_id") != batch_id:
             coverage = self._extend_coverage(batch.where(~is_service), services_from)
             self.coverage.publish(coverage, batch_id=batch_id)
-        return self._match(batch.where(is_service), listings_from)
+        return self._match(batch.where(is_service), offer_count, listings_from)
 
     def _extend_coverage(self, listings: DataFrame, services_from: datetime | None) -> DataFrame:
         start, end = F.col("received_at") - self.wait, F.col("received_at") + self.wait
@@ -98,7 +101,9 @@ class ServiceMatcher:
             F.max("covered_until").alias("covered_until"),
         )
 
-    def _match(self, offers: DataFrame, listings_from: datetime | None) -> DataFrame:
+    def _match(
+        self, offers: DataFrame, offer_count: int, listings_from: datetime | None
+    ) -> DataFrame:
         received = F.col("received_at")
         arrived = offers.withColumns({"confirmed": F.lit(False), "service_rows": F.lit(1)})
         is_covered = (received >= F.col("covered_from")) | (received <= F.col("covered_until"))
@@ -106,11 +111,11 @@ class ServiceMatcher:
         waits = ~confirmed & F.col("facid").isNotNull()
         if listings_from:
             waits &= received + self.wait >= utc_timestamp(listings_from)
+        rows = self.tally.read().unionByName(arrived.drop("is_service"))
+        rows = rows.withColumn("slot", self._slot(received))
         return (
-            self.tally.read()
-            .unionByName(arrived.drop("is_service"))
-            .withColumn("slot", self._slot(received))
-            .join(self.coverage.read(), SLOT_KEYS, "left")
+            HotKeys.of(rows, SLOT_KEYS, at_most=self.tally.row_count() + offer_count)
+            .join(rows, self.coverage.read(), SLOT_KEYS, "left")
             .groupBy(
                 "snapshot_date",
                 F.when(waits, F.col("facid")).alias("facid"),

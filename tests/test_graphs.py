@@ -4,6 +4,9 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
+from careroll.operators import graphs
 from careroll.operators.graphs import connected_components, follow_links, hops_from
 from careroll.operators.skew import LANE_ROWS_SETTING
 from careroll.sources.tables import small_frame
@@ -23,7 +26,10 @@ def distances(edges, origins):
     return found
 
 
-def test_links_are_followed_to_their_end_or_into_a_loop(spark):
+@pytest.mark.parametrize("few_paths", [graphs.FEW_PATHS, 0])
+def test_links_are_followed_to_their_end_or_into_a_loop(spark, set_conf, monkeypatch, few_paths):
+    monkeypatch.setattr(graphs, "FEW_PATHS", few_paths)
+    set_conf(LANE_ROWS_SETTING, "30")
     draw = random.Random(0)
     links = dict(pairwise(range(300)))
     links |= dict(pairwise([*range(1000, 1070), 1000]))

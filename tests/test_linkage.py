@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from careroll.functions.signatures import trigram_similarity
 from careroll.operators.similarity import similar_texts
+from careroll.operators.skew import DEFAULT_LANE_ROWS, LANE_ROWS_SETTING
 from careroll.plans.linkage import duplicates
 from careroll.plans.linkage.sites import facility_entity_resolution, resolve_sites
 from careroll.settings import CROSSWALK
@@ -64,7 +65,9 @@ def test_all_copies_of_a_text_are_paired_by_several_tasks(spark, monkeypatch):
     assert_rows(duplicates.find_near_duplicates(facilities(spark, *rows)), expected)
 
 
-def test_planted_sites_are_resolved_and_neighbours_kept_apart(spark):
+@pytest.mark.parametrize("lane_rows", [DEFAULT_LANE_ROWS, 1])
+def test_planted_sites_are_resolved_and_neighbours_kept_apart(spark, set_conf, lane_rows):
+    set_conf(LANE_ROWS_SETTING, lane_rows)
     draw = random.Random(0)
 
     def site(number):

@@ -54,7 +54,14 @@ def test_a_history_is_shuffled_and_sorted_once(spark, sample_dir, plan_of, name)
 
 @pytest.mark.parametrize(
     "name",
-    ["snapshot_diff", "duplicate_conflicts", "county_repair", "id_lineage", "operator_networks"],
+    [
+        "snapshot_diff",
+        "duplicate_conflicts",
+        "county_repair",
+        "id_lineage",
+        "operator_networks",
+        "stream_service_join",
+    ],
 )
 def test_results_stay_the_same_when_keys_count_as_hot(spark, odd_dir, set_conf, name):
     set_conf(LANE_ROWS_SETTING, "4")

@@ -31,7 +31,7 @@ def assert_nearest(found, origins, targets):
     """``found`` maps an id to its nearest id and distance; places are (id, kind, lat, lon)."""
     for name, kind, *position in origins:
         places = {target: place for target, its_kind, *place in targets if its_kind == kind}
-        nearest, distance = found.get(name, (None, None))
+        nearest, distance = found[name]
         if places:
             distances = dict(zip(places, great_circle_km(position, list(places.values()))))
             assert distance == pytest.approx(min(distances.values()), abs=1e-6)
@@ -66,7 +66,7 @@ def test_nearest_across_poles_the_date_line_and_a_crowded_spot(spark, set_conf):
     origins, targets = list(places(400, "abcd")), [*places(3000, "aaab"), ("lone", "c", -40, 70)]
     schema = "id string, kind string, latitude double, longitude double"
     rows = nearest_of_kind(small_frame(spark, origins, schema), small_frame(spark, targets, schema))
-    assert_nearest({row.id: row[1:] for row in rows.collect()}, origins, targets)
+    assert_nearest({row.id: row[-2:] for row in rows.collect()}, origins, targets)
 
 
 def distance_to_segment(point, start, end):
