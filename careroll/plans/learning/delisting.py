@@ -18,19 +18,18 @@ log = logging.getLogger(__name__)
 
 RISK_SCHEMA = "facility_id string, delisted boolean, risk double"
 RISK_VOCABULARY = 1024
-EVIDENCE = ("last_status", "type_family", "is_new", "status_changed")
+EVIDENCE = ("status", "kind", "is_new", "status_changed")
 
 
 def _describe_listings(listings: DataFrame, calendar: Calendar) -> DataFrame:
     """What was known of each listing on its date, and whether the next snapshot dropped it."""
     by_date = Window.partitionBy("facility_id").orderBy("snapshot_date")
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day, status = F.col("snapshot_date"), F.trim("license_status")
     return listings.select(
         "facility_id",
         day,
-        F.last(status, ignorenulls=True).over(so_far).alias("last_status"),
-        F.substring_index(F.upper("facility_type"), "/", 1).alias("type_family"),
+        status.alias("status"),
+        F.upper("facility_type").alias("kind"),
         (~F.lag(day).over(by_date).eqNullSafe(calendar.previous(day))).alias("is_new"),
         (F.lag(status).over(by_date) != status).eqNullSafe(True).alias("status_changed"),
         (~F.lead(day).over(by_date).eqNullSafe(calendar.next(day))).alias("delisted"),
