@@ -1,6 +1,6 @@
 """Small helpers for naming columns and building literals."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -33,6 +33,11 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if an array lambda in the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def array_literal(values: Iterable[object], element_type: str) -> Column:
     """A constant array, sent as one text where ``lit`` would call the JVM for each element."""
     lines = [str(value) for value in values]

@@ -29,6 +29,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, name: str) -> str:
+    """An unused, absolute path under ``spark.checkpoint.dir`` that goes with the application."""
+    folder = filesystem.make_temporary_folder(spark, _shared_folder(spark))
+    return filesystem.qualified(spark, f"{folder}/{name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a stored copy, which lasts as long as the application.
 
@@ -36,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark choose joins by the true size.
     """
     spark = rows.sparkSession
-    folder = f"{filesystem.make_temporary_folder(spark, _shared_folder(spark))}/rows"
+    folder = temporary_path(spark, "rows")
     rows.write.options(**SHORT_LIVED).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
