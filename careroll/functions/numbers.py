@@ -15,6 +15,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
     return F.round(F.try_divide(part * 100.0, whole), places)
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Whole-number division, which unlike ``floor(a / b)`` is exact for all 64-bit values."""
+    return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))
+
+
 def parse_number(text: ColumnOrName, data_type: str = "double") -> Column:
     """A decimal number, ``NaN`` or ``Infinity``; null for other text.
 
