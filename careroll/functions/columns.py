@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,6 +19,14 @@ def named(name: str) -> Column:
     return F.col(quote_name(name))
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns, with those that hold maps or variants as text, since Spark cannot hash them."""
+    return [
+        named(name).cast("string") if "map<" in kind or "variant" in kind else named(name)
+        for name, kind in rows.dtypes
+    ]
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

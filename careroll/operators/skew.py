@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import named
+from careroll.functions.columns import hashable_columns
 from careroll.sources.tables import small_frame
 
 LANE_ROWS_SETTING = "spark.careroll.rowsPerLane"
@@ -115,7 +115,7 @@ class HotKeys:
             if rows.select(*keys).dtypes != other.select(*keys).dtypes:
                 raise TypeError(f"The keys {keys} must have the same types on both sides")
             lanes = F.least("_lanes", F.lit(MAX_LANES))
-            own_lane = F.pmod(F.xxhash64(*map(named, rows.columns)), lanes).cast("int")
+            own_lane = F.pmod(F.xxhash64(*hashable_columns(rows)), lanes).cast("int")
             every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
             rows = self.with_lanes(rows, keys, "_lanes").withColumn("_lane", own_lane)
             other = self.with_lanes(other, keys, "_lanes").withColumn("_lane", every_lane)
