@@ -68,6 +68,15 @@ def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     rename(spark, draft, path)
 
 
+def make_new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for a job's output and return its absolute path. It must hold nothing yet."""
+    if list_names(spark, folder):
+        raise RegistryError(f"Will not write to {folder}: it is not empty")
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    return qualified(spark, folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder of a random name, which is removed when the Spark application exits."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"
