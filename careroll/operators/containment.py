@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
 from careroll.functions.geometry import bounding_box, crosses_ray, is_complete_shape, shape_edges
-from careroll.operators.skew import broadcast_if_few
+from careroll.operators.skew import join_lookup
 
 
 def _steps(low: Column, high: Column, size: Column) -> Column:
@@ -27,7 +27,8 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     - each shape is cut into strips as high as its mean edge, and only the point's strip is tested.
 
     With these sizes the grid has at most nine rows per shape and the strips three per edge, on
-    average. Points never meet each other, so a crowded spot is ordinary join skew.
+    average. A crowded cell or strip is salted where its table is too large to broadcast. Points
+    without coordinates or outside every box go around the joins.
     """
     rings = F.col("rings")
     sloped = F.filter(shape_edges(rings), lambda edge: _rise(edge) != 0)
@@ -52,29 +53,28 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
         .withColumn("cell_x", _steps(min_x, max_x, cell))
         .withColumn("cell_y", _steps(min_y, max_y, cell))
     )
-    in_box = (
-        (F.floor(x / cell) == F.col("cell_x"))
-        & (F.floor(y / cell) == F.col("cell_y"))
-        & x.between(min_x, max_x)
-        & y.between(min_y, max_y)
+    in_cells = points.dropna(subset=["x", "y"]).withColumns(
+        {"cell_x": F.floor(x / cell), "cell_y": F.floor(y / cell)}
+    )
+    in_boxes = (
+        join_lookup(in_cells, boxes, ["cell_x", "cell_y"], 9 * shape_count)
+        .where(x.between(min_x, max_x) & y.between(min_y, max_y))
+        .select(*points.columns, "boundary_id", F.floor(y / height).alias("strip"))
     )
 
     start, end = F.col("start"), F.col("end")
-    strips = shapes.select(F.col("boundary_id").alias("owner"), height, F.inline("edges")).select(
-        "owner", start, end, _steps(start["y"], end["y"], height).alias("strip")
+    strips = shapes.select("boundary_id", height, F.inline("edges")).select(
+        "boundary_id", start, end, _steps(start["y"], end["y"], height).alias("strip")
     )
-    crosses = (
-        (F.col("boundary_id") == F.col("owner"))
-        & (F.floor(y / height) == F.col("strip"))
-        & crosses_ray(start, end, x, y)
+    contained = (
+        join_lookup(in_boxes, strips, ["boundary_id", "strip"], 3 * edge_count)
+        .where(crosses_ray(start, end, x, y))
+        .groupBy(*points.columns, "boundary_id")
+        .agg((F.count("*") % 2 == 1).alias("is_inside"))
+        .where("is_inside")
     )
-
-    container = F.when(F.count("owner") % 2 == 1, F.col("boundary_id"))
     return (
-        points.join(broadcast_if_few(boxes, 9 * shape_count), in_box, "left")
-        .join(broadcast_if_few(strips, 3 * edge_count), crosses, "left")
-        .groupBy(*points.columns, "boundary_id")
-        .agg(container.alias("container"))
+        points.unionByName(contained, allowMissingColumns=True)
         .groupBy(*points.columns)
-        .agg(F.min("container").alias("boundary_id"))
+        .agg(F.min("boundary_id").alias("boundary_id"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.positions import row_in_partition
-from careroll.operators.skew import HotKeys, broadcast_if_few
+from careroll.operators.skew import HotKeys, join_lookup
 from careroll.sources.scratch import materialize_and_measure
 
 EARTH_RADIUS_KM = 6371.0
@@ -104,9 +104,9 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
     # A level has one box for each run of slots, and one more wherever the kind changes in a run.
     kind_count = points.select("kind").distinct().count()
 
-    def level(shift: int) -> DataFrame:
+    def descend(frontier: DataFrame, shift: int) -> DataFrame:
         box_count = min(2 ** (slot_bits - shift) + kind_count, point_count)
-        return broadcast_if_few(_level(points, shift), box_count)
+        return join_lookup(frontier, _level(points, shift), ["kind", "parent"], box_count)
 
     bound = F.col("bound")
     to_sample = _squared_length([F.col(axis) - F.col(f"sample_{axis}") for axis in AXES])
@@ -125,7 +125,7 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
     closest_seen = F.least(bound, F.min("to_sample").over(Window.partitionBy("id")))
     for shift in reversed(range(LEVEL_BITS, slot_bits, LEVEL_BITS)):
         frontier = (
-            frontier.join(level(shift), ["kind", "parent"])
+            descend(frontier, shift)
             .withColumns({"to_box": to_box, "to_sample": to_sample})
             .where(F.col("to_box") <= bound)
             .withColumn("bound", closest_seen)
@@ -135,7 +135,7 @@ def nearest_of_kind(origins: DataFrame, targets: DataFrame) -> DataFrame:
 
     angle = 2 * F.asin(F.least(F.sqrt("best.chord") / 2, F.lit(1.0)))
     nearest = (
-        frontier.join(level(0), ["kind", "parent"])
+        descend(frontier, 0)
         .where(to_sample <= bound)
         .groupBy("id", *PLACE)
         .agg(F.min(F.struct(to_sample.alias("chord"), "nearest_id")).alias("best"))

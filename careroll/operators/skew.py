@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import hashable_columns
+from careroll.sources.scratch import materialize_and_count
 from careroll.sources.tables import small_frame
 
 LANE_ROWS_SETTING = "spark.careroll.rowsPerLane"
@@ -122,3 +123,16 @@ class HotKeys:
             keys = [*keys, "_lane"]
         other = other.hint(strategy) if strategy else other
         return rows.join(other, list(keys), how).drop("_lane", "_lanes")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
+) -> DataFrame:
+    """Join skewed rows to at most ``lookup_rows`` narrow ones: by broadcast if few, else salted.
+
+    For salting, the rows are stored first, since the search for hot keys reads them too.
+    """
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    rows, row_count = materialize_and_count(rows)
+    return HotKeys.of(rows, keys, at_most=row_count).join(rows, lookup, keys, how)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careroll.functions.text import name_key
 from careroll.inputs import read_facilities
 from careroll.operators.containment import locate_points
-from careroll.operators.skew import broadcast_if_few
+from careroll.operators.skew import join_lookup
 from careroll.settings import COUNTY_BOUNDARIES, STATE_CODE
 from careroll.sources.tables import read_table
 
@@ -27,8 +27,9 @@ def verify_counties(
         .when(agrees, "match")
         .otherwise("mismatch")
     )
-    located = locate_points(points, boundaries).join(broadcast_if_few(names), "boundary_id", "left")
-    return located.select("facility_id", "boundary_id", "statefp", verdict.alias("verdict"))
+    located = locate_points(points, boundaries)
+    named = join_lookup(located, names, ["boundary_id"], names.count(), "left")
+    return named.select("facility_id", "boundary_id", "statefp", verdict.alias("verdict"))
 
 
 def facility_point_in_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from careroll.operators import skew
 from careroll.sources.workspace import Workspace
 from tests.odd_tables import odd_tables
 from tests.support import SCHEMAS, save_tables, table
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -65,6 +68,14 @@ def workspace(spark):
     return Workspace.scratch(spark)
 
 
+@pytest.fixture
+def no_broadcasts(monkeypatch, set_conf):
+    """Makes every lookup count as too large to broadcast, and keys of over 10 rows as hot."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf(skew.LANE_ROWS_SETTING, "10")
+
+
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings for one test."""

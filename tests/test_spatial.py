@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_counties
+from careroll.operators import containment, nearest
 from careroll.operators.areas import areas_of_state
 from careroll.operators.nearest import nearest_of_kind
+from careroll.operators.skew import join_lookup
 from careroll.plans.access.gaps import nearest_licensed_facility
+from careroll.plans.maps import locations
 from careroll.plans.maps.boundaries import boundary_simplify
 from careroll.plans.maps.layers import compose_district_layer, district_outlines, export_layer
 from careroll.sources.geojson import parse_features, read_boundaries, to_boundaries
@@ -69,6 +72,45 @@ def test_nearest_across_poles_the_date_line_and_a_crowded_spot(spark, set_conf):
     assert_nearest({row.id: row[-2:] for row in rows.collect()}, origins, targets)
 
 
+@pytest.fixture
+def task_shares(no_broadcasts, monkeypatch, set_conf):
+    """For each spatial join, the largest share of its rows that one task made."""
+    set_conf("spark.sql.adaptive.enabled", "false")
+    shares = []
+
+    def measured(*arguments):
+        joined = join_lookup(*arguments)
+        counts = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(counts) / sum(counts))
+        return joined
+
+    for module in (containment, nearest, locations):
+        monkeypatch.setattr(module, "join_lookup", measured)
+    return shares
+
+
+def test_null_outside_and_crowded_points_are_spread_without_broadcasts(spark, task_shares):
+    spots = [(None, "no_point"), (0.0, "outside"), (3.5, "match"), (float("nan"), "no_point")]
+    rows = [
+        {"facid": str(n), "county_name": "North", "latitude": at, "longitude": at}
+        for n, (at, _) in enumerate(spots * 1500)
+    ]
+    areas = boundaries(spark, ("06", "North", [square(3, 3, 1)]), ("06", "Far", [square(9, 9, 1)]))
+    verdicts = locations.verify_counties(facilities(spark, *rows), areas)
+    expected = [(str(n), verdict) for n, (_, verdict) in enumerate(spots * 1500)]
+    assert_rows(verdicts.select("facility_id", "verdict"), expected)
+    assert len(task_shares) == 3 and max(task_shares) < 1 / 3
+
+
+def test_many_origins_near_few_targets_are_spread_without_broadcasts(spark, task_shares):
+    draw, schema = random.Random(0), "id string, kind string, latitude double, longitude double"
+    origins = [(str(n), "a", draw.gauss(34, 0.01), draw.gauss(-118, 0.01)) for n in range(2000)]
+    targets = [(str(n), "a", draw.uniform(-60, 60), draw.uniform(-180, 180)) for n in range(200)]
+    rows = nearest_of_kind(small_frame(spark, origins, schema), small_frame(spark, targets, schema))
+    assert_nearest({row.id: row[-2:] for row in rows.collect()}, origins, targets)
+    assert max(task_shares) < 1 / 3
+
+
 def distance_to_segment(point, start, end):
     length = abs(end - start) ** 2
     along = ((point - start) * (end - start).conjugate()).real / length if length else 0
