@@ -1,98 +1,120 @@
-"""Weighted k-means.
+"""Weighted k-means on sparse points with any number of axes.
 
 Spark ML's k-means ignores weights when it chooses its first centres and cannot be given others,
-so light outliers become clusters of their own. Here the first centres are chosen among a fixed
-number of the heaviest points, and every later step is an aggregation over all points.
+so light outliers become clusters of their own. Here they are drawn from all points by k-means++.
+Points and centres are tables with one row for each axis, and several trials advance side by side.
 """
 
-import numpy as np
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import array_literal
-
-Centres = list[list[float]]
-
-SEEDING_POINTS = 128
-SEEDING_TRIALS = 32
-SEEDING_STEPS = 10
-MAX_STEPS = 100
-
-
-def _closest(centres: Centres) -> Column:
-    """The nearest centre to ``vector`` as ``struct<cost, cluster>``, with the squared distance."""
+from careroll.operators.skew import join_lookup
+from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
-    def offer(centre: Column, cluster: Column) -> Column:
-        squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
-        cost = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(cost.alias("cost"), cluster.alias("cluster"))
+TRIALS = 8
 
-    known = F.array(*[array_literal(centre, "double") for centre in centres])
-    return F.array_min(F.transform(known.cast("array<array<double>>"), offer))
+# A point moves only if that lowers its squared distance by more than rounding could.
+LEAST_GAIN = 1e-13
 
+CLUSTER = ["trial", "cluster"]
 
-def _try_seeding(
-    vectors: np.ndarray, weights: np.ndarray, cluster_count: int, random: np.random.Generator
-) -> tuple[float, Centres]:
-    """The cost and centres of one k-means++ draw among distinct vectors, after a few steps."""
 
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-    chosen, chance = [], weights
-    while len(chosen) < cluster_count and chance.any():
-        chosen.append(random.choice(len(vectors), p=chance / chance.sum()))
-        chance = weights * costs(vectors[chosen]).min(axis=1)
-    centres = vectors[chosen]
-    for _ in range(SEEDING_STEPS):
-        nearest = costs(centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(vectors, axis=0, weights=weights * (nearest == cluster))
-    return weights @ costs(centres).min(axis=1), centres.tolist()
+@dataclass(frozen=True)
+class _Space:
+    """The points' ``entries``, and each point once for each trial with its squared length.
 
+    No table of members or of centres has more than ``most_rows``.
+    """
 
-def _first_centres(points: DataFrame, cluster_count: int, seed: int) -> Centres:
-    heaviest = (
-        points.groupBy("vector")
-        .agg(F.sum("weight").cast("double").alias("weight"))
-        .orderBy(F.desc("weight"), "vector")
-        .take(max(SEEDING_POINTS, cluster_count))
+    entries: DataFrame
+    points: DataFrame
+    most_rows: int
+
+    def costs(self, members: DataFrame) -> DataFrame:
+        """Each point's squared distance to the centre of each cluster that the members make up."""
+        value, bound = F.col("value"), self.most_rows
+        sums = (
+            join_lookup(self.entries, members.drop("weight"), ["point"], bound)
+            .groupBy(*CLUSTER, "axis")
+            .agg(F.sum(F.col("weight") * value).alias("sum"))
+        )
+        weights = F.broadcast(members.groupBy(*CLUSTER).agg(F.sum("weight").alias("mass")))
+        centre = F.col("sum") / F.col("mass")
+        centres = sums.join(weights, CLUSTER)
+        lengths = F.broadcast(centres.groupBy(*CLUSTER).agg(F.sum(centre**2).alias("length")))
+        keys = [*CLUSTER, "point", "weight"]
+        squares = self.points.join(lengths, "trial").selectExpr(*keys, "square + length")
+        products = join_lookup(self.entries, centres, ["axis"], bound)
+        terms = squares.union(products.select(*keys, -2 * value * centre)).toDF(*keys, "term")
+        return terms.groupBy(*keys).agg(F.greatest(F.sum("term"), F.lit(0.0)).alias("cost"))
+
+
+def _draw(offers: DataFrame, chance: Column, cluster: int, seed: int) -> DataFrame:
+    """One point for each trial, with a probability in proportion to its chance."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(cluster), "trial", "point"), 12)
+    wait = (-F.log((bits + 0.5) / 2.0**52) / chance).alias("wait")
+    first = offers.groupBy("trial").agg(F.min(F.struct(wait, "point", "weight")).alias("first"))
+    return first.select("trial", "first.point", "first.weight", F.lit(cluster).alias("cluster"))
+
+
+def _first_members(space: _Space, cluster_count: int, seed: int) -> DataFrame:
+    members = materialize(_draw(space.points, F.col("weight"), 0, seed))
+    for cluster in range(1, cluster_count):
+        nearest = space.costs(members).groupBy("trial", "point", "weight").min("cost")
+        offers = nearest.join(F.broadcast(members), ["trial", "point"], "anti")
+        chance = F.col("weight") * (F.col("min(cost)") + LEAST_GAIN)
+        members = materialize(members.union(_draw(offers, chance, cluster, seed)))
+    return members
+
+
+def _reassign(space: _Space, members: DataFrame) -> tuple[DataFrame, int]:
+    """One step of Lloyd's method, and how many points it moved.
+
+    A cluster's member that would gain least by leaving always stays, so none is ever empty.
+    """
+    own, cost = F.col("own"), F.col("cost")
+    known = members.select("trial", "point", F.col("cluster").alias("own"))
+    wishes = materialize(
+        join_lookup(space.costs(members), known, ["trial", "point"], space.most_rows, "left")
+        .groupBy("trial", "point", "weight", own)
+        .agg(
+            F.min(F.struct(cost, "cluster")).alias("best"),
+            F.max(F.when(F.col("cluster") == own, cost)).alias("cost"),
+        )
     )
-    if not heaviest:
-        return []
-    vectors, weights = map(np.array, zip(*heaviest))
-    random = np.random.default_rng(seed)
-    trials = (_try_seeding(vectors, weights, cluster_count, random) for _ in range(SEEDING_TRIALS))
-    return min(trials)[1]
-
-
-def _move_centres(points: DataFrame, centres: Centres) -> Centres:
-    """One step of Lloyd's method. A centre that is left alone moves to the worst-served point."""
-    weight = F.col("weight")
-    assigned = points.select("vector", weight, F.inline(F.array(_closest(centres))))
-    means = (
-        assigned.select("cluster", weight, F.posexplode("vector").alias("axis", "value"))
-        .groupBy("cluster", "axis")
-        .agg(F.round(F.sum(weight * F.col("value")) / F.sum(weight), 12))
-        .collect()
+    gain = cost - F.col("best.cost")
+    anchor = F.min_by("point", F.struct(gain, "point")).alias("anchor")
+    anchors = wishes.groupBy("trial", own).agg(anchor)
+    stays = (gain <= LEAST_GAIN) | (F.col("point") == F.col("anchor"))
+    moved, found = materialize_and_measure(
+        wishes.join(F.broadcast(anchors), ["trial", "own"], "left").withColumn(
+            "cluster", F.when(stays, own).otherwise(F.col("best.cluster"))
+        ),
+        moves=F.count_if(~own.eqNullSafe(F.col("cluster"))),
     )
-    moved = [list(centre) for centre in centres]
-    for cluster, axis, mean in means:
-        moved[cluster][axis] = mean
-    if deserted := set(range(len(centres))) - {row.cluster for row in means}:
-        moved[min(deserted)] = assigned.orderBy(F.desc("cost"), "vector").first().vector
-    return moved
+    return moved.select(*CLUSTER, "point", "weight", cost), found["moves"]
 
 
-def cluster_weighted(points: DataFrame, cluster_count: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster`` to rows with a ``vector`` of doubles and a positive ``weight``.
+def cluster_weighted(entries: DataFrame, cluster_count: int, seed: int = 0) -> DataFrame:
+    """Each ``point``'s ``cluster`` from 0, and its ``distance`` from that cluster's centre.
 
-    There are fewer clusters only if there are fewer distinct vectors. The points are scanned once
-    per step, so store them first.
+    ``entries`` has one ``value`` for each point and ``axis``, and the point's positive ``weight``.
+    There are fewer clusters only if there are fewer points. Every step lowers the total cost, and
+    the steps go on until no point moves. The trial with the lowest cost wins.
     """
-    centres = _first_centres(points, cluster_count, seed)
-    for _ in range(MAX_STEPS):
-        previous, centres = centres, _move_centres(points, centres)
-        if np.allclose(centres, previous, rtol=0, atol=1e-10):
-            break
-    return points.withColumn("cluster", _closest(centres)["cluster"])
+    entries, entry_count = materialize_and_count(entries)
+    points, trial_points = materialize_and_count(
+        entries.groupBy("point", "weight")
+        .agg(F.sum(F.col("value") ** 2).alias("square"))
+        .withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(TRIALS))))
+    )
+    space = _Space(entries, points, TRIALS * entry_count)
+    members, moves = _first_members(space, min(cluster_count, trial_points // TRIALS), seed), True
+    while moves:
+        members, moves = _reassign(space, members.drop("cost"))
+    totals = members.groupBy("trial").agg(F.round(F.sum(F.col("weight") * F.col("cost")), 9))
+    _, best = min(((total, trial) for trial, total in totals.collect()), default=(0, 0))
+    winners = members.where(F.col("trial") == best)
+    return winners.select("point", "cluster", F.sqrt("cost").alias("distance"))

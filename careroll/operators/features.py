@@ -1,12 +1,20 @@
-"""Turns categorical evidence into the vectors that Spark ML models take."""
+"""Models over categorical evidence, given as an array of distinct ``tokens`` in each row.
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+No token is left out, however rare: linear models hash them, and naive Bayes keeps its counts in a
+table.
+"""
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import array_literal
-from careroll.operators.ranking import frequent_values
+from careroll.functions.columns import array_literal, let
+from careroll.operators.ranking import commonest
+from careroll.operators.skew import join_lookup
+from careroll.sources.scratch import materialize_and_count, materialize_and_measure
+
+HASHED_FEATURES = 2**17
 
 
 def token(name: str, value: Column) -> Column:
@@ -14,27 +22,55 @@ def token(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
-def fit_on_tokens(
-    estimator: Estimator, examples: DataFrame, vocabulary_size: int, min_count: int = 1
-) -> PipelineModel:
-    """Fit an estimator on whether each of the commonest ``tokens`` is present in a row."""
-    vocabulary = frequent_values(examples, F.explode("tokens"), vocabulary_size, min_count)
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        vocabulary or [""], inputCol="tokens", outputCol="features", binary=True
+def fit_linear_score(estimator: Estimator, examples: DataFrame) -> Column:
+    """Fit a linear model to the hashed ``tokens``, and return its score as an expression over them.
+
+    The fitted model itself holds on to its session and cannot always be sent to executors.
+    """
+    # For numbers, though not for text, HashingTF and SQL's hash agree.
+    codes = F.transform("tokens", lambda each: F.xxhash64(each))
+    hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="codes", outputCol="features")
+    model = estimator.fit(hashing.transform(examples.withColumn("codes", codes)))
+    return let(
+        array_literal(model.coefficients.toArray().round(9), "double"),
+        lambda weights: F.aggregate(
+            codes,
+            F.lit(round(model.intercept, 9)),
+            lambda score, code: score + weights[F.pmod(F.hash(code), F.lit(HASHED_FEATURES))],
+        ),
     )
-    return Pipeline(stages=[vectorizer, estimator]).fit(examples)
 
 
-def linear_score(model: PipelineModel) -> Column:
-    """A linear model of ``fit_on_tokens`` as an expression over distinct ``tokens``.
+def classify(training: DataFrame, rows: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """Replace the ``tokens`` of distinct rows with the ``prediction`` of multinomial naive Bayes.
 
-    The fitted model itself holds on to its session and cannot always be sent to executors.
+    A row is scored for every ``label`` that shares a token with it in ``training``. If there is
+    none it gets the commonest, which is null without training rows. Ties go to the smallest label.
     """
-    vectorizer, linear = model.stages
-    weights = array_literal(linear.coefficients.toArray(), "double")
-    lookup = F.map_from_arrays(array_literal(vectorizer.vocabulary, "string"), weights)
-    return F.aggregate(
-        "tokens",
-        F.lit(linear.intercept),
-        lambda score, each: score + F.coalesce(F.try_element_at(lookup, each), F.lit(0.0)),
+    mentioned = F.explode_outer("tokens").alias("token")
+    counts, count_rows = materialize_and_count(
+        training.select("label", mentioned).groupBy("label", "token").count()
+    )
+    labels, found = materialize_and_measure(
+        training.groupBy("label").agg(
+            F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("mentions")
+        ),
+        count=F.count("*"),
+        usual=commonest("label", "examples"),
+    )
+    vocabulary_size = counts.select("token").distinct().count()
+
+    # All tokens are first taken as new to the label; those that are not then add a gain.
+    new_token = F.log(smoothing / (F.col("mentions") + smoothing * vocabulary_size))
+    gain = F.sum(F.log1p(F.col("count") / smoothing)).alias("gain")
+    score = F.round(F.log("examples") + F.col("length") * new_token + F.col("gain"), 9)
+    kept = rows.drop("tokens").columns
+    mentions = rows.select(*kept, F.size("tokens").alias("length"), mentioned)
+    matched = join_lookup(mentions, counts, ["token"], count_rows, "left")
+    evidence = matched.groupBy(*kept, "length", "label").agg(gain)
+    return (
+        join_lookup(evidence, labels, ["label"], found["count"], "left")
+        .withColumn("score", score)
+        .groupBy(*kept)
+        .agg(F.coalesce(commonest("label", "score"), F.lit(found["usual"])).alias("prediction"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_history
-from careroll.operators.features import fit_on_tokens, linear_score, token
+from careroll.operators.features import fit_linear_score, token
 from careroll.operators.ranking import running_totals
 from careroll.operators.timeline import Calendar
 from careroll.plans.learning.imputation import Predictions
@@ -17,7 +17,6 @@ from careroll.sources.tables import small_frame
 log = logging.getLogger(__name__)
 
 RISK_SCHEMA = "facility_id string, delisted boolean, risk double"
-RISK_VOCABULARY = 1024
 EVIDENCE = ("status", "kind", "is_new", "status_changed")
 
 
@@ -74,7 +73,7 @@ def predict_delistings(listings: DataFrame, calendar: Calendar) -> Predictions:
     candidates, risk = examples.where(is_scored), F.lit(labels["low"] or 0.0)
     if labels["low"] != labels["high"]:
         regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4)
-        log_odds = linear_score(fit_on_tokens(regression, training, RISK_VOCABULARY))
+        log_odds = fit_linear_score(regression, training)
         risk = F.round(1 / (1 + F.exp(-log_odds)), 6)
     scored = candidates.select("facility_id", "delisted", risk.alias("risk"))
     score = area_under_roc(scored)

@@ -7,7 +7,6 @@ tells what to expect where the value is really unknown.
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +14,13 @@ from pyspark.sql import functions as F
 from careroll.functions.numbers import parse_quantity
 from careroll.functions.text import words
 from careroll.inputs import read_facilities
-from careroll.operators.features import fit_on_tokens, token
-from careroll.operators.ranking import frequent_values
+from careroll.operators.features import classify, fit_linear_score, token
 from careroll.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
-# The sizes of the models, which do not grow with the registry.
-TYPE_CLASSES = 256
-TYPE_VOCABULARY = 4096
-CAPACITY_VOCABULARY = 512
+# A token's weight is held back as if it also stood in so many rows that it says nothing about.
+RIDGE_ROWS = 10
 
 # Beyond this logarithm a capacity is no longer a finite double.
 MAX_LOG_CAPACITY = 700.0
@@ -64,16 +60,9 @@ def predict_types(facilities: DataFrame) -> Predictions:
             F.array_union(words("facility_name"), size_classes).alias("tokens"),
         )
     )
-    training = examples.where(F.col("fold") == "train")
-    predicted = F.lit(None).cast("string")
-    if types := frequent_values(training, "actual_type", TYPE_CLASSES):
-        label = F.array_position(F.lit(types), F.col("actual_type")) - 1
-        labeled = training.withColumn("label", label).where(F.col("label") >= 0)
-        model = fit_on_tokens(NaiveBayes(smoothing=0.1), labeled, TYPE_VOCABULARY, min_count=5)
-        examples = model.transform(examples)
-        predicted = F.get(F.lit(types), F.col("prediction").cast("int"))
+    training = examples.where(F.col("fold") == "train").withColumnRenamed("actual_type", "label")
     return _score(
-        examples.select("facility_id", "fold", "actual_type", predicted.alias("predicted_type")),
+        classify(training, examples).withColumnRenamed("prediction", "predicted_type"),
         (F.col("predicted_type") == F.col("actual_type")).cast("int"),
         "Type accuracy",
     )
@@ -99,13 +88,14 @@ def predict_capacities(facilities: DataFrame) -> Predictions:
         ),
         low=F.min(F.when(is_training, label)),
         high=F.max(F.when(is_training, label)),
+        count=F.count_if(is_training),
     )
     estimate = F.lit(labels["low"]).cast("double")
     if labels["low"] != labels["high"]:
-        ridge = LinearRegression(solver="normal", regParam=0.001)
-        training = examples.where(is_training).withColumn("label", label)
-        examples = fit_on_tokens(ridge, training, CAPACITY_VOCABULARY).transform(examples)
-        estimate = F.greatest(estimate, F.least("prediction", F.lit(labels["high"])))
+        penalty = RIDGE_ROWS / labels["count"]
+        ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False)
+        fitted = fit_linear_score(ridge, examples.where(is_training).withColumn("label", label))
+        estimate = F.greatest(estimate, F.least(fitted, F.lit(labels["high"])))
     predicted = F.round(F.expm1(estimate), 2).alias("predicted_capacity")
     return _score(
         examples.select("facility_id", "fold", "actual_capacity", predicted),

@@ -5,64 +5,30 @@ from pyspark.sql import functions as F
 
 from careroll.inputs import read_facilities
 from careroll.operators.clustering import cluster_weighted
-from careroll.operators.ranking import frequent_values
-from careroll.sources.scratch import materialize
+from careroll.operators.skew import join_lookup
+from careroll.sources.scratch import materialize, materialize_and_count
 
-# While the segments are being chosen, any types beyond this many share one axis.
-TYPE_AXES = 512
 
+def segment_counties(facilities: DataFrame, segment_count: int = 5, seed: int = 0) -> DataFrame:
+    """Each county's segment, and how far its mix of types is from the segment's.
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    """Each county as a point: its shares of the types, weighted by its number of facilities."""
-    types = frequent_values(counts, "facility_type", TYPE_AXES)
-    axis = F.array_position(F.lit(types).cast("array<string>"), F.col("facility_type")).cast("int")
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(types))),
-        lambda at: F.zeroifnull(F.try_element_at("by_axis", at)) / F.col("weight"),
-    )
-    return (
-        counts.groupBy("county", axis.alias("axis"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("county")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("by_axis"),
-            F.sum("count").alias("weight"),
-        )
-        .select("county", "weight", shares.alias("vector"))
-    )
-
-
-def _measure_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Each county's distance from its segment's centre, over all types.
-
-    The types that a county lacks enter through the squared length of the centre.
+    Every type is an axis. Counties with the same shares are one point, weighted by all their
+    facilities.
     """
-    count, pooled = F.col("count"), F.col("pooled")
-    members = counts.join(assigned, "county")
-    pools = members.groupBy("segment", "facility_type").agg(
-        F.sum(count).cast("double").alias("pooled")
-    )
-    segments = pools.groupBy("segment").agg(
-        F.sum(pooled).alias("size"), F.sum(pooled * pooled).alias("squares")
+    keys, total = ["county", "facility_type"], F.col("total_facilities")
+    counts, bound = materialize_and_count(facilities.dropna(subset=keys).groupBy(*keys).count())
+    totals = counts.groupBy("county").agg(F.sum("count").alias("total_facilities"))
+    shares = join_lookup(counts, totals, ["county"], bound).selectExpr(
+        "county", "total_facilities", "facility_type AS axis", "count / total_facilities AS value"
     )
-    size = F.col("size")
-    gap = count / F.col("total_facilities") - pooled / size
-    lacking = F.greatest(F.max("squares") - F.sum(pooled * pooled), F.lit(0.0)) / F.max(size * size)
-    return (
-        members.join(pools, ["segment", "facility_type"])
-        .join(segments, "segment")
-        .groupBy("county", "total_facilities", "segment")
-        .agg(F.sqrt(F.sum(gap * gap) + lacking).alias("distance"))
+    profile = F.bit_xor(F.xxhash64("axis", "value")).alias("point")
+    counties = materialize(shares.groupBy("county", total).agg(profile))
+    points = counties.groupBy("point").agg(
+        F.min("county").alias("county"), F.sum(total).alias("weight")
     )
-
-
-def segment_counties(facilities: DataFrame, segment_count: int = 5, seed: int = 0) -> DataFrame:
-    """Each county's segment, and how far its mix of types is from the segment's."""
-    keys = ["county", "facility_type"]
-    counts = materialize(facilities.dropna(subset=keys).groupBy(*keys).count())
-    clustered = cluster_weighted(materialize(_profiles(counts)), segment_count, seed)
-    assigned = clustered.drop("vector").toDF("county", "total_facilities", "segment")
-    return _measure_distances(counts, materialize(assigned))
+    entries = join_lookup(shares, points, ["county"], bound).drop("county", "total_facilities")
+    clustered = counties.join(cluster_weighted(entries, segment_count, seed), "point")
+    return clustered.select("county", total, F.col("cluster").alias("segment"), "distance")
 
 
 def county_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from careroll.inputs import read_facilities, read_history
 from careroll.operators import clustering
+from careroll.operators.clustering import cluster_weighted
 from careroll.operators.timeline import Calendar
 from careroll.plans.learning.delisting import predict_delistings
 from careroll.plans.learning.imputation import predict_capacities, predict_types
@@ -115,9 +116,49 @@ def test_equal_profiles_share_a_segment(spark):
     assert all(math.isclose(row.distance, 0, abs_tol=1e-9) for row in found)
 
 
-def test_a_deserted_centre_is_put_to_use(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_first_centres", lambda *_: [[5.0], [1000.0]])
-    rows = [([position], 1) for position in (0, 1, 9, 10)]
-    points = small_frame(spark, rows, "vector array<double>, weight int")
-    clustered = clustering.cluster_weighted(points, 2).orderBy("vector")
-    assert [row.cluster for row in clustered.collect()] == [1, 1, 0, 0]
+def test_every_one_of_many_types_is_predicted(spark):
+    rows = [
+        {"facid": f"{kind}-{digit}", "facname": f"WORD{kind} CARE", "fac_type_code": f"T{kind}"}
+        for kind in range(300)
+        for digit in (0, 1)
+    ]
+    assert predict_types(facilities(spark, *rows)).test_score == 1
+
+
+def test_every_one_of_many_counties_informs_the_capacity(spark):
+    rows = [
+        {"facid": f"{county}-{n}", "county_name": f"C{county}", "capacity": str(county % 2 * 99)}
+        for county in range(700)
+        for n in range(20)
+    ]
+    predicted = predict_capacities(facilities(spark, *rows)).rows.collect()
+    is_right = [(row.predicted_capacity > 9) == (row.actual_capacity > 9) for row in predicted]
+    assert np.mean(is_right) > 0.99
+
+
+def test_profiles_that_differ_only_in_rare_types_get_their_own_segments(spark):
+    common = [(county, f"A{kind}") for county in range(7) for kind in range(511)]
+    listed = common + [(county, f"Z{county}") for county in range(7)]
+    rows = [
+        {"facid": str(number), "county_name": str(county), "fac_type_code": kind}
+        for number, (county, kind) in enumerate(listed)
+    ]
+    found = segment_counties(facilities(spark, *rows)).collect()
+    assert {row.segment for row in found} == set(range(5))
+
+
+def test_light_points_far_away_can_seed_a_cluster(spark):
+    heavy = [(n, 0, n / 1000, 10) for n in range(200)]
+    light = [(n, 0, 100.0 + n / 1000, 1) for n in range(200, 210)]
+    entries = small_frame(spark, heavy + light, "point int, axis int, value double, weight int")
+    found = cluster_weighted(entries, 2).groupBy("cluster").agg(F.min("point"), F.max("point"))
+    assert_rows(found.drop("cluster"), [(0, 199), (200, 209)])
+
+
+def test_a_cluster_that_all_its_members_would_leave_is_not_deserted(spark, monkeypatch):
+    first = [(1, point, 1, cluster) for point, cluster in ((0, 0), (1, 1), (9, 1), (10, 2))]
+    members = small_frame(spark, first, "trial int, point int, weight int, cluster int")
+    monkeypatch.setattr(clustering, "_first_members", lambda *_: members)
+    entries = members.selectExpr("point", "weight", "0 AS axis", "double(point) AS value")
+    found = cluster_weighted(entries, 3).orderBy("point")
+    assert [row.cluster for row in found.collect()] == [0, 1, 2, 2]
