@@ -4,8 +4,9 @@ Spark interprets array lambdas element by element, which is too slow for hundred
 row, so these are Arrow functions. They are sent to the executors by value.
 """
 
+import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SIGNATURE_TYPE = "struct<keys:array<long>, size:long, sketch:array<long>>"
 SKETCH_WORDS = 4
 
+# Larger groups make more keys, and smaller ones reach further into the common trigrams.
+TRIGRAMS_PER_GROUP = 3
+
 
 class _Sets(NamedTuple):
     """The sets of a batch end to end: whose each trigram is, and its place in ``hashes``."""
@@ -51,7 +55,7 @@ def _trigram_sets(texts: pa.Array, commonest: Sequence[str] = ()) -> _Sets:
     return _Sets(owners, numbers, vocabulary[order], np.bincount(owners, minlength=len(texts)))
 
 
-def _signatures(sets: _Sets, keys: np.ndarray, key_counts: np.ndarray | int) -> pa.Array:
+def _signatures(sets: _Sets, owners: np.ndarray, keys: np.ndarray) -> pa.Array:
     def as_lists(values: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
         offsets = np.append(0, np.cumsum(np.broadcast_to(lengths, sets.sizes.shape)))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values.ravel())
@@ -59,40 +63,58 @@ def _signatures(sets: _Sets, keys: np.ndarray, key_counts: np.ndarray | int) ->
     bits = np.zeros((len(sets.sizes), 64 * SKETCH_WORDS), dtype=bool)
     bits[sets.owners, (sets.hashes % bits.shape[1])[sets.numbers]] = True
     sketches = as_lists(np.packbits(bits, axis=1).view(np.int64), SKETCH_WORDS)
-    fields = [as_lists(keys, key_counts), pa.array(sets.sizes), sketches]
+    key_counts = np.bincount(owners, minlength=len(sets.sizes))
+    key_lists = as_lists(keys[np.argsort(owners, kind="stable")], key_counts)
+    fields = [key_lists, pa.array(sets.sizes), sketches]
     return pa.StructArray.from_arrays(fields, ["keys", "size", "sketch"])
 
 
-def rarest_trigram_signature(text: Column, threshold: float, commonest: Sequence[str]) -> Column:
-    """Keys of which two texts with this Jaccard index must share one: their rarest trigrams.
+def _pair_keys(
+    sets: _Sets, floors: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Owners and keys for the meetings in which the larger text has from ``floors`` trigrams on.
 
-    ``commonest`` lists frequent trigrams, the most frequent first. Any list gives right results;
-    a good one makes fewer unlike texts share a key.
+    Two alike texts share more of their rarest trigrams than there are groups, so two of those fall
+    into one group. The keys are therefore the pairs within each group. Where texts are so short
+    that one shared trigram is enough, there are no groups, and the keys are single trigrams.
     """
 
-    @F.arrow_udf(SIGNATURE_TYPE)
-    def sign(texts: pa.Array) -> pa.Array:
-        sets = _trigram_sets(texts, commonest)
-        needed = sets.sizes - np.ceil(sets.sizes * threshold - 1e-9).astype(int) + 1
-        ends = np.cumsum(sets.sizes) - sets.sizes + needed
-        rarest = sets.numbers[np.arange(len(sets.numbers)) < ends[sets.owners]]
-        return _signatures(sets, sets.hashes[rarest], needed)
+    def least_overlap(sizes: np.ndarray) -> np.ndarray:
+        return np.ceil(sizes * threshold - 1e-9).astype(int)
 
-    return sign(text)
+    wanted_groups = np.ceil(floors * (1 - threshold) / TRIGRAMS_PER_GROUP + 1e-9).astype(int)
+    groups = np.minimum(wanted_groups, least_overlap(floors) - 1)
+    spare = sets.sizes - least_overlap(np.maximum(sets.sizes, floors))
+    ends = np.cumsum(sets.sizes) - sets.sizes + np.where(spare >= 0, spare + groups + 1, 0)
+    is_rare = np.arange(len(sets.numbers)) < ends[sets.owners]
+    owners, hashes = sets.owners[is_rare], sets.hashes[sets.numbers[is_rare]]
 
+    is_single = groups[owners] == 0
+    yield owners[is_single], (hashes + floors[owners])[is_single]
+    owners, hashes = owners[~is_single], hashes[~is_single]
+    cells = owners << 32 | hashes % groups[owners]
+    order = np.argsort(cells, kind="stable")
+    cells, hashes, gap = cells[order], hashes[order], 1
+    while len(firsts := np.flatnonzero(cells[:-gap] == cells[gap:])):
+        yield owners[firsts], hashes[firsts] + hashes[firsts + gap] + floors[owners[firsts]]
+        gap += 1
 
-def minhash_signature(text: Column, band_count: int, hashes_per_band: int) -> Column:
-    """One key per band. Two texts share it with a chance of ``jaccard ** hashes_per_band``."""
-    multipliers = np.random.default_rng(0).integers(2**63, size=(band_count, hashes_per_band)) | 1
+
+def rarest_trigram_signature(text: Column, threshold: float, commonest: Sequence[str]) -> Column:
+    """Keys of which two texts with this Jaccard index must share one.
+
+    A key is two of the text's rarest trigrams and a class of sizes, from one power of two to the
+    next. ``commonest`` lists frequent trigrams, the most frequent first. Any list gives right
+    results; a good one makes fewer unlike texts share a key.
+    """
 
     @F.arrow_udf(SIGNATURE_TYPE)
     def sign(texts: pa.Array) -> pa.Array:
-        sets = _trigram_sets(texts)
-        hashes, starts = sets.hashes[sets.numbers], np.cumsum(sets.sizes) - sets.sizes
-        keys = np.zeros((len(texts), band_count), dtype=np.int64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            keys[:, band] += np.minimum.reduceat(hashes * multiplier, starts)
-        return _signatures(sets, keys, band_count)
+        sets = _trigram_sets(texts, commonest)
+        own_floors = 1 << np.log2(np.maximum(sets.sizes, 1)).astype(int)
+        classes = range(math.ceil(-math.log2(threshold)) + 1)
+        parts = [part for up in classes for part in _pair_keys(sets, own_floors << up, threshold)]
+        return _signatures(sets, *map(np.concatenate, zip(*parts)))
 
     return sign(text)
 

@@ -67,7 +67,7 @@ def running_totals(
 
 
 def frequent_values(rows: DataFrame, value: ColumnOrName, limit: int, min_count: int = 1) -> list:
-    """Up to ``limit`` values, commonest first, for a model or lookup table of a fixed size."""
+    """Up to ``limit`` values, commonest first, for a lookup table of a fixed size."""
     counts = rows.select(value).toDF("value").groupBy("value").count()
     top = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "value").limit(limit)
     return [row.value for row in top.collect()]

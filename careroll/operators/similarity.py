@@ -3,40 +3,20 @@
 Similarity is the Jaccard index of two texts' trigram sets. Two texts are compared only if they
 share a key, and every reported pair is verified on its whole texts.
 
-- In an ordinary block the keys are a text's rarest trigrams, as many as it takes for any text
-  above the threshold to share one. No pair is missed.
-- In a crowded block even rare trigrams are common, so the keys are MinHash bands, which are made
-  longer the larger the block is. A pair at the threshold is then missed with a chance of at most
-  ``MISS_CHANCE``, and closer ones far less often.
-
-A key that many texts share all the same is spread over several tasks; none is left out.
+The keys are pairs of a text's rarest trigrams together with its size class, as many as it takes for
+any text above the threshold to share one. No pair is missed, however large the block is. A key
+that many texts share all the same is spread over several tasks.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
-from careroll.functions.signatures import (
-    SKETCH_WORDS,
-    minhash_signature,
-    rarest_trigram_signature,
-    trigram_similarity,
-)
+from careroll.functions.signatures import SKETCH_WORDS, rarest_trigram_signature, trigram_similarity
 from careroll.functions.text import trigrams
 from careroll.operators.ranking import frequent_values
 from careroll.operators.skew import HotKeys
 from careroll.sources.scratch import materialize, materialize_and_count
-from careroll.sources.tables import stack
-
-CROWDED_BLOCK = 20_000
-MISS_CHANCE = 0.01
-
-# A band has this many hashes in a block that is just crowded, and one more each time that the
-# block is BAND_GROWTH times larger.
-SHORTEST_BAND = 5
-BAND_GROWTH = 4
 
 # So many trigrams are ranked by their frequency in about so many texts. The ranking decides only
 # how much work the search is, not what it finds.
@@ -47,29 +27,12 @@ RANKING_TEXTS = 5000
 PAIRING_LANE_ROWS = 2_000
 
 
-def _band_count(hashes_per_band: int, threshold: float) -> int:
-    band_miss = max(1 - threshold**hashes_per_band, MISS_CHANCE)
-    return math.ceil(math.log(MISS_CHANCE) / math.log(band_miss))
-
-
-def _sign(texts: DataFrame, text_count: int, threshold: float, crowded_block: int) -> DataFrame:
-    """Each text's ``id`` and ``block`` with its signature, by the rule for a block of that size."""
-    text, crowding = F.col("text"), F.col("crowding")
+def _sign(texts: DataFrame, text_count: int, threshold: float) -> DataFrame:
+    """Each text's ``id`` and ``block`` with its signature."""
     typical = texts.sample(RANKING_TEXTS / max(text_count, RANKING_TEXTS), seed=0)
-    commonest = frequent_values(typical, F.explode(trigrams(text)), RANKED_TRIGRAMS, min_count=2)
-    crowded = HotKeys.of(texts, ["block"], crowded_block, at_most=text_count, exact=True)
-
-    rules = [(crowding == 1, rarest_trigram_signature(text, threshold, commonest))]
-    low, hashes = 1, SHORTEST_BAND
-    while low < max(crowded.lanes.values(), default=1):
-        signature = minhash_signature(text, _band_count(hashes, threshold), hashes)
-        rules.append((crowding.between(low + 1, low * BAND_GROWTH), signature))
-        low, hashes = low * BAND_GROWTH, hashes + 1
-    classed = crowded.with_lanes(texts, ["block"], "crowding")
-    return stack(
-        classed.where(applies).select("id", "block", F.inline(F.array(signature)))
-        for applies, signature in rules
-    )
+    commonest = frequent_values(typical, F.explode(trigrams("text")), RANKED_TRIGRAMS, min_count=2)
+    signature = rarest_trigram_signature(F.col("text"), threshold, commonest)
+    return texts.select("id", "block", F.inline(F.array(signature)))
 
 
 def _candidates(signed: DataFrame, text_count: int, threshold: float) -> DataFrame:
@@ -102,9 +65,7 @@ def _candidates(signed: DataFrame, text_count: int, threshold: float) -> DataFra
     )
 
 
-def similar_texts(
-    texts: DataFrame, threshold: float, crowded_block: int = CROWDED_BLOCK
-) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs of texts in a block whose similarity reaches the threshold.
 
     ``texts`` has ``block``, ``text`` and a ``label``. Copies of a text count as one, which has the
@@ -120,18 +81,18 @@ def similar_texts(
         .agg(F.min("label").alias("label"), F.count("*").alias("copies"))
         .withColumn("id", F.xxhash64("block", "text"))
     )
-    signed = materialize(_sign(distinct, text_count, threshold, crowded_block))
+    signed = materialize(_sign(distinct, text_count, threshold))
     side_a, side_b = (
         [F.col(name).alias(f"{name}_{side}") for name in ("id", "text", "label")] for side in "ab"
     )
     similarity = trigram_similarity(F.col("text_a"), F.col("text_b"))
-    different = (
-        _candidates(signed, text_count, threshold)
-        .join(distinct.select("block", *side_a), "id_a")
-        .join(distinct.select("block", *side_b), ["block", "id_b"])
-        .withColumn("similarity", evaluate_once(similarity))
-        .where(F.col("similarity") >= threshold)
-    )
+    candidates, candidate_count = materialize_and_count(_candidates(signed, text_count, threshold))
+    described = candidates
+    for key, columns in (("id_a", ["block", *side_a]), ("id_b", side_b)):
+        popular = HotKeys.of(candidates, [key], at_most=min(text_count, candidate_count))
+        described = popular.join(described, distinct.select(columns), [key])
+    measured = described.withColumn("similarity", evaluate_once(similarity))
+    different = measured.where(F.col("similarity") >= threshold)
     copied = distinct.where(F.col("copies") > 1).select(
         "block", *side_a, *side_b, F.lit(1.0).alias("similarity")
     )

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from careroll.functions.text import plain_words
 from careroll.inputs import read_facilities
-from careroll.operators.similarity import CROWDED_BLOCK, PAIRING_LANE_ROWS, similar_texts
+from careroll.operators.similarity import PAIRING_LANE_ROWS, similar_texts
 from careroll.operators.skew import HotKeys
 from careroll.sources.scratch import materialize_and_count
 
 
-def find_near_duplicates(
-    facilities: DataFrame, threshold: float = 0.7, crowded_block: int = CROWDED_BLOCK
-) -> DataFrame:
+def find_near_duplicates(facilities: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of facilities with the same postal code and a similar name and address.
 
     The search runs on distinct texts. Only the pairs that are reported are expanded into ids, and
@@ -23,7 +21,7 @@ def find_near_duplicates(
         facilities.select("facility_id", "zip_code", text).toDF("label", "block", "text")
     )
     often_copied = HotKeys.of(members, ["block", "text"], PAIRING_LANE_ROWS, at_most=member_count)
-    pairs = similar_texts(members, threshold, crowded_block)
+    pairs = similar_texts(members, threshold)
     for side in ("a", "b"):
         keys = ["block", f"text_{side}"]
         pairs = often_copied.join(members.toDF(side, *keys), pairs, keys)

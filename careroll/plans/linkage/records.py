@@ -13,7 +13,10 @@ from careroll.operators.skew import HotKeys
 from careroll.sources.scratch import materialize, materialize_and_count
 
 ID_DIGITS = 9
-CANDIDATE_SIMILARITY = 0.7
+CANDIDATE_SIMILARITY = 0.55
+
+# The first number of an address that does not belong to a part of the building.
+HOUSE_NUMBER = r"(?<!\b(?:APT|BLDG|FLOOR|ROOM|STE|SUITE|UNIT) )\b([0-9]+)"
 
 RECORD_COLUMNS = (
     "facility_id",
@@ -36,14 +39,15 @@ TEXT_FIELDS = ("name", "street")
 EXACT_FIELDS = ("house", "spot", "phone", "npi", "kind")
 LEVEL_COUNTS = [len(SIMILARITY_STEPS) + 1] * len(TEXT_FIELDS) + [2] * len(EXACT_FIELDS)
 
-# Records that agree in all fields of one of these clues are candidates, wherever they lie.
+# Records are candidates if they are equal in the first fields of a clue and alike in the second.
 CLUES = (
-    ("locality", "name"),
-    ("locality", "house", "kind"),
-    ("name", "street"),
-    ("spot", "house"),
-    ("phone", "street"),
-    ("npi", "name"),
+    (("locality", "house"), ("name", "street")),
+    (("name", "house"), ("street",)),
+    (("spot", "house"), ("name",)),
+    (("phone", "street"), ("name",)),
+    (("locality", "street", "kind"), ()),
+    (("name", "npi"), ()),
+    (("name", "spot"), ()),
 )
 
 
@@ -64,7 +68,7 @@ def _comparable_fields(row: Column) -> Column:
     return F.struct(
         unless_empty(plain_words(row["facility_name"])).alias("name"),
         unless_empty(plain_words(row["address"])).alias("street"),
-        unless_empty(F.regexp_extract(row["address"], r"\A\s*([0-9]+)", 1)).alias("house"),
+        unless_empty(F.regexp_extract(plain_words(row["address"]), HOUSE_NUMBER, 1)).alias("house"),
         F.when(has_position, F.concat_ws(" ", *position)).alias("spot"),
         F.coalesce(zip5(row["zip_code"]), unless_empty(name_key(row["city"]))).alias("locality"),
         phone10(row["phone"]).alias("phone"),
@@ -99,47 +103,36 @@ def condense_records(registry: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_clue(fields: DataFrame, record_count: int) -> DataFrame:
-    """Pair each record with the first that shares a clue, so n records give n - 1 pairs.
-
-    One more clue means nothing: a random one of as many bins as there are records. Its pairs are
-    not candidates, and show the model how unrelated records agree by chance.
-    """
+def _chain_equals(rows: DataFrame, keys: list[str], record_count: int) -> DataFrame:
+    """Pair each ``label`` with the first that has the same keys, so n rows give n - 1 pairs."""
+    firsts = rows.groupBy(*keys).agg(F.min("label").alias("a"), F.count("*").alias("size"))
+    crowded = HotKeys.of(rows, keys, at_most=record_count)
+    return crowded.join(rows, firsts.where(F.col("size") > 1), keys).select("a", "label")
 
-    def clue(value: Column, is_candidate: bool) -> Column:
-        return F.struct(value.alias("clue"), F.lit(is_candidate).alias("is_candidate"))
 
-    clues = [clue(F.pmod(F.xxhash64("record_key"), F.lit(max(record_count, 1))), False)]
-    for number, names in enumerate(CLUES):
-        is_known = F.concat(*names).isNotNull()
-        clues.append(clue(F.when(is_known, F.xxhash64(F.lit(number), *names)), True))
-    clued = fields.select(F.col("record_key").alias("b"), F.inline(F.array(*clues))).dropna()
-    firsts = clued.groupBy("clue").agg(F.min("b").alias("a"), F.count("*").alias("size"))
-    return (
-        HotKeys.of(clued, ["clue"], at_most=record_count)
-        .join(clued, firsts.where(F.col("size") > 1), ["clue"])
-        .select("a", "b", "is_candidate")
-    )
+def _find_candidates(records: DataFrame, record_count: int) -> DataFrame:
+    """Pairs of records that fit a clue, found by one similarity search within all clues' blocks.
 
-
-def _pairs_by_text(fields: DataFrame, record_count: int) -> DataFrame:
-    """The records with one locality and house number whose name and street are similar.
-
-    The house number keeps the branches of a chain, which all have similar texts, from meeting.
+    One record stands for others only if they agree with it in the whole clue, its texts included.
+    Any other record of a block, whatever its id, therefore changes no pair. Where streets are
+    compared the house number must be equal, which keeps the branches of a chain from meeting.
     """
-    texts = fields.where(F.col("locality").isNotNull()).select(
-        F.col("record_key").alias("label"),
-        F.xxhash64("locality", "house").alias("block"),
-        F.concat_ws(" ", "name", "street").alias("text"),
-    )
-    shared_blocks = texts.groupBy("block").count().where(F.col("count") > 1)
-    crowded = HotKeys.of(texts, ["block"], at_most=record_count)
-    neighbours = crowded.join(texts, shared_blocks, ["block"], "semi")
-    return similar_texts(neighbours, CANDIDATE_SIMILARITY).select(
-        F.least("label_a", "label_b").alias("a"),
-        F.greatest("label_a", "label_b").alias("b"),
-        F.lit(True).alias("is_candidate"),
+
+    def clue(number: int, equal: tuple[str, ...], alike: tuple[str, ...]) -> Column:
+        block = F.when(F.concat(*equal).isNotNull(), F.xxhash64(F.lit(number), *equal))
+        text = F.concat_ws(" ", *alike) if alike else F.lit("")
+        return F.struct(block.alias("block"), text.alias("text"))
+
+    clues = F.array(*[clue(number, *fields) for number, fields in enumerate(CLUES)])
+    fields = records.select(F.col("record_key").alias("label"), "fields.*")
+    clued = fields.select("label", F.inline(clues)).dropna()
+    shared_blocks = clued.groupBy("block").count().where(F.col("count") > 1)
+    crowded = HotKeys.of(clued, ["block"], at_most=record_count)
+    neighbours = materialize(crowded.join(clued, shared_blocks, ["block"], "semi"))
+    alike = similar_texts(neighbours, CANDIDATE_SIMILARITY).select(
+        F.least("label_a", "label_b"), F.greatest("label_a", "label_b")
     )
+    return _chain_equals(neighbours, ["block", "text"], record_count).union(alike)
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -162,10 +155,18 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 def score_candidates(records: DataFrame, record_count: int) -> tuple[DataFrame, MatchModel]:
     """The candidate pairs ``a`` and ``b`` with a ``match_score``, and the model that gave it."""
-    fields = records.select("record_key", "fields.*")
+    label, description = F.col("record_key").alias("label"), F.md5(F.to_json("fields"))
+    described = records.where(F.coalesce("fields.name", "fields.street").isNotNull())
+    twins = _chain_equals(described.select(label, description.alias("key")), ["key"], record_count)
+    # Records that share a random one of as many bins show how unrelated ones agree by chance.
+    random_bin = F.pmod(F.xxhash64("record_key"), F.lit(max(record_count, 1))).alias("key")
+    strangers = _chain_equals(records.select(label, random_bin), ["key"], record_count)
     pairs = (
-        _pairs_by_clue(fields, record_count)
-        .unionByName(_pairs_by_text(fields, record_count))
+        _find_candidates(records, record_count)
+        .union(twins)
+        .withColumn("is_candidate", F.lit(True))
+        .union(strangers.withColumn("is_candidate", F.lit(False)))
+        .withColumnRenamed("label", "b")
         .where(F.col("a") != F.col("b"))
         .groupBy("a", "b")
         .agg(F.bool_or("is_candidate").alias("is_candidate"))

@@ -3,7 +3,7 @@
 import random
 import string
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from careroll.functions.signatures import trigram_similarity
 from careroll.operators.similarity import similar_texts
 from careroll.operators.skew import DEFAULT_LANE_ROWS, LANE_ROWS_SETTING
 from careroll.plans.linkage import duplicates
+from careroll.plans.linkage.records import condense_records, score_candidates
 from careroll.plans.linkage.sites import facility_entity_resolution, resolve_sites
 from careroll.settings import CROSSWALK
 from careroll.sources.tables import small_frame
@@ -37,24 +38,32 @@ def test_trigram_similarity_is_exact_in_any_script(spark):
     assert tuples(found) == [(jaccard(*pair),) for pair in pairs]
 
 
-@pytest.mark.parametrize(("crowded_block", "recall"), [(1000, 1.0), (50, 0.99)])
-def test_similar_texts_against_all_pairs(spark, crowded_block, recall):
-    draw, texts = random.Random(0), set()
+def similar_pairs(spark, texts, threshold):
+    rows = small_frame(spark, texts, "block string, text string").withColumn("label", F.lit(0))
+    pairs = similar_texts(rows, threshold).collect()
+    found = {frozenset((pair.text_a, pair.text_b)): pair.similarity for pair in pairs}
+    assert len(found) == len(pairs)
+    return found
+
+
+@pytest.mark.parametrize(("threshold", "padding"), [(0.7, 0), (0.7, 25_000), (0.3, 0), (1, 0)])
+def test_similar_texts_equal_those_of_all_pairs_at_any_block_size(spark, threshold, padding):
+    draw = random.Random(0)
+    texts = {("tiny", "".join(draw.choices("xy", k=draw.randint(3, 9)))) for _ in range(300)}
     for _ in range(150):
-        block, base = draw.choice("aaab"), f"{word(draw)} HOME CARE {word(draw)} STREET"
+        block, base = draw.choice("aaab"), f"{word(draw)} CARE {word(draw, draw.randint(1, 60))}"
         for _ in range(4):
-            texts.add((block, "".join(c if draw.random() > 0.02 else "É" for c in base)))
+            cut = base[draw.randrange(len(base) // 4) :]
+            texts.add((block, "".join(c if draw.random() > 0.02 else "É" for c in cut)))
     expected = {
         frozenset((a, b)): jaccard(a, b)
         for (block, a), (other_block, b) in combinations(texts, 2)
-        if block == other_block and jaccard(a, b) >= 0.7
+        if block == other_block and jaccard(a, b) >= threshold
     }
     unusable = [(None, "NO BLOCK"), (None, "NO BLOCK"), ("a", "AB"), ("a", "AB"), ("a", None)]
-    rows = small_frame(spark, [*texts, *unusable], "block string, text string")
-    pairs = similar_texts(rows.withColumn("label", F.lit(0)), 0.7, crowded_block).collect()
-    found = {frozenset((pair.text_a, pair.text_b)): pair.similarity for pair in pairs}
-    assert found.items() <= expected.items()
-    assert len(pairs) == len(found) >= recall * len(expected) > 100
+    unrelated = [("a", word(draw, 20).lower()) for _ in range(padding)]
+    assert similar_pairs(spark, [*texts, *unusable, *unrelated], threshold) == expected
+    assert len(expected) > 100
 
 
 def test_all_copies_of_a_text_are_paired_by_several_tasks(spark, monkeypatch):
@@ -111,3 +120,27 @@ def test_every_registry_row_belongs_to_one_site(spark, data_dir):
     [(row_count,)] = sql_rows(data_dir, "SELECT count(*) FROM facility_locations")
     assert len({site.site_id for site in sites}) == len(sites)
     assert sum(site.registry_rows for site in sites) == row_count
+
+
+def test_an_unrelated_record_never_splits_a_site_in_any_order_of_ids(spark):
+    draw, rows, expected = random.Random(0), [], []
+
+    def record(facid, name, address, phone):
+        place = {"address": address, "zip": "01001", "contact_phone_number": f"55502{phone:05d}"}
+        return {"facid": facid, "facname": name, **place}
+
+    for number, (one, other, unrelated) in enumerate(permutations("ABC")):
+        name, street = f"{word(draw)} VALLEY CARE", f"{12 + number} {word(draw, 7)} ST"
+        addresses = {one: street, other: f"SUITE 4, {street}", unrelated: f"90{number} PINE RD"}
+        rows += [record(f"{key}{number}", name, at, number) for key, at in addresses.items()]
+        expected.append((f"{min(one, other)}{number}", f"{max(one, other)}{number}"))
+    rows += [record(f"D{n}", word(draw), f"{n} {word(draw)} AVE", n) for n in range(1000, 1300)]
+    resolution = resolve_sites(registry(spark, *rows), table(spark, CROSSWALK, []))
+    assert_rows(resolution.matches.select("a", "b"), expected)
+
+
+def test_the_branches_of_a_large_chain_are_not_all_compared(spark):
+    chain = {"facname": "OAK VALLEY CARE", "zip": "01001", "contact_phone_number": "5550100000"}
+    rows = [{**chain, "facid": str(n), "address": f"{n} LONG MAIN STREET"} for n in range(1, 2001)]
+    candidates, _ = score_candidates(condense_records(registry(spark, *rows)), len(rows))
+    assert candidates.count() < len(rows)
