@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from careroll.concurrency import map_concurrently
 from careroll.errors import JOB_FAILURES
-from careroll.functions.columns import array_literal
 from careroll.functions.csv_fields import MISSING_TOKENS, null_if_missing
 from careroll.functions.numbers import percent
 from careroll.operators.inference import LENIENT_TYPING, InferredFile, infer_files
 from careroll.operators.profiling import commonest_values
-from careroll.operators.ranking import top_per_group
 from careroll.operators.skew import broadcast_if_few
 from careroll.settings import DATASETS, KEY_COLUMNS
 from careroll.sources.downloads import Downloads
@@ -79,9 +77,13 @@ def _describe_columns(spark: SparkSession, files: Sequence[InferredFile]) -> Dat
 
 def first_records(store: SnapshotStore, snapshots: Sequence[Snapshot], count: int = 3) -> DataFrame:
     """The first records of each file, with their fields as written."""
-    datasets = array_literal((snapshot.dataset for snapshot in snapshots), "string")
-    first = top_per_group(store.records(snapshots), ["file_no"], ["src_row"], count, "row_no")
-    return first.select(F.get(datasets, F.col("file_no")).alias("dataset"), "row_no", "fields")
+    found = map_concurrently(store.spark, lambda each: store.first_records(each, count), snapshots)
+    rows = [
+        (snapshot.dataset, row_no, fields)
+        for snapshot, records in zip(snapshots, found)
+        for row_no, fields in enumerate(records, start=1)
+    ]
+    return small_frame(store.spark, rows, "dataset string, row_no int, fields array<string>")
 
 
 def commonest_fields(

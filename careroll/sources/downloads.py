@@ -32,6 +32,13 @@ def split_records(record_texts: DataFrame, file_column: ColumnOrName) -> DataFra
     )
 
 
+def first_fields(record_texts: DataFrame, count: int) -> list[list[str]]:
+    """The fields of one file's first non-empty records. No other record is parsed."""
+    text = F.col("record_text")
+    first = record_texts.where(text != "").orderBy("record_id").limit(count)
+    return [fields for _, fields in sorted(first.select("record_id", split_record(text)).collect())]
+
+
 class Downloads(SnapshotStore):
     """A log of downloaded CSV files with their unparsed records.
 
@@ -93,6 +100,9 @@ class Downloads(SnapshotStore):
         wanted = self._all_records.where(F.col("file_id").isin(file_ids))
         return wanted.select(file_no.cast("int").alias("file_no"), "src_row", "fields")
 
+    def first_records(self, snapshot: Snapshot, count: int) -> list[list[str]]:
+        return first_fields(self.texts_of(snapshot), count)
+
     def row_count(self, snapshot: Snapshot) -> int:
         return self.texts_of(snapshot).where(F.col("record_text") != "").count()
 

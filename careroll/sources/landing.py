@@ -7,6 +7,7 @@ A record with broken quoting or a bare line break would run into its neighbours
 parsed again. A day that has one also keeps its records as a table, and is read from that.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
@@ -19,7 +20,7 @@ from careroll.errors import RegistryError
 from careroll.functions.csv_fields import field_count, is_self_contained
 from careroll.functions.positions import ROW_BITS, row_in_partition
 from careroll.sources import filesystem
-from careroll.sources.downloads import split_records
+from careroll.sources.downloads import first_fields, split_records
 from careroll.sources.extracts import RFC_4180
 from careroll.sources.snapshots import Snapshot, SnapshotStore
 from careroll.sources.tables import small_frame, stack
@@ -27,13 +28,19 @@ from careroll.sources.tables import small_frame, stack
 MARKER = "_landed.json"
 RECORDS_SCHEMA = "file_no int, src_row long, fields array<string>"
 
+# A part cannot be split, so it is never much larger than one task should read. A smaller day is
+# still divided among the cores, as long as the parts are not tiny.
+PART_BYTES = 2**27
+SMALL_PART_BYTES = 2**20
+
 
 class LandingZone(SnapshotStore):
     """Snapshots under ``<folder>/<dataset>/<YYYY-MM-DD>/csv``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, part_bytes: int = PART_BYTES):
         self.spark = spark
         self.folder = folder
+        self.part_bytes = part_bytes
         self._markers: dict[str, dict] = {}
 
     def day_folder(self, snapshot: Snapshot) -> str:
@@ -68,6 +75,17 @@ class LandingZone(SnapshotStore):
             return small_frame(self.spark, [], RECORDS_SCHEMA)
         return stack(self._read_day(each, file_no) for file_no, each in enumerate(snapshots))
 
+    def first_records(self, snapshot: Snapshot, count: int) -> list[list[str]]:
+        folder = self.day_folder(snapshot)
+        if not self._marker(folder)["is_regular"]:
+            return first_fields(self.spark.read.parquet(f"{folder}/records"), count)
+        found: list[list[str]] = []
+        for name in filesystem.list_names(self.spark, f"{folder}/csv"):
+            if name.startswith("part-") and len(found) < count:
+                part = self._read_parts(snapshot, f"{folder}/csv/{name}")
+                found += map(list, part.take(count - len(found)))
+        return found
+
     def row_count(self, snapshot: Snapshot) -> int:
         return self._marker(self.day_folder(snapshot))["row_count"]
 
@@ -80,6 +98,11 @@ class LandingZone(SnapshotStore):
                 self._markers[folder] = marker
         return self._markers.get(folder)
 
+    def _part_count(self, record_texts: DataFrame) -> int:
+        size = record_texts.agg(F.sum(F.octet_length("record_text") + 1)).first()[0] or 1
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(math.ceil(size / self.part_bytes), min(size // SMALL_PART_BYTES, cores))
+
     def _write_parts(self, header_line: str, record_texts: DataFrame, folder: str) -> dict:
         text, is_record = F.col("record_text"), F.col("record_id").isNotNull()
         header = self.spark.range(1, numPartitions=1).select(
@@ -89,7 +112,8 @@ class LandingZone(SnapshotStore):
         shape = Observation()
         lines = (
             header.unionByName(record_texts)
-            .orderBy(F.asc_nulls_first("record_id"))
+            .repartitionByRange(self._part_count(record_texts), F.asc_nulls_first("record_id"))
+            .sortWithinPartitions(F.asc_nulls_first("record_id"))
             .observe(
                 shape,
                 F.count("record_id").alias("record_count"),
@@ -103,14 +127,18 @@ class LandingZone(SnapshotStore):
         lines.select(headed).write.option("maxRecordsPerFile", 0).mode("overwrite").text(folder)
         return shape.get
 
+    def _read_parts(self, snapshot: Snapshot, path: str) -> DataFrame:
+        most_fields = self._marker(self.day_folder(snapshot))["most_fields"]
+        schema = StructType([StructField(name, StringType()) for name in snapshot.column_names()])
+        reader = self.spark.read.options(**RFC_4180, maxColumns=most_fields + 1)
+        return reader.csv(path, schema=schema, multiLine=True)
+
     def _read_day(self, snapshot: Snapshot, file_no: int) -> DataFrame:
         folder = self.day_folder(snapshot)
         marker, file_column = self._marker(folder), F.lit(file_no).alias("file_no")
         if not marker["is_regular"]:
             return split_records(self.spark.read.parquet(f"{folder}/records"), file_column)
-        schema = StructType([StructField(name, StringType()) for name in snapshot.column_names()])
-        reader = self.spark.read.options(**RFC_4180, maxColumns=marker["most_fields"] + 1)
-        parts = reader.csv(f"{folder}/csv", schema=schema, multiLine=True)
+        parts = self._read_parts(snapshot, f"{folder}/csv")
         part_name = parts.metadataColumn("_metadata")["file_name"]
         part_no = F.split_part(part_name, F.lit("-"), F.lit(2)).cast("long")
         return parts.select(

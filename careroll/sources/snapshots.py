@@ -94,6 +94,10 @@ class SnapshotStore(ABC):
         a file, and ``fields`` is an array of the unquoted texts.
         """
 
+    @abstractmethod
+    def first_records(self, snapshot: Snapshot, count: int) -> list[list[str]]:
+        """The fields of the first few non-empty records, without parsing the others."""
+
     @abstractmethod
     def row_count(self, snapshot: Snapshot) -> int:
         """The number of non-empty records, found without parsing them."""

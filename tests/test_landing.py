@@ -4,6 +4,7 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from careroll.errors import RegistryError
 from careroll.plans.ingest.landing import land_downloads, land_sources, sources_at
@@ -33,13 +34,26 @@ def test_a_file_is_stored_unchanged(spark, workspace):
     assert part_texts(workspace.landing) == ["\n".join(['ID,"A, B"', *records, ""])]
 
 
-def test_a_large_day_is_stored_in_parts_that_keep_the_order(spark, workspace, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    records = [f'{number},"x\n{number}"' for number in range(300)]
-    land_downloads(workspace.landing, downloads(spark, csv_file(JANUARY, "ID,A", *records)))
-    parts = part_texts(workspace.landing)
-    assert len(parts) > 1 and all(part.startswith("ID,A\n") for part in parts)
-    assert fields_in_order(workspace.landing) == [[str(n), f"x\n{n}"] for n in range(300)]
+@pytest.mark.parametrize(("count", "part_count"), [(8, 4), (40, 20)])
+def test_a_larger_day_has_more_parts_that_keep_the_order(spark, tmp_path, count, part_count):
+    zone = LandingZone(spark, str(tmp_path), part_bytes=20)
+    expected = [[f"{number:02d}", f"x\n{number:02d}"] for number in range(count)]
+    records = [f'{number},"{text}"' for number, text in expected]
+    land_downloads(zone, downloads(spark, csv_file(JANUARY, "ID,A", *records)))
+    parts = part_texts(zone)
+    assert len(parts) == part_count and all(part.startswith("ID,A\n") for part in parts)
+    assert fields_in_order(zone) == expected
+    assert zone.first_records(zone.snapshots()[0], 3) == expected[:3]
+
+
+def test_a_preview_parses_only_the_records_that_it_shows(spark, monkeypatch):
+    store = downloads(spark, csv_file(JANUARY, "ID", "", "1", "2", "unwanted"))
+    [snapshot] = store.snapshots()
+    monkeypatch.setattr(
+        "careroll.sources.downloads.split_record",
+        lambda text: F.when(text != "unwanted", F.array(text)).otherwise(F.raise_error("parsed")),
+    )
+    assert store.first_records(snapshot, 2) == [["1"], ["2"]]
 
 
 def test_broken_quoting_does_not_swallow_other_records(spark, workspace):
