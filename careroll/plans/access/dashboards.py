@@ -1,6 +1,6 @@
 """Licensing, size, capacity and services by county."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.numbers import parse_quantity, percent
@@ -84,13 +84,21 @@ def summarize_services(facilities: DataFrame, offers: DataFrame) -> DataFrame:
         .where(F.col("service") != "")
         .distinct()
     )
-    offered = (
-        sites.join(services, "facility_id")
+    # One row of each facility also counts it for its county, so the registry is read only once.
+    is_first = F.row_number().over(Window.partitionBy("facility_id").orderBy("service")) == 1
+    county_size = F.sum("firsts").over(Window.partitionBy("county"))
+    return (
+        sites.join(services, "facility_id", "left")
+        .withColumn("is_first", is_first)
         .groupBy("county", "service")
-        .agg(F.count("*").alias("facility_count"), F.count_if("licensed").alias("licensed_count"))
-    )
-    return offered.join(sites.groupBy("county").count(), "county").select(
-        *offered.columns, percent("facility_count", "count").alias("coverage_pct")
+        .agg(
+            F.count("*").alias("facility_count"),
+            F.count_if("licensed").alias("licensed_count"),
+            F.count_if("is_first").alias("firsts"),
+        )
+        .withColumn("coverage_pct", percent("facility_count", county_size))
+        .where(F.col("service").isNotNull())
+        .drop("firsts")
     )
 
 

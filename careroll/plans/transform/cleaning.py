@@ -13,6 +13,7 @@ from careroll.operators.facilities import facilities_of
 from careroll.operators.licensing import in_report_order, largest_counties, summarize_licensing
 from careroll.operators.timeline import newest_snapshot
 from careroll.settings import DEFAULT_RUN_TIME, REGISTRY_COLUMNS
+from careroll.sources.scratch import materialize_and_count
 from careroll.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -58,8 +59,8 @@ def clean_registry(
 ) -> DataFrame:
     """The newest snapshot as one standardized row per facility."""
     raw = newest_snapshot(read_registry(spark, data_dir))
-    facilities = clean_snapshot(raw, run_time)
-    report_cleaning(*raw.agg(F.count("*"), F.count_distinct("facid")).first())
+    facilities, clean_rows = materialize_and_count(clean_snapshot(raw, run_time))
+    report_cleaning(raw.count(), clean_rows)
     return facilities
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from careroll.concurrency import map_concurrently
 from careroll.errors import MissingInput
 from careroll.functions.csv_fields import ONLY_EMPTY
 from careroll.inputs import read_registry
@@ -21,6 +22,7 @@ from careroll.settings import DEFAULT_RUN_TIME, REGISTRY, REGISTRY_COLUMNS
 from careroll.sources import filesystem
 from careroll.sources.downloads import Downloads
 from careroll.sources.extracts import read_extract, write_extract
+from careroll.sources.scratch import materialize
 from careroll.sources.snapshots import SnapshotStore
 from careroll.sources.tables import column_names, date_folder, require_columns
 from careroll.sources.workspace import Workspace
@@ -69,21 +71,26 @@ def run_transform(
 ) -> Transform:
     """Turn the newest registry file into the clean extract and its county summary.
 
-    The summary is computed from the written clean extract, so the two always agree.
+    The file is parsed and cleaned once. Everything else comes from that one stored result, so the
+    extracts always agree.
     """
     snapshot = store.require_newest(REGISTRY)
     require_columns(snapshot.header, NEEDED_COLUMNS, snapshot.file_name)
-    cleaned = clean_snapshot(store.read(snapshot, NEEDED_COLUMNS, ONLY_EMPTY), run_time)
-
-    folder = workspace.path(CLEAN_EXTRACT)
-    raw_rows, clean_rows = store.row_count(snapshot), write_extract(cleaned, folder)
+    raw = store.read(snapshot, NEEDED_COLUMNS, ONLY_EMPTY)
+    cleaned, folder = materialize(clean_snapshot(raw, run_time)), workspace.path(CLEAN_EXTRACT)
+
+    steps = (
+        lambda: store.row_count(snapshot),
+        lambda: write_extract(cleaned, folder),
+        lambda: publish_summary(cleaned, workspace, licensed),
+    )
+    raw_rows, clean_rows, _ = map_concurrently(workspace.spark, lambda step: step(), steps)
     report_cleaning(raw_rows, clean_rows)
     facilities = read_extract(workspace.spark, folder, cleaned.schema)
-    publish_summary(facilities, workspace, licensed)
     summary = read_summary(workspace)
 
     reports = {
-        "sample_facilities": sample_rows(facilities),
+        "sample_facilities": sample_rows(cleaned),
         "largest_counties": largest_counties(summary),
     }
     return Transform(facilities, summary, raw_rows, clean_rows, *workspace.deliver(reports))
