@@ -9,10 +9,15 @@ from careroll.functions.text import matches_fully, strip
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
-    """``100 * part / whole`` with halves rounded up; null if ``whole`` is 0."""
+def exact_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``100 * part / whole``; null if ``whole`` is 0."""
     part = F.col(part) if isinstance(part, str) else part
-    return F.round(F.try_divide(part * 100.0, whole), places)
+    return F.try_divide(part * 100.0, whole)
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
+    """``exact_percent`` with halves rounded up."""
+    return F.round(exact_percent(part, whole), places)
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

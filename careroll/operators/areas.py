@@ -24,10 +24,15 @@ def total_by_area(rows: DataFrame, name_column: str, **totals: Column) -> DataFr
     return by_name.agg(*aggregates)
 
 
+def join_totals(areas: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every area with its totals, or nulls. Totals that match no area are left out."""
+    return areas.join(totals, "area_key", "left")
+
+
 def attach_totals(areas: DataFrame, totals: DataFrame) -> DataFrame:
-    """Every area with its totals, or zeros. Totals that match no area are left out."""
+    """``join_totals`` with zeros for an area that has none."""
     counts = [name for name in totals.columns if name != "area_key"]
-    return areas.join(totals, "area_key", "left").fillna(0, counts)
+    return join_totals(areas, totals).fillna(0, counts)
 
 
 def mark_placed(rows: DataFrame, name_column: str, areas: DataFrame) -> DataFrame:
@@ -59,6 +64,11 @@ def shade_and_label(layer: DataFrame, label_count: int = 10) -> DataFrame:
     )
 
 
+def count_text(total: Column) -> Column:
+    """A count with thousands separators."""
+    return F.format_number(total, 0)
+
+
 def label_text(name: Column, total: Column) -> Column:
-    """The name above the total, which has thousands separators."""
-    return F.concat(name, F.lit("\n"), F.format_number(total, 0))
+    """The name above the total."""
+    return F.concat(name, F.lit("\n"), count_text(total))

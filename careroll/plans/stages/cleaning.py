@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from careroll.functions.numbers import exact_percent
 from careroll.inputs import read_facilities, read_registry
 from careroll.operators.facilities import first_rows, standardize, with_county, with_id
 from careroll.operators.licensing import (
@@ -77,7 +77,7 @@ def licensed_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rate before and after halves are rounded up."""
-    exact = F.col("licensed_count") * 100.0 / F.col("total_facilities")
+    exact = exact_percent("licensed_count", "total_facilities")
     summary = summarize_licensing(read_facilities(spark, data_dir))
     return summary.select(*SUMMARY_KEYS, exact.alias("exact_rate_pct"), "compliance_rate_pct")
 

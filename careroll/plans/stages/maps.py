@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from careroll.functions.text import name_key
 from careroll.inputs import read_cities, read_counties, read_facilities, read_registry
-from careroll.operators.areas import attach_totals, label_text, largest_areas, shade_and_label
+from careroll.operators.areas import (
+    attach_totals,
+    count_text,
+    join_totals,
+    label_text,
+    largest_areas,
+    shade_and_label,
+)
 from careroll.plans.maps.layers import count_by_county
 from careroll.plans.quality.profiles import for_each_table
 from careroll.plans.stages.values import tabulate_rule
@@ -34,7 +41,7 @@ def county_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boundary with its total, which is null where no facility matched."""
     totals = count_by_county(read_facilities(spark, data_dir))
-    joined = read_counties(spark, data_dir).join(totals, "area_key", "left")
+    joined = join_totals(read_counties(spark, data_dir), totals)
     return joined.select("boundary_id", "area_name", "total_facilities")
 
 
@@ -52,7 +59,7 @@ def largest_mapped_areas(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 def formatted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boundary's total with thousands separators."""
-    total_text = F.format_number("total_facilities", 0)
+    total_text = count_text(F.col("total_facilities"))
     return zero_filled_totals(spark, data_dir).withColumn("total_text", total_text)
 
 

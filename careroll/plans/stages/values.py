@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from careroll.functions.numbers import parse_number
 from careroll.functions.text import strip
 from careroll.inputs import read_registry
-from careroll.settings import LICENSED, REGISTRY
+from careroll.operators.facilities import is_licensed, standardize
+from careroll.settings import REGISTRY
 
 
 def tabulate_rule(rows: DataFrame, column: str, rule: Callable[[Column], Column]) -> DataFrame:
@@ -40,11 +41,9 @@ def upper_cased_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statuses_counted_as_licensed(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for each status that the summary counts as licensed, otherwise null."""
-    return tabulate_rule(
-        read_registry(spark, data_dir),
-        "licensed_certified",
-        lambda status: F.when(F.upper(status) == LICENSED, 1),
-    )
+    spellings = standardize(read_registry(spark, data_dir).groupBy("licensed_certified").count())
+    counted = spellings.select("licensed_certified", F.when(is_licensed(), 1), "count")
+    return counted.toDF("raw_value", "result", "row_count")
 
 
 def parsed_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
