@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from careroll.catalog import find_queries
-from careroll.errors import RegistryError, RunStopped
+from careroll.errors import MissingInput, RegistryError, RunStopped
 from careroll.operators.areas import areas_of_state
 from careroll.operators.checks import run_checks
 from careroll.plans.history.master import registry_upsert
@@ -22,17 +22,21 @@ from careroll.plans.ingest.run import run_ingest
 from careroll.plans.maps.layers import build_county_map, export_layer
 from careroll.plans.refresh.monthly import REPORT_SCHEMA, MonthlyRefresh
 from careroll.plans.transform.extracts import run_transform
-from careroll.plans.warehouse.checks import ALL_CHECKS, REGISTRY_CHECKS
+from careroll.plans.warehouse.checks import STARTER_CHECKS
+from careroll.plans.warehouse.declarations import read_declarations
+from careroll.plans.warehouse.measures import publish_measures
 from careroll.plans.warehouse.models import (
     ALL_MODELS,
     REGISTRY_MODELS,
     build_missing_models,
     build_models,
     describe_models,
+    import_raw_table,
 )
 from careroll.settings import (
     COUNTY_BOUNDARIES,
     DATASETS,
+    MEASURES,
     PLACE_FEATURES,
     REGISTRY,
     SERVICES,
@@ -69,6 +73,10 @@ def _sources(args: argparse.Namespace) -> Sources:
     return {dataset: getattr(args, dataset) or location for dataset, location in defaults.items()}
 
 
+def _external(workspace: Workspace, args: argparse.Namespace) -> ExternalDatabase | None:
+    return ExternalDatabase(workspace.spark, args.jdbc_url) if args.jdbc_url else None
+
+
 def _land(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Land new downloads in dated folders."""
     landing = land_sources(workspace.landing, _sources(args))
@@ -85,16 +93,15 @@ def _profile(workspace: Workspace, args: argparse.Namespace) -> bool:
 
 def _load(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Replace and validate the raw tables."""
-    spark = workspace.spark
-    target = ExternalDatabase(spark, args.jdbc_url) if args.jdbc_url else workspace.warehouse
+    target = _external(workspace, args) or workspace.warehouse
     load = load_raw_tables(workspace.landing, target, args.run_time)
-    _show(load.to_frame(spark))
+    _show(load.to_frame(workspace.spark))
     return load.ok
 
 
 def _ingest(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Land, profile and load."""
-    ingest = run_ingest(workspace, _sources(args), args.run_time)
+    ingest = run_ingest(workspace, _sources(args), args.run_time, _external(workspace, args))
     _show(ingest.to_frame(workspace.spark))
     return ingest.ok
 
@@ -107,18 +114,24 @@ def _transform(workspace: Workspace, args: argparse.Namespace) -> bool:
 
 
 def _models(workspace: Workspace, args: argparse.Namespace) -> bool:
-    """Publish the warehouse models."""
-    models = ALL_MODELS if args.with_starters else REGISTRY_MODELS
-    build_models(workspace.warehouse, models)
-    _show(describe_models(workspace.warehouse, models))
+    """Publish the warehouse models and the typed views of the raw tables."""
+    warehouse, models = workspace.warehouse, ALL_MODELS if args.with_starters else REGISTRY_MODELS
+    if source := _external(workspace, args):
+        import_raw_table(warehouse, source)
+    build_models(warehouse, models, read_declarations(workspace.spark, args.declarations))
+    loaded = {table: measures for table, measures in MEASURES.items() if warehouse.has(table)}
+    _show(describe_models(warehouse, models), publish_measures(warehouse, loaded))
     return True
 
 
 def _check(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Run the declared checks on the models."""
-    build_missing_models(workspace.warehouse, ALL_MODELS if args.with_starters else REGISTRY_MODELS)
-    checks = ALL_CHECKS if args.with_starters else REGISTRY_CHECKS
-    results = run_checks(workspace.spark, workspace.warehouse.read, checks)
+    warehouse, declared = workspace.warehouse, read_declarations(workspace.spark, args.declarations)
+    if source := _external(workspace, args):
+        import_raw_table(warehouse, source)
+    build_missing_models(warehouse, ALL_MODELS if args.with_starters else REGISTRY_MODELS, declared)
+    checks = declared.checks + (STARTER_CHECKS if args.with_starters else ())
+    results = run_checks(workspace.spark, warehouse.read, checks)
     _show(results.to_frame(workspace.spark))
     return results.ok
 
@@ -132,6 +145,8 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> bool:
         args.run_name,
         retry_delay_seconds=args.retry_delay,
         should_stop=lambda _: filesystem.exists(workspace.spark, workspace.path(STOP_FILE)),
+        external=_external(workspace, args),
+        declared=read_declarations(workspace.spark, args.declarations),
     ).run()
     _show(small_frame(workspace.spark, reports, REPORT_SCHEMA))
     return all(report.status == "succeeded" for report in reports)
@@ -139,8 +154,10 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> bool:
 
 def _map(workspace: Workspace, args: argparse.Namespace) -> bool:
     """Build the county map layer from the summary extract, as Parquet and as GeoJSON."""
-    boundaries = read_boundaries(workspace.spark, args.boundaries)
-    county_map = build_county_map(workspace, areas_of_state(boundaries, args.state))
+    counties = areas_of_state(read_boundaries(workspace.spark, args.boundaries), args.state)
+    if counties.isEmpty():
+        raise MissingInput(f"{args.boundaries} has no boundary of state {args.state}")
+    county_map = build_county_map(workspace, counties)
     export_layer(county_map.layer, workspace, "counties")
     _show(county_map.layer.drop("rings"), county_map.coverage)
     return True
@@ -174,7 +191,7 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> bool:
     spark, folder = workspace.spark, workspace.path("streams")
     registry = Inbox(spark, args.inbox, TABLE_SCHEMAS[REGISTRY])
     _show(
-        describe_history(update_history(registry, f"{folder}/history")),
+        describe_history(update_history(registry, f"{folder}/history"), f"{folder}/history"),
         update_current_summary(registry, f"{folder}/summary"),
         update_quality_report(registry, f"{folder}/quality"),
         update_alerts(registry, f"{folder}/alerts"),
@@ -218,21 +235,27 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add_job("refresh", _refresh)
     refresh.add_argument("--run-name", help="a run resumes under its name (default: the month)")
     refresh.add_argument("--retry-delay", type=float, default=300, help="seconds before a retry")
-    for command in (refresh, add_job("ingest", _ingest), add_job("land", _land)):
+    ingest = add_job("ingest", _ingest)
+    for command in (refresh, ingest, add_job("land", _land)):
         command.add_argument("--downloads", help="folder of CSV files or of the download tables")
         for dataset in DATASETS:
             command.add_argument(f"--{dataset.replace('_', '-')}", help="folder for this dataset")
     add_job("profile", _profile)
-    add_job("load", _load).add_argument("--jdbc-url", help="load into this database instead")
+    load = add_job("load", _load)
     add_job("transform", _transform)
-    for command in (add_job("models", _models), add_job("check", _check)):
+    models, check = add_job("models", _models), add_job("check", _check)
+    for command in (refresh, ingest, load, models, check):
+        command.add_argument("--jdbc-url", help="external database that holds the raw tables")
+    for command in (refresh, models, check):
+        command.add_argument("--declarations", help="TOML file of descriptions and checks")
+    for command in (models, check):
         command.add_argument("--with-starters", action="store_true", help="add the starter models")
     county_map = add_job("map", _map)
-    county_map.add_argument("--boundaries", required=True, help="Parquet table or GeoJSON lines")
+    county_map.add_argument("--boundaries", required=True, help="Parquet table or GeoJSON")
     county_map.add_argument("--state", default=STATE_CODE, help="state code of the boundaries")
     tables = add_job("tables", _tables)
-    tables.add_argument("--boundaries", help="counties, as a Parquet table or GeoJSON lines")
-    tables.add_argument("--cities", help="cities, as GeoJSON lines")
+    tables.add_argument("--boundaries", help="counties, as a Parquet table or GeoJSON")
+    tables.add_argument("--cities", help="cities, as GeoJSON")
     add_job("history", _history).add_argument("--data-dir", help="default: WORKSPACE/tables")
     stream = add_job("stream", _stream)
     stream.add_argument("--inbox", required=True, help="folder in which registry rows arrive")

@@ -17,7 +17,7 @@ class MissingColumns(RegistryError):
 
 
 class MalformedFile(RegistryError):
-    """A CSV file cannot become a table without losing values."""
+    """A file cannot be read as what it should be without losing values."""
 
 
 class HeaderClash(MalformedFile):

@@ -1,6 +1,7 @@
 """Replaces each raw table with its dataset's newest file.
 
-Every column stays text, so identifiers keep their leading zeros; the models do the typing.
+Every column stays text, so identifiers keep their leading zeros. The views of
+``plans.warehouse.measures`` offer the measures as numbers.
 """
 
 import logging
@@ -103,7 +104,7 @@ def load_dataset(
         return TableLoad(dataset, table, None, "missing")
     try:
         row_count = target.replace_table(table, read_raw_rows(store, snapshot, run_time))
-        columns = target.read(table).columns
+        columns = target.columns(table)
         null_cells = row_count * len(columns) - target.count_values(table)
     except JOB_FAILURES as error:
         log.error("Could not load %s: %s", snapshot.file_name, error)

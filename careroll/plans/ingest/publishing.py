@@ -72,9 +72,12 @@ def publish_tables(
     return [snapshot for snapshots in taken for snapshot in snapshots]
 
 
-def licensing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def licensing_trend(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The licensing rate of each facility type in every downloaded registry file."""
-    downloads, tables = Downloads.from_tables(spark, data_dir), Workspace.scratch(spark).data_dir
+    downloads = Downloads.from_tables(spark, data_dir)
+    tables = (workspace or Workspace.scratch(spark)).data_dir
     downloads.require_newest(REGISTRY)
     publish_dataset(downloads, REGISTRY, tables, DEFAULT_RUN_TIME)
     listings = listings_of(read_registry(spark, tables))

@@ -10,6 +10,7 @@ from careroll.plans.ingest.loading import RawLoad, load_raw_tables
 from careroll.plans.ingest.profiling import Profile, profile_newest
 from careroll.settings import DEFAULT_RUN_TIME, RAW_TABLES
 from careroll.sources.tables import small_frame
+from careroll.sources.warehouse import TableTarget
 from careroll.sources.workspace import Workspace
 
 
@@ -48,14 +49,16 @@ class Ingest:
         return (dataset, landed, *profiled, loaded, self.ok)
 
 
-def run_ingest(workspace: Workspace, sources: Sources, run_time: datetime) -> Ingest:
+def run_ingest(
+    workspace: Workspace, sources: Sources, run_time: datetime, target: TableTarget | None = None
+) -> Ingest:
     """Run the three steps in order. Each can be repeated, so a stopped run is simply rerun."""
     datasets = tuple(sources)
     landing = land_sources(workspace.landing, sources)
     if not landing.ok:
         return Ingest(datasets, landing)
     profile = profile_newest(workspace.landing, workspace, datasets)
-    load = load_raw_tables(workspace.landing, workspace.warehouse, run_time)
+    load = load_raw_tables(workspace.landing, target or workspace.warehouse, run_time)
     return Ingest(datasets, landing, profile, load)
 
 

@@ -1,10 +1,13 @@
 """Land, load, transform, build and test, in that order.
 
 A run works on the newest snapshots only; missed months are not caught up. It leaves a marker for
-each finished task, so starting it again under the same name continues where it stopped. When to
-start it is up to whichever scheduler the team uses.
+each finished task and the inputs that it had, so starting it again under the same name continues
+where it stopped and redoes only the tasks whose inputs have changed. When to start it is up to
+whichever scheduler the team uses.
 """
 
+import hashlib
+import json
 import logging
 import time
 from collections.abc import Callable
@@ -20,16 +23,19 @@ from careroll.operators.licensing import SUMMARY_SCHEMA
 from careroll.plans.ingest.landing import Sources, land_sources, sources_at
 from careroll.plans.ingest.loading import load_raw_tables
 from careroll.plans.transform.extracts import run_transform
-from careroll.plans.warehouse.checks import REGISTRY_CHECKS
+from careroll.plans.warehouse.declarations import DEFAULT_DECLARATIONS, Declarations
 from careroll.plans.warehouse.models import (
     MART,
     REGISTRY_MODELS,
     build_missing_models,
     build_models,
+    import_raw_table,
 )
 from careroll.settings import CROSSWALK, DEFAULT_RUN_TIME, RAW_TABLES
 from careroll.sources import filesystem
+from careroll.sources.drop_folder import stamp_downloads
 from careroll.sources.tables import small_frame
+from careroll.sources.warehouse import TableTarget
 from careroll.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -58,7 +64,8 @@ class MonthlyRefresh:
     """One refresh of a workspace.
 
     ``run_name`` defaults to the month of ``run_time``. ``should_stop`` is asked before each task
-    and before each raw table, by name; once it says yes, ``run`` raises ``RunStopped``.
+    and before each raw table, by name; once it says yes, ``run`` raises ``RunStopped``. With an
+    ``external`` database, the raw tables are loaded there and the models are built from it.
     """
 
     workspace: Workspace
@@ -68,6 +75,8 @@ class MonthlyRefresh:
     retries: int = 1
     retry_delay_seconds: float = 0
     should_stop: Callable[[str], bool] | None = None
+    external: TableTarget | None = None
+    declared: Declarations = DEFAULT_DECLARATIONS
 
     def run(self) -> list[TaskReport]:
         """Run the unfinished tasks. What earlier tasks published stays if a later one fails."""
@@ -90,20 +99,34 @@ class MonthlyRefresh:
     def _finish(self, name: str, task: Callable[[], Attempt]) -> Attempt:
         spark = self.workspace.spark
         run_name = self.run_name or f"{self.run_time:%Y-%m}"
-        marker = self.workspace.path("runs", run_name, f"{name}.json")
+        inputs = self._inputs(name)
+        digest = hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:16]
+        marker = self.workspace.path("runs", run_name, f"{name}-{digest}.json")
         if finished := filesystem.read_marker(spark, marker):
             log.info("Task %s of run %s is already finished", name, run_name)
-            return Attempt(**finished)
+            return Attempt(True, finished["item_count"])
         for retry in range(self.retries + 1):
             if retry:
                 log.warning("Task %s failed and is tried again", name)
                 time.sleep(self.retry_delay_seconds)
             attempt = self._attempt(name, task)
             if attempt.ok:
-                filesystem.write_marker(spark, marker, attempt._asdict())
+                filesystem.write_marker(spark, marker, {**attempt._asdict(), "inputs": inputs})
                 break
         return attempt
 
+    def _inputs(self, task: str) -> list[str]:
+        """What a task's result depends on: the downloads, or the newest landed files."""
+        spark, zone = self.workspace.spark, self.workspace.landing
+        if task == "land":
+            locations = sorted(set(filter(None, self.sources.values())))
+            datasets = [dataset for dataset, location in self.sources.items() if location]
+            return datasets + [stamp for at in locations for stamp in stamp_downloads(spark, at)]
+        inputs = [snapshot.file_name for snapshot in map(zone.newest, RAW_TABLES) if snapshot]
+        if task != "transform":
+            inputs.append("external database" if self.external else "catalog")
+        return [*inputs, repr(self.declared)] if task in ("models", "test") else inputs
+
     def _attempt(self, name: str, task: Callable[[], Attempt]) -> Attempt:
         self._stop_if_asked(name)
         try:
@@ -121,8 +144,8 @@ class MonthlyRefresh:
         return Attempt(landing.ok, len(landing.stored))
 
     def _load(self) -> Attempt:
-        zone, warehouse = self.workspace.landing, self.workspace.warehouse
-        load = load_raw_tables(zone, warehouse, self.run_time, before_table=self._stop_if_asked)
+        zone, target = self.workspace.landing, self.external or self.workspace.warehouse
+        load = load_raw_tables(zone, target, self.run_time, before_table=self._stop_if_asked)
         return Attempt(load.ok, load.total_rows)
 
     def _transform(self) -> Attempt:
@@ -130,13 +153,15 @@ class MonthlyRefresh:
         return Attempt(True, transform.clean_rows)
 
     def _build_models(self) -> Attempt:
-        build_models(self.workspace.warehouse, REGISTRY_MODELS)
+        if self.external:
+            import_raw_table(self.workspace.warehouse, self.external)
+        build_models(self.workspace.warehouse, REGISTRY_MODELS, self.declared)
         return Attempt(True, self.workspace.warehouse.read(MART.name).count())
 
     def _test(self) -> Attempt:
         warehouse = self.workspace.warehouse
-        build_missing_models(warehouse, REGISTRY_MODELS)
-        results = run_checks(self.workspace.spark, warehouse.read, REGISTRY_CHECKS)
+        build_missing_models(warehouse, REGISTRY_MODELS, self.declared)
+        results = run_checks(self.workspace.spark, warehouse.read, self.declared.checks)
         return Attempt(results.ok, results.failure_count)
 
 
@@ -165,7 +190,7 @@ def monthly_refresh_resume(
         replace(refresh, should_stop=lambda step: step == stop_before).run()
     except RunStopped as stop:
         log.info("%s; restarting from what is stored", stop)
-    reopened = Workspace(spark, first.root, first.database)
+    reopened = Workspace(spark, first.root, first.database, first.prefix)
     replace(refresh, workspace=reopened).run()
     if not reopened.warehouse.has(MART.name):
         return small_frame(spark, [], SUMMARY_SCHEMA)

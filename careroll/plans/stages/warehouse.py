@@ -14,7 +14,7 @@ from careroll.settings import DEFAULT_RUN_TIME, RAW_TABLES, REGISTRY
 from careroll.sources.downloads import Downloads
 from careroll.sources.workspace import Workspace
 
-STORED_MART = replace(MART, materialized="table")
+STORED_MART = replace(MART, name=f"{MART.name}_stored", materialized="table")
 COUNTY_ROWS = Model(
     "mart_county_rows",
     "view",
@@ -32,8 +32,10 @@ UNLICENSED_SOLE_PROVIDERS = Model(
 )
 
 
-def _build_and_read(registry: DataFrame, model: Model) -> DataFrame:
-    return build_from_registry(registry, [model]).read(model.name)
+def _build_and_read(
+    registry: DataFrame, model: Model, workspace: Workspace | None = None
+) -> DataFrame:
+    return build_from_registry(registry, [model], workspace=workspace).read(model.name)
 
 
 def stamped_snapshot(
@@ -49,18 +51,22 @@ def raw_registry_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renamed_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw rows in the staging columns, including those that staging drops for want of an id."""
+    """The newest snapshot in the staging columns, including the rows without an id."""
     return stamped_snapshot(spark, data_dir).selectExpr(*staging_expressions())
 
 
-def stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_mart(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """The mart as a table, for dashboards that should not recompute it on every read."""
-    return _build_and_read(read_registry(spark, data_dir), STORED_MART)
+    return _build_and_read(read_registry(spark, data_dir), STORED_MART, workspace)
 
 
-def county_rows_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_rows_view(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """A view over the mart with the registry rows of each county."""
-    return _build_and_read(read_registry(spark, data_dir), COUNTY_ROWS)
+    return _build_and_read(read_registry(spark, data_dir), COUNTY_ROWS, workspace)
 
 
 def sole_providers(spark: SparkSession, data_dir: str) -> DataFrame:

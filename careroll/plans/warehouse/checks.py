@@ -6,26 +6,24 @@ from pyspark.sql import functions as F
 from careroll.inputs import read_registry
 from careroll.operators.checks import Check, null_cells, repeated_values, run_checks
 from careroll.operators.facilities import standardize, with_id
+from careroll.plans.warehouse.declarations import DEFAULT_DECLARATIONS, read_declarations
 from careroll.plans.warehouse.models import (
     ALL_MODELS,
-    MART,
-    STAGING,
+    REGISTRY_MODELS,
     STARTER_TABLE,
     STARTER_VIEW,
     build_from_registry,
+    build_models,
+    import_raw_table,
 )
 from careroll.settings import SERVICES
-from careroll.sources.tables import read_table
+from careroll.sources.tables import read_table, small_frame
+from careroll.sources.warehouse import TableTarget
+from careroll.sources.workspace import Workspace
 
 REQUIRED_VALUES = ("facility_name", "county", "license_status")
 
-REGISTRY_CHECKS = (
-    Check(STAGING.name, "facility_id", "not_null"),
-    Check(STAGING.name, "facility_id", "unique"),
-    *(Check(STAGING.name, column, "not_null") for column in REQUIRED_VALUES),
-    Check(MART.name, "county", "not_null"),
-    Check(MART.name, "total_facilities", "not_null"),
-)
+REGISTRY_CHECKS = DEFAULT_DECLARATIONS.checks
 STARTER_CHECKS = tuple(
     Check(model.name, "id", name)
     for model in (STARTER_TABLE, STARTER_VIEW)
@@ -68,6 +66,40 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(spark, warehouse.read, ALL_CHECKS).to_frame(spark)
 
 
+def model_declarations(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    declarations: str | None = None,
+    source: TableTarget | None = None,
+) -> DataFrame:
+    """The data dictionary: each published column's description and the failures of its checks.
+
+    ``declarations`` is the path of a file like ``declarations.toml``. With a ``source``, the raw
+    table is read from there instead of being loaded from the data folder.
+    """
+    declared = read_declarations(spark, declarations)
+    workspace = workspace or Workspace.scratch(spark)
+    if source:
+        import_raw_table(workspace.warehouse, source)
+    else:
+        build_from_registry(read_registry(spark, data_dir), [], workspace=workspace)
+    build_models(workspace.warehouse, REGISTRY_MODELS, declared)
+    failures = run_checks(spark, workspace.warehouse.read, declared.checks).failures
+    entries = [
+        (model.name, column, comment)
+        + tuple(failures.get(Check(model.name, column, name)) for name in ("not_null", "unique"))
+        for model in REGISTRY_MODELS
+        for column, comment in workspace.warehouse.column_comments(model.name).items()
+    ]
+    return small_frame(
+        spark,
+        entries,
+        "model_name string, column_name string, description string, not_null_failures long, "
+        "unique_failures long",
+    )
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows of every snapshot that lack a required value, once for each."""
     rows = standardize(with_id(read_registry(spark, data_dir)))

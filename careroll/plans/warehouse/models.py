@@ -19,9 +19,10 @@ from careroll.operators.facilities import DERIVED_COLUMNS, STANDARD_NAMES
 from careroll.operators.profiling import measure_shape
 from careroll.operators.timeline import newest_snapshot
 from careroll.plans.ingest.loading import stamp_load
+from careroll.plans.warehouse.declarations import DEFAULT_DECLARATIONS, Declarations
 from careroll.settings import DEFAULT_RUN_TIME, LICENSED, RAW_TABLES, REGISTRY, REGISTRY_COLUMNS
 from careroll.sources.tables import require_columns, stack
-from careroll.sources.warehouse import Warehouse
+from careroll.sources.warehouse import TableTarget, Warehouse
 from careroll.sources.workspace import Workspace
 
 
@@ -98,27 +99,41 @@ REGISTRY_MODELS = (STAGING, MART)
 ALL_MODELS = (*REGISTRY_MODELS, STARTER_TABLE, STARTER_VIEW)
 
 
-def build_models(warehouse: Warehouse, models: Sequence[Model] = ALL_MODELS) -> None:
-    """Publish the models, each once and after the one it reads, replacing earlier versions."""
+def import_raw_table(warehouse: Warehouse, source: TableTarget) -> None:
+    """Copy the raw registry from where it was loaded, so that the models read it only once."""
+    warehouse.replace_table(RAW_TABLES[REGISTRY], source.read(RAW_TABLES[REGISTRY]))
+
+
+def build_models(
+    warehouse: Warehouse,
+    models: Sequence[Model] = ALL_MODELS,
+    declared: Declarations = DEFAULT_DECLARATIONS,
+) -> None:
+    """Publish the models, each once and after the one it reads, replacing earlier versions.
+
+    Views get their declared descriptions as comments.
+    """
     built: set[str] = set()
 
     def build(model: Model) -> None:
         if model.name not in built:
             if model.upstream:
                 build(model.upstream)
-            _publish(warehouse, model)
+            _publish(warehouse, model, declared)
             built.add(model.name)
 
     for model in models:
         build(model)
 
 
-def build_missing_models(warehouse: Warehouse, models: Sequence[Model]) -> None:
+def build_missing_models(
+    warehouse: Warehouse, models: Sequence[Model], declared: Declarations = DEFAULT_DECLARATIONS
+) -> None:
     """Publish what the catalog lacks. Without a metastore, views last only for one session."""
-    build_models(warehouse, [model for model in models if not warehouse.has(model.name)])
+    build_models(warehouse, [model for model in models if not warehouse.has(model.name)], declared)
 
 
-def _publish(warehouse: Warehouse, model: Model) -> None:
+def _publish(warehouse: Warehouse, model: Model, declared: Declarations) -> None:
     query = model.query
     if source := (model.upstream.name if model.upstream else model.source):
         if not warehouse.has(source):
@@ -128,7 +143,8 @@ def _publish(warehouse: Warehouse, model: Model) -> None:
     if model.materialized == "table":
         warehouse.replace_table(model.name, warehouse.spark.sql(query))
     else:
-        warehouse.replace_view(model.name, query)
+        comment = declared.descriptions.get((model.name, None))
+        warehouse.replace_view(model.name, query, comment, declared.of_columns(model.name))
 
 
 def describe_models(warehouse: Warehouse, models: Sequence[Model] = ALL_MODELS) -> DataFrame:

@@ -13,6 +13,12 @@ PLACE_FEATURES = "place_features"
 # The datasets that are loaded into the warehouse, with their raw tables.
 RAW_TABLES = {REGISTRY: "raw_facility_locations", CROSSWALK: "raw_across_time_summary"}
 
+# The columns of the raw tables that are offered as numbers, with their types.
+MEASURES = {
+    RAW_TABLES[REGISTRY]: {"capacity": "double", "latitude": "double", "longitude": "double"},
+    RAW_TABLES[CROSSWALK]: {"bed_count_total": "bigint", "occupancy.rate": "double"},
+}
+
 # The text columns of the registry, in file order.
 REGISTRY_COLUMNS = (
     "facid",

@@ -20,7 +20,7 @@ from careroll.functions.positions import row_in_partition
 from careroll.functions.text import matches_fully
 from careroll.settings import DATASETS
 from careroll.sources import filesystem
-from careroll.sources.downloads import FILES_TABLE, Downloads
+from careroll.sources.downloads import FILES_TABLE, RECORDS_TABLE, Downloads
 from careroll.sources.scratch import materialize
 from careroll.sources.snapshots import file_name_pattern
 from careroll.sources.tables import small_frame, table_path
@@ -38,6 +38,14 @@ def open_downloads(
     return read_drop_folder(spark, location, datasets, known_files)
 
 
+def stamp_downloads(spark: SparkSession, location: str) -> list[str]:
+    """A listing of what ``open_downloads`` would read, which changes whenever that does."""
+    tables = [table_path(location, name) for name in (FILES_TABLE, RECORDS_TABLE)]
+    paths = [f"{location}/{name}" for name in filesystem.list_names(spark, location)]
+    read = [path for path in paths if path in tables or path.endswith(".csv")]
+    return [stamp for path in read for stamp in filesystem.stamp_files(spark, path)]
+
+
 def read_drop_folder(
     spark: SparkSession,
     folder: str,

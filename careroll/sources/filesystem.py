@@ -36,6 +36,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def stamp_files(spark: SparkSession, path: str) -> list[str]:
+    """The name, size and time of change of every file at or under a path, which tell a change."""
+    files, location = _locate(spark, path)
+    stamps, found = [], files.listFiles(location, True)
+    while found.hasNext():
+        file = found.next()
+        stamps.append(f"{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+    return sorted(stamps)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a finished file or folder its final name, which must not be taken."""
     files, location = _locate(spark, path)
@@ -44,18 +54,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise RegistryError(f"Could not create {new_path}; is another run using the same folder?")
 
 
-def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The content of a marker, or ``None`` if it was never written."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or ``None`` if there is none."""
     files, location = _locate(spark, path)
     if not files.exists(location):
         return None
     stream = files.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """The content of a marker, or ``None`` if it was never written."""
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Record that something is finished. The marker appears whole or not at all."""
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"

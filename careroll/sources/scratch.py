@@ -1,7 +1,6 @@
 """Intermediate results, kept on the cluster's shared storage so that they outlive executors."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from careroll.sources import filesystem
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The library's part of ``spark.checkpoint.dir``. Only a local master may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -24,14 +24,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/careroll"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def temporary_path(spark: SparkSession, name: str) -> str:
     """An unused, absolute path under ``spark.checkpoint.dir`` that goes with the application."""
-    folder = filesystem.make_temporary_folder(spark, _shared_folder(spark))
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark))
     return filesystem.qualified(spark, f"{folder}/{name}")
 
 

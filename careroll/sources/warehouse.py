@@ -1,8 +1,10 @@
 """Named tables and views: in Spark's catalog, or in an external database."""
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from careroll.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+PLAIN_VALUE = re.compile(r"[A-Za-z0-9 :._-]+")
+
 
 class TableTarget(Protocol):
     """Somewhere that loads can put tables."""
@@ -23,6 +27,9 @@ class TableTarget(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table of this name."""
 
+    def columns(self, name: str) -> list[str]:
+        """The column names of a table."""
+
     def count_values(self, name: str) -> int:
         """The non-null cells of a table, counted where it is stored."""
 
@@ -34,12 +41,13 @@ class Warehouse:
     restart even where the catalog lasts only as long as the session.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str):
+    def __init__(self, spark: SparkSession, folder: str, database: str, prefix: str = ""):
         # The catalog would take a relative path to lie in its own default folder.
         folder = filesystem.qualified(spark, folder)
         self.spark = spark
         self.folder = folder
         self.database = database
+        self.prefix = prefix
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {_text(folder)}")
         for name in filesystem.list_names(spark, f"{folder}/tables"):
             if version := self._versions(name).current():
@@ -47,7 +55,7 @@ class Warehouse:
 
     def full_name(self, name: str) -> str:
         """The name as SQL needs it, with the database."""
-        return f"{quote_name(self.database)}.{quote_name(name)}"
+        return f"{quote_name(self.database)}.{quote_name(self.prefix + name)}"
 
     def has(self, name: str) -> bool:
         """Whether a table or view of this name is published."""
@@ -63,20 +71,52 @@ class Warehouse:
         return self.spark.table(self.full_name(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
-        """Create or replace a table. The old one stays readable until the new one is complete."""
+        """Create or replace a table. The old one stays readable while the new one is written.
+
+        With an unchanged schema the switch is one step. With a new one, Spark's catalog needs the
+        name dropped and created, so a reader may find it absent in between and should try again.
+        """
         version = self._versions(name).publish(rows)
         self._point_at(name, version)
         log.info("Wrote %d rows to %s.%s", version.row_count, self.database, name)
         return version.row_count
 
+    def columns(self, name: str) -> list[str]:
+        """The column names of a table or view."""
+        return self.read(name).columns
+
     def count_values(self, name: str) -> int:
         """The non-null cells of a table."""
         rows = self.read(name)
         return sum(rows.selectExpr([f"count({quote_name(each)})" for each in rows.columns]).first())
 
-    def replace_view(self, name: str, query: str) -> None:
-        """Create or replace a view. It is kept as SQL, so it follows replaced tables."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+    def replace_view(
+        self,
+        name: str,
+        query: str,
+        comment: str | None = None,
+        column_comments: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create or replace a view. It is kept as SQL, so it follows replaced tables.
+
+        Columns have only the given comments, and inherit none. A view without any also follows when
+        columns come and go behind a ``*``.
+        """
+        clauses, columns = "WITH SCHEMA EVOLUTION", self.spark.sql(query).schema
+        names = list(map(quote_name, columns.names))
+        if any("comment" in column.metadata for column in columns):
+            types = [column.dataType.simpleString() for column in columns]
+            bare = [f"CAST({column} AS {kind}) AS {column}" for column, kind in zip(names, types)]
+            query = f"SELECT {', '.join(bare)} FROM ({query})"
+        if column_comments:
+            comments = [_comment(column_comments.get(column)) for column in columns.names]
+            clauses = f"({', '.join(column + text for column, text in zip(names, comments))})"
+        view = f"{self.full_name(name)} {clauses}{_comment(comment)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def column_comments(self, name: str) -> dict[str, str | None]:
+        """The comment of each column of a table or view, as the catalog has it."""
+        return {column.name: column.metadata.get("comment") for column in self.read(name).schema}
 
     def _versions(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/tables/{name}")
@@ -95,7 +135,8 @@ class Warehouse:
 class ExternalDatabase:
     """Tables in a database that Spark reaches through JDBC.
 
-    ``options`` holds further JDBC options, such as the user and password.
+    ``options`` holds further JDBC options, such as the user and password. The database must accept
+    standard quoted names and window functions.
     """
 
     spark: SparkSession
@@ -112,18 +153,48 @@ class ExternalDatabase:
         log.info("Wrote %d rows to the external table %s", row_count, name)
         return row_count
 
-    def read(self, name: str, **partitioning) -> DataFrame:
-        """A table by name. ``column``, ``lowerBound``, ``upperBound`` and ``numPartitions``
-        spread the read of a large one over several connections."""
-        return self.spark.read.jdbc(self.url, name, properties=dict(self.options), **partitioning)
+    def read(self, name: str) -> DataFrame:
+        """A table by name, read over several connections in ranges of its first column.
+
+        The database finds the bounds in its own order, so the ranges cover every row once.
+        """
+        whole = self._select(name)
+        key = _standard_name(whole.columns[0])
+        tile = f"NTILE({self.max_connections}) OVER (ORDER BY {key}) AS tile"
+        tiled = f"(SELECT {key}, {tile} FROM {name} WHERE {key} IS NOT NULL) tiled"
+        firsts = self._select(f"(SELECT tile, MIN({key}) AS low FROM {tiled} GROUP BY tile) firsts")
+        starts = [str(bound) for _, bound in sorted(firsts.collect())[1:]]
+        # Only bounds that need no escaping in any dialect are used; the others' ranges merge.
+        bounds = [f"'{bound}'" for bound in dict.fromkeys(starts) if PLAIN_VALUE.fullmatch(bound)]
+        if not bounds:
+            return whole
+        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
+        ends = [f"{key} < {bounds[0]} OR {key} IS NULL", f"{key} >= {bounds[-1]}"]
+        return self._select(name, ranges + ends)
+
+    def columns(self, name: str) -> list[str]:
+        """The column names of a table."""
+        return self._select(name).columns
 
     def count_values(self, name: str) -> int:
-        """The non-null cells of a table. The database must accept standard quoted names."""
-        columns = [column.replace('"', '""') for column in self.read(name).columns]
-        return self._count(name, " + ".join(f'COUNT("{column}")' for column in columns))
+        """The non-null cells of a table."""
+        counts = [f"COUNT({_standard_name(column)})" for column in self.columns(name)]
+        return self._count(name, " + ".join(counts))
+
+    def _select(self, source: str, predicates: list[str] | None = None) -> DataFrame:
+        settings = {"predicates": predicates, "properties": dict(self.options)}
+        return self.spark.read.jdbc(self.url, source, **settings)
 
     def _count(self, name: str, expression: str) -> int:
-        return int(self.read(f"(SELECT {expression} AS total FROM {name}) counted").first()[0])
+        return int(self._select(f"(SELECT {expression} AS total FROM {name}) counted").first()[0])
+
+
+def _standard_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _comment(text: str | None) -> str:
+    return "" if text is None else f" COMMENT {_text(text)}"
 
 
 def _text(value: str) -> str:

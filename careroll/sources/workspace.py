@@ -1,6 +1,7 @@
 """The folder and database in which one installation keeps everything that its jobs store."""
 
 import logging
+import re
 import uuid
 from collections.abc import Mapping
 from functools import cached_property
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careroll.concurrency import map_concurrently
 from careroll.sources.landing import LandingZone
-from careroll.sources.scratch import scratch_folder
+from careroll.sources.scratch import temporary_path
 from careroll.sources.tables import write_table
 from careroll.sources.warehouse import Warehouse
 
@@ -17,19 +18,31 @@ log = logging.getLogger(__name__)
 
 
 class Workspace:
-    """A root folder on shared storage and a database of Spark's catalog."""
+    """A root folder on shared storage and a database of Spark's catalog.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "careroll"):
+    Workspaces that share a database need different prefixes for the names of their tables.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "careroll", prefix: str = ""
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.prefix = prefix
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
-        """An empty workspace for one run, which touches nothing that others have published."""
-        root, database = scratch_folder(spark, "workspace"), f"careroll_{uuid.uuid4().hex[:12]}"
-        log.info("This run stores its files in %s and its tables in %s", root, database)
-        return cls(spark, root, database)
+        """An empty workspace for one run, which touches nothing that others have published.
+
+        Its files go when the application exits. All such workspaces of one application share a
+        database.
+        """
+        application = re.sub(r"\W", "_", spark.sparkContext.applicationId)
+        root, database = temporary_path(spark, "workspace"), f"careroll_{application}"
+        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        log.info("This run stores its files in %s and its tables as %s.%s*", root, database, prefix)
+        return cls(spark, root, database, prefix)
 
     def path(self, *parts: str) -> str:
         """A path under the root."""
@@ -48,7 +61,7 @@ class Workspace:
     @cached_property
     def warehouse(self) -> Warehouse:
         """Where raw tables and models are published."""
-        return Warehouse(self.spark, self.path("warehouse"), self.database)
+        return Warehouse(self.spark, self.path("warehouse"), self.database, self.prefix)
 
     def deliver(self, reports: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Store each report as ``reports/<name>`` and return the stored rows, in the same order."""

@@ -13,6 +13,8 @@ from careroll.operators.facilities import current_facilities
 from careroll.settings import REGISTRY_COLUMNS, TABLE_SCHEMAS
 from careroll.sources.downloads import Downloads
 from careroll.sources.tables import column_names, small_frame
+from careroll.sources.workspace import Workspace
+from tests.keys import KEYS
 
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in (1, 2, 3, 4))
 RUN_TIME = datetime(2024, 5, 6, 7, 8, 9)
@@ -24,6 +26,7 @@ SCHEMAS = {
     "county_boundaries": f"boundary_id long, statefp string, area_name string, rings {RINGS_TYPE}",
     "place_features": "line_id long, feature_json string",
 }
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 REGISTRY_HEADER = ",".join(REGISTRY_COLUMNS).upper()
 
 
@@ -86,6 +89,11 @@ def boundaries(spark, *rows):
     return small_frame(spark, numbered, SCHEMAS["county_boundaries"])
 
 
+def reopened(workspace):
+    """The same files as seen by a new session, whose catalog does not know them yet."""
+    return Workspace(workspace.spark, workspace.root, f"{workspace.prefix}again")
+
+
 def failing(rows):
     """The same columns, but any attempt to compute the rows fails in the task."""
     return rows.where(F.when(F.spark_partition_id() < 0, True).otherwise(F.raise_error("planted")))
@@ -139,5 +147,9 @@ def assert_matches_sql(spark, query, data_dir):
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(expected_sql(query))
         result = query(spark, data_dir)
-        assert result.columns == expected.columns, f"{result.columns} != {expected.columns}"
-        assert_rows(result, expected.fetchall())
+        types = [SPARK_TYPES.get(str(each), str(each).lower()) for each in expected.types]
+        columns, rows = list(zip(expected.columns, types)), expected.fetchall()
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+        assert_rows(result, rows)
+        if key := [result.columns.index(name) for name in KEYS.get(query.__name__, "").split()]:
+            assert len({tuple(row[at] for at in key) for row in rows}) == len(rows)

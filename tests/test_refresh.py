@@ -24,6 +24,7 @@ from tests.support import (
     modification_times,
     registry,
     registry_record,
+    reopened,
     save_tables,
     square,
     tuples,
@@ -58,12 +59,36 @@ def test_a_stopped_run_resumes_in_a_new_catalog(workspace, tmp_path, stop_before
     with pytest.raises(RunStopped):
         replace(refresh, should_stop=lambda step: step == stop_before).run()
     stored, started = modification_times(workspace.root), []
-    reopened = Workspace(workspace.spark, workspace.root, f"{workspace.database}_again")
-    reports = replace(refresh, workspace=reopened, should_stop=started.append).run()
+    again = reopened(workspace)
+    reports = replace(refresh, workspace=again, should_stop=started.append).run()
     assert statuses(reports) == ALL_SUCCEEDED
     assert started[0] == redone_first
     assert stored.items() <= modification_times(workspace.root).items()
-    assert tuples(reopened.warehouse.read(MART.name)) == tuples(read_summary(reopened)) == SUMMARY
+    assert tuples(again.warehouse.read(MART.name)) == tuples(read_summary(again)) == SUMMARY
+
+
+def test_a_rerun_redoes_nothing_until_a_newer_file_arrives(workspace, tmp_path):
+    def download(name, _, header, records):
+        (tmp_path / name).write_text("\n".join([header, *records]))
+
+    download(*LOCATIONS)
+    download(*EVENTS)
+    refresh, started = MonthlyRefresh(workspace, sources_at(str(tmp_path)), RUN_TIME), []
+    refresh.run()
+    assert statuses(replace(refresh, should_stop=started.append).run()) == ALL_SUCCEEDED
+    assert started == []
+    download(*csv_file("facility_locations_20240115.csv", REGISTRY_HEADER, RECORDS[0]))
+    refresh.run()
+    mart = workspace.warehouse.read(MART.name)
+    assert tuples(mart) == tuples(read_summary(workspace)) == [("north", "SNF", 1, 1, 100.0)]
+
+
+def test_the_models_are_built_on_raw_tables_that_were_loaded_elsewhere(spark, workspace, tmp_path):
+    elsewhere = Workspace.scratch(spark).warehouse
+    refresh = replace(refresh_of(workspace, tmp_path, LOCATIONS, EVENTS), external=elsewhere)
+    assert statuses(refresh.run()) == ALL_SUCCEEDED
+    assert all(map(elsewhere.has, RAW_TABLES.values()))
+    assert tuples(workspace.warehouse.read(MART.name)) == SUMMARY
 
 
 def test_a_task_that_fails_once_is_retried(workspace, tmp_path, monkeypatch):
@@ -94,7 +119,7 @@ def test_a_failed_check_leaves_the_results_published(workspace, tmp_path):
 @pytest.fixture
 def run_job(workspace):
     def run(job, *options):
-        place = ["--workspace", workspace.root, "--database", workspace.database]
+        place = ["--workspace", workspace.root, "--database", f"{workspace.prefix}jobs"]
         return main([job, *place, *map(str, options)])
 
     return run
@@ -111,7 +136,10 @@ def test_the_commands_lead_from_csv_files_to_reports(spark, workspace, run_job,
     for job in ("transform", "models", "check", "tables", "history"):
         assert run_job(job) == 0, job
     assert run_job("check", "--with-starters") == 1
-    assert run_job("map", "--boundaries", tmp_path / "counties.geojsonl") == 0
+    (tmp_path / "counties.json").write_text(json.dumps({"features": [feature]}, indent=1))
+    assert run_job("map", "--boundaries", tmp_path / "counties.json", "--state", "41") == 1
+    for name in ("counties.json", "counties.geojsonl"):
+        assert run_job("map", "--boundaries", tmp_path / name) == 0
     layer = spark.read.parquet(workspace.path("reports", "county_layer"))
     assert tuples(layer.select("label", "centroid_x")) == [("North\n2", 1.0)]
     output = f"{tmp_path}/summary"
@@ -134,7 +162,7 @@ def test_a_command_without_its_input_fails(run_job, job):
 
 
 def test_a_stop_file_halts_the_refresh(workspace, run_job):
-    local(workspace.root).mkdir(parents=True)
+    local(workspace.root).mkdir()
     (local(workspace.root) / "STOP").touch()
     assert run_job("refresh") == 3
 

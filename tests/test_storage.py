@@ -3,6 +3,7 @@
 import os
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
@@ -10,12 +11,12 @@ from careroll.errors import JOB_FAILURES, MissingInput, RegistryError
 from careroll.plans.transform.extracts import SNAPSHOT_EXTRACTS, export_snapshots, read_exported
 from careroll.sources import filesystem
 from careroll.sources.extracts import read_extract, write_extract
-from careroll.sources.scratch import materialize, scratch_folder
+from careroll.sources.scratch import materialize, shared_folder
 from careroll.sources.tables import small_frame, write_table
 from careroll.sources.versioned import VersionedTable
 from careroll.sources.warehouse import ExternalDatabase
 from careroll.sources.workspace import Workspace
-from tests.support import FEB, JAN, assert_rows, failing, local, registry, tuples
+from tests.support import FEB, JAN, assert_rows, failing, local, registry, reopened, tuples
 
 
 def test_an_extract_reads_back_without_loss(spark, tmp_path):
@@ -77,13 +78,12 @@ def test_a_reopened_warehouse_finds_its_tables(spark, workspace):
     for size in (1, 3):
         assert workspace.warehouse.replace_table("numbers", spark.range(size)) == size
         assert workspace.warehouse.read("numbers").count() == size
-    reopened = Workspace(spark, workspace.root, f"{workspace.database}_again").warehouse
-    assert_rows(reopened.read("numbers"), [(0,), (1,), (2,)])
+    assert_rows(reopened(workspace).warehouse.read("numbers"), [(0,), (1,), (2,)])
 
 
 def test_a_warehouse_may_have_a_relative_path_with_spaces(spark, workspace, tmp_path):
     root = os.path.relpath(tmp_path / "it's 100% mine")
-    warehouse = Workspace(spark, root, workspace.database).warehouse
+    warehouse = Workspace(spark, root, workspace.database, workspace.prefix).warehouse
     for size in (1, 3):
         warehouse.replace_table("numbers", spark.range(size))
         assert warehouse.read("numbers").count() == size
@@ -102,11 +102,27 @@ def test_an_external_table_is_written_in_batches(spark, monkeypatch):
 
 def test_an_external_table_is_measured_in_its_database(spark, monkeypatch):
     asked, answer = [], spark.sql("SELECT 5 AS a, 0 AS `x.y`")
-    monkeypatch.setattr(ExternalDatabase, "read", lambda _, name: asked.append(name) or answer)
+    monkeypatch.setattr(ExternalDatabase, "_select", lambda _, name: asked.append(name) or answer)
     assert ExternalDatabase(spark, "jdbc:example").count_values("raw") == 5
     assert asked[-1] == '(SELECT COUNT("a") + COUNT("x.y") AS total FROM raw) counted'
 
 
+@pytest.mark.parametrize("count", [0, 1000])
+def test_an_external_table_is_read_in_ranges_that_cover_it_once(spark, monkeypatch, count):
+    ids = [(f"{n:04d}",) for n in range(count)] + [(None,), ("0500'); --",)] * (count // 4)
+    engine, sizes = duckdb.connect(), []
+    engine.register("raw", small_frame(spark, ids, "`fac.id` string").toArrow())
+
+    def answer(_, url, source, predicates, properties):
+        queries = [f"FROM {source} WHERE {each}" for each in predicates or ["true"]]
+        sizes[:] = [len(engine.sql(query)) for query in queries]
+        return spark.createDataFrame(engine.sql(" UNION ALL ".join(queries)).to_arrow_table())
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    assert_rows(ExternalDatabase(spark, "jdbc:example").read("raw"), ids)
+    assert max(sizes) <= len(ids) / 3
+
+
 def session_with(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
@@ -114,12 +130,12 @@ def session_with(master, settings):
 
 def test_intermediate_results_go_to_the_shared_folder():
     session = session_with("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(session, "step").startswith("hdfs:///shared/careroll/step-")
+    assert shared_folder(session) == "hdfs:///shared/careroll"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RegistryError, match="spark.checkpoint.dir"):
-        scratch_folder(session_with("yarn", {}), "step")
+        shared_folder(session_with("yarn", {}))
 
 
 def test_a_materialized_result_is_read_from_files(spark):
