@@ -7,7 +7,7 @@ from careroll.functions.columns import evaluate_once
 from careroll.functions.geometry import NEGLIGIBLE_AREA, bounding_box, centroid, shape_moments
 from careroll.functions.outlines import kept_vertices
 from careroll.inputs import read_places
-from careroll.sources.geojson import to_boundaries
+from careroll.sources.geojson import load_features, read_feature_lines, to_boundaries
 from careroll.sources.scratch import materialize
 from careroll.sources.workspace import Workspace
 
@@ -62,6 +62,15 @@ def simplify_features(features: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
+def load_boundary_files(workspace: Workspace, path: str) -> DataFrame:
+    """Publish the usable features of GeoJSON files as the table ``boundaries``; report on all."""
+    features = load_features(read_feature_lines(workspace.spark, path))
+    workspace.warehouse.replace_table("boundaries", to_boundaries(features))
+    report, names = describe_features(features), ("statefp", "area_name")
+    measures = report.drop("line_id", "status", *names).columns
+    return report.select(*names, (F.col("status") == "ok").alias("loaded"), *measures)
+
+
 def boundary_scan(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

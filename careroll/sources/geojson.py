@@ -1,9 +1,13 @@
-"""Area boundaries from and to GeoJSON with one feature to a line."""
+"""Area boundaries from and to GeoJSON: FeatureCollection documents, or one feature to a line."""
+
+import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import evaluate_once
+from careroll.errors import MalformedFile, MissingInput
+from careroll.functions.columns import evaluate_once, let
 from careroll.functions.geometry import (
     NEGLIGIBLE_AREA,
     close_ring,
@@ -13,24 +17,61 @@ from careroll.functions.geometry import (
     point,
     ring_area,
 )
+from careroll.sources.scratch import materialize_and_measure
+
+log = logging.getLogger(__name__)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ATTRIBUTES = "properties struct<STATEFP:string, NAME:string>, geometry struct<type:string>"
 POLYGON = "array<array<array<double>>>"
+BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id`` and ``feature_json`` of line-delimited GeoJSON files."""
-    return spark.read.text(path).select(
-        (F.monotonically_increasing_id() + 1).alias("line_id"), F.col("value").alias("feature_json")
+def parse_json_object(text: Column, members: str) -> Column:
+    """The members of a text that is exactly one valid JSON object, or else null.
+
+    ``from_json`` stops after the first value. Inside brackets it must read on, up to a last element
+    that the text cannot guess, and so cannot supply by closing the brackets itself.
+    """
+    token = uuid.uuid4().hex
+    bracketed = F.concat(F.lit("["), text, F.lit(f',{{"end":"{token}"}}]'))
+    is_whole = let(
+        F.from_json(bracketed, "array<struct<end:string>>", STRICT_JSON),
+        lambda values: (F.array_size(values) == 2) & (F.get(values, 1)["end"] == token),
+    )
+    return F.when(text.rlike(r"\A\s*\{") & is_whole, F.from_json(text, members, STRICT_JSON))
+
+
+def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id`` and ``feature_json`` of each feature of the FeatureCollection files at a path.
+
+    One task cuts a document into its features, so a document must fit in its memory; the geometry
+    is parsed later, by any task. Raises ``MalformedFile`` if a file is no valid collection.
+    """
+    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    text, features = F.ltrim("value", F.lit(BYTE_ORDER_MARK)), F.col("features")
+    parsed = parse_json_object(text, "features array<string>")["features"]
+    rows, found = materialize_and_measure(
+        documents.select("_metadata.file_name", evaluate_once(parsed).alias("features"))
+        .select(F.when(features.isNull(), F.col("file_name")), F.posexplode_outer(features))
+        .toDF("broken_file", "position", "feature_json")
+        .withColumn("line_id", F.monotonically_increasing_id() + 1),
+        broken=F.min("broken_file"),
+        files=F.count_if(F.zeroifnull("position") == 0),
     )
+    if found["broken"] or found["files"] < len(documents.inputFiles()):
+        name = found["broken"] or "An empty file"
+        raise MalformedFile(f"{name} at {path} is not a valid JSON object with a list of features")
+    return rows.where("position IS NOT NULL").select("line_id", "feature_json").fillna("null")
 
 
-def _is_json_object(text: Column) -> Column:
-    # from_json stops after the first value. Inside brackets it must also read whatever follows.
-    bracketed = F.concat(F.lit("["), text, F.lit(",{}]"))
-    values = F.from_json(bracketed, "array<struct<type:string>>", STRICT_JSON)
-    return text.rlike(r"\A\s*\{") & F.array_size(values).eqNullSafe(2)
+def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id`` and ``feature_json`` of GeoJSON files that are all of one form or the other."""
+    lines, line = spark.read.text(path, recursiveFileLookup=True), F.col("value")
+    is_feature = parse_json_object(line, "type string")["type"].eqNullSafe("Feature")
+    if not lines.where(line.rlike('"(features|FeatureCollection)"') & ~is_feature).isEmpty():
+        return read_feature_collections(spark, path)
+    return lines.select(F.monotonically_increasing_id() + 1, line).toDF("line_id", "feature_json")
 
 
 def _coordinates(text: Column, geometry_type: Column) -> Column:
@@ -66,7 +107,7 @@ def parse_features(lines: DataFrame) -> DataFrame:
     null unless the line is ``ok``. Its rings are closed and keep their order and winding.
     """
     text, attributes, coordinates = F.col("feature_json"), F.col("attributes"), F.col("coordinates")
-    parsed = F.when(_is_json_object(text), F.from_json(text, ATTRIBUTES, STRICT_JSON))
+    parsed = parse_json_object(text, ATTRIBUTES)
     nested = _coordinates(text, attributes["geometry"]["type"])
     polygons = F.when(_is_filled(coordinates, depth=3), _closed_polygons(coordinates))
     status = (
@@ -99,11 +140,23 @@ def to_boundaries(features: DataFrame) -> DataFrame:
     )
 
 
+def load_features(lines: DataFrame) -> DataFrame:
+    """``parse_features``, stored and reported on. Raises ``MissingInput`` if none is usable."""
+    is_usable = F.col("status") == "ok"
+    features, found = materialize_and_measure(
+        parse_features(lines), loaded=F.count_if(is_usable), set_aside=F.count_if(~is_usable)
+    )
+    log.info("Loaded %(loaded)d boundary features and set %(set_aside)d aside", found)
+    if not found["loaded"]:
+        raise MissingInput(f"None of the {found['set_aside']} features is a usable boundary")
+    return features
+
+
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """A boundary table from GeoJSON lines, or as it is if the path ends in ``.parquet``."""
+    """A boundary table from GeoJSON files, or as it is if the path ends in ``.parquet``."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return to_boundaries(parse_features(read_feature_lines(spark, path)))
+    return to_boundaries(load_features(read_feature_lines(spark, path)))
 
 
 def to_feature_lines(areas: DataFrame) -> DataFrame:
