@@ -1,14 +1,20 @@
 """Builds the registry history from arriving files, taking each file exactly once."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_registry
-from careroll.operators.timeline import newest_date
 from careroll.settings import REGISTRY, TABLE_SCHEMAS
+from careroll.sources.versioned import VersionedTable
 from careroll.sources.workspace import Workspace
 from careroll.streaming.inbox import Inbox, run_available
 
+SNAPSHOTS_SCHEMA = (
+    "snapshot_date date, row_count long, facility_count long, last_received timestamp_ntz"
+)
+
 
 def update_history(inbox: Inbox, folder: str) -> DataFrame:
     """Append new files to a table divided by snapshot date, and return the whole history."""
@@ -17,21 +23,29 @@ def update_history(inbox: Inbox, folder: str) -> DataFrame:
     return inbox.spark.read.schema(inbox.schema).parquet(f"{folder}/rows")
 
 
-def describe_history(history: DataFrame) -> DataFrame:
-    """One row per snapshot. The greatest date is current, whichever arrived last."""
-    day = F.col("snapshot_date")
-    snapshots = history.groupBy(day).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("facid").alias("facility_count"),
-        F.max("received_at").alias("last_received"),
-    )
-    return snapshots.withColumn("is_current", day == F.lit(newest_date(history)))
+def describe_history(history: DataFrame, folder: str) -> DataFrame:
+    """One row per snapshot of ``update_history``. The greatest date is current, whenever it came.
 
-
-def incremental_snapshots(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    The rows are kept in the job's folder, and only dates that have gained files are counted again.
+    """
+    day = F.col("snapshot_date")
+    table = VersionedTable(history.sparkSession, f"{folder}/snapshots", SNAPSHOTS_SCHEMA)
+    files = Counter(path.split("/")[-2].partition("=")[2] for path in history.inputFiles())
+    if grown := list(files - Counter(table.note().get("files"))):
+        is_stale = day.cast("string").isin(grown)
+        measures = (F.count("*"), F.count_distinct("facid"), F.max("received_at"))
+        recounted = history.where(is_stale).groupBy(day).agg(*measures)
+        table.publish(table.read().where(~is_stale).union(recounted), files=files)
+    return table.read().withColumn("is_current", day.cast("string") == max(files, default=""))
+
+
+def incremental_snapshots(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, workspace: Workspace | None = None
+) -> DataFrame:
     """Take in the registry over several runs and describe the stored history."""
-    workspace = Workspace.scratch(spark)
-    inbox = Inbox(spark, workspace.path("inbox"), TABLE_SCHEMAS[REGISTRY])
+    workspace = workspace or Workspace.scratch(spark)
+    inbox = Inbox(spark, workspace.path("inbox", "history"), TABLE_SCHEMAS[REGISTRY])
+    folder = workspace.path("streams", "history")
     for _ in inbox.replay(read_registry(spark, data_dir), deliveries):
-        history = update_history(inbox, workspace.path("streams", "history"))
-    return describe_history(history)
+        history = update_history(inbox, folder)
+    return describe_history(history, folder)

@@ -39,22 +39,38 @@ class Inbox:
         """Deliver a stored table in ``received_at`` order, pausing after each similar-sized part.
 
         This rebuilds a stream's tables from an archive by the same steps as the live job took.
-        All parts are written in one pass, to a subfolder whose name hides it from streams.
+        All parts are written in one pass, to a subfolder whose name hides it from streams. A later
+        replay finishes the earlier one, and then delivers only the rows received since.
         """
-        received = F.col("received_at")
-        shares = [part / deliveries for part in range(1, deliveries)]
-        cuts = shares and rows.agg(F.percentile_approx(received, shares, 100)).first()[0]
-        cuts_passed = [(received > utc_timestamp(cut)).cast("int") for cut in cuts or []]
+        received, number = F.col("received_at"), 1
+        while earlier := filesystem.read_marker(self.spark, self._replay_marker(number)):
+            for part in range(1, earlier["parts"] + 1):
+                self._release(earlier["name"], part)
+            if earlier["until"]:
+                rows = rows.where(received > F.lit(earlier["until"]).cast("timestamp_ntz"))
+            number += 1
+
+        shares = [part / deliveries for part in range(1, deliveries + 1)]
+        times = rows.agg(F.percentile_approx(received, shares, 100), F.max(received).cast("string"))
+        cuts, until = times.first()
+        cuts_passed = [(received > utc_timestamp(cut)).cast("int") for cut in (cuts or [])[:-1]]
         parts = rows.select(*column_names(self.schema), sum(cuts_passed, F.lit(1)).alias("part"))
 
         name = f"replay-{uuid.uuid4().hex}"
-        hidden = f"{self.folder}/_{name}"
         writer = parts.write.options(**SHORT_LIVED).options(**self.options)
-        writer.save(hidden, self.file_format, partitionBy="part")
-        for number in range(1, deliveries + 1):
-            if filesystem.exists(self.spark, part := f"{hidden}/part={number}"):
-                filesystem.rename(self.spark, part, f"{self.folder}/{name}-{number}")
-            yield number
+        writer.save(f"{self.folder}/_{name}", self.file_format, partitionBy="part")
+        marker = {"name": name, "parts": deliveries, "until": until}
+        filesystem.write_marker(self.spark, self._replay_marker(number), marker)
+        for part in range(1, deliveries + 1):
+            self._release(name, part)
+            yield part
+
+    def _replay_marker(self, number: int) -> str:
+        return f"{self.folder}/_replays/{number}.json"
+
+    def _release(self, replay: str, part: int) -> None:
+        if filesystem.exists(self.spark, hidden := f"{self.folder}/_{replay}/part={part}"):
+            filesystem.rename(self.spark, hidden, f"{self.folder}/{replay}-{part}")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

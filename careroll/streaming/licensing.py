@@ -1,21 +1,22 @@
 """The licensing summary and license alerts, kept right under late and out-of-order rows.
 
 Any row, however late, may replace the one kept for a facility, which withdraws earlier output.
-Both jobs therefore log each batch's candidate rows and recompute only what the batch touches.
+Both jobs therefore keep the candidate rows and recompute only what a batch touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_registry
-from careroll.operators.facilities import first_rows, is_licensed, listings_of
+from careroll.operators.facilities import first_rows, is_licensed, listings_of, standardize, with_id
 from careroll.operators.licensing import SUMMARY_KEYS, SUMMARY_SCHEMA, summarize_licensing
 from careroll.operators.timeline import newest_date, snapshot_on
 from careroll.sources import filesystem
+from careroll.sources.bucketed import BucketedTable
 from careroll.sources.tables import column_names, write_table
 from careroll.sources.versioned import VersionedTable
 from careroll.sources.workspace import Workspace
-from careroll.streaming.inbox import Inbox, maintain
+from careroll.streaming.inbox import Inbox, maintain, run_available
 
 STATUS_SCHEMA = "src_row long, snapshot_date date, facid string, licensed_certified string"
 SUMMARIZED_SCHEMA = f"{STATUS_SCHEMA}, county_name string, fac_type_code string"
@@ -23,6 +24,7 @@ ALERT_SCHEMA = (
     "facility_id string, snapshot_date date, alert string, previous_date date, "
     "old_status string, new_status string"
 )
+ALERT_BUCKETS = 16
 
 
 def _log_batch(rows: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -69,35 +71,44 @@ def find_license_changes(listings: DataFrame) -> DataFrame:
     return compared.where("differs").drop("differs")
 
 
-def update_alerts(inbox: Inbox, folder: str) -> DataFrame:
-    """Redo the alerts of the facilities in new files, and return the whole alert table."""
-    alerts = VersionedTable(inbox.spark, f"{folder}/alerts", ALERT_SCHEMA)
+def update_alerts(inbox: Inbox, folder: str, bucket_count: int = ALERT_BUCKETS) -> DataFrame:
+    """Redo the alerts of the facilities in new files, and return the whole alert table.
 
-    def redo_touched(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = batch.select(column_names(STATUS_SCHEMA))
-        candidates, log = _log_batch(arrived, f"{folder}/rows", batch_id)
-        touched = candidates.select("facid")
-        known = log.join(touched, "facid", "semi").repartition("facid")
-        untouched = alerts.read().join(touched.toDF("facility_id"), "facility_id", "anti")
-        return untouched.unionByName(find_license_changes(listings_of(known)))
-
-    maintain(alerts, inbox.stream().writeStream, f"{folder}/progress", redo_touched)
+    Each facility's statuses and alerts lie in one bucket, and a batch reads and rewrites only the
+    buckets that it touches. A batch that is delivered again merges to the same rows.
+    """
+    spark = inbox.spark
+    statuses = BucketedTable(spark, f"{folder}/statuses", STATUS_SCHEMA, "facid", bucket_count)
+    alerts = BucketedTable(spark, f"{folder}/alerts", ALERT_SCHEMA, "facility_id", bucket_count)
+
+    def redo_touched(batch: DataFrame, _: int) -> None:
+        arrived = with_id(batch).select(column_names(STATUS_SCHEMA))
+        if touched := arrived.agg(F.collect_set(statuses.bucket())).first()[0]:
+            statuses.replace(touched, first_rows(statuses.read(touched).unionByName(arrived)))
+            known = standardize(statuses.read(touched))
+            alerts.replace(touched, find_license_changes(known))
+
+    run_available(inbox.stream().writeStream.foreachBatch(redo_touched), f"{folder}/progress")
     return alerts.read()
 
 
-def stream_current_summary(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_current_summary(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, workspace: Workspace | None = None
+) -> DataFrame:
     """The published licensing summary after the whole registry has streamed in."""
-    workspace = Workspace.scratch(spark)
-    inbox = Inbox(spark, workspace.path("inbox"), SUMMARIZED_SCHEMA)
+    workspace = workspace or Workspace.scratch(spark)
+    inbox = Inbox(spark, workspace.path("inbox", "summary"), SUMMARIZED_SCHEMA)
     for _ in inbox.replay(read_registry(spark, data_dir), deliveries):
         summary = update_current_summary(inbox, workspace.path("streams", "summary"))
     return summary
 
 
-def stream_license_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_license_alerts(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, workspace: Workspace | None = None
+) -> DataFrame:
     """Every license lost or gained, after the whole registry has streamed in."""
-    workspace = Workspace.scratch(spark)
-    inbox = Inbox(spark, workspace.path("inbox"), STATUS_SCHEMA)
+    workspace = workspace or Workspace.scratch(spark)
+    inbox = Inbox(spark, workspace.path("inbox", "alerts"), STATUS_SCHEMA)
     for _ in inbox.replay(read_registry(spark, data_dir), deliveries):
         alerts = update_alerts(inbox, workspace.path("streams", "alerts"))
     return alerts

@@ -46,10 +46,12 @@ def update_quality_report(inbox: Inbox, folder: str) -> DataFrame:
     return report.read()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, workspace: Workspace | None = None
+) -> DataFrame:
     """The quality report after the whole registry has streamed in."""
-    workspace = Workspace.scratch(spark)
-    inbox = Inbox(spark, workspace.path("inbox"), CHECKED_SCHEMA)
+    workspace = workspace or Workspace.scratch(spark)
+    inbox = Inbox(spark, workspace.path("inbox", "quality"), CHECKED_SCHEMA)
     for _ in inbox.replay(read_registry(spark, data_dir), deliveries):
         report = update_quality_report(inbox, workspace.path("streams", "quality"))
     return report

@@ -127,9 +127,11 @@ class ServiceMatcher:
         )
 
 
-def stream_service_join(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def stream_service_join(
+    spark: SparkSession, data_dir: str, deliveries: int = 3, workspace: Workspace | None = None
+) -> DataFrame:
     """How many service rows found their facility within a week, once both tables have arrived."""
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     services = Inbox(spark, workspace.path("inbox", "services"), SERVICE_SCHEMA)
     registry = Inbox(spark, workspace.path("inbox", "registry"), LISTING_SCHEMA)
     for _ in zip_longest(

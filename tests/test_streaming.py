@@ -11,7 +11,17 @@ from careroll.streaming.inbox import Inbox
 from careroll.streaming.licensing import update_alerts, update_current_summary
 from careroll.streaming.quality import update_quality_report
 from careroll.streaming.services import ServiceMatcher
-from tests.support import FEB, JAN, MAR, assert_rows, local, registry, table, tuples
+from tests.support import (
+    FEB,
+    JAN,
+    MAR,
+    assert_rows,
+    local,
+    modification_times,
+    registry,
+    table,
+    tuples,
+)
 
 WEEK, INSTANT = timedelta(days=7), timedelta(microseconds=1)
 
@@ -42,10 +52,32 @@ def test_the_history_takes_each_file_once(inbox, folder):
     assert [update_history(inbox, folder).count() for _ in range(2)] == [2, 2]
     crash_before_commit(folder, 0)
     deliver(inbox, (3, JAN, None))
-    described = describe_history(update_history(inbox, folder)).drop("last_received")
+    described = describe_history(update_history(inbox, folder), folder).drop("last_received")
     assert_rows(described, [(JAN, 1, 0, False), (FEB, 2, 1, True)])
 
 
+def spoil(files):
+    """Overwrite data files with bytes that are made up for the test, so that reading them fails."""
+    for file in files:
+        file.write_bytes(b"unreadable")
+
+
+def test_only_dates_with_new_files_are_counted_again(inbox, folder):
+    deliver(inbox, (1, JAN, "1"), (2, FEB, "1"))
+    describe_history(update_history(inbox, folder), folder)
+    spoil(local(folder).glob(f"rows/snapshot_date={JAN}/*.parquet"))
+    deliver(inbox, (3, FEB, "2"))
+    described = describe_history(update_history(inbox, folder), folder).drop("last_received")
+    assert_rows(described, [(JAN, 1, 1, False), (FEB, 2, 2, True)])
+
+
+def test_a_later_replay_finishes_the_earlier_and_adds_only_newer_rows(spark, inbox, folder):
+    archive = registry(spark, *[{"snapshot_date": day} for day in (JAN, FEB, MAR)])
+    next(inbox.replay(archive.where(archive.snapshot_date < MAR), deliveries=2))
+    list(inbox.replay(archive))
+    assert_rows(update_history(inbox, folder).select("snapshot_date"), [(JAN,), (FEB,), (MAR,)])
+
+
 def test_an_inbox_may_hold_csv_files(spark, tmp_path, folder):
     inbox = Inbox(spark, f"{tmp_path}/inbox", "snapshot_date date, facid string", "csv", RFC_4180)
     deliver(inbox, (1, JAN, "007"))
@@ -89,6 +121,19 @@ def test_late_rows_move_and_withdraw_alerts(inbox, folder):
     assert_rows(update_alerts(inbox, folder), [gained])
 
 
+def test_a_batch_of_one_row_reads_and_rewrites_one_bucket(spark, inbox, folder):
+    deliver(inbox, *[(n, JAN, str(n), "LICENSED") for n in range(2000)])
+    update_alerts(inbox, folder, bucket_count=8)
+    own = f"bucket={spark.sql('SELECT pmod(xxhash64(string(7)), 8)').first()[0]}"
+    spoil(file for file in local(folder).rglob("*.parquet") if file.parent.name != own)
+    before = modification_times(folder)
+    deliver(inbox, (2000, FEB, "7", "CLOSED"))
+    alerts = update_alerts(inbox, folder, bucket_count=8)
+    assert tuples(alerts) == [("7", FEB, "lost", JAN, "LICENSED", "CLOSED")]
+    written = modification_times(folder).keys() - before.keys()
+    assert {file.parent.name for file in written if file.suffix == ".parquet"} == {own}
+
+
 def test_the_quality_report_counts_no_row_twice(inbox, folder):
     deliver(inbox, (1, JAN, None))
     update_quality_report(inbox, folder)
