@@ -9,13 +9,35 @@ from careroll.plans.maps.layers import area_coverage, city_map_layer
 from tests.support import assert_rows, sql_rows, tuples
 
 
-@pytest.mark.parametrize("name", ["csv_export", "model_build", "area_map_layer", "registry_upsert"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_export",
+        "model_build",
+        "area_map_layer",
+        "registry_upsert",
+        "stored_mart",
+        "county_rows_view",
+        "licensing_trend",
+        "map_tile_pyramid",
+        "dashboard_star",
+        "incremental_snapshots",
+        "stream_quality_monitor",
+    ],
+)
 def test_a_second_run_in_the_same_workspace_changes_nothing(spark, odd_dir, workspace, name):
     query = find_queries()[name]
     first = tuples(query(spark, odd_dir, workspace=workspace))
     assert_rows(query(spark, odd_dir, workspace=workspace), first)
 
 
+def test_repeated_calls_add_no_databases(spark, odd_dir):
+    first = find_queries()["access_mart"](spark, odd_dir)
+    databases = spark.catalog.listDatabases()
+    assert_rows(find_queries()["access_mart"](spark, odd_dir), tuples(first))
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_the_quarantine_holds_the_rejected_text_unchanged(spark, odd_dir, workspace):
     rejected = csv_reject_records(spark, odd_dir, workspace).collect()
     texts = dict(sql_rows(odd_dir, "SELECT record_id, record_text FROM snapshot_records"))
