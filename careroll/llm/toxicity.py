@@ -39,6 +39,9 @@ FEATURE_BITS = 22
 # A stem's count is set against one occurrence, and one more for every so many words of the text.
 USUAL_GAP = 200
 
+# A longer text is as toxic as its worst passage, so that clean text around it cannot hide one.
+PASSAGE_WORDS = 1000
+
 # A stem stands out if it is so many times as prominent in the examples as in the corpus, and the
 # log-likelihood ratio of that excess is at least this.
 MIN_LIFT = 2.0
@@ -69,15 +72,38 @@ class Features(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], self.count)
 
 
-def stem_features(texts: pa.Array, column_of: np.ndarray | None = None) -> Features:
+class Words(NamedTuple):
+    """For each word, which of ``count`` texts it is in and its number in the vocabulary."""
+
+    owners: np.ndarray
+    numbers: np.ndarray
+    vocabulary: pa.Array
+    count: int
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Words":
+        """The words of whole texts, in lower case."""
+        encoded = texts.cast(pa.binary()).to_pylist()
+        spaced = pa.array([text.translate(WORD_BYTES) for text in encoded], pa.binary())
+        owners, numbers, vocabulary = split_words(spaced.view(pa.string()))
+        return cls(owners, numbers, pc.utf8_lower(vocabulary), len(texts))
+
+    def in_passages(self) -> tuple["Words", np.ndarray]:
+        """The same words with each text cut into equal passages, and each text's first passage."""
+        lengths = np.bincount(self.owners, minlength=self.count)
+        passages = lengths // PASSAGE_WORDS + 1
+        firsts = np.cumsum(passages) - passages
+        places = np.arange(len(self.owners)) - (np.cumsum(lengths) - lengths)[self.owners]
+        owners = firsts[self.owners] + places * passages[self.owners] // lengths[self.owners]
+        return self._replace(owners=owners, count=passages.sum()), firsts
+
+
+def stem_features(words: Words, column_of: np.ndarray | None = None) -> Features:
     """How prominent each stem is in each text, from 0 to 1, by its count and the text's length.
 
     The columns are the stems' hashes, or the entries of ``column_of`` for them if not negative.
     """
-    encoded = texts.cast(pa.binary()).to_pylist()
-    spaced = pa.array([text.translate(WORD_BYTES) for text in encoded], pa.binary())
-    owners, numbers, vocabulary = split_words(spaced.view(pa.string()))
-    vocabulary = pc.utf8_lower(vocabulary)
+    owners, numbers, vocabulary, count = words
     cells = []
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
@@ -88,8 +114,8 @@ def stem_features(texts: pa.Array, column_of: np.ndarray | None = None) -> Featu
     starts = np.flatnonzero(run_starts(cells))
     rows, columns = np.divmod(cells[starts], 2**FEATURE_BITS)
     counts = np.diff(starts, append=len(cells))
-    usual = 1 + np.bincount(owners, minlength=len(texts)) / USUAL_GAP
-    return Features(rows, columns, counts / (counts + usual[rows]), len(texts))
+    usual = 1 + np.bincount(owners, minlength=count) / USUAL_GAP
+    return Features(rows, columns, counts / (counts + usual[rows]), count)
 
 
 def _column_of(stems: np.ndarray) -> np.ndarray:
@@ -152,7 +178,7 @@ def _prominence(texts: DataFrame, stems: np.ndarray | None = None) -> np.ndarray
         total, squares = np.zeros((2, width))
         for batch in batches:
             for part in text_slices(batch["text"]):
-                _, columns, values, _ = stem_features(part, column_of)
+                _, columns, values, _ = stem_features(Words.of(part), column_of)
                 np.add.at(total, columns, values)
                 np.add.at(squares, columns, values**2)
         seen = np.flatnonzero(total)
@@ -187,7 +213,7 @@ def _describe(texts: DataFrame, stems: np.ndarray, group_count: int) -> DataFram
         for batch in batches:
             groups = batch["group"]
             for part in text_slices(batch["text"]):
-                rows, columns, values, count = stem_features(part, column_of)
+                rows, columns, values, count = stem_features(Words.of(part), column_of)
                 lengths = np.bincount(rows, minlength=count)
                 lists = [list_array(entries, lengths) for entries in (columns, values)]
                 yield pa.record_batch([groups[:count], *lists], ["group", "columns", "values"])
@@ -264,15 +290,18 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1 and ``predicted``, which is 1 from the threshold on, else 0.
 
-    Every word of a text counts, however long it is. A null or empty text has the lowest score, and
+    A long text has the score of its worst passage. A null or empty text has the lowest score, and
     equal texts have equal scores. Other columns pass through, and an empty table stays empty.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        column_of = _column_of(model.stems)
-        sums = [stem_features(part, column_of).times(model.weights) for part in text_slices(texts)]
-        return pa.array(_sigmoid(np.concatenate(sums) + BASE_MARGIN))
+        column_of, worst = _column_of(model.stems), []
+        for part in text_slices(texts):
+            passages, firsts = Words.of(part).in_passages()
+            sums = stem_features(passages, column_of).times(model.weights)
+            worst.append(np.maximum.reduceat(sums, firsts))
+        return pa.array(_sigmoid(np.concatenate(worst) + BASE_MARGIN))
 
     scored = documents.withColumn("score", score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

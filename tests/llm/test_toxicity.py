@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from careroll.llm.queries import toxicity_scores
 from careroll.llm.toxicity import (
+    Words,
     drop_toxic,
     non_negative_risk,
     score_toxicity,
@@ -34,8 +35,8 @@ def test_toxic_texts_among_the_unlabelled_and_new_ones_are_found(spark, corpus,
     assert all(row.predicted == (row.doc_id % 8 == 0) for row in scored)
 
 
-def test_the_end_of_a_long_text_counts(spark, model):
-    text = f"{prose(1, 100_000)} {insulting(2, 200_000)}"
+def test_a_short_passage_at_the_end_of_a_long_text_counts(spark, model):
+    text = f"{prose(1, 100_000)} {insulting(2, 300)}"
     assert score_toxicity(documents(spark, [(1, text)]), model).first().predicted == 1
 
 
@@ -56,7 +57,7 @@ def test_without_usable_examples_nothing_is_toxic(spark, labels):
 
 
 def test_features_count_stems_against_the_length():
-    features = stem_features(pa.array(["Zorxa, zorxb", "", "zorx"]))
+    features = stem_features(Words.of(pa.array(["Zorxa, zorxb", "", "zorx"])))
     assert features.count == 3 and set(features.rows) == {0, 2}
     assert max(features.values[features.rows == 0]) == pytest.approx(2 / (2 + 1 + 2 / 200))
 
