@@ -1,10 +1,11 @@
 """Groups near-duplicate documents by SuperMinHash banding, verification and union-find.
 
 1. Every text is signed where it is read, and texts with equal shingle sets become one node.
-2. Nodes that agree in a band share a bucket. All buckets with the same lowest node, their pivot,
-   form one neighbourhood, so that a family of copies is compared once and not once for each band.
-3. A neighbourhood is cut into tiles of bounded size. A task compares the full sets of a tile and
-   unites the similar ones. It emits one link for each node, never the pairs.
+2. Nodes that agree in a band share a bucket. Its pivot is the node with the most company in all its
+   buckets, and all buckets of one pivot form one neighbourhood. A family of copies thus gathers
+   around its most typical text, and is compared once and not once for each band.
+3. A neighbourhood is cut into tiles of bounded size, each with a copy of the pivot. A task compares
+   the full sets of a tile and unites the similar ones. It emits one link per node, never the pairs.
 4. Where the links leave a neighbourhood of several tiles in several groups, the nodes outside its
    largest group meet all the others, tile by tile. No bucket is capped, so no candidate is lost.
    Nodes that have too many shingles of their own to resemble any other are exempt.
@@ -21,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroll.llm.arrays import list_array, text_slices
@@ -29,7 +30,7 @@ from careroll.llm.rows import attach_rows, keyed_rows
 from careroll.llm.shingles import band_keys, group_similar, shingle_sets, superminhash
 from careroll.operators.graphs import connected_components
 from careroll.operators.skew import HotKeys
-from careroll.sources.scratch import materialize, materialize_and_measure
+from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,14 @@ class Similarity:
     """Which documents are linked, and how the search for them is laid out.
 
     A pair exactly at the ``threshold`` shares no band with about ``miss_chance``, and closer pairs
-    far less often. A tile takes about twice ``tile_texts`` texts or ``tile_shingles`` shingles.
+    far less often. A tile takes about ``tile_texts`` texts or ``tile_shingles`` shingles.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     band_slots: int = 6
     miss_chance: float = 1e-5
-    tile_texts: int = 256
+    tile_texts: int = 128
     tile_shingles: int = 2**19
 
     def __post_init__(self):
@@ -97,40 +98,43 @@ def _tile_count(rule: Similarity, counted: Column | bool = True) -> Column:
     return F.least(needed, texts)
 
 
-def _tile(tile_count: str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "pivot", "node"), F.col(tile_count))
+def _tile(tile_count: str) -> Column:
+    return F.pmod(F.xxhash64("pivot", "node"), F.col(tile_count))
 
 
 def _neighbourhoods(nodes: DataFrame, rule: Similarity) -> DataFrame:
     """Every ``node`` of every ``pivot``'s neighbourhood, which is large enough for ``tiles``."""
     size = F.count("*").alias("size")
     banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    pivots = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), size).where("size > 1")
-    members = materialize(_rejoin(banded, pivots, "bucket").drop("bucket").distinct())
+    crowds = banded.groupBy("bucket").agg(size, F.count("*").alias("company")).where("size > 1")
+    company = F.sum("company").over(Window.partitionBy("node"))
+    sharing = materialize(_rejoin(banded, crowds, "bucket").withColumn("company", company))
+    pivot = F.max_by("node", F.struct("company", "node")).alias("pivot")
+    led = _rejoin(sharing, sharing.groupBy("bucket").agg(pivot, size), "bucket")
+    members = materialize(led.select("pivot", "node", "n_shingles").distinct())
     tiles = members.groupBy("pivot").agg(_tile_count(rule).alias("tiles"), size)
     return _rejoin(members, tiles, "pivot")
 
 
 def _verify(members: DataFrame, meetings: Column, texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar nodes that attend one meeting of one pivot."""
+    """Links ``a``, ``b`` between the ``group`` names of similar nodes that attend one meeting."""
 
     def link(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("node")
         sets = shingle_sets(meeting["text"].combine_chunks(), rule.shingle_words)
-        nodes = meeting["node"].to_numpy()
-        roots = nodes[group_similar(sets, rule.ratio)]
-        return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
+        groups = meeting["group"].to_numpy()
+        roots = groups[group_similar(sets, rule.ratio)]
+        return pa.table({"a": groups[roots != groups], "b": roots[roots != groups]})
 
-    return (
-        members.join(texts, "node")
-        .select("pivot", F.explode(meetings).alias("meeting"), "node", "text")
-        .groupBy("pivot", "meeting")
-        .applyInArrow(link, "a long, b long")
+    visits, visit_count = materialize_and_count(
+        members.select("pivot", "node", "group", F.explode(meetings).alias("meeting"))
     )
+    attending = HotKeys.of(visits, ["node"], at_most=visit_count).join(visits, texts, ["node"])
+    return attending.groupBy("pivot", "meeting").applyInArrow(link, "a long, b long")
 
 
-def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """The nodes that share too few shingles with all others together to resemble any one."""
+def _own_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``count`` of each ``node``'s shingles that none of the other texts has, if any."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,29 +142,39 @@ def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
             for part in text_slices(batch["text"]):
                 sets, own = shingle_sets(part, rule.shingle_words), nodes[: len(part)]
                 nodes = nodes[len(part) :]
-                columns = [own[sets.owners], sets.sizes[sets.owners], sets.elements.view(np.int64)]
-                yield pa.record_batch(columns, ["node", "size", "shingle"])
+                columns = [own[sets.owners], sets.elements.view(np.int64)]
+                yield pa.record_batch(columns, ["node", "shingle"])
+
+    shingles = texts.mapInArrow(spell_out, "node long, shingle long").groupBy("shingle")
+    holders = shingles.agg(F.count("*").alias("holders"), F.max("node").alias("node"))
+    return holders.where("holders = 1").groupBy("node").count()
+
 
-    shared = F.max("size") - F.count("*")
-    is_loner = shared * rule.ratio.denominator < F.max("size") * rule.ratio.numerator
+def _hopeful(crowds: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The members of neighbourhoods that could resemble another member.
+
+    The best conceivable partner has all of a node's shared shingles, and no others beyond those
+    that it takes to be as large as the smallest member.
+    """
+    own = F.zeroifnull("count")
+    shared = F.col("n_shingles") - own
+    either = own + F.greatest(shared, "smallest")
+    floors = crowds.groupBy("pivot").agg(
+        F.min("n_shingles").alias("smallest"), F.count("*").alias("size")
+    )
     return (
-        texts.mapInArrow(spell_out, "node long, size long, shingle long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *[F.max(name).alias(name) for name in ("node", "size")])
-        .where("holders = 1")
-        .groupBy("node")
-        .agg(is_loner.alias("is_loner"))
-        .where("is_loner")
+        _rejoin(crowds, floors, "pivot")
+        .join(_own_shingles(texts.join(crowds, "node", "semi"), rule), "node", "left")
+        .where(shared * rule.ratio.denominator >= either * rule.ratio.numerator)
     )
 
 
 def _remaining_links(
     crowds: DataFrame, groups: DataFrame, texts: DataFrame, rule: Similarity
 ) -> DataFrame:
-    """The links that are missing from ``groups`` because their ends were in different tiles."""
-    loners = _loners(texts.join(crowds, "node", "semi"), rule)
+    """The links between ``groups`` that were missed because their ends were in different tiles."""
     placed = materialize(
-        crowds.join(loners, "node", "anti")
+        _hopeful(crowds, texts, rule)
         .join(groups, "node", "left")
         .select("pivot", "node", "n_shingles", F.coalesce("component", "node").alias("group"))
     )
@@ -184,7 +198,7 @@ def _remaining_links(
         F.array_remove(F.sequence(F.lit(0), partner_count - 1), own),
         lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other),
     )
-    unsettled = materialize(_rejoin(marked, tile_counts.where(stray_tiles > 0), "pivot"))
+    unsettled = _rejoin(marked, tile_counts.where(stray_tiles > 0), "pivot")
     return _verify(unsettled, meetings, texts, rule)
 
 
@@ -197,14 +211,18 @@ def _group_nodes(nodes: DataFrame, keyed: DataFrame, rule: Similarity) -> DataFr
     only_texts = keyed.select("key", F.col("row.text").alias("row"))
     texts = materialize(attach_rows(wanted, only_texts).select("node", F.col("row").alias("text")))
 
-    # Each node attends two tiles, which ties the tiles of a large family together.
-    two_tiles = F.array_distinct(F.array(_tile("tiles", 1), _tile("tiles", 2)))
-    groups = connected_components(_verify(members, two_tiles, texts, rule))
+    every_tile, own_tile = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(_tile("tiles"))
+    tiles = F.when(F.col("node") == F.col("pivot"), every_tile).otherwise(own_tile)
+    links = _verify(members.withColumn("group", F.col("node")), tiles, texts, rule)
+    groups = materialize(connected_components(links))
     if found["tiles"] <= 1:
         return groups
-    groups = materialize(groups)
     remaining = _remaining_links(members.where("tiles > 1"), groups, texts, rule)
-    return connected_components(remaining.union(groups))
+    merged = materialize(connected_components(remaining))
+    giants = HotKeys.of(groups, ["component"])
+    regrouped = giants.join(groups, merged.toDF("component", "merged"), ["component"], "left")
+    newly_linked = merged.join(groups, "node", "anti")
+    return newly_linked.union(regrouped.select("node", F.coalesce("merged", "component")))
 
 
 def _label(keyed: DataFrame, rule: Similarity) -> DataFrame:
