@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays are some tens of times larger than the text that they describe.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)

@@ -30,7 +30,7 @@ from careroll.sources.scratch import materialize_and_count
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 100_000
-BAG_DOCUMENTS = 100_000
+BAG_DOCUMENTS = 40_000
 
 # Words are cut to these lengths. The number of bits bounds the size of a model.
 STEM_LENGTHS = (4, 5, 6, 7, 9)
@@ -202,26 +202,29 @@ def _outstanding_stems(
     expected, variance = size_ratio * np.maximum(_prominence(corpus, stems), sums[:, stems])
     evidence = (found * np.log(found / expected) - found + expected) * expected / variance
     stands_out = (found >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE)
-    return stems[stands_out], evidence[stands_out]
+    return stems[stands_out], evidence[stands_out].round(6)
 
 
 def _describe(texts: DataFrame, stems: np.ndarray, group_count: int) -> DataFrame:
-    """Each text's features as ``columns`` and ``values``, in one of so many groups."""
+    """Each text's features as ``columns`` and ``values``, with a random ``place`` and ``group``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column_of = _column_of(stems)
         for batch in batches:
-            groups = batch["group"]
+            places = batch["place"]
             for part in text_slices(batch["text"]):
                 rows, columns, values, count = stem_features(Words.of(part), column_of)
                 lengths = np.bincount(rows, minlength=count)
                 lists = [list_array(entries, lengths) for entries in (columns, values)]
-                yield pa.record_batch([groups[:count], *lists], ["group", "columns", "values"])
-                groups = groups[count:]
-
-    group = F.pmod(F.xxhash64("key"), F.lit(group_count)).alias("group")
-    grouped = keyed_rows(texts).select(group, "row.text")
-    return grouped.mapInArrow(describe, "group long, columns array<long>, values array<double>")
+                yield pa.record_batch([places[:count], *lists], ["place", "columns", "values"])
+                places = places[count:]
+
+    return (
+        keyed_rows(texts)
+        .select(F.xxhash64("key").alias("place"), "row.text")
+        .mapInArrow(describe, "place long, columns array<long>, values array<double>")
+        .withColumn("group", F.pmod("place", F.lit(group_count)))
+    )
 
 
 def train_toxicity(
@@ -242,6 +245,7 @@ def train_toxicity(
         return ToxicityModel(stems, np.zeros(0))
 
     def fit(bag: pa.Table) -> pa.Table:
+        bag = bag.sort_by("place")
         columns, values = (bag[name].combine_chunks() for name in ("columns", "values"))
         entries = (pc.list_parent_indices(columns), columns.flatten(), values.flatten())
         features = Features(*(each.to_numpy() for each in entries), len(bag))
@@ -258,7 +262,8 @@ def train_toxicity(
         _describe(corpus, stems, bag_count)
         .withColumn("is_example", F.lit(False))
         .unionByName(confirmed.withColumn("is_example", F.lit(True)))
-        .repartition(bag_count, "group")
+        .withColumn("group", F.col("group").cast("int"))
+        .repartitionById(bag_count, "group")
         .groupBy("group")
         .applyInArrow(fit, "column long, weight double")
         .groupBy("column")
