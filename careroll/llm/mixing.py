@@ -197,7 +197,7 @@ def mix_sources(
     draws = (
         attach_rows(placed, keyed)
         .withColumn("chance", F.xxhash64(F.lit(seed), "epoch", "key", "copy"))
-        .repartition("shard")
+        .repartitionById(shard_count, "shard")
         .sortWithinPartitions("shard", *order)
         .select("shard", slot.alias("slot"), "key", "copy", "epoch", "row")
     )
