@@ -4,8 +4,8 @@ Candidates and queries are dealt into blocks of bounded size, and each task answ
 queries from one block of candidates. There, every dimension is a list of the candidates sorted by
 the magnitude of their component. The lists are only ever read from the front. What has been read
 gives a partial score, and what has not is no larger than the next entry of its list, which gives a
-lower and an upper bound. A query stops once no outsider's upper bound reaches the lower bounds of
-its leaders. The blocks' winners are then merged.
+lower and an upper bound. A candidate drops out once its upper bound is below the lower bounds of
+the leaders, and a query stops when no outsider is left. The blocks' winners are then merged.
 
 How early that happens depends on the data: soon where a few components carry the score, and near
 the end of the lists for vectors that are spread evenly over many dimensions.
@@ -25,12 +25,13 @@ from careroll.sources.scratch import materialize_and_count
 
 CANDIDATES_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 1024
+TASKS_PER_CORE = 16
 
 # So many queries read the lists in step, so that their bounds are two matrix products.
 QUERIES_IN_STEP = 64
 
 # The shares of each list after which the bounds are compared.
-CHECKPOINTS = (0.125, 0.75, 0.9375, 1.0)
+CHECKPOINTS = (1 / 8, 1 / 2, 7 / 8, 15 / 16, 31 / 32, 1)
 
 
 class SortedLists:
@@ -58,22 +59,25 @@ def search_lists(
     k = min(k, count)
     known, unread = np.zeros_like(lists.values), np.ones_like(lists.values)
     winners, depths = np.zeros((len(queries), k), int), np.zeros(len(queries), int)
-    handicap = np.arange(count).astype(known.dtype)
+    # Each group of running queries, with the rows that could still qualify for one of them.
+    groups = np.split(np.arange(len(queries)), range(0, len(queries), QUERIES_IN_STEP)[1:])
+    running = [(asked, np.arange(count)) for asked in groups]
     for start, depth in pairwise([0, *(math.ceil(share * count) for share in CHECKPOINTS)]):
         frontier = lists.read(start, depth, known, unread)
-        running = np.flatnonzero(depths == 0)
-        for first in range(0, len(running), QUERIES_IN_STEP):
-            asked = running[first : first + QUERIES_IN_STEP]
+        compared, running = running, []
+        for asked, rows in compared:
             weights = queries[asked] * count
-            partial = weights @ known.T - handicap
-            doubt = (np.abs(weights) * frontier) @ unread.T
-            lower = partial - doubt
-            bar = np.partition(lower, count - k, axis=1)[:, [count - k]]
-            may_qualify = partial + doubt >= bar
-            settled = np.count_nonzero(may_qualify, axis=1) == k
-            winners[asked[settled]] = np.flatnonzero(may_qualify[settled]).reshape(-1, k) % count
-            depths[asked[settled]] = depth
-    # The rest of the lists was read without bounds, only to complete the winners' scores.
+            partial = weights @ known[rows].T - rows
+            doubt = (np.abs(weights) * frontier) @ unread[rows].T
+            may_qualify = partial + doubt >= np.partition(partial - doubt, -k, axis=1)[:, [-k]]
+            stops = np.count_nonzero(may_qualify, axis=1) == k
+            winners[asked[stops]] = rows[np.nonzero(may_qualify[stops])[1]].reshape(-1, k)
+            depths[asked[stops]] = depth
+            if not stops.all():
+                running.append((asked[~stops], rows[may_qualify[~stops].any(axis=0)]))
+        # After the last query has stopped, reading goes on only to complete the winners' scores.
+        if not running and not (unread[np.unique(winners)] @ frontier).any():
+            break
     return winners, (known[winners] * queries[:, None, :]).sum(axis=2), depths
 
 
@@ -151,11 +155,11 @@ def top_k_search(
     asking, query_blocks = _blocks(queries, queries_per_block)
     offered, candidate_blocks = _blocks(candidates, candidates_per_block)
     tiles, block = query_blocks * candidate_blocks, F.col("block")
+    # Tiles are small but costly, so they get more tasks than their bytes would call for.
+    tasks = min(8 * tiles, TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism)
 
     def tiled(vectors: DataFrame, first: Column, count: int, step: int):
         own_tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
-        # Tiles are small but costly, so adaptive execution must not merge them by their bytes.
-        tasks = min(4 * tiles, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         dealt = vectors.withColumn("tile", F.explode(own_tiles)).repartition(tasks, "tile")
         return dealt.groupBy("tile")
 
