@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careroll.llm.arrays import hash_strings, list_array, run_starts, split_words, text_slices
-from careroll.llm.rows import keyed_rows
 from careroll.operators.ranking import keep_first
-from careroll.operators.skew import broadcast_if_few
-from careroll.sources.scratch import materialize_and_count
+from careroll.operators.skew import HotKeys, broadcast_if_few
+from careroll.sources.scratch import materialize_and_count, materialize_and_measure
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 100_000
 BAG_DOCUMENTS = 40_000
 
+# A text with more copies than this counts once in training, or its every word would seem telling.
+MAX_COPIES = 100
+
 # Words are cut to these lengths. The number of bits bounds the size of a model.
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 FEATURE_BITS = 22
@@ -42,8 +44,8 @@ USUAL_GAP = 200
 # A longer text is as toxic as its worst passage, so that clean text around it cannot hide one.
 PASSAGE_WORDS = 1000
 
-# A stem stands out if it is so many times as prominent in the examples as in the corpus, and the
-# log-likelihood ratio of that excess is at least this.
+# A stem stands out if it is so many times as prominent in the examples as in clean text, and the
+# log-likelihood ratio of that excess is at least this, or half the highest if that is less.
 MIN_LIFT = 2.0
 MIN_EVIDENCE = 4.0
 
@@ -192,7 +194,7 @@ def _prominence(texts: DataFrame, stems: np.ndarray | None = None) -> np.ndarray
 
 
 def _outstanding_stems(
-    examples: DataFrame, corpus: DataFrame, size_ratio: float
+    examples: DataFrame, corpus: DataFrame, size_ratio: float, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The stems that stand out among the examples, and the evidence for each."""
     sums = _prominence(examples)
@@ -201,8 +203,9 @@ def _outstanding_stems(
     found = sums[0, stems]
     expected, variance = size_ratio * np.maximum(_prominence(corpus, stems), sums[:, stems])
     evidence = (found * np.log(found / expected) - found + expected) * expected / variance
-    stands_out = (found >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE)
-    return stems[stands_out], evidence[stands_out].round(6)
+    evidence = evidence.round(6) * (expected <= found * (prior + (1 - prior) / MIN_LIFT))
+    stands_out = evidence > min(MIN_EVIDENCE, evidence.max(initial=0) / 2)
+    return stems[stands_out], evidence[stands_out]
 
 
 def _describe(texts: DataFrame, stems: np.ndarray, group_count: int) -> DataFrame:
@@ -220,27 +223,25 @@ def _describe(texts: DataFrame, stems: np.ndarray, group_count: int) -> DataFram
                 places = places[count:]
 
     return (
-        keyed_rows(texts)
-        .select(F.xxhash64("key").alias("place"), "row.text")
+        texts.select(F.xxhash64("text").alias("place"), "text")
         .mapInArrow(describe, "place long, columns array<long>, values array<double>")
         .withColumn("group", F.pmod("place", F.lit(group_count)))
     )
 
 
-def train_toxicity(
-    examples: DataFrame, corpus: DataFrame, prior: float, bag_documents: int = BAG_DOCUMENTS
-) -> ToxicityModel:
-    """Learn from every ``text`` of the toxic examples and of a corpus of which ``prior`` is toxic.
+def _thin_out(rows: DataFrame) -> DataFrame:
+    """The rows, with only the first of any text that has more than ``MAX_COPIES``."""
+    crowds = HotKeys.of(rows, ["text"], MAX_COPIES, exact=True)
+    return crowds.reduce_first(rows, ["text"], lambda own: keep_first(own, ["text"], *rows.columns))
 
-    The corpus may include the examples. Repeated texts count as often as they occur. If either
-    table is empty, or no stem stands out, the model finds nothing toxic.
-    """
-    if not 0 <= prior <= 1:
-        raise ValueError(f"The prior must be from 0 to 1, not {prior}")
+
+def _train(
+    examples: DataFrame, corpus: DataFrame, prior: float, bag_documents: int
+) -> ToxicityModel:
     examples, example_count = materialize_and_count(examples.select("text"))
     corpus_count, stems = corpus.count(), np.zeros(0, int)
     if example_count and corpus_count:
-        stems, evidence = _outstanding_stems(examples, corpus, example_count / corpus_count)
+        stems, evidence = _outstanding_stems(examples, corpus, example_count / corpus_count, prior)
     if not len(stems):
         return ToxicityModel(stems, np.zeros(0))
 
@@ -272,22 +273,41 @@ def train_toxicity(
     return ToxicityModel(stems, averaged.toArrow().sort_by("column")["weight"].to_numpy())
 
 
+def train_toxicity(
+    examples: DataFrame, corpus: DataFrame, prior: float, bag_documents: int = BAG_DOCUMENTS
+) -> ToxicityModel:
+    """Learn from every ``text`` of the toxic examples and of a corpus of which ``prior`` is toxic.
+
+    The corpus may include the examples. Repeated texts count as often as they occur, but those with
+    more than ``MAX_COPIES`` count once, also in the prior. If either table is empty, or no stem
+    stands out, the model finds nothing toxic.
+    """
+    if not 0 <= prior <= 1:
+        raise ValueError(f"The prior must be from 0 to 1, not {prior}")
+    examples, corpus = (_thin_out(rows.select("text")) for rows in (examples, corpus))
+    return _train(examples, corpus, prior, bag_documents)
+
+
 def train_from_labels(
     documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from ``doc_id`` and ``toxic`` (0 or 1) of a random part of the documents.
+    """``train_toxicity`` with ``doc_id`` and ``toxic`` (0 or 1) of a random part of the documents.
 
-    The prior is the share of labelled ids that are toxic. Up to ``max_examples`` of those, chosen
-    by a hash, are the examples, and all documents are the corpus: none is taken to be clean. Null
-    ids and labels are skipped, and an id is toxic if any of its labels says so.
+    The prior is the toxic share of the labelled documents. Up to ``max_examples`` of those,
+    chosen by a hash, are the examples, and all documents are the corpus: none is taken to be clean.
+    Null labels and null or unknown ids are skipped, and an id is toxic if any label says so.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    prior = verdicts.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
+    texts = _thin_out(documents.select("doc_id", "text"))
+    verdicts, found = materialize_and_measure(
+        labels.groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+        .join(texts.select("doc_id").distinct(), "doc_id"),
+        prior=F.zeroifnull(F.avg("toxic")),
+    )
     chosen = verdicts.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = documents.select("doc_id", "text")
     confirmed = texts.join(broadcast_if_few(chosen, max_examples), "doc_id", "semi")
-    return train_toxicity(keep_first(confirmed, ["doc_id"], F.desc("text")), texts, prior)
+    examples = keep_first(confirmed, ["doc_id"], F.desc("text"))
+    return _train(examples, texts, found["prior"], BAG_DOCUMENTS)
 
 
 def score_toxicity(

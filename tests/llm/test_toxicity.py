@@ -56,6 +56,17 @@ def test_without_usable_examples_nothing_is_toxic(spark, labels):
     assert drop_toxic(table, learnt).count() == len(odd_rows())
 
 
+@pytest.mark.parametrize(("toxic", "clean", "copies"), [(14, 6, 0), (30, 300, 200)])
+def test_a_mostly_toxic_or_flooded_corpus_still_teaches_the_insult(spark, toxic, clean, copies):
+    texts = [*map(insulting, range(toxic)), *[prose(999, 120)] * copies]
+    labels = [(n, int(n < len(texts))) for n in range(len(texts) + clean)]
+    table = documents(spark, enumerate(texts + [prose(100 + n, 120) for n in range(clean)]))
+    learnt = train_from_labels(table, small_frame(spark, labels, "doc_id long, toxic int"))
+    new = [(n, insulting(n) if n % 2 else prose(n, 120)) for n in range(2000, 2020)]
+    scored = score_toxicity(documents(spark, new), learnt).collect()
+    assert all(row.predicted == row.doc_id % 2 for row in scored)
+
+
 def test_features_count_stems_against_the_length():
     features = stem_features(Words.of(pa.array(["Zorxa, zorxb", "", "zorx"])))
     assert features.count == 3 and set(features.rows) == {0, 2}
