@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careroll.functions.columns import hashable_columns
+from careroll.functions.columns import evaluate_once, hashable_columns
 from careroll.operators.ranking import keep_first
 from careroll.operators.skew import HotKeys
 
@@ -39,7 +39,9 @@ def keyed_rows(rows: DataFrame) -> DataFrame:
     """
     names = {f"value{number}": name for number, name in enumerate(rows.columns)}
     values = rows.toDF(*names)
-    keyed = values.withColumn("key", _digest(values))
+    # A filter on the key must not be pushed below it. From a condition on all columns, Spark would
+    # derive one constraint for every subset of their new names.
+    keyed = values.withColumn("key", evaluate_once(_digest(values)))
     crowds = HotKeys.of(keyed, ["key"], COPIES_PER_KEY, exact=True)
     row = F.struct(*[F.col(value).alias(name) for value, name in names.items()])
     return crowds.reduce_first(keyed, ["key"], _tell_apart).select("key", row.alias("row"))

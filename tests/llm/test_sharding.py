@@ -57,6 +57,12 @@ def test_odd_rows_keep_all_their_columns(spark):
     assert_rows(shuffled.drop("shard", "slot"), tuples(table))
 
 
+def test_a_wide_table(spark):
+    columns = [f"string(greatest(id, 150)) AS c{number}" for number in range(60)]
+    table = spark.range(200).selectExpr(*columns)
+    assert_rows(shuffle_into_shards(table, 3).drop("shard", "slot"), tuples(table))
+
+
 def test_a_row_that_is_a_third_of_the_table_is_spread_over_all_shards(spark):
     table = documents(spark, [(n, "text") if n % 3 else (None, None) for n in range(3000)])
     assert keyed_rows(table).groupBy("key").count().agg(F.max("count")).first()[0] <= COPIES_PER_KEY
