@@ -5,6 +5,9 @@ the last return the columns of ``documents`` unchanged, whatever they are called
 gives an empty result in every stage, and texts of any length are taken whole.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careroll.llm.mixing import mix_sources
@@ -51,3 +54,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline in the session that ``spark-submit`` or the local defaults configure."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    run(builder.getOrCreate(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
