@@ -34,5 +34,6 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
     assert packed == Counter(doc_id for doc_id, _, _ in mixed.elements())
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [], [])).count() == 0
+def test_the_command_writes_no_pieces_for_an_empty_corpus(spark, tmp_path):
+    corpus_pipeline.main([folder_of(spark, tmp_path, [], []), f"{tmp_path}/packed"])
+    assert spark.read.parquet(f"{tmp_path}/packed").count() == 0
