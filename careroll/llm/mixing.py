@@ -1,13 +1,13 @@
 """Mixes sources to target weights with exact quotas, without Python workers.
 
 1. The weights become a target of words for each source, within a limit on repeats.
-2. Each source's documents are put in a seeded order and read round and round until the target is
+2. Each source's documents are put in a seeded order and read over and over until the target is
    met. That stream is cut into blocks of equal size, whose number is the source's quota.
 3. A splitting tree gives every shard a disjoint range of every source's permuted blocks.
 4. The documents of those blocks are fetched, and each shard is shuffled on its own.
 
 Texts move only in the last step. Running totals are summed in stretches, so that no task sees more
-than a small part of a large source. The driver sees one row for each weight.
+than a small part of a large source. Only one total for each weight is collected.
 """
 
 import json

@@ -34,7 +34,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 class Encoder:
-    """Made on the driver, which alone needs the file, and called with texts inside tasks.
+    """Reads the file once where it is made, and is then called with texts inside tasks.
 
     It gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated. For a
     plain byte-level vocabulary, ``tiktoken`` finds the same ids several times faster and is used.

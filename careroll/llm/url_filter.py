@@ -1,7 +1,7 @@
 """Judges urls by rules, and otherwise by logistic regression on hashed character n-grams.
 
-Features, gradients and scores are all Spark SQL expressions, so no Python worker runs. The driver
-holds only the weights, whose number is fixed. Judging is one pass over the pages with no shuffle.
+Features, gradients and scores are all Spark SQL expressions, so no Python worker runs. Only the
+gradient is collected, whose size is fixed. Judging is one pass over the pages with no shuffle.
 """
 
 from collections.abc import Callable, Sequence

@@ -92,7 +92,7 @@ def test_no_link_is_lost_between_the_tiles_of_a_crowded_bucket(spark, set_conf):
     assert_rows(group_near_duplicates(documents(spark, rows), rule), brute_force(rows, 85))
 
 
-def test_copies_and_shared_boilerplate_need_no_second_round(spark, monkeypatch):
+def test_copies_and_shared_boilerplate_need_no_second_pass(spark, monkeypatch):
     attending, verify = [], near_duplicates._verify
     monkeypatch.setattr(
         near_duplicates,
