@@ -80,7 +80,7 @@ def land_downloads(zone: LandingZone, downloads: Downloads) -> DataFrame:
 
     def try_to_land(snapshot: Snapshot) -> int | None:
         try:
-            return zone.land(snapshot, downloads.texts_of(snapshot))
+            return zone.land(snapshot, downloads.texts_of(snapshot), sizes[snapshot])
         except JOB_FAILURES as error:
             log.error("Could not land %s: %s", snapshot.file_name, error)
             return None
@@ -89,6 +89,7 @@ def land_downloads(zone: LandingZone, downloads: Downloads) -> DataFrame:
     landed = {snapshot.file_name: (None, None) for snapshot in zone.snapshots()}
     candidates = downloads
     while due := [each for each in candidates.snapshots() if each.file_name not in landed]:
+        sizes = downloads.sizes(due)
         for snapshot, count in zip(due, map_concurrently(zone.spark, try_to_land, due)):
             if count is None:
                 candidates = candidates.with_broken([snapshot.file_id])

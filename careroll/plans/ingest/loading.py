@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.concurrency import map_concurrently
-from careroll.errors import JOB_FAILURES, MalformedFile
+from careroll.errors import JOB_FAILURES
 from careroll.functions.columns import utc_timestamp
 from careroll.operators.headers import tidy_headers
 from careroll.operators.timeline import snapshot_on
@@ -87,11 +87,8 @@ def stamp_load(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def read_raw_rows(store: SnapshotStore, snapshot: Snapshot, run_time: datetime) -> DataFrame:
-    """A whole file under tidy names, stamped. Raises ``MalformedFile`` if values would be lost."""
-    rows = tidy_headers(stamp_load(store.read_whole(snapshot), run_time))
-    if store.has_surplus_fields(snapshot):
-        raise MalformedFile(f"{snapshot.file_name} has records with more fields than its header")
-    return rows
+    """A whole file under tidy names, stamped. Reading it fails if values would be lost."""
+    return tidy_headers(stamp_load(store.read_whole(snapshot, strict=True), run_time))
 
 
 def load_dataset(

@@ -74,7 +74,7 @@ def csv_scan_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the newest registry download and read it faithfully from its CSV files."""
     downloads, zone = Downloads.from_tables(spark, data_dir), Workspace.scratch(spark).landing
     newest = downloads.require_newest(REGISTRY)
-    zone.land(newest, downloads.texts_of(newest))
+    zone.land(newest, downloads.texts_of(newest), downloads.sizes([newest])[newest])
     return read_registry_file(zone)
 
 

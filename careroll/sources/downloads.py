@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import ColumnOrName, array_literal, evaluate_once
-from careroll.functions.csv_fields import field_count, split_record
+from careroll.functions.csv_fields import split_record
 from careroll.settings import DATASETS
-from careroll.sources.snapshots import Snapshot, SnapshotStore, parse_file_name
+from careroll.sources.snapshots import SURPLUS_FIELDS, Snapshot, SnapshotStore, parse_file_name
 from careroll.sources.tables import read_table, spread
 
 FILES_TABLE = "snapshot_files"
@@ -94,6 +94,13 @@ class Downloads(SnapshotStore):
         in_file = self.record_texts.where(F.col("file_id") == snapshot.file_id)
         return in_file.select("record_id", "record_text")
 
+    def sizes(self, snapshots: Sequence[Snapshot]) -> dict[Snapshot, int]:
+        """The bytes of each file's records, measured in one pass."""
+        is_wanted = F.col("file_id").isin([snapshot.file_id for snapshot in snapshots])
+        size = F.sum(F.octet_length("record_text") + 1)
+        found = dict(self.record_texts.where(is_wanted).groupBy("file_id").agg(size).collect())
+        return {snapshot: found.get(snapshot.file_id, 0) for snapshot in snapshots}
+
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         file_ids = [snapshot.file_id for snapshot in snapshots]
         file_no = F.array_position(array_literal(file_ids, "long"), F.col("file_id")) - 1
@@ -106,10 +113,11 @@ class Downloads(SnapshotStore):
     def row_count(self, snapshot: Snapshot) -> int:
         return self.texts_of(snapshot).where(F.col("record_text") != "").count()
 
-    def has_surplus_fields(self, snapshot: Snapshot) -> bool:
-        text = F.col("record_text")
-        too_wide = (text != "") & (field_count(text) > len(snapshot.header))
-        return self.texts_of(snapshot).where(too_wide).count() > 0
+    def fitting_records(self, snapshot: Snapshot) -> DataFrame:
+        fits = F.size("fields") <= len(snapshot.header)
+        refusal = F.raise_error(f"{snapshot.file_name} {SURPLUS_FIELDS}")
+        fields = F.when(fits, F.col("fields")).otherwise(refusal)
+        return self.records([snapshot]).withColumn("fields", fields)
 
     @cached_property
     def _all_records(self) -> DataFrame:

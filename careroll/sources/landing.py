@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from careroll.errors import RegistryError
+from careroll.errors import MalformedFile, RegistryError
 from careroll.functions.csv_fields import field_count, is_self_contained
 from careroll.functions.positions import ROW_BITS, row_in_partition
 from careroll.sources import filesystem
 from careroll.sources.downloads import first_fields, split_records
 from careroll.sources.extracts import RFC_4180
-from careroll.sources.snapshots import Snapshot, SnapshotStore
+from careroll.sources.snapshots import SURPLUS_FIELDS, Snapshot, SnapshotStore
 from careroll.sources.tables import small_frame, stack
 
 MARKER = "_landed.json"
@@ -47,15 +47,16 @@ class LandingZone(SnapshotStore):
         """Where a snapshot is, or will be, stored."""
         return f"{self.folder}/{snapshot.dataset}/{snapshot.snapshot_date}"
 
-    def land(self, snapshot: Snapshot, record_texts: DataFrame) -> int:
+    def land(self, snapshot: Snapshot, record_texts: DataFrame, size: int) -> int:
         """Store a file's header and records unchanged, and return the number of records.
 
-        What an interrupted attempt left of the day is replaced; a landed day never is.
+        Their ``size`` in bytes decides the number of parts. What an interrupted attempt left of the
+        day is replaced; a landed day never is.
         """
         folder = self.day_folder(snapshot)
         if self._marker(folder):
             raise RegistryError(f"{snapshot.file_name} has already landed")
-        shape = self._write_parts(snapshot.header_line, record_texts, f"{folder}/csv")
+        shape = self._write_parts(snapshot.header_line, record_texts, size, f"{folder}/csv")
         if not shape["is_regular"]:
             record_texts.write.parquet(f"{folder}/records", mode="overwrite")
         details = {**asdict(snapshot), "snapshot_date": snapshot.snapshot_date.isoformat()}
@@ -89,8 +90,10 @@ class LandingZone(SnapshotStore):
     def row_count(self, snapshot: Snapshot) -> int:
         return self._marker(self.day_folder(snapshot))["row_count"]
 
-    def has_surplus_fields(self, snapshot: Snapshot) -> bool:
-        return self._marker(self.day_folder(snapshot))["most_fields"] > len(snapshot.header)
+    def fitting_records(self, snapshot: Snapshot) -> DataFrame:
+        if self._marker(self.day_folder(snapshot))["most_fields"] > len(snapshot.header):
+            raise MalformedFile(f"{snapshot.file_name} {SURPLUS_FIELDS}")
+        return self.records([snapshot])
 
     def _marker(self, folder: str) -> dict | None:
         if folder not in self._markers:
@@ -98,12 +101,13 @@ class LandingZone(SnapshotStore):
                 self._markers[folder] = marker
         return self._markers.get(folder)
 
-    def _part_count(self, record_texts: DataFrame) -> int:
-        size = record_texts.agg(F.sum(F.octet_length("record_text") + 1)).first()[0] or 1
+    def _part_count(self, size: int) -> int:
         cores = self.spark.sparkContext.defaultParallelism
-        return max(math.ceil(size / self.part_bytes), min(size // SMALL_PART_BYTES, cores))
+        return max(math.ceil(size / self.part_bytes), min(size // SMALL_PART_BYTES, cores), 1)
 
-    def _write_parts(self, header_line: str, record_texts: DataFrame, folder: str) -> dict:
+    def _write_parts(
+        self, header_line: str, record_texts: DataFrame, size: int, folder: str
+    ) -> dict:
         text, is_record = F.col("record_text"), F.col("record_id").isNotNull()
         header = self.spark.range(1, numPartitions=1).select(
             F.lit(None).cast("long").alias("record_id"), F.lit(header_line).alias("record_text")
@@ -112,7 +116,7 @@ class LandingZone(SnapshotStore):
         shape = Observation()
         lines = (
             header.unionByName(record_texts)
-            .repartitionByRange(self._part_count(record_texts), F.asc_nulls_first("record_id"))
+            .repartitionByRange(self._part_count(size), F.asc_nulls_first("record_id"))
             .sortWithinPartitions(F.asc_nulls_first("record_id"))
             .observe(
                 shape,

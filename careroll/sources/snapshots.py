@@ -17,6 +17,8 @@ from careroll.sources.tables import small_frame
 # The position of a column that a file does not have.
 ABSENT = -1
 
+SURPLUS_FIELDS = "has records with more fields than its header"
+
 
 @dataclass(frozen=True, order=True)
 class Snapshot:
@@ -103,8 +105,8 @@ class SnapshotStore(ABC):
         """The number of non-empty records, found without parsing them."""
 
     @abstractmethod
-    def has_surplus_fields(self, snapshot: Snapshot) -> bool:
-        """Whether some record has more fields than the header."""
+    def fitting_records(self, snapshot: Snapshot) -> DataFrame:
+        """One file's ``records``. One with surplus fields fails this call or their computation."""
 
     def snapshots_of(self, dataset: str) -> list[Snapshot]:
         """One dataset's snapshots, oldest first."""
@@ -127,10 +129,13 @@ class SnapshotStore(ABC):
         positions = array_literal(map(snapshot.position_of, columns), "int")
         return fields_to_columns(self.records([snapshot]), positions, columns, missing, ["src_row"])
 
-    def read_whole(self, snapshot: Snapshot, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-        """Every column as text, under the header as it is written."""
+    def read_whole(
+        self, snapshot: Snapshot, missing: Sequence[str] = MISSING_TOKENS, strict: bool = False
+    ) -> DataFrame:
+        """Every column as text, under the header as written. If ``strict``, surplus fields fail."""
         positions = array_literal(range(len(snapshot.header)), "int")
-        return fields_to_columns(self.records([snapshot]), positions, snapshot.header, missing)
+        records = self.fitting_records(snapshot) if strict else self.records([snapshot])
+        return fields_to_columns(records, positions, snapshot.header, missing)
 
     def header_fields(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """One row per file and header field, numbered to match ``records``."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careroll.functions.columns import quote_name
 from careroll.sources import filesystem
+from careroll.sources.scratch import materialize
 from careroll.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -146,7 +147,11 @@ class ExternalDatabase:
     max_connections: int = 16
 
     def replace_table(self, name: str, rows: DataFrame) -> int:
-        """Drop, recreate and fill a table, and count its rows in the database."""
+        """Drop, recreate and fill a table, and count its rows in the database.
+
+        The rows are computed first, so that a bad input cannot cost the table its earlier content.
+        """
+        rows = materialize(rows)
         limits = {"batchsize": str(self.batch_rows), "numPartitions": str(self.max_connections)}
         rows.write.jdbc(self.url, name, mode="overwrite", properties={**limits, **self.options})
         row_count = self._count(name, "COUNT(*)")

@@ -85,10 +85,10 @@ def test_a_half_written_day_is_not_read_and_is_redone(spark, workspace):
 def test_a_failed_write_blocks_neither_its_retry_nor_other_days(spark, workspace, monkeypatch):
     zone, land = workspace.landing, workspace.landing.land
 
-    def fail_first_file(snapshot, texts):
+    def fail_first_file(snapshot, *content):
         if snapshot.file_id == 1:
             raise RegistryError("planted")
-        return land(snapshot, texts)
+        return land(snapshot, *content)
 
     monkeypatch.setattr(zone, "land", fail_first_file)
     files = [csv_file(name, "ID", str(n)) for n, name in enumerate([JANUARY, JANUARY, FEBRUARY])]

@@ -98,6 +98,9 @@ def test_an_external_table_is_written_in_batches(spark, monkeypatch):
     assert database.replace_table("raw", spark.range(7)) == 7
     properties = {"batchsize": "1000", "numPartitions": "16", "user": "loader"}
     assert calls == [(("jdbc:example", "raw"), {"mode": "overwrite", "properties": properties})]
+    with pytest.raises(JOB_FAILURES):
+        database.replace_table("raw", failing(spark.range(7)))
+    assert len(calls) == 1
 
 
 def test_an_external_table_is_measured_in_its_database(spark, monkeypatch):
