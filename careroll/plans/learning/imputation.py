@@ -20,7 +20,7 @@ from careroll.sources.scratch import materialize, materialize_and_measure
 log = logging.getLogger(__name__)
 
 # A token's weight is held back as if it also stood in so many rows that it says nothing about.
-RIDGE_ROWS = 10
+RIDGE_ROWS = 2
 
 # Beyond this logarithm a capacity is no longer a finite double.
 MAX_LOG_CAPACITY = 700.0
@@ -93,7 +93,7 @@ def predict_capacities(facilities: DataFrame) -> Predictions:
     estimate = F.lit(labels["low"]).cast("double")
     if labels["low"] != labels["high"]:
         penalty = RIDGE_ROWS / labels["count"]
-        ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False)
+        ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-4)
         fitted = fit_linear_score(ridge, examples.where(is_training).withColumn("label", label))
         estimate = F.greatest(estimate, F.least(fitted, F.lit(labels["high"])))
     predicted = F.round(F.expm1(estimate), 2).alias("predicted_capacity")
