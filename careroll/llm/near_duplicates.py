@@ -32,6 +32,10 @@ from careroll.operators.graphs import connected_components
 from careroll.operators.skew import HotKeys
 from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
+# Where tiles meet in pairs, a text is sent once for each other tile. The tiles of a large
+# neighbourhood therefore take more texts, up to so many times as many.
+MAX_TILE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -92,9 +96,11 @@ def _rejoin(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") ->
     return hot.join(rows, groups.drop("size"), [key], how)
 
 
-def _tile_count(rule: Similarity, counted: Column | bool = True) -> Column:
+def _tile_count(
+    rule: Similarity, counted: Column | bool = True, growth: Column | int = 1
+) -> Column:
     texts, shingles = F.count_if(F.lit(counted)), F.sum(F.when(F.lit(counted), F.col("n_shingles")))
-    needed = F.ceil(F.greatest(texts / rule.tile_texts, shingles / rule.tile_shingles))
+    needed = F.ceil(F.greatest(texts / (rule.tile_texts * growth), shingles / rule.tile_shingles))
     return F.least(needed, texts)
 
 
@@ -186,9 +192,10 @@ def _remaining_links(
     )
     is_stray, stray_tiles = F.col("group") != F.col("core"), F.col("stray_tiles")
     marked = _rejoin(placed, cores, "pivot")
+    growth = F.least(F.ceil(F.sqrt(F.count("*") / rule.tile_texts / 4)), F.lit(MAX_TILE_GROWTH))
     tile_counts = marked.groupBy("pivot").agg(
-        _tile_count(rule, is_stray).alias("stray_tiles"),
-        _tile_count(rule, ~is_stray).alias("core_tiles"),
+        _tile_count(rule, is_stray, growth).alias("stray_tiles"),
+        _tile_count(rule, ~is_stray, growth).alias("core_tiles"),
         F.count("*").alias("size"),
     )
     # The strays' tiles come first. Each meets every other tile, and the core's never meet.
