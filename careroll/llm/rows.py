@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from careroll.functions.columns import evaluate_once, hashable_columns
 from careroll.operators.ranking import keep_first
 from careroll.operators.skew import HotKeys
+from careroll.sources.scratch import materialize
 
 # No more equal rows than this share a key.
 COPIES_PER_KEY = 100
@@ -31,22 +32,37 @@ def _tell_apart(copies: DataFrame) -> DataFrame:
     )
 
 
-def keyed_rows(rows: DataFrame) -> DataFrame:
-    """Every row as the struct ``row``, with a ``key`` that is a 128-bit digest of its values.
-
-    Rows dealt out by this key spread evenly and go the same way in every run and every retry. Equal
-    rows share a key, unless there are more than ``COPIES_PER_KEY``; then each has its own.
-    """
+def _with_keys(rows: DataFrame, crowds: HotKeys) -> DataFrame:
     names = {f"value{number}": name for number, name in enumerate(rows.columns)}
     values = rows.toDF(*names)
     # A filter on the key must not be pushed below it. From a condition on all columns, Spark would
     # derive one constraint for every subset of their new names.
     keyed = values.withColumn("key", evaluate_once(_digest(values)))
-    crowds = HotKeys.of(keyed, ["key"], COPIES_PER_KEY, exact=True)
     row = F.struct(*[F.col(value).alias(name) for value, name in names.items()])
     return crowds.reduce_first(keyed, ["key"], _tell_apart).select("key", row.alias("row"))
 
 
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """Every row as the struct ``row``, with a ``key`` that is a 128-bit digest of its values.
+
+    Rows dealt out by this key spread evenly and go the same way in every run and every retry. Equal
+    rows share a key, unless there are more than ``COPIES_PER_KEY``; then each has its own.
+    """
+    digests = rows.select(_digest(rows).alias("key"))
+    return _with_keys(rows, HotKeys.of(digests, ["key"], COPIES_PER_KEY, exact=True))
+
+
+def take_census(rows: DataFrame, **measures: Column) -> tuple[DataFrame, DataFrame]:
+    """``keyed_rows``, and from the same pass a stored table of each row's key and measures.
+
+    An operator plans its work on that narrow table, and reads the rows only once more.
+    """
+    columns = [measure.alias(name) for name, measure in measures.items()]
+    census = materialize(rows.select(_digest(rows).alias("key"), *columns))
+    crowds = HotKeys.of(census, ["key"], COPIES_PER_KEY, exact=True)
+    return _with_keys(rows, crowds), crowds.reduce_first(census, ["key"], _tell_apart)
+
+
 def attach_rows(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
     """Add to each row of ``wanted`` the one ``row`` of its ``key``, shuffling the rows once."""
     return keep_first(keyed.repartition("key"), ["key"], "key").join(wanted, "key")

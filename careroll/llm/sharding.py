@@ -2,7 +2,8 @@
 
 The first pass scatters the rows into buckets that fit in memory, by a seeded hash. The second loads
 each bucket, shuffles it by Fisher-Yates and writes it. The buckets end to end are a uniformly
-random order of all rows, and the shards are equal runs of that order.
+random order of all rows, and the shards are equal runs of that order. A census beforehand tells how
+many buckets it takes and where each begins.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from careroll.functions.columns import let, named
 from careroll.functions.numbers import quotient
-from careroll.llm.rows import keyed_rows
+from careroll.llm.rows import take_census
 from careroll.operators.ranking import running_totals
 
 BUCKET_BYTES = 32 * 2**20
@@ -73,15 +74,13 @@ def shuffle_into_shards(
     if shard_count < 1:
         raise ValueError(f"There must be at least one shard, not {shard_count}")
     widths = [F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in rows.columns]
-    size = sum(widths, F.lit(ROW_OVERHEAD_BYTES).cast("long"))
-    total_rows, total_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    keyed, census = take_census(rows, size=sum(widths, F.lit(ROW_OVERHEAD_BYTES).cast("long")))
+    total_rows, total_bytes = census.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     bucket_count = max(math.ceil(total_bytes / bucket_bytes), shard_count)
 
     bucket, count = F.col("bucket"), F.col("count")
-    scattered = keyed_rows(rows).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(bucket_count)).cast("int")
-    )
-    sizes = scattered.groupBy("bucket").count()
+    scatter = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(bucket_count)).cast("int")
+    sizes = census.groupBy(scatter.alias("bucket")).count()
     stretch = quotient(bucket, math.isqrt(bucket_count))
     starts = running_totals(sizes, [], stretch, ["bucket"], {"rows": count}).select(
         "bucket", (F.col("rows_so_far") - count).alias("start")
@@ -94,7 +93,8 @@ def shuffle_into_shards(
     position, shard = F.col("start") + F.col("place"), F.col("shard").cast("long")
     shard_start = quotient(shard * total_rows + shard_count - 1, shard_count)
     shuffled = (
-        scattered.repartitionById(bucket_count, "bucket")
+        keyed.withColumn("bucket", scatter)
+        .repartitionById(bucket_count, "bucket")
         .groupBy("bucket")
         .agg(F.array_sort(F.collect_list(F.struct("key", "row")), by_key).alias("loaded"))
         .join(starts.repartitionById(bucket_count, "bucket").hint("shuffle_hash"), "bucket")
