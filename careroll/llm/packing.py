@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from careroll.llm.rows import keyed_rows
+from careroll.llm.rows import take_census
 from careroll.llm.tokenizer import Encoder
 
 TIERS = (128, 256, 512, 1024)
@@ -33,6 +33,10 @@ MAX_PADDING = 4
 POOL_BYTES = 8 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
+# Once every core has enough tasks, a task packs several pools, one after another.
+TASKS_PER_CORE = 8
+POOLS_PER_TASK = 32
+
 # Rows, sequences and steps are numbered within their pool, in the low bits of their ids.
 POOL_SHIFT = 32
 
@@ -152,7 +156,10 @@ def pack_documents(
         raise ValueError("There must be a tier, and the padding must be less than every tier")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     size = F.zeroifnull(F.octet_length("text")).cast("long") + ROW_OVERHEAD_BYTES
-    pool_count = math.ceil((texts.agg(F.sum(size)).first()[0] or 1) / pool_bytes)
+    keyed, census = take_census(texts, size=size)
+    pool_count = math.ceil((census.agg(F.sum("size")).first()[0] or 1) / pool_bytes)
+    waves = TASKS_PER_CORE * documents.sparkSession.sparkContext.defaultParallelism
+    task_count = max(math.ceil(pool_count / POOLS_PER_TASK), min(pool_count, waves))
     encode = Encoder(documents.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(PIECE_SCHEMA))
 
@@ -165,9 +172,8 @@ def pack_documents(
 
     pool = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(pool_count)).cast("int")
     return (
-        keyed_rows(texts)
-        .select(pool.alias("pool"), "key", "row.*")
-        .repartitionById(pool_count, "pool")
-        .groupBy("pool")
+        keyed.select((pool % task_count).alias("task"), pool.alias("pool"), "key", "row.*")
+        .repartitionById(task_count, "task")
+        .groupBy("task", "pool")
         .applyInArrow(pack_pool, PIECE_SCHEMA)
     )
