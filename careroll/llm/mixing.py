@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.numbers import quotient
-from careroll.llm.rows import attach_rows, keyed_rows
+from careroll.llm.rows import attach_rows, take_census
 from careroll.llm.splitting_tree import split_quotas, uniform
 from careroll.operators.ranking import running_totals
 from careroll.sources.scratch import materialize
@@ -171,15 +171,14 @@ def mix_sources(
     """
     if len(weights) > MAX_SOURCES or any(weight < 0 for weight in weights.values()):
         raise ValueError(f"A mix takes up to {MAX_SOURCES} weights, none of them negative")
-    keyed = keyed_rows(documents)
-    sized = materialize(
-        keyed.select(
-            "key",
-            "row.doc_id",
-            F.col("row.source").cast("string").alias("source"),
-            word_count(F.col("row.text")).alias("size"),
-        ).withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1)
+    keyed, census = take_census(
+        documents,
+        doc_id=F.col("doc_id"),
+        source=F.col("source").cast("string"),
+        size=word_count(F.col("text")),
     )
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    sized = materialize(census.withColumn("copy", copy))
     entries = _plan_sources(sized, weights, total_words, max_repeats, block_words, seed)
     plan = _by_source(documents.sparkSession, entries, PLAN_FIELDS)
     words = sum(entry["target"] for entry in entries)
