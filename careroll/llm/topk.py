@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from careroll.operators.ranking import top_per_group
@@ -26,6 +26,7 @@ from careroll.sources.scratch import materialize_and_count
 CANDIDATES_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 1024
 TASKS_PER_CORE = 16
+TILES_PER_TASK = 256
 
 # So many queries read the lists in step, so that their bounds are two matrix products.
 QUERIES_IN_STEP = 64
@@ -49,16 +50,18 @@ class SortedLists:
 
 
 def search_lists(
-    lists: SortedLists, queries: np.ndarray, k: int
+    lists: SortedLists, queries: np.ndarray, k: int, own: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's best ``k`` rows in no order, their scores, and the depth at which it stopped.
 
     Ties go to the earlier row: bounds are multiplied by the row count, less the row's number.
+    ``own`` gives each query the start and stop of a range of rows that rank after all others.
     """
     count = len(lists.rows)
     k = min(k, count)
     known, unread = np.zeros_like(lists.values), np.ones_like(lists.values)
     winners, depths = np.zeros((len(queries), k), int), np.zeros(len(queries), int)
+    setback = 2 * count * (np.abs(queries) @ np.abs(lists.values[0]) + 1).max()
     # Each group of running queries, with the rows that could still qualify for one of them.
     groups = np.split(np.arange(len(queries)), range(0, len(queries), QUERIES_IN_STEP)[1:])
     running = [(asked, np.arange(count)) for asked in groups]
@@ -68,6 +71,8 @@ def search_lists(
         for asked, rows in compared:
             weights = queries[asked] * count
             partial = weights @ known[rows].T - rows
+            if own is not None:
+                partial[(rows >= own[asked, :1]) & (rows < own[asked, 1:])] -= setback
             doubt = (np.abs(weights) * frontier) @ unread[rows].T
             may_qualify = partial + doubt >= np.partition(partial - doubt, -k, axis=1)[:, [-k]]
             stops = np.count_nonzero(may_qualify, axis=1) == k
@@ -85,7 +90,7 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     """The vectors padded to one length, in the fastest number type that keeps all bounds exact."""
     lengths = [pc.list_value_length(table["vector"]).to_numpy() for table in tables]
     width = max(int(each.max()) for each in lengths)
-    matrices, reach = [], 4 * max(map(len, tables)) * width
+    matrices, reach = [], 8 * max(map(len, tables)) * width
     for table, length in zip(tables, lengths):
         matrix = np.zeros((len(table), width), np.int64)
         matrix[np.arange(width) < length[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
@@ -99,8 +104,9 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own: boo
     if len(queries) and len(candidates):
         candidates = candidates.sort_by("id")
         weights, vectors = _matrices(queries, candidates)
-        own_rows = np.unique(candidates["id"], return_counts=True)[1].max() if skip_own else 0
-        winners, exact, _ = search_lists(SortedLists(vectors), weights, k + own_rows)
+        ends = [np.searchsorted(candidates["id"], queries["id"], end) for end in ("left", "right")]
+        own = np.column_stack(ends) if skip_own else None
+        winners, exact, _ = search_lists(SortedLists(vectors), weights, k, own)
         asked, found = np.arange(len(queries)).repeat(winners.shape[1]), winners.ravel()
         scores = np.clip(exact.ravel(), -(2**63), 2**63 - 1).astype(np.int64)
     hits = queries.select(["id", "variant"]).take(asked).rename_columns(["query_id", "variant"])
@@ -156,9 +162,10 @@ def top_k_search(
     offered, candidate_blocks = _blocks(candidates, candidates_per_block)
     tiles, block = query_blocks * candidate_blocks, F.col("block")
     # Tiles are small but costly, so they get more tasks than their bytes would call for.
-    tasks = min(8 * tiles, TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(8 * tiles, TASKS_PER_CORE * cores), tiles // TILES_PER_TASK)
 
-    def tiled(vectors: DataFrame, first: Column, count: int, step: int):
+    def tiled(vectors: DataFrame, first: Column, count: int, step: int) -> GroupedData:
         own_tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
         dealt = vectors.withColumn("tile", F.explode(own_tiles)).repartition(tasks, "tile")
         return dealt.groupBy("tile")

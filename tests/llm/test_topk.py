@@ -56,6 +56,12 @@ def test_many_blocks_with_a_third_of_the_vectors_equal(spark, skip_own):
     assert_rows(found, list(brute_force(rows[::7], rows, 6, skip_own)))
 
 
+def test_a_querys_own_rows_rank_last():
+    rows, queries = np.array([[9.0], [8.0], [-9.0], [1.0]]), np.array([[5.0], [0.0]])
+    winners, _, _ = search_lists(SortedLists(rows), queries, 2, own=np.array([[0, 2], [0, 1]]))
+    assert winners.tolist() == [[2, 3], [1, 2]]
+
+
 def test_odd_vectors(spark):
     usable = [(1, [2**31, 1]), (2, [2**30, 0]), (3, [2**30, 1, 7]), (4, []), (5, [-1]), (5, [1, 1])]
     unusable = [(6, None), (7, [1, None]), (None, [9, 9]), usable[0]]
