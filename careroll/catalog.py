@@ -30,7 +30,8 @@ def expected_sql(query: Query) -> str | None:
 
     It is kept in ``sql/<name>.sql`` beside the query and may use the relations in ``shared.sql``.
     """
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_relations(statement.read_text("utf-8")) if statement.is_file() else None
 
