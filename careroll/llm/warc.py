@@ -26,8 +26,8 @@ from careroll.llm.files import BUFFER_BYTES, list_files, open_file, task_file, w
 from careroll.llm.warc_format import (
     encode_chunks,
     format_segments,
+    parse_archive,
     parse_http,
-    parse_records,
     payload_digest,
 )
 from careroll.operators.ranking import keep_first
@@ -38,7 +38,6 @@ from careroll.sources.scratch import materialize, materialize_and_measure
 SEGMENT_BYTES = 2**14
 CHUNK_BYTES = 2**12
 GZIP_LEVEL = 1
-GZIP_MAGIC = b"\x1f\x8b"
 
 # A task hands on what it has parsed whenever that comes to this much.
 BATCH_BYTES = 2**22
@@ -145,9 +144,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
         records, size = [], 0
         for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
             with io.BufferedReader(open_file(file), BUFFER_BYTES) as stream:
-                if stream.peek().startswith(GZIP_MAGIC):
-                    stream = gzip.GzipFile(fileobj=stream, mode="rb")
-                for headers, block in parse_records(stream):
+                for headers, block in parse_archive(stream):
                     records.append({"file": file, "headers": list(headers.items()), "block": block})
                     size += HEADER_BYTES + len(block or b"")
                     if size >= BATCH_BYTES:
@@ -235,9 +232,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     in place. A revisit has no payload of its own; see ``resolve_revisits``.
 
     Nothing is dropped silently. The status is ``ok`` or ``wrong_digest``, or with a null payload
-    ``damaged``, ``missing_segment``, ``wrong_length`` or ``bad_chunks``. A record that is stored
-    twice gives two rows, and a continuation that is stored twice counts once. Headers that are
-    absent are null. An empty folder gives no rows.
+    ``damaged``, ``missing_segment``, ``wrong_length`` or ``bad_chunks``. After damage, reading goes
+    on at the next record or gzip member. A record that is stored twice gives two rows, and a
+    continuation that is stored twice counts once. Headers that are absent are null. An empty folder
+    gives no rows.
     """
     fault, payload = F.col("fault"), F.col("decoded.payload")
     is_http = F.lower(_header("Content-Type")).startswith("application/http")

@@ -1,18 +1,24 @@
 """The byte layout of WARC 1.1 records (ISO 28500) and of the HTTP messages inside them."""
 
 import base64
-import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 CRLF = b"\r\n"
+VERSION_PREFIX = b"WARC/"
 MAX_LINE_BYTES = 2**24
 MAX_BLOCK_BYTES = 2**31 - 2**20
 
+GZIP_MAGIC = b"\x1f\x8b"
+GZIP_FRAMING = 16 + zlib.MAX_WBITS
+READ_BYTES = 2**14
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
@@ -67,7 +73,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes | No
     headers, in_damage = {}, False
     try:
         while line := stream.readline(MAX_LINE_BYTES):
-            if not line.startswith(b"WARC/"):
+            if not line.startswith(VERSION_PREFIX):
                 if line.strip() and not in_damage:
                     in_damage = True
                     yield {}, None
@@ -82,10 +88,68 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes | No
             in_damage = block is None or len(block) < int(length)
             yield headers, None if in_damage else block
             headers = {}
-    except (EOFError, zlib.error, gzip.BadGzipFile):
+    except (EOFError, zlib.error):
         yield headers, None
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members.
+
+    ``start`` is where in the stream the one being read begins, and ``None`` after the last.
+    """
+
+    def __init__(self, stream: BinaryIO, start: int):
+        stream.seek(start)
+        self.stream, self.start = stream, start
+        self.inflater = zlib.decompressobj(GZIP_FRAMING)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content:
+            pending = self.inflater.unused_data or self.inflater.unconsumed_tail
+            packed = pending or self.stream.read(READ_BYTES)
+            if self.inflater.eof:
+                if not packed:
+                    self.start = None
+                    break
+                self.start = self.stream.tell() - len(packed)
+                self.inflater = zlib.decompressobj(GZIP_FRAMING)
+            content = self.inflater.decompress(packed, len(buffer))
+            if not (content or packed or self.inflater.eof):
+                raise EOFError("The stream ends inside a gzip member")
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _next_member(stream: BinaryIO, position: int) -> int | None:
+    """Where, from a position on, the first gzip member lies that begins with a record."""
+    stream.seek(position)
+    while len(window := stream.read(READ_BYTES)) > len(GZIP_MAGIC):
+        with suppress(zlib.error):
+            head = zlib.decompressobj(GZIP_FRAMING).decompress(window, len(VERSION_PREFIX))
+            if head == VERSION_PREFIX:
+                return position
+        found = window.find(GZIP_MAGIC, 1)
+        position += found if found > 0 else len(window) - 1
+        stream.seek(position)
+    return None
+
+
+def parse_archive(stream: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """``parse_records`` of a plain or gzipped file. A damaged gzip member costs no later one."""
+    if not stream.peek().startswith(GZIP_MAGIC):
+        yield from parse_records(stream)
+        return
+    start = 0
+    while start is not None:
+        members = _GzipMembers(stream, start)
+        yield from parse_records(io.BufferedReader(members))
+        start = None if members.start is None else _next_member(stream, members.start + 1)
+
+
 def encode_chunks(body: bytes, chunk_bytes: int) -> bytes:
     """A body in chunked transfer framing."""
     chunks = [body[start : start + chunk_bytes] for start in range(0, len(body), chunk_bytes)]

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import random
 
 import pytest
 from hypothesis import given
@@ -15,6 +16,7 @@ from careroll.llm.warc_format import (
     encode_chunks,
     format_record,
     format_segments,
+    parse_archive,
     parse_records,
 )
 from careroll.sources.tables import small_frame
@@ -63,6 +65,28 @@ def test_parsing_unfolds_headers_and_resumes_after_junk():
     assert found == [parsed, ({}, None), parsed]
 
 
+def parsed_blocks(archive):
+    return [block for _, block in parse_archive(io.BufferedReader(io.BytesIO(archive)))]
+
+
+@given(st.lists(st.integers(0, 70_000), min_size=1, max_size=5), st.booleans())
+def test_gzip_members_of_any_size_are_read_whole(sizes, compressible):
+    blocks = [bytes(size) if compressible else random.Random(0).randbytes(size) for size in sizes]
+    records = [format_record({}, block) for block in blocks]
+    assert parsed_blocks(b"".join(map(gzip.compress, [b"", *records, b""]))) == blocks
+    assert parsed_blocks(gzip.compress(b"".join(records))) == blocks
+
+
+def test_a_gzip_member_that_is_cut_or_altered_anywhere_costs_no_other():
+    blocks = [prose(n, 40).encode() for n in range(4)]
+    first, second, *rest = (gzip.compress(format_record({}, block), mtime=0) for block in blocks)
+    for place in range(10, len(second)):
+        altered = second[:place] + bytes([second[place] ^ 0xFF]) + second[place + 1 :]
+        for damaged in (second[:place], altered, altered + bytes(50_000)):
+            found = parsed_blocks(b"".join([first, damaged, *rest]))
+            assert found[0] == blocks[0] and None in found and found[-2:] == blocks[2:]
+
+
 def test_odd_pages_round_trip(spark, tmp_path):
     lookalike = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n😀"
     long = prose(1, 100_000)
