@@ -18,6 +18,9 @@ REACH = 5
 # After so many levels the nodes are dealt out over the cluster again.
 LEVELS_PER_STAGE = 7
 
+# Appending to an array copies it, so a node's draws are gathered in runs of this length.
+STOCKS_PER_RUN = 256
+
 
 def uniform(*seeds: Column) -> Column:
     """A number strictly between 0 and 1 that the seeds decide."""
@@ -51,6 +54,7 @@ def hypergeometric(marked: Column, total: Column, drawn: Column, *seeds: Column)
 
 def _draw_from_stocks(stocks: Column, total: Column, wanted: Column, *seeds: Column) -> Column:
     """How many of ``wanted`` blocks come from each stock, drawn for one stock after another."""
+    no_takes = F.array().cast("array<long>")
 
     def state(left: Column, still_wanted: Column, takes: Column) -> Column:
         return F.struct(left.alias("left"), still_wanted.alias("wanted"), takes.alias("takes"))
@@ -65,7 +69,16 @@ def _draw_from_stocks(stocks: Column, total: Column, wanted: Column, *seeds: Col
             ),
         )
 
-    return F.aggregate(stocks, state(total, wanted, F.array().cast("array<long>")), draw)["takes"]
+    def draw_run(urn: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(stocks, first + 1, STOCKS_PER_RUN),
+            state(urn["left"], urn["wanted"], no_takes),
+            draw,
+            lambda run: state(run["left"], run["wanted"], F.concat(urn["takes"], run["takes"])),
+        )
+
+    firsts = F.sequence(F.lit(0), F.size(stocks), F.lit(STOCKS_PER_RUN))
+    return F.aggregate(firsts, state(total, wanted, no_takes), draw_run)["takes"]
 
 
 def _stock(source: Column, first: Column, blocks: Column) -> Column:

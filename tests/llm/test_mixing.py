@@ -41,6 +41,17 @@ def test_the_tree_covers_every_quota_exactly_and_varies_like_a_shuffle(spark):
     assert table[:, 0].var() == pytest.approx(100 * 2 / 3 * 1 / 3, rel=0.25)
 
 
+@pytest.mark.parametrize("source_count", [512, 5000])
+def test_the_tree_deals_out_many_small_sources(spark, source_count):
+    ranges = split_quotas(spark.range(source_count).selectExpr("id AS source", "3 AS blocks"), 4)
+    by_source, by_shard = Counter(), Counter()
+    for shard, source, _, blocks in ranges.collect():
+        by_source[source] += blocks
+        by_shard[shard] += blocks
+    assert by_source == dict.fromkeys(range(source_count), 3)
+    assert by_shard == dict.fromkeys(range(4), source_count * 3 // 4)
+
+
 def test_sources_meet_their_targets_in_every_shard_whatever_the_partitioning(spark):
     rows = [(n, prose(n, 5 + n % 40), "abbcccccc"[n % 9]) for n in range(1800)]
     table, weights = documents(spark, rows), {"a": 3, "b": 1, "c": 6, "absent": 9}
