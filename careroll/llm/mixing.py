@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.numbers import quotient
-from careroll.llm.rows import attach_rows, take_census
+from careroll.llm.rows import take_census
 from careroll.llm.splitting_tree import split_quotas, uniform
 from careroll.operators.ranking import running_totals
 from careroll.sources.scratch import materialize
@@ -39,7 +39,7 @@ PLAN_FIELDS = """source string, number int, source_size long, target double, epo
 
 @dataclass(frozen=True)
 class Mix:
-    """A mix and its account. In both, ``key`` and ``copy`` identify an input row.
+    """A mix and its account. In both, ``key`` identifies an input row.
 
     ``draws`` has the input ``row`` once for each time that it is taken, with its ``epoch``, its
     ``shard`` and its ``slot`` there. ``ledger`` has every input row's ``doc_id``, ``source`` and
@@ -122,10 +122,10 @@ def _draw_documents(planned: DataFrame, block_words: int, seed: int) -> DataFram
     gap, if any comes nearer to the target than stopping short.
     """
     size, end, rest, gap = map(F.col, ("size", "words_so_far", "rest", "gap"))
-    chance = uniform(F.lit(seed), F.col("key"), F.col("copy"))
+    chance = uniform(F.lit(seed), F.col("key"))
     stretch = F.floor(chance * F.col("stretches"))
     ordered = materialize(
-        running_totals(planned, ["number"], stretch, [chance, "key", "copy"], {"words": size})
+        running_totals(planned, ["number"], stretch, [chance, "key"], {"words": size})
     )
     beyond = ordered.where(end > rest)
     gaps = beyond.where(end - size <= rest).select("number", (rest - end + size).alias("gap"))
@@ -144,7 +144,7 @@ def _draw_documents(planned: DataFrame, block_words: int, seed: int) -> DataFram
         .withColumn("times", F.col("epochs") + once_more.cast("long"))
         .where(F.col("times") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
-        .select("key", "copy", "epoch", "number", permuted.cast("long").alias("block"))
+        .select("key", "epoch", "number", permuted.cast("long").alias("block"))
     )
 
 
@@ -171,14 +171,12 @@ def mix_sources(
     """
     if len(weights) > MAX_SOURCES or any(weight < 0 for weight in weights.values()):
         raise ValueError(f"A mix takes up to {MAX_SOURCES} weights, none of them negative")
-    keyed, census = take_census(
+    keyed, sized = take_census(
         documents,
         doc_id=F.col("doc_id"),
         source=F.col("source").cast("string"),
         size=word_count(F.col("text")),
     )
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    sized = materialize(census.withColumn("copy", copy))
     entries = _plan_sources(sized, weights, total_words, max_repeats, block_words, seed)
     plan = _by_source(documents.sparkSession, entries, PLAN_FIELDS)
     words = sum(entry["target"] for entry in entries)
@@ -191,13 +189,13 @@ def mix_sources(
     # Spark sizes the blocks by the tree's single root row, and would broadcast them.
     placed = materialize(drawn.join(homes.hint("merge"), ["number", "block"]))
 
-    order = ["chance", "key", "copy", "epoch"]
+    order = ["chance", "key", "epoch"]
     slot = F.row_number().over(Window.partitionBy("shard").orderBy(*order)).cast("long") - 1
     draws = (
-        attach_rows(placed, keyed)
-        .withColumn("chance", F.xxhash64(F.lit(seed), "epoch", "key", "copy"))
+        keyed.join(placed, "key")
+        .withColumn("chance", F.xxhash64(F.lit(seed), "epoch", "key"))
         .repartitionById(shard_count, "shard")
         .sortWithinPartitions("shard", *order)
-        .select("shard", slot.alias("slot"), "key", "copy", "epoch", "row")
+        .select("shard", slot.alias("slot"), "key", "epoch", "row")
     )
     return Mix(draws, _join_source(sized, plan.select("source", "source_size", "target"), "left"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroll.llm.arrays import list_array, text_slices
-from careroll.llm.rows import attach_rows, keyed_rows
+from careroll.llm.rows import first_copy, keyed_rows
 from careroll.llm.shingles import band_keys, group_similar, shingle_sets, superminhash
 from careroll.operators.graphs import connected_components
 from careroll.operators.skew import HotKeys
@@ -215,8 +215,7 @@ def _group_nodes(nodes: DataFrame, keyed: DataFrame, rule: Similarity) -> DataFr
         _neighbourhoods(nodes, rule), tiles=F.zeroifnull(F.max("tiles"))
     )
     wanted = nodes.select("node", "key").join(members, "node", "semi")
-    only_texts = keyed.select("key", F.col("row.text").alias("row"))
-    texts = materialize(attach_rows(wanted, only_texts).select("node", F.col("row").alias("text")))
+    texts = materialize(keyed.select("key", "row.text").join(wanted, "key").select("node", "text"))
 
     every_tile, own_tile = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(_tile("tiles"))
     tiles = F.when(F.col("node") == F.col("pivot"), every_tile).otherwise(own_tile)
@@ -280,5 +279,5 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     Documents without words all stay, except that a row repeated in every column stays once.
     """
     keyed = keyed_rows(documents)
-    keepers = _label(keyed, rule).select("keeper.key").distinct()
-    return attach_rows(keepers, keyed).select("row.*")
+    keepers = _label(keyed, rule).select(first_copy(F.col("keeper.key")).alias("key")).distinct()
+    return keyed.join(keepers, "key").select("row.*")

@@ -86,8 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mix = mix_sources(documents, rotating_weights(documents), max_repeats=3)
     words = F.sum(word_count(F.col("row.text"))).alias("taken")
-    taken = mix.draws.groupBy("key", "copy").agg(words)
-    return mix.ledger.join(taken, ["key", "copy"], "left").select(
+    taken = mix.draws.groupBy("key").agg(words)
+    return mix.ledger.join(taken, "key", "left").select(
         "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
     )
 

@@ -1,68 +1,105 @@
 """Identities for rows whose ids may be null or repeated."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once, hashable_columns
-from careroll.operators.ranking import keep_first
-from careroll.operators.skew import HotKeys
-from careroll.sources.scratch import materialize
+from careroll.operators import skew
+from careroll.sources.scratch import materialize, materialize_and_count
 
-# No more equal rows than this share a key.
-COPIES_PER_KEY = 100
 COPIES_PER_TASK = 10_000
 
 
+@dataclass(frozen=True)
+class Repeats:
+    """The stored ``hashes`` of the values that occur more than once in a column."""
+
+    column: str
+    hashes: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Repeats":
+        """Find all of them, null included, by a shuffle of hashes alone."""
+        counts = rows.groupBy(F.xxhash64(column).alias("_hash")).count()
+        return cls(column, *materialize_and_count(counts.where("count > 1").select("_hash")))
+
+    def apply(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``step(rows)``, for a step that changes only rows with a repeated value.
+
+        While the hashes are few enough to broadcast, the other rows go around the step's shuffle.
+        """
+        if not self.count:
+            return rows
+        if self.count > skew.MAX_BROADCAST_ROWS:
+            return step(rows)
+        hashes, is_listed = F.broadcast(self.hashes), F.xxhash64(self.column) == F.col("_hash")
+        single, repeated = (rows.join(hashes, is_listed, how) for how in ("anti", "semi"))
+        return single.unionByName(step(repeated))
+
+
 def _digest(rows: DataFrame) -> Column:
     # Spark's hashes skip nulls, so they are told where the nulls are.
     values = [part for column in hashable_columns(rows) for part in (column.isNull(), column)]
     return F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(half), *values)) for half in range(2)])
 
 
-def _tell_apart(copies: DataFrame) -> DataFrame:
-    values, count, first = copies.drop("key").columns, F.col("count"), F.col("first")
-    numbers = F.sequence(first, F.least(first + COPIES_PER_TASK, count) - 1)
-    return (
-        copies.groupBy("key")
+def _tell_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with a number added to the ``key`` of every copy but the first.
+
+    Copies are counted before the shuffle and made anew after it, by many tasks if there are many.
+    """
+    values, count, first = rows.drop("key").columns, F.col("count"), F.col("first")
+    runs = (
+        rows.groupBy("key")
         .agg(*[F.first(name).alias(name) for name in values], F.count("*").alias("count"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_TASK))))
-        .repartition(copies.sparkSession.sparkContext.defaultParallelism, "key", "first")
+    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spread = runs.where(count > COPIES_PER_TASK).repartition(cores, "key", "first")
+    numbers = F.sequence(first, F.least(first + COPIES_PER_TASK, count) - 1)
+    return (
+        runs.where(count <= COPIES_PER_TASK)
+        .union(spread)
         .withColumn("copy", F.explode(numbers))
-        .select(*values, F.concat_ws("-", "key", "copy").alias("key"))
+        .select(*values, F.concat_ws("-", "key", F.nullifzero("copy")).alias("key"))
     )
 
 
-def _with_keys(rows: DataFrame, crowds: HotKeys) -> DataFrame:
+def _with_keys(rows: DataFrame, repeats: Repeats) -> DataFrame:
     names = {f"value{number}": name for number, name in enumerate(rows.columns)}
     values = rows.toDF(*names)
     # A filter on the key must not be pushed below it. From a condition on all columns, Spark would
     # derive one constraint for every subset of their new names.
     keyed = values.withColumn("key", evaluate_once(_digest(values)))
     row = F.struct(*[F.col(value).alias(name) for value, name in names.items()])
-    return crowds.reduce_first(keyed, ["key"], _tell_apart).select("key", row.alias("row"))
+    return repeats.apply(keyed, _tell_apart).select("key", row.alias("row"))
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:
-    """Every row as the struct ``row``, with a ``key`` that is a 128-bit digest of its values.
+    """Every row as the struct ``row``, with a ``key`` of its own.
 
-    Rows dealt out by this key spread evenly and go the same way in every run and every retry. Equal
-    rows share a key, unless there are more than ``COPIES_PER_KEY``; then each has its own.
+    The key is a 128-bit digest of the values and, for equal rows, a number. Rows dealt out by it
+    spread evenly, copies independently of one another, and go the same way in every run and retry.
     """
-    digests = rows.select(_digest(rows).alias("key"))
-    return _with_keys(rows, HotKeys.of(digests, ["key"], COPIES_PER_KEY, exact=True))
+    return _with_keys(rows, Repeats.of(rows.select(_digest(rows).alias("key")), "key"))
+
+
+def first_copy(key: Column) -> Column:
+    """The key of the first of all rows that equal this key's row."""
+    return F.substring_index(key, "-", 2)
 
 
 def take_census(rows: DataFrame, **measures: Column) -> tuple[DataFrame, DataFrame]:
     """``keyed_rows``, and from the same pass a stored table of each row's key and measures.
 
-    An operator plans its work on that narrow table, and reads the rows only once more.
+    An operator plans its work on that narrow table instead of reading the rows again.
     """
     columns = [measure.alias(name) for name, measure in measures.items()]
     census = materialize(rows.select(_digest(rows).alias("key"), *columns))
-    crowds = HotKeys.of(census, ["key"], COPIES_PER_KEY, exact=True)
-    return _with_keys(rows, crowds), crowds.reduce_first(census, ["key"], _tell_apart)
-
-
-def attach_rows(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Add to each row of ``wanted`` the one ``row`` of its ``key``, shuffling the rows once."""
-    return keep_first(keyed.repartition("key"), ["key"], "key").join(wanted, "key")
+    repeats = Repeats.of(census, "key")
+    numbered = repeats.apply(census, lambda copies: materialize(_tell_apart(copies)))
+    return _with_keys(rows, repeats), numbered

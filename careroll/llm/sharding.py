@@ -67,9 +67,9 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. The order depends on the rows' values and the
     arguments, not on the partitioning or the cluster. Any columns will do, with any nulls; input
-    columns named ``shard`` or ``slot`` are replaced. Each copy of a repeated row has its own slot,
-    though a few copies share a bucket. A very long row only makes its bucket larger, and an empty
-    table gives an empty one.
+    columns named ``shard`` or ``slot`` are replaced. The copies of a repeated row are placed
+    independently of one another. A very long row only makes its bucket larger, and an empty table
+    gives an empty one.
     """
     if shard_count < 1:
         raise ValueError(f"There must be at least one shard, not {shard_count}")

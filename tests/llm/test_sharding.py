@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from careroll.llm.queries import document_shards
-from careroll.llm.rows import COPIES_PER_KEY, keyed_rows
+from careroll.llm.rows import keyed_rows
 from careroll.llm.sharding import fisher_yates, shuffle_into_shards, swap_partner, write_shards
 from careroll.sources.tables import read_table
 from tests.llm.support import assert_no_python, documents, odd_rows
@@ -65,13 +65,19 @@ def test_a_wide_table(spark):
 
 def test_a_row_that_is_a_third_of_the_table_is_spread_over_all_shards(spark):
     table = documents(spark, [(n, "text") if n % 3 else (None, None) for n in range(3000)])
-    assert keyed_rows(table).groupBy("key").count().agg(F.max("count")).first()[0] <= COPIES_PER_KEY
+    assert keyed_rows(table).groupBy("key").count().agg(F.max("count")).first()[0] == 1
     found = shuffle_into_shards(table, 5).collect()
     assert_even_and_gapless(found, 5)
     copies = Counter(row.shard for row in found if row.doc_id is None)
     assert copies.total() == 1000 and max(copies.values()) < 260
 
 
+def test_two_copies_of_a_row_share_a_shard_only_by_chance(spark):
+    found = shuffle_into_shards(spark.range(2000).selectExpr("id % 1000 AS id"), 10).collect()
+    together = len(found) - len({(row.id, row.shard) for row in found})
+    assert 60 < together < 140
+
+
 def test_files_hold_consecutive_slots_and_are_never_overwritten(spark, tmp_path):
     folder = tmp_path / "shards"
     assert write_shards(spark.range(500), str(folder), 3).count() == 500
