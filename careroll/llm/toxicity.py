@@ -8,7 +8,8 @@ less the toxic share of it, and is kept from going below zero, which is how such
 Features are hashed word beginnings, so that one weight covers the inflections of a stem in any
 language. Spark counts them over the whole corpus and keeps those that stand out among the examples.
 The corpus is dealt into bags of bounded size, a task trains a numpy classifier on each bag against
-the examples, and the classifiers are averaged. No text is shuffled, except that of the examples.
+the examples, and the classifiers are averaged. Each distinct text counts once in training, or every
+word of a much-copied one would seem telling.
 """
 
 import math
@@ -19,21 +20,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.llm.arrays import hash_strings, list_array, run_starts, split_words, text_slices
-from careroll.operators.ranking import keep_first
-from careroll.operators.skew import HotKeys, broadcast_if_few
-from careroll.sources.scratch import materialize_and_count, materialize_and_measure
+from careroll.llm.rows import Repeats
+from careroll.operators.skew import broadcast_if_few, join_lookup
+from careroll.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 100_000
 BAG_DOCUMENTS = 40_000
 
-# A text with more copies than this counts once in training, or its every word would seem telling.
-MAX_COPIES = 100
-
 # Words are cut to these lengths. The number of bits bounds the size of a model.
 STEM_LENGTHS = (4, 5, 6, 7, 9)
 FEATURE_BITS = 22
@@ -229,10 +227,23 @@ def _describe(texts: DataFrame, stems: np.ndarray, group_count: int) -> DataFram
     )
 
 
-def _thin_out(rows: DataFrame) -> DataFrame:
-    """The rows, with only the first of any text that has more than ``MAX_COPIES``."""
-    crowds = HotKeys.of(rows, ["text"], MAX_COPIES, exact=True)
-    return crowds.reduce_first(rows, ["text"], lambda own: keep_first(own, ["text"], *rows.columns))
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
+def _distinct_texts(rows: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each ``text`` once, with its ``text_hash``."""
+    texts = rows.select("text", _text_hash())
+    return repeats.apply(texts, lambda copies: materialize(copies.distinct()))
+
+
+def _text_verdicts(census: DataFrame, labels: DataFrame) -> DataFrame:
+    """Whether each labelled ``text_hash`` is ``toxic``, by the vote of its documents."""
+    by_id, id_count = materialize_and_count(
+        labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
+    )
+    votes = join_lookup(census, by_id, ["doc_id"], id_count)
+    return votes.groupBy("text_hash").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
 
 
 def _train(
@@ -278,13 +289,15 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from every ``text`` of the toxic examples and of a corpus of which ``prior`` is toxic.
 
-    The corpus may include the examples. Repeated texts count as often as they occur, but those with
-    more than ``MAX_COPIES`` count once, also in the prior. If either table is empty, or no stem
-    stands out, the model finds nothing toxic.
+    The corpus may include the examples. A repeated text counts once, also in the prior. If either
+    table is empty, or no stem stands out, the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be from 0 to 1, not {prior}")
-    examples, corpus = (_thin_out(rows.select("text")) for rows in (examples, corpus))
+    examples, corpus = (
+        _distinct_texts(rows, Repeats.of(rows.select(_text_hash()), "text_hash"))
+        for rows in (examples, corpus)
+    )
     return _train(examples, corpus, prior, bag_documents)
 
 
@@ -293,20 +306,18 @@ def train_from_labels(
 ) -> ToxicityModel:
     """``train_toxicity`` with ``doc_id`` and ``toxic`` (0 or 1) of a random part of the documents.
 
-    The prior is the toxic share of the labelled documents. Up to ``max_examples`` of those,
-    chosen by a hash, are the examples, and all documents are the corpus: none is taken to be clean.
-    Null labels and null or unknown ids are skipped, and an id is toxic if any label says so.
+    The prior is the toxic share of the labelled texts. Up to ``max_examples`` of the toxic ones,
+    chosen by a hash, are the examples, and all texts are the corpus: none is taken to be clean.
+    Null labels and null or unknown ids are skipped. An id is toxic if any label says so, and a text
+    if at least half of its labelled documents are.
     """
-    texts = _thin_out(documents.select("doc_id", "text"))
+    census = materialize(documents.select("doc_id", _text_hash()))
+    texts = _distinct_texts(documents, Repeats.of(census, "text_hash"))
     verdicts, found = materialize_and_measure(
-        labels.groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .join(texts.select("doc_id").distinct(), "doc_id"),
-        prior=F.zeroifnull(F.avg("toxic")),
+        _text_verdicts(census, labels), prior=F.zeroifnull(F.avg("toxic"))
     )
-    chosen = verdicts.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    confirmed = texts.join(broadcast_if_few(chosen, max_examples), "doc_id", "semi")
-    examples = keep_first(confirmed, ["doc_id"], F.desc("text"))
+    chosen = verdicts.where("toxic = 1").orderBy("text_hash").limit(max_examples)
+    examples = texts.join(broadcast_if_few(chosen, max_examples), "text_hash", "semi")
     return _train(examples, texts, found["prior"], BAG_DOCUMENTS)
 
 

@@ -67,6 +67,19 @@ def test_a_mostly_toxic_or_flooded_corpus_still_teaches_the_insult(spark, toxic,
     assert all(row.predicted == row.doc_id % 2 for row in scored)
 
 
+def test_copies_and_one_stray_label_among_them_do_not_change_the_model(spark, corpus):
+    def learn(rows, labels):
+        table = small_frame(spark, labels, "doc_id long, toxic int")
+        learnt = train_from_labels(documents(spark, rows), table)
+        return dict(zip(learnt.stems, learnt.weights))
+
+    labels = [(n, int(n % 8 == 0)) for n in range(320)]
+    originals = [0] * 2 + [1] * 40 + [8] * 150
+    copies = [(n, corpus[original][1]) for n, original in enumerate(originals, 1000)]
+    more_labels = [(1000, 1), (1010, 1), (1011, 0)]
+    assert learn(corpus + copies, labels + more_labels) == learn(corpus, labels) != {}
+
+
 def test_features_count_stems_against_the_length():
     features = stem_features(Words.of(pa.array(["Zorxa, zorxb", "", "zorx"])))
     assert features.count == 3 and set(features.rows) == {0, 2}
