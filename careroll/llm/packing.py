@@ -1,6 +1,6 @@
 """Hierarchical packing of documents into training sequences of several context sizes.
 
-Documents are dealt into pools of bounded size by a hash, which is the only shuffle. In each pool:
+Documents are dealt into pools of bounded size by a hash, the only shuffle of text. In each pool:
 
 1. A document is cut into full windows of the longest context and a remainder, and every piece is
    routed to the shortest tier that holds it.
@@ -8,6 +8,8 @@ Documents are dealt into pools of bounded size by a hash, which is the only shuf
    with the best-fitting pieces of the same and then the shorter tiers, and at last with a cut.
 3. A tier's sequences are sorted by attention cost and grouped into steps of equal token count, so
    that the devices of one training step have about the same work.
+
+The sequences that are too few for a whole step in their pool form steps with those of other pools.
 """
 
 import math
@@ -23,8 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from careroll.functions.numbers import quotient
 from careroll.llm.rows import take_census
 from careroll.llm.tokenizer import Encoder
+from careroll.operators.ranking import running_totals
+from careroll.sources.scratch import materialize, materialize_and_count
 
 TIERS = (128, 256, 512, 1024)
 STEP_TOKENS = 2**16
@@ -40,6 +45,9 @@ POOLS_PER_TASK = 32
 # Rows, sequences and steps are numbered within their pool, in the low bits of their ids.
 POOL_SHIFT = 32
 
+# Sequences from different pools are matched by cost to within one of this many equal classes.
+COST_CLASSES = 32
+
 PIECE_SCHEMA = """doc_id long, row_id long, doc_tokens long, start long, length long, ids binary,
     sequence_id long, offset long, tier int, step_id long"""
 
@@ -117,12 +125,19 @@ def balance_steps(sequences: Iterable[Packed], step_tokens: int) -> Iterator[lis
         yield from (group[first : first + per_step] for first in range(0, len(group), per_step))
 
 
+def _number_steps(
+    sequences: Iterable[Packed], step_tokens: int, base: int
+) -> Iterator[tuple[int | None, Packed]]:
+    """Each sequence after the id of its step, or ``None`` if that step has room for more."""
+    for step_id, step in enumerate(balance_steps(sequences, step_tokens), base):
+        is_full = len(step) >= step_tokens // step[0].tier
+        yield from ((step_id if is_full else None, sequence) for sequence in step)
+
+
 def _piece_rows(
-    pool: int, doc_ids: list, encoded: list[np.ndarray], steps: Iterable[list[Packed]]
+    base: int, doc_ids: list, encoded: list[np.ndarray], in_steps: Iterable[tuple]
 ) -> Iterator[tuple]:
-    base = pool << POOL_SHIFT
-    in_order = ((step_id, each) for step_id, step in enumerate(steps, base) for each in step)
-    for sequence_id, (step_id, (tier, pieces)) in enumerate(in_order, base):
+    for sequence_id, (step_id, (tier, pieces)) in enumerate(in_steps, base):
         offset = 0
         for length, row, start in pieces:
             document = (doc_ids[row], base + row, len(encoded[row]))
@@ -131,6 +146,22 @@ def _piece_rows(
             offset += length
 
 
+def _share_steps(spare: DataFrame, step_tokens: int, pool_count: int) -> DataFrame:
+    """Give the pieces that all pools left without a step one whose id follows the pools' own."""
+    tier, cost = F.col("tier").cast("long"), F.sum(F.col("length") * F.col("length"))
+    sequences, count = materialize_and_count(
+        spare.groupBy("sequence_id", "tier").agg(cost.alias("cost"))
+    )
+    # Most sequences of one piece cost the same, so a class is numbered in several lanes.
+    lane = F.pmod(F.xxhash64("sequence_id"), F.lit(math.isqrt(count // COST_CLASSES) + 1))
+    block = F.struct(quotient(F.col("cost") * COST_CLASSES, tier * tier), lane)
+    numbered = running_totals(sequences, ["tier"], block, ["sequence_id"], {"sequences": F.lit(1)})
+    per_step = F.greatest(quotient(F.lit(step_tokens), tier), F.lit(1))
+    step = quotient(F.col("sequences_so_far") - 1, per_step)
+    step_id = (F.shiftleft(pool_count + tier, POOL_SHIFT) + step).alias("step_id")
+    return spare.drop("step_id").join(numbered.select("sequence_id", step_id), "sequence_id")
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_path: str | None = None,
@@ -146,7 +177,8 @@ def pack_documents(
     A piece has the ``length`` ids from ``start`` of the document's ``doc_tokens``, as little-endian
     unsigned 32-bit ``ids``. It lies at ``offset`` of ``sequence_id``, which has the context size
     ``tier`` and belongs to ``step_id``. Sequences of the shorter tiers are exactly full. Those of
-    the longest lack at most ``max_padding`` ids, except one in each pool.
+    the longest lack at most ``max_padding`` ids, except one in each pool. Every step has as many
+    sequences of one tier as fit in ``step_tokens``, except the last step of each tier.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Every input row
     is packed, and ``row_id`` tells apart rows whose ids are null or repeated. Other columns are
@@ -166,14 +198,18 @@ def pack_documents(
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("key")
         encoded = [np.append(encode(text.as_py()), np.uint32(end_id)) for text in pool["text"]]
-        steps = balance_steps(pack_lengths(map(len, encoded), tiers, max_padding), step_tokens)
-        rows = _piece_rows(pool["pool"][0].as_py(), pool["doc_id"].to_pylist(), encoded, steps)
+        base = pool["pool"][0].as_py() << POOL_SHIFT
+        sequences = pack_lengths(map(len, encoded), tiers, max_padding)
+        in_steps = _number_steps(sequences, step_tokens, base)
+        rows = _piece_rows(base, pool["doc_id"].to_pylist(), encoded, in_steps)
         return pa.table(list(map(list, zip(*rows))), schema=schema)
 
     pool = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(pool_count)).cast("int")
-    return (
+    pieces = materialize(
         keyed.select((pool % task_count).alias("task"), pool.alias("pool"), "key", "row.*")
         .repartitionById(task_count, "task")
         .groupBy("task", "pool")
         .applyInArrow(pack_pool, PIECE_SCHEMA)
     )
+    spare = _share_steps(pieces.where("step_id IS NULL"), step_tokens, pool_count)
+    return pieces.where("step_id IS NOT NULL").unionByName(spare)

@@ -96,6 +96,21 @@ def test_odd_rows_come_back_from_their_pieces(spark, plain_ids):
     assert len({piece.row_id >> 32 for piece in pieces if piece.doc_id == 30}) > 3
 
 
+def test_all_steps_but_one_of_each_tier_are_full_and_copies_seldom_meet(spark):
+    rows = [(n, prose(n, n * 7 % 60)) for n in range(600)] * 2
+    layout = {"tiers": (32, 64, 128), "step_tokens": 1024, "pool_bytes": 15_000}
+    pieces = pack_documents(documents(spark, rows), **layout).collect()
+    sequences = {(piece.sequence_id, piece.tier, piece.step_id) for piece in pieces}
+    assert len(sequences) == len(grouped(pieces, "sequence_id", "offset"))
+    sizes = Counter((tier, step_id) for _, tier, step_id in sequences)
+    assert len(sizes) == len({step_id for _, step_id in sizes})
+    assert all(tier * size <= 1024 for (tier, _), size in sizes.items())
+    short = [tier for (tier, _), size in sizes.items() if tier * size < 1024]
+    assert len(short) == len(set(short))
+    starts = {(piece.doc_id, piece.step_id) for piece in pieces if piece.start == 0}
+    assert len(starts) > 0.9 * len(rows)
+
+
 def test_the_partitioning_does_not_matter(spark):
     table = documents(spark, [(n, prose(n, n * 7 % 300)) for n in range(200)])
     expected = tuples(pack_documents(table, pool_bytes=50_000))
