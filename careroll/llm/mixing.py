@@ -115,33 +115,48 @@ def _plan_sources(
     return plan
 
 
-def _draw_documents(planned: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """Each time that a document is taken, with the permuted ``block`` in which it starts.
+def _count_takes(planned: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``words_so_far`` in its source's order, and the ``times`` it is taken.
 
-    The last, partial epoch takes documents while they fit, and then the one that best closes the
-    gap, if any comes nearer to the target than stopping short.
+    The last, partial epoch takes documents while they fit. The one that does not may be very long,
+    so the gap is filled with the next ones that are short enough, and then with the one that best
+    closes it, if any comes nearer to the target than stopping short.
     """
-    size, end, rest, gap = map(F.col, ("size", "words_so_far", "rest", "gap"))
+    size, end, rest = map(F.col, ("size", "words_so_far", "rest"))
+    gap, lacking = F.col("gap"), F.col("lacking")
     chance = uniform(F.lit(seed), F.col("key"))
     stretch = F.floor(chance * F.col("stretches"))
-    ordered = materialize(
-        running_totals(planned, ["number"], stretch, [chance, "key"], {"words": size})
-    )
-    beyond = ordered.where(end > rest)
-    gaps = beyond.where(end - size <= rest).select("number", (rest - end + size).alias("gap"))
+
+    def add_up(rows: DataFrame, **weights: Column) -> DataFrame:
+        return materialize(running_totals(rows, ["number"], stretch, [chance, "key"], weights))
+
+    ordered = add_up(planned, words=size)
+    too_long = ordered.where((end > rest) & (end - size <= rest))
+    gaps = too_long.select("number", (rest - end + size).alias("gap"))
+    is_filler = (end > rest) & (size <= gap)
+    filled = add_up(ordered.join(F.broadcast(gaps), "number"), filler=F.when(is_filler, size))
+    fits = (end <= rest) | (is_filler & (F.col("filler_so_far") <= gap))
+    taken = F.zeroifnull(F.sum(F.when(fits, size)))
+    shortfalls = filled.groupBy("number").agg((F.max(rest) - taken).alias("lacking"))
     closers = (
-        beyond.join(F.broadcast(gaps), "number")
-        .where(F.abs(size - gap) < gap)
+        filled.where(~fits)
+        .join(F.broadcast(shortfalls), "number")
+        .where(F.abs(size - lacking) < lacking)
         .groupBy("number")
-        .agg(F.min_by(end, F.struct(F.abs(size - gap), end)).alias("closer"))
+        .agg(F.min_by(end, F.struct(F.abs(size - lacking), end)).alias("closer"))
     )
-    once_more = (end <= rest) | end.eqNullSafe(F.col("closer"))
-    start = F.col("epoch") * F.col("source_size") + end - size
+    once_more = fits | end.eqNullSafe(F.col("closer"))
+    closed = filled.join(F.broadcast(closers), "number", "left")
+    return closed.withColumn("times", F.col("epochs") + once_more.cast("long"))
+
+
+def _draw_documents(planned: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Each time that a document is taken, with the permuted ``block`` in which it starts."""
+    start = F.col("epoch") * F.col("source_size") + F.col("words_so_far") - F.col("size")
     block = F.least(quotient(start, block_words), F.col("blocks") - 1).cast("decimal(18)")
     permuted = (block * F.col("stride").cast("decimal(18)") + F.col("shift")) % F.col("blocks")
     return (
-        ordered.join(F.broadcast(closers), "number", "left")
-        .withColumn("times", F.col("epochs") + once_more.cast("long"))
+        _count_takes(planned, seed)
         .where(F.col("times") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
         .select("key", "epoch", "number", permuted.cast("long").alias("block"))

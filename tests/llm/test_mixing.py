@@ -75,6 +75,14 @@ def test_sources_meet_their_targets_in_every_shard_whatever_the_partitioning(spa
     assert len({draw.row.source for draw in first[:60]}) == 3
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    sizes = [5000] * 30 + [10] * 60
+    rows = [(n, "x " * size, source) for source in "abc" for n, size in enumerate(sizes)]
+    mix = mix_sources(documents(spark, rows), dict.fromkeys("abc", 1), 1500, shard_count=2)
+    taken = Counter((row.source, len(row.text.split())) for row in mix.documents.collect())
+    assert taken == {(source, 10): 50 for source in "abc"}
+
+
 def test_odd_rows_are_repeated_whole_up_to_the_limit(spark):
     rows = odd_rows() + [(30, "a row that is most of the table", "a")] * 300
     table = documents(spark, rows, clashing=True)
