@@ -59,9 +59,8 @@ class HotKeys:
         keys: Sequence[str],
         lane_rows: int | None = None,
         at_most: float = math.inf,
-        exact: bool = False,
     ) -> "HotKeys":
-        """The keys with more than ``lane_rows`` rows, null included, by estimate or ``exact``.
+        """The keys with more than ``lane_rows`` rows, null included, by estimate.
 
         ``at_most`` is any known bound on the rows of one key. A low one saves the search.
         """
@@ -69,7 +68,7 @@ class HotKeys:
         lane_rows = lane_rows or int(settings.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
         if at_most <= lane_rows:
             return cls({})
-        share = 1.0 if exact else min(SAMPLED_PER_LANE / lane_rows, 1.0)
+        share = min(SAMPLED_PER_LANE / lane_rows, 1.0)
         largest = (
             rows.select(F.xxhash64(*keys).alias("key"))
             .sample(share, seed=0)
