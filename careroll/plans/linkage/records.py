@@ -1,6 +1,6 @@
 """One record per id from all snapshots, and the scored pairs of records that look like one site."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careroll.functions.contacts import npi10, phone10, zip5
@@ -8,7 +8,7 @@ from careroll.functions.signatures import trigram_similarity
 from careroll.functions.text import matches_fully, name_key, plain_words, strip
 from careroll.operators.facilities import standardize
 from careroll.operators.matching import MatchModel, fit_match_model
-from careroll.operators.similarity import similar_texts
+from careroll.operators.similarity import PAIRING_LANE_ROWS, similar_texts
 from careroll.operators.skew import HotKeys
 from careroll.sources.scratch import materialize, materialize_and_count
 
@@ -42,12 +42,24 @@ LEVEL_COUNTS = [len(SIMILARITY_STEPS) + 1] * len(TEXT_FIELDS) + [2] * len(EXACT_
 # Records are candidates if they are equal in the first fields of a clue and alike in the second.
 CLUES = (
     (("locality", "house"), ("name", "street")),
+    (("locality", "house"), ("name",)),
     (("name", "house"), ("street",)),
-    (("spot", "house"), ("name",)),
-    (("phone", "street"), ("name",)),
+    (("phone", "house"), ("street",)),
+    (("spot",), ("name",)),
+    (("npi",), ("name",)),
+    (("locality", "house", "kind"), ()),
     (("locality", "street", "kind"), ()),
-    (("name", "npi"), ()),
-    (("name", "spot"), ()),
+    (("name", "street"), ()),
+    (("phone", "street"), ()),
+    (("spot", "house"), ()),
+    (("spot", "phone"), ()),
+    (("spot", "npi"), ()),
+)
+
+# The branches of a chain fit these too, so one of the two records must lack a house number.
+HOUSELESS_CLUES = (
+    (("locality",), ("name", "street")),
+    (("locality",), ("name",)),
 )
 
 
@@ -67,7 +79,7 @@ def _comparable_fields(row: Column) -> Column:
     has_position = F.abs(position[0] * position[1]).between(1e-8, 180 * 180)
     return F.struct(
         unless_empty(plain_words(row["facility_name"])).alias("name"),
-        unless_empty(plain_words(row["address"])).alias("street"),
+        F.nullif(unless_empty(plain_words(row["address"])), F.lit("NULL")).alias("street"),
         unless_empty(F.regexp_extract(plain_words(row["address"]), HOUSE_NUMBER, 1)).alias("house"),
         F.when(has_position, F.concat_ws(" ", *position)).alias("spot"),
         F.coalesce(zip5(row["zip_code"]), unless_empty(name_key(row["city"]))).alias("locality"),
@@ -110,33 +122,52 @@ def _chain_equals(rows: DataFrame, keys: list[str], record_count: int) -> DataFr
     return crowded.join(rows, firsts.where(F.col("size") > 1), keys).select("a", "label")
 
 
+def _pair_neighbours(neighbours: DataFrame, record_count: int) -> DataFrame:
+    """Pair each ``label`` that ``seeks`` with all of its block that have an equal or alike text."""
+    alike = similar_texts(neighbours, CANDIDATE_SIMILARITY).where("text_a != text_b")
+    both_ways = [
+        F.struct(
+            F.xxhash64("block", f"text_{one}").alias("key"),
+            F.xxhash64("block", f"text_{other}").alias("alike_key"),
+        )
+        for one, other in ("ab", "ba")
+    ]
+    keyed = neighbours.select(F.xxhash64("block", "text").alias("key"), "label", "seeks")
+    crowded = HotKeys.of(keyed, ["key"], PAIRING_LANE_ROWS, at_most=record_count)
+    seekers = keyed.where("seeks").select("key", F.col("label").alias("seeker"))
+    further = crowded.join(seekers, alike.select(F.inline(F.array(*both_ways))), ["key"])
+    sought = seekers.union(further.select("alike_key", "seeker"))
+    return crowded.join(keyed, sought, ["key"], strategy="merge").select(
+        F.least("seeker", "label").alias("a"), F.greatest("seeker", "label").alias("label")
+    )
+
+
 def _find_candidates(records: DataFrame, record_count: int) -> DataFrame:
     """Pairs of records that fit a clue, found by one similarity search within all clues' blocks.
 
-    One record stands for others only if they agree with it in the whole clue, its texts included.
-    Any other record of a block, whatever its id, therefore changes no pair. Where streets are
-    compared the house number must be equal, which keeps the branches of a chain from meeting.
+    One record stands for others only if they equal it in every field. Any other record of a block,
+    whatever its id, therefore changes no pair. Records with different house numbers meet only
+    through their position or provider number, which keeps the branches of a chain from meeting.
     """
 
     def clue(number: int, equal: tuple[str, ...], alike: tuple[str, ...]) -> Column:
         block = F.when(F.concat(*equal).isNotNull(), F.xxhash64(F.lit(number), *equal))
-        text = F.concat_ws(" ", *alike) if alike else F.lit("")
-        return F.struct(block.alias("block"), text.alias("text"))
-
-    clues = F.array(*[clue(number, *fields) for number, fields in enumerate(CLUES)])
-    fields = records.select(F.col("record_key").alias("label"), "fields.*")
-    clued = fields.select("label", F.inline(clues)).dropna()
-    shared_blocks = clued.groupBy("block").count().where(F.col("count") > 1)
+        text = F.nullif(F.concat_ws(" ", *alike), F.lit("")) if alike else F.lit("")
+        seeks = F.lit(True) if number < len(CLUES) else F.col("house").isNull()
+        return F.struct(block.alias("block"), text.alias("text"), seeks.alias("seeks"))
+
+    clues = F.array(*[clue(number, *each) for number, each in enumerate(CLUES + HOUSELESS_CLUES)])
+    distinct = records.groupBy("fields").agg(F.min("record_key").alias("label"))
+    clued = distinct.select("label", "fields.*").select("label", F.inline(clues)).dropna()
+    has_pairs = ((F.count("*") > 1) & F.bool_or("seeks")).alias("has_pairs")
+    shared_blocks = clued.groupBy("block").agg(has_pairs).where("has_pairs")
     crowded = HotKeys.of(clued, ["block"], at_most=record_count)
     neighbours = materialize(crowded.join(clued, shared_blocks, ["block"], "semi"))
-    alike = similar_texts(neighbours, CANDIDATE_SIMILARITY).select(
-        F.least("label_a", "label_b"), F.greatest("label_a", "label_b")
-    )
-    return _chain_equals(neighbours, ["block", "text"], record_count).union(alike)
+    return _pair_neighbours(neighbours, record_count)
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the ``pattern`` in which the two records of each pair agree."""
+    """Add the ``pattern`` in which the two records of each pair agree, and their house numbers."""
     pairs, pair_count = materialize_and_count(pairs)
     often_first = HotKeys.of(pairs, ["a"], at_most=pair_count)
     for side in "ab":
@@ -150,19 +181,21 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
     equalities = [(left[name] == right[name]).cast("int") for name in EXACT_FIELDS]
     pattern = F.array(*map(steps_reached, TEXT_FIELDS), *equalities).alias("pattern")
-    return pairs.withColumns(similarities).select("a", "b", "is_candidate", pattern)
+    houses = left["house"].alias("house_a"), right["house"].alias("house_b")
+    return pairs.withColumns(similarities).select("a", "b", "is_candidate", pattern, *houses)
 
 
 def score_candidates(records: DataFrame, record_count: int) -> tuple[DataFrame, MatchModel]:
-    """The candidate pairs ``a`` and ``b`` with a ``match_score``, and the model that gave it."""
+    """The candidates ``a`` and ``b`` with ``match_score`` and house numbers, and their model."""
     label, description = F.col("record_key").alias("label"), F.md5(F.to_json("fields"))
-    described = records.where(F.coalesce("fields.name", "fields.street").isNotNull())
+    identity = F.coalesce("fields.name", "fields.street", "fields.spot")
+    described = records.where(identity.isNotNull())
     twins = _chain_equals(described.select(label, description.alias("key")), ["key"], record_count)
     # Records that share a random one of as many bins show how unrelated ones agree by chance.
     random_bin = F.pmod(F.xxhash64("record_key"), F.lit(max(record_count, 1))).alias("key")
     strangers = _chain_equals(records.select(label, random_bin), ["key"], record_count)
     pairs = (
-        _find_candidates(records, record_count)
+        _find_candidates(described, record_count)
         .union(twins)
         .withColumn("is_candidate", F.lit(True))
         .union(strangers.withColumn("is_candidate", F.lit(False)))
@@ -174,4 +207,20 @@ def score_candidates(records: DataFrame, record_count: int) -> tuple[DataFrame,
     compared = materialize(_compare(pairs, records))
     model = fit_match_model(compared, LEVEL_COUNTS, record_count)
     score = model.probability(F.col("pattern")).alias("match_score")
-    return compared.where("is_candidate").select("a", "b", score), model
+    return compared.where("is_candidate").select("a", "b", score, "house_a", "house_b"), model
+
+
+def accept_matches(candidates: DataFrame, accepted: float) -> DataFrame:
+    """The pairs ``a`` and ``b`` whose ``match_score`` is at least ``accepted``.
+
+    A record without a house number may fit several branches of a chain. It takes the house number
+    of its best match, so that it does not join those branches into one site.
+    """
+    lacks_a, lacks_b = F.isnull("house_a"), F.isnull("house_b")
+    matches = candidates.where(F.col("match_score") >= accepted)
+    house = F.coalesce("house_a", "house_b")
+    offers = Window.partitionBy(F.when(lacks_a, F.col("a")).otherwise(F.col("b")))
+    best = F.max(F.struct("match_score", house.alias("house"))).over(offers)
+    placed = matches.where(lacks_a != lacks_b).withColumn("is_best", best["house"] == house)
+    kept = matches.where(lacks_a == lacks_b).union(placed.where("is_best").drop("is_best"))
+    return kept.select("a", "b", "match_score")

@@ -20,6 +20,7 @@ from careroll.operators.skew import HotKeys
 from careroll.plans.linkage.networks import standing_links
 from careroll.plans.linkage.records import (
     RECORD_COLUMNS,
+    accept_matches,
     canonical_id,
     condense_records,
     score_candidates,
@@ -55,7 +56,7 @@ def resolve_sites(
         condense_records(registry), count=F.count("*"), newest=F.max("best.snapshot_date")
     )
     candidates, model = score_candidates(records, found["count"])
-    matches = candidates.where(F.col("match_score") >= accepted)
+    matches = accept_matches(candidates, accepted)
     ids = ("facid", "successor_facid")
     crosswalk = crosswalk.withColumns({name: canonical_id(F.col(name)) for name in ids})
     linked = connected_components(matches.select("a", "b").union(standing_links(crosswalk)))

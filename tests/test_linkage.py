@@ -144,3 +144,57 @@ def test_the_branches_of_a_large_chain_are_not_all_compared(spark):
     rows = [{**chain, "facid": str(n), "address": f"{n} LONG MAIN STREET"} for n in range(1, 2001)]
     candidates, _ = score_candidates(condense_records(registry(spark, *rows)), len(rows))
     assert candidates.count() < len(rows)
+
+
+def test_a_record_without_an_address_meets_each_branch_of_its_chain_once(spark):
+    chain = {"facname": "OAK VALLEY CARE", "zip": "01001", "contact_phone_number": "5550100000"}
+    rows = [{**chain, "facid": f"B{n}", "address": f"{n} LONG MAIN STREET"} for n in range(1, 3001)]
+    records = registry(spark, *rows, {**chain, "facid": "X", "facname": "OAK VALLEY CARE INC"})
+    candidates, _ = score_candidates(condense_records(records), len(rows) + 1)
+    assert_rows(candidates.select("a", "b"), [(row["facid"], "X") for row in rows])
+
+
+def test_renamed_nameless_and_addressless_records_join_their_sites(spark):
+    draw = random.Random(0)
+
+    def site(number):
+        return {
+            "facid": f"B{number}",
+            "facname": f"{word(draw)} {word(draw)} CARE",
+            "fac_type_code": draw.choice("ABCD"),
+            "address": f"{100 + number} {word(draw)} ST",
+            "zip": f"0100{number % 5}",
+            "contact_phone_number": f"555020{number:04d}",
+            "latitude": 30 + number / 100,
+            "longitude": -120.0,
+        }
+
+    usual = [site(number) for number in range(300)]
+    unlocated, no_phone = {"latitude": None}, {"contact_phone_number": None}
+    changes = [
+        {"facname": "NEW DAWN", "address": "{address}REET", "zip": None, **no_phone},
+        {"facname": None, "address": "{address}REET", **unlocated},
+        {"facname": "{facname} INC", "address": None},
+        {"facname": "{facname} INC", "address": None, **unlocated},
+        {"facname": "{facname} INC", "address": "NULL", **unlocated},
+        {"facname": "FRESH START", "address": None},
+    ]
+    relisted = [
+        {**row, **{k: v and v.format(**row) for k, v in change.items()}, "facid": f"C{number}"}
+        for number, (row, change) in enumerate(zip(usual, changes))
+    ]
+    # C3 has no address and fits this branch too, but less well than B3.
+    chain = {key: usual[3][key] for key in ("facname", "zip", "contact_phone_number")}
+    branch = {**site(300), **chain, "fac_type_code": None}
+    rows = registry(spark, *usual, *relisted, branch)
+    resolution = resolve_sites(rows, table(spark, CROSSWALK, []))
+    expected = [(f"B{number}", f"C{number}") for number in range(len(changes))]
+    assert_rows(resolution.matches.select("a", "b"), expected)
+
+
+def test_records_that_share_a_clue_meet_each_other_and_not_only_the_first(spark):
+    shared = {"contact_phone_number": "5550100000", "latitude": 30.0, "longitude": -120.0}
+    names = {"A": "GIFT SHOP", "B": "OAK CARE", "C": "NEW DAWN", "D": "NEW DAWN"}
+    rows = [{**shared, "facid": facid, "facname": name} for facid, name in names.items()]
+    candidates, _ = score_candidates(condense_records(registry(spark, *rows)), len(rows))
+    assert_rows(candidates.select("a", "b"), [*combinations("ABC", 2), ("C", "D")])
