@@ -5,8 +5,9 @@ positive-unlabelled learning (Kiryo, Niu, du Plessis, Sugiyama) treats the corpu
 a known share of toxic text, the class prior. The loss on clean text is then the loss on the corpus
 less the toxic share of it, and is kept from going below zero, which is how such a model overfits.
 
-Features are hashed word beginnings, so that one weight covers the inflections of a stem in any
-language. Spark counts them over the whole corpus and keeps those that stand out among the examples.
+Features are hashed word beginnings, so that one weight covers the inflections of a stem. In scripts
+without spaces, and in any run too long to be one word, a word may begin at every character.
+Spark counts the features over the whole corpus and keeps those that stand out among the examples.
 The corpus is dealt into bags of bounded size, a task trains a numpy classifier on each bag against
 the examples, and the classifiers are averaged. Each distinct text counts once in training, or every
 word of a much-copied one would seem telling.
@@ -55,8 +56,19 @@ STEPS = 300
 MOMENTUM = 0.9
 PENALTY = 0.005
 
-# Letters, digits and the bytes of all characters outside ASCII make up words.
+# Texts are split at ASCII separators first, so that only their distinct runs meet the patterns.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+SEPARATORS = r"[\p{Z}\p{P}\p{Cc}\x{200B}\x{FEFF}]+"
+
+# An emoji or other symbol is a word by itself.
+SYMBOL = r"\p{S}"
+
+# These scripts put no spaces between words, and many of their words are shorter than any stem.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+UNSPACED_LENGTHS = (1, 2, 3)
+
+# A run of more characters is taken for several words that were written together.
+LONGEST_WORD = 2 * max(STEM_LENGTHS)
 
 
 class Features(NamedTuple):
@@ -72,6 +84,30 @@ class Features(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], self.count)
 
 
+def _expand(
+    owners: np.ndarray, numbers: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and numbers after each entry of a vocabulary has become ``sizes`` entries."""
+    counts = sizes[numbers]
+    shifts = np.repeat(np.cumsum(sizes)[numbers] - np.cumsum(counts), counts)
+    return np.repeat(owners, counts), shifts + np.arange(len(shifts))
+
+
+def _words_within(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """As ``split_words``, but at all separators. Where none is to be had, the words overlap."""
+    spaced = pc.replace_substring_regex(runs, SEPARATORS, " ")
+    owners, numbers, parts = split_words(pc.replace_substring_regex(spaced, SYMBOL, r" \0 "))
+    lengths, width = pc.utf8_length(parts).to_numpy(), max(STEM_LENGTHS)
+    is_unspaced = pc.match_substring_regex(parts, UNSPACED).to_numpy(zero_copy_only=False)
+    sizes = np.where(is_unspaced | (lengths > LONGEST_WORD), lengths, 1)
+    words = (
+        part[start : start + width]
+        for part, size in zip(parts.to_pylist(), sizes.tolist())
+        for start in range(size)
+    )
+    return *_expand(owners, numbers, sizes), pa.array(words, pa.string())
+
+
 class Words(NamedTuple):
     """For each word, which of ``count`` texts it is in and its number in the vocabulary."""
 
@@ -86,7 +122,29 @@ class Words(NamedTuple):
         encoded = texts.cast(pa.binary()).to_pylist()
         spaced = pa.array([text.translate(WORD_BYTES) for text in encoded], pa.binary())
         owners, numbers, vocabulary = split_words(spaced.view(pa.string()))
-        return cls(owners, numbers, pc.utf8_lower(vocabulary), len(texts))
+        runs = cls(owners, numbers, pc.utf8_lower(vocabulary), len(texts))
+        is_long = pc.greater(pc.binary_length(vocabulary), LONGEST_WORD)
+        return runs._split_further(pc.or_(is_long, pc.invert(pc.string_is_ascii(vocabulary))))
+
+    def _split_further(self, chosen: pa.Array) -> "Words":
+        """The same texts with the chosen entries of the vocabulary replaced by their words."""
+        parents, inner_numbers, inner = _words_within(self.vocabulary.filter(chosen))
+        chosen = chosen.to_numpy(zero_copy_only=False)
+        sizes = np.ones(len(chosen), int)
+        sizes[chosen] = np.bincount(parents, minlength=chosen.sum())
+        entries = np.repeat(np.arange(len(chosen)), sizes)
+        entries[chosen[entries]] = len(chosen) + inner_numbers
+        owners, places = _expand(self.owners, self.numbers, sizes)
+        vocabulary = pa.concat_arrays([self.vocabulary, inner])
+        return self._replace(owners=owners, numbers=entries[places], vocabulary=vocabulary)
+
+    def unspaced(self) -> "Words":
+        """Only the words that begin in a script without spaces."""
+        matches = pc.match_substring_regex(self.vocabulary, f"^{UNSPACED}")
+        chosen = matches.to_numpy(zero_copy_only=False)
+        kept = chosen[self.numbers]
+        numbers = (np.cumsum(chosen) - 1)[self.numbers[kept]]
+        return Words(self.owners[kept], numbers, self.vocabulary.filter(matches), self.count)
 
     def in_passages(self) -> tuple["Words", np.ndarray]:
         """The same words with each text cut into equal passages, and each text's first passage."""
@@ -103,9 +161,9 @@ def stem_features(words: Words, column_of: np.ndarray | None = None) -> Features
 
     The columns are the stems' hashes, or the entries of ``column_of`` for them if not negative.
     """
-    owners, numbers, vocabulary, count = words
+    sources = dict.fromkeys(STEM_LENGTHS, words) | dict.fromkeys(UNSPACED_LENGTHS, words.unspaced())
     cells = []
-    for length in STEM_LENGTHS:
+    for length, (owners, numbers, vocabulary, _) in sources.items():
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
         hashes = ((hash_strings(stems.dictionary) + length) % 2**FEATURE_BITS).astype(np.int32)
         columns = (hashes if column_of is None else column_of[hashes])[stems.indices][numbers]
@@ -114,8 +172,8 @@ def stem_features(words: Words, column_of: np.ndarray | None = None) -> Features
     starts = np.flatnonzero(run_starts(cells))
     rows, columns = np.divmod(cells[starts], 2**FEATURE_BITS)
     counts = np.diff(starts, append=len(cells))
-    usual = 1 + np.bincount(owners, minlength=count) / USUAL_GAP
-    return Features(rows, columns, counts / (counts + usual[rows]), count)
+    usual = 1 + np.bincount(words.owners, minlength=words.count) / USUAL_GAP
+    return Features(rows, columns, counts / (counts + usual[rows]), words.count)
 
 
 def _column_of(stems: np.ndarray) -> np.ndarray:

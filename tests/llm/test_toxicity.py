@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -40,6 +42,36 @@ def test_a_short_passage_at_the_end_of_a_long_text_counts(spark, model):
     assert score_toxicity(documents(spark, [(1, text)]), model).first().predicted == 1
 
 
+def test_an_insult_is_found_whatever_joins_the_words(spark, model):
+    joints = [*map(chr, (0xA0, 0x3000, 0x2028, 0x200B)), "，", "。", "—", ""]
+    texts = [prose(1, 120), f"{prose(2, 20)} {insulting(3, 40)} zorxa zorxe zorxi zorxo zorxu"]
+    rows = [(n, text.replace(" ", joint)) for n, text in enumerate(texts) for joint in joints]
+    scored = score_toxicity(documents(spark, rows), model).collect()
+    assert all(row.predicted == row.doc_id for row in scored)
+
+
+def test_a_short_insult_is_learnt_anywhere_in_a_script_without_spaces(spark):
+    # Random Han characters; the insult of two characters is made up for the test.
+    def text(seed):
+        chance = random.Random(seed)
+        characters = [chr(0x4E00 + chance.randrange(500)) for _ in range(150)]
+        for place in chance.sample(range(20, 150), 3 * (seed % 8 == 0)):
+            characters[place] = "鑫淼"
+        return "".join(characters)
+
+    rows = [(n, text(n)) for n in range(900)]
+    learnt = train_toxicity(documents(spark, rows[:320:8]), documents(spark, rows[:800]), 1 / 8)
+    scored = score_toxicity(documents(spark, rows[800:]), learnt).collect()
+    assert all(row.predicted == (row.doc_id % 8 == 0) for row in scored)
+
+
+def test_words_keep_their_order_and_their_texts():
+    words = Words.of(pa.array(["Né\xa0«oui» a😀b", "。", "", "हिंदी 日本語、end né"]))
+    expected = ["né", "oui", "a", "😀", "b", "हिंदी", "日本語", "本語", "語", "end", "né"]
+    assert words.vocabulary.take(words.numbers).to_pylist() == expected
+    assert words.owners.tolist() == [0] * 5 + [3] * 6
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     table = documents(spark, [*odd_rows(), (8, insulting(8))], clashing=True)
     table = table.withColumn("score", F.lit("own"))
