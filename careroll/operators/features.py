@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from careroll.functions.columns import array_literal, let
 from careroll.operators.ranking import commonest
-from careroll.operators.skew import join_lookup
+from careroll.operators.skew import MAX_BROADCAST_ROWS, HotKeys, join_lookup, partition_for_groups
 from careroll.sources.scratch import materialize_and_count, materialize_and_measure
 
 HASHED_FEATURES = 2**17
@@ -41,15 +41,44 @@ def fit_linear_score(estimator: Estimator, examples: DataFrame) -> Column:
     )
 
 
+def _match_counts(rows: DataFrame, vocabulary: DataFrame, label_count: int) -> DataFrame:
+    """Each row with its ``length``, once for each ``label`` and ``count`` of each of its tokens.
+
+    The rows multiply only after they have reached the task that scores them. The counts of the most
+    used tokens are broadcast to that task, and those of all others travel as one list per mention.
+    """
+    kept = rows.drop("tokens").columns
+    rows = rows.withColumn("length", F.size("tokens"))
+    mentioned = F.explode_outer("tokens").alias("token")
+    by_use = vocabulary.orderBy(F.desc("uses"), "token")
+    common = by_use.limit(MAX_BROADCAST_ROWS // max(label_count, 1))
+    common = F.broadcast(common.select("token", F.col("counts").alias("common_counts")))
+
+    rare = rows.select(*kept, "length", mentioned).dropna(subset="token")
+    rare = rare.join(common, "token", "anti")
+    fetched = HotKeys.of(rare, ["token"]).join(rare, vocabulary, ["token"], strategy="merge")
+    together = rows.unionByName(fetched.drop("token", "uses"), allowMissingColumns=True)
+    return (
+        partition_for_groups(together, kept, at_most=rows.count() * label_count)
+        .select(*kept, "length", "counts", mentioned)
+        .join(common, "token", "left")
+        .select(*kept, "length", F.inline_outer(F.coalesce("counts", "common_counts")))
+    )
+
+
 def classify(training: DataFrame, rows: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """Replace the ``tokens`` of distinct rows with the ``prediction`` of multinomial naive Bayes.
 
     A row is scored for every ``label`` that shares a token with it in ``training``. If there is
     none it gets the commonest, which is null without training rows. Ties go to the smallest label.
     """
-    mentioned = F.explode_outer("tokens").alias("token")
-    counts, count_rows = materialize_and_count(
-        training.select("label", mentioned).groupBy("label", "token").count()
+    vocabulary, vocabulary_size = materialize_and_count(
+        training.select("label", F.explode_outer("tokens").alias("token"))
+        .groupBy("label", "token")
+        .count()
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("label", "count")), F.sum("count"))
+        .toDF("token", "counts", "uses")
     )
     labels, found = materialize_and_measure(
         training.groupBy("label").agg(
@@ -58,15 +87,13 @@ def classify(training: DataFrame, rows: DataFrame, smoothing: float = 0.1) -> Da
         count=F.count("*"),
         usual=commonest("label", "examples"),
     )
-    vocabulary_size = counts.select("token").distinct().count()
 
     # All tokens are first taken as new to the label; those that are not then add a gain.
     new_token = F.log(smoothing / (F.col("mentions") + smoothing * vocabulary_size))
     gain = F.sum(F.log1p(F.col("count") / smoothing)).alias("gain")
     score = F.round(F.log("examples") + F.col("length") * new_token + F.col("gain"), 9)
     kept = rows.drop("tokens").columns
-    mentions = rows.select(*kept, F.size("tokens").alias("length"), mentioned)
-    matched = join_lookup(mentions, counts, ["token"], count_rows, "left")
+    matched = _match_counts(rows, vocabulary, found["count"])
     evidence = matched.groupBy(*kept, "length", "label").agg(gain)
     return (
         join_lookup(evidence, labels, ["label"], found["count"], "left")

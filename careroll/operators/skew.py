@@ -35,6 +35,19 @@ MAX_HOT_KEYS = 100_000
 # So many narrow rows take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 250_000
 
+# A task that aggregates into so many groups holds a few hundred megabytes.
+GROUPS_PER_TASK = 1_000_000
+
+
+def partition_for_groups(rows: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
+    """Shuffle by ``keys`` into enough tasks to hold ``at_most`` groups in memory.
+
+    Aggregates by these keys and any others then need no shuffle of their own. No key may be hot.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = min(math.ceil(at_most / GROUPS_PER_TASK), MAX_LANES)
+    return rows.repartition(max(usual, needed), *keys)
+
 
 def broadcast_if_few(lookup: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if they are few. They are counted unless a bound is given.

@@ -1,6 +1,7 @@
 """The models on held-out rows, and on inputs from which little can be learned."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careroll.inputs import read_facilities, read_history
-from careroll.operators import clustering
+from careroll.operators import clustering, features
 from careroll.operators.clustering import cluster_weighted
 from careroll.operators.timeline import Calendar
 from careroll.plans.learning.delisting import predict_delistings
@@ -125,6 +126,32 @@ def test_every_one_of_many_types_is_predicted(spark):
     assert predict_types(facilities(spark, *rows)).test_score == 1
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 50, 10_000])
+def test_every_token_counts_whether_it_is_broadcast_or_not(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(features, "MAX_BROADCAST_ROWS", broadcast_rows)
+    draw, words = random.Random(0), [f"W{n}" for n in range(150)]
+    rows = [(n, draw.choice("AABCDE"), draw.sample(words, draw.randint(1, 5))) for n in range(300)]
+    known, unknown = rows[:100], [(300, None, []), (301, None, ["UNSEEN"])]
+    examples = Counter(label for _, label, _ in known)
+    mentions = Counter(label for _, label, tokens in known for _ in tokens)
+    counts = Counter((label, token) for _, label, tokens in known for token in tokens)
+    vocabulary = {token for _, token in counts}
+
+    def predict(tokens):
+        def score(label):
+            total = mentions[label] + 0.1 * len(vocabulary)
+            shares = [(counts[label, token] + 0.1) / total for token in tokens]
+            return round(math.log(examples[label] * math.prod(shares)), 9)
+
+        fitting = sorted({label for label, token in counts if token in tokens})
+        return max(fitting, key=score, default=max(sorted(examples), key=examples.get))
+
+    frame = small_frame(spark, rows + unknown, "id int, label string, tokens array<string>")
+    expected = [(n, label, predict(tokens)) for n, label, tokens in rows + unknown]
+    found = features.classify(frame.where("id < 100"), frame.withColumnRenamed("label", "actual"))
+    assert_rows(found, expected)
+
+
 def test_every_one_of_many_counties_informs_the_capacity(spark):
     rows = [
         {"facid": f"{county}-{n}", "county_name": f"C{county}", "capacity": str(county % 2 * 99)}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from careroll.catalog import find_queries
 from careroll.inputs import read_registry
+from careroll.operators import skew
+from careroll.operators.features import classify
 from careroll.operators.profiling import profile_nulls
 from careroll.operators.ranking import running_totals
 from careroll.operators.skew import LANE_ROWS_SETTING, HotKeys
@@ -86,6 +88,14 @@ def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, plan_of):
         assert ("Exchange" in plan) == is_shuffled
 
 
+def test_rows_are_never_shuffled_once_for_each_label(spark, plan_of, monkeypatch):
+    rows = spark.range(2000).selectExpr("id", "array('CARE', string(id % 40)) AS tokens")
+    training = rows.withColumn("label", F.col("id") % 40)
+    assert not re.search(r"Exchange hashpartitioning\(.*label", plan_of(classify(training, rows)))
+    monkeypatch.setattr(skew, "GROUPS_PER_TASK", 1000)
+    assert re.search(r"Exchange hashpartitioning\(id#\w+, 80\)", plan_of(classify(training, rows)))
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key")
