@@ -119,6 +119,17 @@ def rarest_trigram_signature(text: Column, threshold: float, commonest: Sequence
     return sign(text)
 
 
+def single_key_signature(text: Column) -> Column:
+    """A signature with one key that is the same for all texts, so only its sketch rules any out."""
+
+    @F.arrow_udf(SIGNATURE_TYPE)
+    def sign(texts: pa.Array) -> pa.Array:
+        owners = np.arange(len(texts))
+        return _signatures(_trigram_sets(texts), owners, np.zeros(len(texts), np.int64))
+
+    return sign(text)
+
+
 def trigram_similarity(left: Column, right: Column) -> Column:
     """The exact Jaccard index of two texts' trigrams; null if either text has none."""
 

@@ -1,4 +1,4 @@
-"""Finds similar texts within blocks, without comparing all pairs of a block.
+"""Finds similar texts within blocks, without comparing all pairs of a large block.
 
 Similarity is the Jaccard index of two texts' trigram sets. Two texts are compared only if they
 share a key, and every reported pair is verified on its whole texts.
@@ -6,13 +6,21 @@ share a key, and every reported pair is verified on its whole texts.
 The keys are pairs of a text's rarest trigrams together with its size class, as many as it takes for
 any text above the threshold to share one. No pair is missed, however large the block is. A key
 that many texts share all the same is spread over several tasks.
+
+That takes dozens of keys for each text. Where only few texts of a block seek a match, it is cheaper
+to hold their sketches against all the others, so the block itself is the only key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careroll.functions.columns import evaluate_once
-from careroll.functions.signatures import SKETCH_WORDS, rarest_trigram_signature, trigram_similarity
+from careroll.functions.signatures import (
+    SKETCH_WORDS,
+    rarest_trigram_signature,
+    single_key_signature,
+    trigram_similarity,
+)
 from careroll.functions.text import trigrams
 from careroll.operators.ranking import frequent_values
 from careroll.operators.skew import HotKeys
@@ -26,17 +34,29 @@ RANKING_TEXTS = 5000
 # The rows of one side that a task takes where a join multiplies rows.
 PAIRING_LANE_ROWS = 2_000
 
+# Up to about so many seekers in a block, comparing sketches costs less than shuffling trigram keys.
+FEW_SEEKERS = 200
+
 
 def _sign(texts: DataFrame, text_count: int, threshold: float) -> DataFrame:
-    """Each text's ``id`` and ``block`` with its signature."""
+    """Each text's ``id``, ``block`` and ``seeks`` with its signature."""
+
+    def signed(rows: DataFrame, signature: Column) -> DataFrame:
+        return rows.select("id", "block", "seeks", F.inline(F.array(signature)))
+
+    text, is_busy = F.col("text"), F.col("lanes") > 1
+    busy = HotKeys.of(texts.where("seeks"), ["block"], FEW_SEEKERS, at_most=text_count)
+    if not busy.lanes:
+        return signed(texts, single_key_signature(text))
     typical = texts.sample(RANKING_TEXTS / max(text_count, RANKING_TEXTS), seed=0)
     commonest = frequent_values(typical, F.explode(trigrams("text")), RANKED_TRIGRAMS, min_count=2)
-    signature = rarest_trigram_signature(F.col("text"), threshold, commonest)
-    return texts.select("id", "block", F.inline(F.array(signature)))
+    marked = busy.with_lanes(texts, ["block"], "lanes")
+    keyed = signed(marked.where(is_busy), rarest_trigram_signature(text, threshold, commonest))
+    return keyed.union(signed(marked.where(~is_busy), single_key_signature(text)))
 
 
 def _candidates(signed: DataFrame, text_count: int, threshold: float) -> DataFrame:
-    """The pairs ``id_a`` and ``id_b`` that share a key and that the sketches do not rule out.
+    """The pairs of a seeker ``id_a`` and an ``id_b`` that share a key and have close sketches.
 
     Every bit in which two sketches differ is a trigram that only one of the texts has.
     """
@@ -44,8 +64,7 @@ def _candidates(signed: DataFrame, text_count: int, threshold: float) -> DataFra
     left, right = (
         keyed.select(
             F.xxhash64("block", "key").alias("bucket"),
-            F.col("id").alias(f"id_{side}"),
-            F.col("size").alias(f"size_{side}"),
+            *[F.col(name).alias(f"{name}_{side}") for name in ("id", "seeks", "size")],
             *[F.get("sketch", word).alias(f"word{word}_{side}") for word in range(SKETCH_WORDS)],
         )
         for side in "ab"
@@ -55,33 +74,41 @@ def _candidates(signed: DataFrame, text_count: int, threshold: float) -> DataFra
         for word in range(SKETCH_WORDS)
     )
     allowed = (F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold))
+    counts_once = (F.col("id_a") < F.col("id_b")) | ~F.col("seeks_b")
     # Spark sizes the sides as they were before the keys were exploded, and might broadcast one.
     return (
-        HotKeys.of(left, ["bucket"], PAIRING_LANE_ROWS, at_most=text_count)
-        .join(left, right, ["bucket"], strategy="merge")
-        .where((F.col("id_a") < F.col("id_b")) & (differing <= allowed + 1e-9))
+        HotKeys.of(right, ["bucket"], PAIRING_LANE_ROWS, at_most=text_count)
+        .join(right, left.where("seeks_a"), ["bucket"], strategy="merge")
+        .where(counts_once & (differing <= allowed + 1e-9))
         .select("id_a", "id_b")
         .distinct()
     )
 
 
-def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float, seeks: Column | None = None) -> DataFrame:
     """The pairs of texts in a block whose similarity reaches the threshold.
 
     ``texts`` has ``block``, ``text`` and a ``label``. Copies of a text count as one, which has the
     smallest of their labels and is paired with itself. A text without a block or with fewer than
     three characters matches nothing. The result has ``block``, ``similarity``, ``text_a``,
     ``label_a``, ``text_b`` and ``label_b``, with each pair once and in either order.
+
+    With ``seeks``, only those pairs are sought in which it holds for a copy of either text.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     distinct, text_count = materialize_and_count(
         texts.where(F.col("block").isNotNull() & (F.length("text") >= 3))
+        .withColumn("seeks", F.lit(True) if seeks is None else seeks.eqNullSafe(True))
         .groupBy("block", "text")
-        .agg(F.min("label").alias("label"), F.count("*").alias("copies"))
+        .agg(F.min("label"), F.count("*"), F.bool_or("seeks"))
+        .toDF("block", "text", "label", "copies", "seeks")
         .withColumn("id", F.xxhash64("block", "text"))
     )
     signed = materialize(_sign(distinct, text_count, threshold))
+    if seeks is None:
+        # As a constant it needs no filter, and both sides of the join then share one shuffle.
+        signed = signed.withColumn("seeks", F.lit(True))
     side_a, side_b = (
         [F.col(name).alias(f"{name}_{side}") for name in ("id", "text", "label")] for side in "ab"
     )
@@ -93,7 +120,7 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
         described = popular.join(described, distinct.select(columns), [key])
     measured = described.withColumn("similarity", evaluate_once(similarity))
     different = measured.where(F.col("similarity") >= threshold)
-    copied = distinct.where(F.col("copies") > 1).select(
+    copied = distinct.where((F.col("copies") > 1) & F.col("seeks")).select(
         "block", *side_a, *side_b, F.lit(1.0).alias("similarity")
     )
     return different.unionByName(copied).drop("id_a", "id_b")

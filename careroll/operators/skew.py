@@ -137,6 +137,19 @@ class HotKeys:
         return rows.join(other, list(keys), how).drop("_lane", "_lanes")
 
 
+def reduce_by_key(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], at_most: int
+) -> DataFrame:
+    """``reduce(rows)`` for ``at_most`` rows with very many distinct keys, in bounded memory.
+
+    ``reduce`` aggregates by ``keys`` and must accept its own results among the rows. Spark would
+    hold every key of a file split before the shuffle, which saves little if most occur once in it.
+    Here only the hot keys are reduced that early.
+    """
+    reduced = HotKeys.of(rows, keys, at_most=at_most).reduce_first(rows, keys, reduce)
+    return reduce(partition_for_groups(reduced, keys, at_most))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from careroll.functions.text import matches_fully, name_key, plain_words, strip
 from careroll.operators.facilities import standardize
 from careroll.operators.matching import MatchModel, fit_match_model
 from careroll.operators.similarity import PAIRING_LANE_ROWS, similar_texts
-from careroll.operators.skew import HotKeys
+from careroll.operators.skew import HotKeys, partition_for_groups, reduce_by_key
 from careroll.sources.scratch import materialize, materialize_and_count
 
 ID_DIGITS = 9
@@ -103,17 +103,20 @@ def condense_records(registry: DataFrame) -> DataFrame:
     """
     filled = sum(F.col(name).isNotNull().cast("int") for name in RECORD_COLUMNS).alias("filled")
     earliness = F.bitwise_not("src_row").alias("earliness")
-    return (
-        with_record_key(registry)
-        .groupBy("record_key")
-        .agg(
-            F.max(F.struct("snapshot_date", filled, earliness, *RECORD_COLUMNS)).alias("best"),
-            F.min("snapshot_date").alias("first_seen"),
-            F.count("*").alias("row_count"),
-        )
-        .withColumn("fields", _comparable_fields(F.col("best")))
+    rows = with_record_key(registry).select(
+        "record_key",
+        F.struct("snapshot_date", filled, earliness, *RECORD_COLUMNS).alias("best"),
+        F.col("snapshot_date").alias("first_seen"),
+        F.lit(1).cast("long").alias("row_count"),
     )
 
+    def merge(some: DataFrame) -> DataFrame:
+        summary = F.max("best"), F.min("first_seen"), F.sum("row_count")
+        return some.groupBy("record_key").agg(*summary).toDF(*rows.columns)
+
+    records = reduce_by_key(rows, ["record_key"], merge, at_most=registry.count())
+    return records.withColumn("fields", _comparable_fields(F.col("best")))
+
 
 def _chain_equals(rows: DataFrame, keys: list[str], record_count: int) -> DataFrame:
     """Pair each ``label`` with the first that has the same keys, so n rows give n - 1 pairs."""
@@ -124,7 +127,8 @@ def _chain_equals(rows: DataFrame, keys: list[str], record_count: int) -> DataFr
 
 def _pair_neighbours(neighbours: DataFrame, record_count: int) -> DataFrame:
     """Pair each ``label`` that ``seeks`` with all of its block that have an equal or alike text."""
-    alike = similar_texts(neighbours, CANDIDATE_SIMILARITY).where("text_a != text_b")
+    similar = similar_texts(neighbours, CANDIDATE_SIMILARITY, seeks=F.col("seeks"))
+    alike = similar.where("text_a != text_b")
     both_ways = [
         F.struct(
             F.xxhash64("block", f"text_{one}").alias("key"),
@@ -142,27 +146,51 @@ def _pair_neighbours(neighbours: DataFrame, record_count: int) -> DataFrame:
     )
 
 
-def _find_candidates(records: DataFrame, record_count: int) -> DataFrame:
+def _drop_lone_blocks(clued: DataFrame, record_count: int) -> DataFrame:
+    """Leave out the blocks that have only one row, or no row that ``seeks``.
+
+    Crowded blocks are kept as they are, so that none has to be gathered in one task.
+    """
+    crowded = HotKeys.of(clued, ["block"], at_most=record_count)
+    lane = F.when(F.col("lanes") > 1, F.pmod(F.xxhash64("label"), "lanes"))
+    dealt = crowded.with_lanes(clued, ["block"], "lanes").withColumn("lane", lane)
+    # Spark drops a constant key from the window only, and would then shuffle a second time.
+    keys = ["block", "lane"] if crowded.lanes else ["block"]
+    together = Window.partitionBy(*keys)
+    has_pairs = (F.count("*").over(together) > 1) & F.bool_or("seeks").over(together)
+    return (
+        partition_for_groups(dealt, keys, record_count * len(CLUES + HOUSELESS_CLUES))
+        .withColumn("is_kept", F.col("lane").isNotNull() | has_pairs)
+        .where("is_kept")
+        .select(clued.columns)
+    )
+
+
+def _find_candidates(records: DataFrame, twins: DataFrame, record_count: int) -> DataFrame:
     """Pairs of records that fit a clue, found by one similarity search within all clues' blocks.
 
-    One record stands for others only if they equal it in every field. Any other record of a block,
-    whatever its id, therefore changes no pair. Records with different house numbers meet only
-    through their position or provider number, which keeps the branches of a chain from meeting.
+    One record stands only for its ``twins``, which equal it in every field. Any other record of a
+    block, whatever its id, therefore changes no pair. Records with different house numbers meet
+    only through their position or provider number, which keeps the branches of a chain apart.
     """
 
+    def text_of(alike: tuple[str, ...]) -> Column:
+        return F.nullif(F.concat_ws(" ", *alike), F.lit("")) if alike else F.lit("")
+
     def clue(number: int, equal: tuple[str, ...], alike: tuple[str, ...]) -> Column:
         block = F.when(F.concat(*equal).isNotNull(), F.xxhash64(F.lit(number), *equal))
-        text = F.nullif(F.concat_ws(" ", *alike), F.lit("")) if alike else F.lit("")
         seeks = F.lit(True) if number < len(CLUES) else F.col("house").isNull()
-        return F.struct(block.alias("block"), text.alias("text"), seeks.alias("seeks"))
+        return F.struct(block.alias("block"), text_of(alike).alias("text"), seeks.alias("seeks"))
 
     clues = F.array(*[clue(number, *each) for number, each in enumerate(CLUES + HOUSELESS_CLUES)])
-    distinct = records.groupBy("fields").agg(F.min("record_key").alias("label"))
-    clued = distinct.select("label", "fields.*").select("label", F.inline(clues)).dropna()
-    has_pairs = ((F.count("*") > 1) & F.bool_or("seeks")).alias("has_pairs")
-    shared_blocks = clued.groupBy("block").agg(has_pairs).where("has_pairs")
-    crowded = HotKeys.of(clued, ["block"], at_most=record_count)
-    neighbours = materialize(crowded.join(clued, shared_blocks, ["block"], "semi"))
+    labelled = records.select(F.col("record_key").alias("label"), "fields.*")
+    distinct = labelled.join(twins, "label", "anti")
+    clued = distinct.select("label", F.posexplode(clues)).select("label", "pos", "col.*").dropna()
+    # Most blocks hold one record, so the texts are fetched only for the rows that remain.
+    shared = _drop_lone_blocks(clued.drop("text"), record_count)
+    texts = F.array(*[text_of(alike) for _, alike in CLUES + HOUSELESS_CLUES])
+    text = texts[F.col("pos")].alias("text")
+    neighbours = materialize(shared.join(labelled, "label").select("label", "block", text, "seeks"))
     return _pair_neighbours(neighbours, record_count)
 
 
@@ -190,12 +218,13 @@ def score_candidates(records: DataFrame, record_count: int) -> tuple[DataFrame,
     label, description = F.col("record_key").alias("label"), F.md5(F.to_json("fields"))
     identity = F.coalesce("fields.name", "fields.street", "fields.spot")
     described = records.where(identity.isNotNull())
-    twins = _chain_equals(described.select(label, description.alias("key")), ["key"], record_count)
+    equals = _chain_equals(described.select(label, description.alias("key")), ["key"], record_count)
+    twins = materialize(equals.where(F.col("a") != F.col("label")))
     # Records that share a random one of as many bins show how unrelated ones agree by chance.
     random_bin = F.pmod(F.xxhash64("record_key"), F.lit(max(record_count, 1))).alias("key")
     strangers = _chain_equals(records.select(label, random_bin), ["key"], record_count)
     pairs = (
-        _find_candidates(described, record_count)
+        _find_candidates(described, twins, record_count)
         .union(twins)
         .withColumn("is_candidate", F.lit(True))
         .union(strangers.withColumn("is_candidate", F.lit(False)))

@@ -63,11 +63,12 @@ def resolve_sites(
 
     mentioned = crosswalk.select(F.explode(F.array(*ids)).alias("record_key")).dropna().distinct()
     scores = matches.groupBy("b").agg(F.min("match_score")).toDF("record_key", "score")
-    grouped = (
-        records.join(mentioned, "record_key", "full")
-        .join(scores, "record_key", "left")
-        .join(linked.withColumnRenamed("node", "record_key"), "record_key", "left")
-        .withColumn("component", F.coalesce("component", "record_key"))
+    # The narrow tables meet first, so that the wide records are shuffled for only one join.
+    known = mentioned.join(scores, "record_key", "full").join(
+        linked.withColumnRenamed("node", "record_key"), "record_key", "full"
+    )
+    grouped = records.join(known, "record_key", "full").withColumn(
+        "component", F.coalesce("component", "record_key")
     )
     best = F.max("best")
     sites = grouped.groupBy("component").agg(

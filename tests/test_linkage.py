@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from careroll.functions.signatures import trigram_similarity
+from careroll.operators import similarity
 from careroll.operators.similarity import similar_texts
 from careroll.operators.skew import DEFAULT_LANE_ROWS, LANE_ROWS_SETTING
 from careroll.plans.linkage import duplicates
 from careroll.plans.linkage.records import condense_records, score_candidates
 from careroll.plans.linkage.sites import facility_entity_resolution, resolve_sites
 from careroll.settings import CROSSWALK
+from careroll.sources.scratch import materialize
 from careroll.sources.tables import small_frame
 from tests.support import FEB, JAN, assert_rows, facilities, registry, sql_rows, table, tuples
 
@@ -66,6 +68,43 @@ def test_similar_texts_equal_those_of_all_pairs_at_any_block_size(spark, thresho
     assert len(expected) > 100
 
 
+@pytest.mark.parametrize("few_seekers", [1, 20, 1000])
+def test_seekers_find_every_alike_text_with_or_without_keys(spark, monkeypatch, few_seekers):
+    monkeypatch.setattr(similarity, "FEW_SEEKERS", few_seekers)
+    draw, texts = random.Random(0), []
+    for _ in range(60):
+        block, base = draw.choice("aaaaab"), f"{word(draw)} CARE {word(draw, draw.randint(1, 40))}"
+        texts += [(block, base[cut:], 0, draw.random() < 0.3) for cut in range(0, 12, 3)]
+    expected = [
+        (min(a, b), max(a, b), jaccard(a, b))
+        for (block, a, _, seeks), (other_block, b, _, other_seeks) in combinations(texts, 2)
+        if block == other_block and (seeks or other_seeks) and jaccard(a, b) >= 0.55
+    ]
+    rows = small_frame(spark, texts, "block string, text string, label int, is_new boolean")
+    found = similar_texts(rows, 0.55, seeks=F.col("is_new"))
+    ordered = F.least("text_a", "text_b"), F.greatest("text_a", "text_b")
+    assert_rows(found.select(*ordered, "similarity"), expected)
+    assert len(expected) > 100
+
+
+def test_a_record_without_an_address_costs_its_neighbours_one_key_a_text(spark, monkeypatch):
+    draw, signed = random.Random(0), []
+
+    def store(rows):
+        signed.append(materialize(rows))
+        return signed[-1]
+
+    monkeypatch.setattr(similarity, "materialize", store)
+    rows = [
+        {"facid": f"B{n}", "facname": word(draw, 20), "zip": "01001", "address": f"{n} MAIN ST"}
+        for n in range(1, 501)
+    ]
+    records = registry(spark, *rows, {**rows[0], "facid": "X", "address": None})
+    candidates, _ = score_candidates(condense_records(records), len(rows) + 1)
+    assert_rows(candidates.select("a", "b"), [("B1", "X")])
+    assert signed[0].select(F.explode("keys")).count() <= 2 * (len(rows) + 1)
+
+
 def test_all_copies_of_a_text_are_paired_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(duplicates, "PAIRING_LANE_ROWS", 5)
     names = {f"{n:02d}": "OAK CARE HOME" if n < 30 else "OAK CARE HOMES" for n in range(32)}
