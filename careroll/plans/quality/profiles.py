@@ -44,11 +44,13 @@ def _compare_snapshots(
     """The drift between some consecutive snapshots, given as dates with their row counts.
 
     Each distinct value becomes one row with a count per snapshot. That takes one shuffle and no
-    sort, and a frequent value is reduced before it is shuffled.
+    sort, and a frequent value is reduced before it is shuffled. Each column is read by tasks of its
+    own, so that none holds the distinct values of all columns of its file split at once.
     """
     day, is_null = F.col("snapshot_date"), F.col("column_value").isNull()
+    stretch = rows.where(day.between(sizes[0][0], sizes[-1][0]))
     counts = (
-        to_cells(rows.where(day.between(sizes[0][0], sizes[-1][0])), columns, ["snapshot_date"])
+        stack(to_cells(stretch, [name], ["snapshot_date"]) for name in columns)
         .groupBy("column_name", "column_value")
         .agg(*[F.count_if(day == each).alias(f"on_{each:%Y%m%d}") for each, _ in sizes])
     )
@@ -81,7 +83,7 @@ def measure_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``distance`` is the total variation between the two distributions of values: 0 if they are
     equal and 1 if they have no value in common.
     """
-    sizes = sorted(rows.groupBy("snapshot_date").count().collect())
+    sizes = sorted(rows.groupBy("snapshot_date").count().collect()) if columns else []
     parts = [
         _compare_snapshots(rows, columns, sizes[first : first + COMPARISONS_PER_SCAN + 1])
         for first in range(0, len(sizes) - 1, COMPARISONS_PER_SCAN)

@@ -12,11 +12,13 @@ from careroll.operators.features import classify
 from careroll.operators.profiling import profile_nulls
 from careroll.operators.ranking import running_totals
 from careroll.operators.skew import LANE_ROWS_SETTING, HotKeys
+from careroll.plans.quality.profiles import measure_drift
 from careroll.plans.transform.cleaning import compliance_summary
 from careroll.settings import REGISTRY
 from careroll.sources.downloads import Downloads
+from careroll.sources.scratch import materialize
 from careroll.sources.tables import spread
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import FEB, JAN, assert_matches_sql, assert_rows, registry, tuples
 
 
 @pytest.fixture
@@ -74,6 +76,17 @@ def test_a_null_profile_takes_one_scan(spark, sample_dir, plan_of):
     assert plan_of(profile_nulls(read_registry(spark, sample_dir))).count("FileScan") == 1
 
 
+def test_a_drift_task_reads_the_values_of_only_one_column(spark, plan_of):
+    listed = [(JAN, "1", "OAK"), (JAN, "2", "OAK"), (FEB, "1", None), (FEB, "3", None)]
+    rows = [dict(zip(("snapshot_date", "facid", "city"), row)) for row in listed]
+    stored = materialize(registry(spark, *rows))
+    drift = measure_drift(stored, ["facid", "city"])
+    scans = [re.findall(r"(\w+):", read) for read in re.findall("ReadSchema: (.*)", plan_of(drift))]
+    assert scans == [["snapshot_date", "facid"], ["snapshot_date", "city"]]
+    assert_rows(drift, [(FEB, "facid", JAN, 0, 0, 1, 0.5), (FEB, "city", JAN, 100, 0, 0, 1)])
+    assert measure_drift(stored, []).isEmpty()
+
+
 def test_a_record_is_split_once_and_its_constants_are_folded(spark, sample_dir, plan_of):
     store = Downloads.from_tables(spark, sample_dir)
     rows = store.read(store.newest(REGISTRY), ["facid", "zip"]).where("facid > zip")
